@@ -1,0 +1,54 @@
+"""Applying a forest from its exported table of nodes, whole or cut down."""
+
+from collections.abc import Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from curbline.functions.kernels import forest_predictions
+from curbline.models.forest import ForestSize
+
+# The nodes are a model that is sent to every task: 80 MB, or a thousand trees of depth 10.
+MAX_NODES = 2_000_000
+
+
+def predictions_from_nodes(nodes: DataFrame, vector: Column, sizes: Sequence[ForestSize]) -> Column:
+    """An array with the prediction of a forest of each size.
+
+    Trees are grown independently and from the top. The first trees of a forest, cut off at some
+    depth, are therefore a forest of that size in their own right, and one fit serves many sizes.
+    """
+    arrays = _node_arrays(nodes)
+    wanted = [tuple(size) for size in sizes]
+    if max(trees for trees, _ in wanted) > len(arrays["roots"]):
+        raise ValueError(f"The node table has only {len(arrays['roots'])} trees")
+
+    @F.arrow_udf("array<double>")
+    def predict(vectors: pa.Array) -> pa.Array:
+        matrix = np.asarray(vectors.flatten()).reshape(len(vectors), -1)
+        values = forest_predictions(matrix, arrays, wanted).ravel()
+        return pa.ListArray.from_arrays(np.arange(0, len(values) + 1, len(wanted)), values)
+
+    return predict(vector)
+
+
+def _node_arrays(nodes: DataFrame) -> dict[str, np.ndarray]:
+    table = nodes.limit(MAX_NODES + 1).toArrow().to_pandas()
+    if len(table) > MAX_NODES:
+        raise ValueError(f"More than {MAX_NODES} nodes; apply the trees in several parts")
+    table = table.set_index(["tree_no", "node_no"], drop=False).sort_index()
+
+    def child(side: str) -> np.ndarray:
+        node_no = table[f"{side}_node"].fillna(table["node_no"]).astype(int)
+        return table.index.get_indexer(table.set_index(["tree_no", node_no]).index)
+
+    return {
+        "roots": np.flatnonzero(table["node_no"] == 0),
+        "slot": table["slot"].fillna(0).to_numpy(int),
+        "threshold": table["threshold"].to_numpy(),
+        "left": child("left"),
+        "right": child("right"),
+        "value": table["mean_duration"].to_numpy(),
+    }
