@@ -118,6 +118,13 @@ def _readings(dice: random.Random) -> list[tuple]:
     ]
 
 
+def _landmarks(dice: random.Random) -> list[tuple]:
+    places = [_place(dice) for _ in range(30)] + [(-73.99, 40.73)] * 3
+    places += [(None, 40.7), (-73.9, NAN), (INF, 40.7), (0.0, 0.0), (-73.99 + 360, 40.73)]
+    names = [" Pier 1 ", "Café", None]
+    return [(number, dice.choice(names), "hotel", *place) for number, place in enumerate(places)]
+
+
 def _with_odd_fields(fields: list[str]) -> list[str]:
     return [
         ",".join([*fields[:position], odd, *fields[position + 1 :]])

@@ -116,12 +116,17 @@ def _values(row: dict | Sequence, names: Sequence[str]) -> Sequence:
     return [row.get(name) for name in names] if isinstance(row, dict) else row
 
 
-def _sort_key(value) -> tuple:
+def _sort_key(row: tuple) -> tuple:
+    """Coarse first, so that float noise cannot reorder rows that differ elsewhere."""
+    return _comparable(row, digits=7), _comparable(row, digits=17)
+
+
+def _comparable(value, digits: int) -> tuple:
     if isinstance(value, tuple | list):
-        return (3, [_sort_key(item) for item in value])
+        return (3, [_comparable(item, digits) for item in value])
     if value is None or value != value:
         return (int(value is None), 0)
-    return (2, float(f"{value:.7g}") if isinstance(value, float) else value)
+    return (2, float(f"{value:.{digits}g}") if isinstance(value, float) else value)
 
 
 def _same(got, wanted, rel: float) -> bool:
