@@ -14,8 +14,9 @@ from curbline.functions.calendar import hour_key
 _QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
 _CSV_FIELD = rf',(?:"({_QUOTED_TEXT})"?)?([^,]*+)'
 
-_INTEGER = r"[+-]?\d++"
-_DECIMAL = r"[+-]?(?:\d++(?:\.\d*+)?|\.\d++)(?:[eE][+-]?\d++)?"
+# Each pattern rules out what the cast that follows it would wrongly accept.
+_INTEGER = r"[+-]?\d+"
+_DECIMAL = r"[-+.0123456789eE]+"
 _YEAR = r"(?!0000)\d{4}"
 _ISO_TIME = rf"{_YEAR}-\d\d-\d\d \d\d:\d\d:\d\d(?:\.\d{{1,6}})?"
 _MONTH_FIRST_TIME = rf"(\d\d?)/(\d\d?)/({_YEAR}) (\d\d?:\d\d)"

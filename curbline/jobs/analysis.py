@@ -1,5 +1,6 @@
 """The whole analysis: trip and weather CSV files in, every table and report out."""
 
+from collections import ChainMap
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
@@ -11,9 +12,9 @@ from curbline.clustering.fitting import REGIONS, SEED, fit_from_random_starts
 from curbline.clustering.points import packed_points
 from curbline.functions.calendar import Calendar
 from curbline.jobs import charts, loading, modeling, regions
-from curbline.models.encoding import ModelData
 from curbline.models.features import FIRST_TEST_DAY, feature_table
-from curbline.models.forest import DEFAULT_SIZE, ForestSize
+from curbline.models.forest import DEFAULT_SIZE, ForestSize, fit_forest
+from curbline.models.linear import fit_linear
 from curbline.operators.cleaning import DEFAULT_RULES, CleaningRules, clean_trips
 from curbline.runtime.frames import small_frame
 from curbline.runtime.parallel import concurrently
@@ -80,10 +81,14 @@ def analyze(
     clean, weather = clean_trips(loaded, settings.rules), in_file_order(readings)
     trips, set_aside = loading.enrich_trips(clean, weather, output, settings.require_weather)
 
-    stages = [partial(stage, trips, output, settings) for stage in _STAGES]
-    figures = {}
-    for part in concurrently(spark, [*stages, partial(_count_trips, loaded, trips, set_aside)]):
-        figures |= part
+    stages = [
+        partial(_model_durations, trips, weather, output, settings),
+        partial(_cluster_pickups, trips, output, settings),
+        partial(_cluster_dropoffs, trips, output, settings),
+        partial(_chart_durations, trips, output, settings),
+        partial(_count_trips, loaded, trips, set_aside),
+    ]
+    figures = ChainMap(*concurrently(spark, stages))
     summary = small_frame(spark, [[figures[name] for name in SUMMARY.names]], SUMMARY)
     return output.table("summary", summary)
 
@@ -97,20 +102,23 @@ def _count_trips(loaded: DataFrame, enriched: DataFrame, set_aside: DataFrame) -
     }
 
 
-def _model_durations(trips: DataFrame, output: OutputFolder, settings: AnalysisSettings) -> Figures:
-    data = ModelData.of(feature_table(trips, settings.calendar, settings.holdout_cutoff))
-    linear, forest = concurrently(
-        output.spark,
-        [
-            lambda: modeling.run_linear(data, output).first(),
-            lambda: modeling.run_forest(data, output, settings.forest_size, settings.seed).first(),
-        ],
-    )
+def _model_durations(
+    trips: DataFrame, weather: DataFrame, output: OutputFolder, settings: AnalysisSettings
+) -> Figures:
+    features = feature_table(trips, weather, settings.calendar, settings.holdout_cutoff)
+    linear, data = fit_linear(features)
+
+    def run_forest() -> DataFrame:
+        forest = fit_forest(data, size=settings.forest_size, seed=settings.seed)
+        return modeling.publish_forest(forest, data, output)
+
+    runs = [partial(modeling.publish_linear, linear, data, output), run_forest]
+    linear_errors, forest_errors = (errors.first() for errors in concurrently(output.spark, runs))
     return {
-        "train_trips": linear.train_trips,
-        "test_trips": linear.test_trips,
-        "linear_rmse": linear.rmse,
-        "forest_rmse": forest.rmse,
+        "train_trips": linear_errors.train_trips,
+        "test_trips": linear_errors.test_trips,
+        "linear_rmse": linear_errors.rmse,
+        "forest_rmse": forest_errors.rmse,
     }
 
 
@@ -137,6 +145,3 @@ def _chart_durations(trips: DataFrame, output: OutputFolder, settings: AnalysisS
     charts.report_profiles(trips, output, settings.calendar)
     scatter = charts.report_scatter(trips, output)
     return {"avg_log_duration": scatter.agg(F.avg("log_duration")).first()[0]}
-
-
-_STAGES = (_model_durations, _cluster_pickups, _cluster_dropoffs, _chart_durations)

@@ -5,12 +5,12 @@ plain expressions they stay inside generated code, are fitted by one aggregation
 with a feature that has a single label.
 """
 
-from collections import defaultdict
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from curbline.functions.calendar import CALENDAR_FEATURES
@@ -29,10 +29,13 @@ class Slot(NamedTuple):
         """The slot's name in reports, such as ``part_of_day=evening``."""
         return self.feature if self.label is None else f"{self.feature}={self.label}"
 
-    def value(self) -> Column:
-        """The slot's number for a feature row."""
-        column = F.col(self.feature)
-        return (column if self.label is None else column.cast("string") == self.label).cast("double")
+    @property
+    def sql(self) -> str:
+        """The slot's number for a feature row. As text, a whole vector is built in one JVM call."""
+        if self.label is None:
+            return f"double(`{self.feature}`)"
+        label = self.label.replace("\\", "\\\\").replace("'", "\\'")
+        return f"double(`{self.feature}` = '{label}')"
 
 
 Encoding = tuple[Slot, ...]
@@ -40,7 +43,7 @@ Encoding = tuple[Slot, ...]
 
 def feature_vector(encoding: Encoding) -> Column:
     """The ``features`` array. A label without a slot, seen before or not, is all zeros."""
-    return F.array(*(slot.value() for slot in encoding)).alias("features")
+    return F.expr(f"array({', '.join(slot.sql for slot in encoding)})").alias("features")
 
 
 def index_categories(rows: DataFrame, features: Sequence[str] = CALENDAR_FEATURES) -> DataFrame:
@@ -60,19 +63,19 @@ def index_categories(rows: DataFrame, features: Sequence[str] = CALENDAR_FEATURE
 
 @dataclass(frozen=True)
 class ModelData:
-    """A feature table with the trips per label of each category, most frequent first."""
+    """A feature table, and its ``groups``: the trips per combination of labels and holdout side.
+
+    The calendar allows fewer than four thousand combinations, however many trips there are.
+    """
 
     rows: DataFrame
-    label_counts: dict[str, dict[str, int]]
+    groups: list[Row]
 
     @classmethod
-    def of(cls, rows: DataFrame) -> "ModelData":
-        """Count labels over train and test rows together. There are 48 at most."""
-        counted = index_categories(rows, (*CALENDAR_FEATURES, "holdout")).collect()
-        label_counts = defaultdict(dict)
-        for row in sorted(counted, key=lambda row: row.category_index):
-            label_counts[row.feature][row.label] = row.trip_count
-        return cls(rows, label_counts)
+    def of(cls, rows: DataFrame, *aggregates: Column) -> "ModelData":
+        """Count the groups, and compute any further aggregates in the same pass."""
+        totals = trip_count(), F.sum("trip_duration").alias("total_seconds"), *aggregates
+        return cls(rows, sorted(rows.groupBy(*CALENDAR_FEATURES, "holdout").agg(*totals).collect()))
 
     @property
     def train(self) -> DataFrame:
@@ -84,22 +87,43 @@ class ModelData:
         """The held-out rows."""
         return self.rows.filter(F.col("holdout") == TEST)
 
+    @property
+    def train_mean(self) -> float | None:
+        """The mean duration of the train rows, if there are any."""
+        trips = self._trips_by("holdout")[TRAIN]
+        seconds = sum(group.total_seconds for group in self.groups if group.holdout == TRAIN)
+        return seconds / trips if trips else None
+
     def side_counts(self) -> list[Column]:
         """``train_trips`` and ``test_trips`` as constant columns."""
-        counts = self.label_counts["holdout"]
-        return [
-            F.lit(counts.get(side, 0)).cast("long").alias(f"{side}_trips") for side in (TRAIN, TEST)
-        ]
+        counts = self._trips_by("holdout")
+        return [F.lit(counts[side]).cast("long").alias(f"{side}_trips") for side in (TRAIN, TEST)]
+
+    def encoding(
+        self, features: Sequence[str] = MODEL_FEATURES, sides: Sequence[str] = (TRAIN, TEST)
+    ) -> Encoding:
+        """A slot per numeric feature, and per label in the order of ``index_categories``.
 
-    def encoding(self, features: Sequence[str] = MODEL_FEATURES) -> Encoding:
-        """A slot for each numeric feature, and for every label of a category but its rarest."""
+        Labels are counted on the given ``sides``. Their order does not depend on any duration.
+        """
         slots = []
         for name in features:
-            labels = list(self.label_counts[name])[:-1] if name in CALENDAR_FEATURES else [None]
-            slots += [Slot(name, label) for label in labels]
+            if name in CALENDAR_FEATURES:
+                counts = self._trips_by(name, sides)
+                ranked = sorted((-count, label) for label, count in counts.items())
+                slots += [Slot(name, label) for _, label in ranked[:-1]]
+            else:
+                slots.append(Slot(name))
         return tuple(slots)
 
     def vectors(self, features: Sequence[str] = MODEL_FEATURES) -> DataFrame:
         """Every row's id, side, label and vector, without the raw feature columns."""
         vector = feature_vector(self.encoding(features))
         return self.rows.select("id", "holdout", "trip_duration", vector)
+
+    def _trips_by(self, feature: str, sides: Sequence[str] = (TRAIN, TEST)) -> Counter[str]:
+        counts = Counter()
+        for group in self.groups:
+            if group.holdout in sides:
+                counts[str(group[feature])] += group.trip_count
+        return counts

@@ -5,10 +5,13 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curbline.functions.calendar import Calendar, calendar_features
+from curbline.functions.calendar import CALENDAR_FEATURES, Calendar, calendar_features
 from curbline.functions.measures import log_km, trip_count
-from curbline.operators.weather import is_complete_reading
-from curbline.schemas import COORDINATES, WEATHER_MEASURES
+from curbline.operators.hourly import with_pickup_hour
+from curbline.operators.joins import join_lookup
+from curbline.operators.weather import first_readings, is_complete_reading
+from curbline.runtime.workspace import materialize
+from curbline.schemas import COORDINATES, TRIP_COLUMNS, WEATHER_MEASURES
 
 TRAIN = "train"
 TEST = "test"
@@ -22,31 +25,40 @@ DISTANCE_FEATURES = (*MODEL_FEATURES, "log_great_circle")
 WIDE_FEATURES = (*NUMERIC_FEATURES, "day_of_month", *WEEKLY_FEATURES, "log_great_circle")
 
 
-def holdout(cutoff: int | date = FIRST_TEST_DAY) -> Column:
-    """``train`` before the cutoff and ``test`` from it on.
+def holdout(pickup: Column, cutoff: int | date = FIRST_TEST_DAY) -> Column:
+    """``train`` for a pickup time before the cutoff and ``test`` from it on.
 
     The cutoff is a day of the month, or a date where the trips span several months.
     """
-    pickup = F.col("pickup_datetime")
     day = pickup.cast("date") if isinstance(cutoff, date) else F.dayofmonth(pickup)
     return F.when(day < F.lit(cutoff), TRAIN).otherwise(TEST)
 
 
 def feature_table(
-    enriched: DataFrame, calendar: Calendar = Calendar.ACTUAL, cutoff: int | date = FIRST_TEST_DAY
+    clean: DataFrame,
+    weather: DataFrame,
+    calendar: Calendar = Calendar.ACTUAL,
+    cutoff: int | date = FIRST_TEST_DAY,
 ) -> DataFrame:
-    """Features, label and holdout side of each enriched trip that has all the models' inputs."""
-    labels = calendar_features("pickup_datetime", calendar)
-    return enriched.filter(F.isnotnull("passenger_count") & is_complete_reading()).select(
+    """Features, label and holdout side of each clean trip that has all the models' inputs.
+
+    Weather, calendar labels and side are worked out once per hour, and trips look them up.
+    """
+    hour = F.col("pickup_hour")
+    labels = {**calendar_features(hour, calendar), "holdout": holdout(hour, cutoff)}
+    readings = first_readings(weather).filter(is_complete_reading())
+    hours = materialize(readings.select(hour, *WEATHER_MEASURES).withColumns(labels))
+    trips = with_pickup_hour(clean.select(*TRIP_COLUMNS).filter(F.isnotnull("passenger_count")))
+    return join_lookup(trips, hours, ["pickup_hour"], "inner").select(
         "id",
         "pickup_datetime",
         "passenger_count",
         *COORDINATES,
         "trip_duration",
         *WEATHER_MEASURES,
-        *(label.alias(name) for name, label in labels.items()),
+        *CALENDAR_FEATURES,
         log_km().alias("log_great_circle"),
-        holdout(cutoff).alias("holdout"),
+        "holdout",
     )
 
 

@@ -29,16 +29,25 @@ def directed_flows(zoned: DataFrame) -> DataFrame:
 
 def directed_flows_by_layout(trips: DataFrame, layouts: Mapping[str, Zones]) -> DataFrame:
     """Directed flows under several layouts from one scan, with each flow's share of its origin."""
-    entries = F.array(
-        *(F.struct(F.lit(name), *_zone_pair(zones)) for name, zones in layouts.items())
-    ).cast("array<struct<layout: string, pickup_zone: int, dropoff_zone: int>>")
+    labels = {
+        f"{end}_zone_{index}": zones.zone_of(Point.of(end))
+        for index, zones in enumerate(layouts.values())
+        for end in ENDS
+    }
+    entry = "struct<layout: string, pickup_zone: int, dropoff_zone: int>"
+    entries = (
+        F.struct(F.lit(layout), f"pickup_zone_{index}", f"dropoff_zone_{index}").cast(entry)
+        for index, layout in enumerate(layouts)
+    )
     from_origin = F.sum("trip_count").over(Window.partitionBy("layout", "pickup_zone"))
+    # Trips that agree in every layout are counted together before each layout gets its own row.
     return (
-        trips.select(entries.alias("entries"))
-        .select(F.inline_outer("entries"))
-        .groupBy("layout", *ZONE_PAIR)
+        trips.withColumns(labels)
+        .groupBy(*labels)
         .agg(trip_count())
-        .filter(F.isnotnull("layout"))
+        .select("trip_count", F.inline(F.array(*entries).cast(f"array<{entry}>")))
+        .groupBy("layout", *ZONE_PAIR)
+        .agg(summed_trip_count())
         .withColumn("origin_share", F.col("trip_count") / from_origin)
     )
 

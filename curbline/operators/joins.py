@@ -1,6 +1,6 @@
 """Joins of a large, possibly skewed table with a lookup table of unknown size."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
@@ -13,7 +13,8 @@ DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 # A key is salted from this share of the rows upward, so at most a thousand keys are replicated.
 HOT_KEY_SHARE = 0.001
 
-_WORD_BYTES = 8
+# What a value takes in a broadcast hash table, not counting the characters of a text.
+_BYTES_PER_VALUE = 16
 
 LookupJoin = Literal["inner", "left", "left_semi", "left_anti"]
 
@@ -28,11 +29,13 @@ def join_lookup(
 
 
 def fits_broadcast(lookup: DataFrame) -> bool:
-    """Measure ``lookup`` against the session's broadcast limit."""
+    """Measure a lookup of numbers, times and texts against the session's broadcast limit."""
     limit = lookup.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
-    row_bytes = _bytes_of(F.struct("*"), lookup.schema)
-    (size,) = lookup.agg(F.sum(row_bytes)).first()
-    return (size or 0) <= int(limit)
+    leaves = list(_leaves(lookup.schema))
+    texts = (f"ifnull(octet_length({name}), 0)" for name, kind in leaves if kind == StringType())
+    row_bytes = " + ".join([f"{_BYTES_PER_VALUE * len(leaves)}L", *texts])
+    ((size,),) = lookup.selectExpr(f"ifnull(sum({row_bytes}), 0)").collect()
+    return size <= int(limit)
 
 
 def salted_join(
@@ -59,9 +62,9 @@ def _is_hot_key(facts: DataFrame, keys: Sequence[str]) -> Column:
     return fingerprint.isin(hot)
 
 
-def _bytes_of(value: Column, kind: DataType) -> Column:
-    if isinstance(kind, StructType):
-        return sum((_bytes_of(value[field.name], field.dataType) for field in kind), _WORD_BYTES)
-    if isinstance(kind, StringType):
-        return F.coalesce(F.octet_length(value), F.lit(0)) + 2 * _WORD_BYTES
-    return F.lit(_WORD_BYTES)
+def _leaves(schema: StructType, prefix: str = "") -> Iterator[tuple[str, DataType]]:
+    for field in schema:
+        if isinstance(field.dataType, StructType):
+            yield from _leaves(field.dataType, f"{prefix}`{field.name}`.")
+        else:
+            yield f"{prefix}`{field.name}`", field.dataType

@@ -10,7 +10,6 @@ from curbline.models.encoding import ModelData
 from curbline.models.features import feature_table
 from curbline.operators.cleaning import clean_trips
 from curbline.operators.flows import with_zones
-from curbline.operators.weather import attach_weather
 from curbline.sources.layouts import load_layout, load_layouts
 from curbline.sources.lines import read_lines
 from curbline.sources.tables import read_table, table_path
@@ -53,8 +52,7 @@ class Inputs:
 
     def features(self, calendar: Calendar = Calendar.ACTUAL) -> DataFrame:
         """The models' feature table."""
-        enriched = attach_weather(self.clean_trips(), self.table("weather"), on_missing="drop")
-        return feature_table(enriched, calendar)
+        return feature_table(self.clean_trips(), self.table("weather"), calendar)
 
     def model_data(self, calendar: Calendar = Calendar.ACTUAL) -> ModelData:
         """The feature table with its categories counted."""

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbline.functions.calendar import Calendar
-from curbline.jobs.modeling import export_predictions, run_linear
+from curbline.jobs.modeling import export_predictions, publish_linear
 from curbline.models import evaluation
 from curbline.models.linear import fit_linear
 from curbline.models.metrics import bias_columns
@@ -22,13 +22,13 @@ def linear_duration_run(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Train the linear model, publish its predictions for the held-out days and its errors."""
-    return run_linear(Inputs(spark, data_dir).model_data(), OutputFolder(spark, output_dir))
+    model, data = fit_linear(Inputs(spark, data_dir).features())
+    return publish_linear(model, data, OutputFolder(spark, output_dir))
 
 
 def linear_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the seconds that the linear model adds per unit of each slot."""
-    data = Inputs(spark, data_dir).model_data()
-    model = fit_linear(data.train, data.encoding())
+    model, _ = fit_linear(Inputs(spark, data_dir).features())
     return model.to_frame(spark).select("slot", "term", "coefficient")
 
 
@@ -36,21 +36,19 @@ def linear_test_predictions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store the linear model's prediction for each held-out trip."""
-    data = Inputs(spark, data_dir).model_data()
-    model = fit_linear(data.train, data.encoding())
+    model, data = fit_linear(Inputs(spark, data_dir).features())
     return export_predictions("linear", model, data.test, OutputFolder(spark, output_dir))
 
 
 def legacy_calendar_linear_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the linear model's test errors under the day-number calendar."""
-    data = Inputs(spark, data_dir).model_data(Calendar.DAY_NUMBER)
-    model = fit_linear(data.train, data.encoding())
+    model, data = fit_linear(Inputs(spark, data_dir).features(Calendar.DAY_NUMBER))
     return evaluation.holdout_errors(data, model.score(data.test))
 
 
 def log_distance_linear_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test a linear model of log duration that also knows the log distance."""
-    return evaluation.log_linear_errors(Inputs(spark, data_dir).model_data())
+    return evaluation.log_linear_errors(Inputs(spark, data_dir).features())
 
 
 def linear_error_by_segment(
@@ -58,12 +56,12 @@ def linear_error_by_segment(
 ) -> DataFrame:
     """Break the linear model's test error down by zone pair and rush hour."""
     inputs = Inputs(spark, data_dir)
-    zones, data = inputs.zones(layout), inputs.model_data()
-    scored = fit_linear(data.train, data.encoding()).score(with_zones(data.test, zones))
+    model, data = fit_linear(inputs.features())
+    scored = model.score(with_zones(data.test, inputs.zones(layout)))
     segments = scored.groupBy(*ZONE_PAIR, "weekday_rush_hour")
     return segments.agg(F.count("*").alias("test_trips"), *bias_columns())
 
 
 def linear_rolling_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retrain the linear model week by week, to see whether its error holds steady."""
-    return evaluation.rolling_backtest(Inputs(spark, data_dir).model_data())
+    return evaluation.rolling_backtest(Inputs(spark, data_dir).features())

@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbline.models.features import TEST, feature_table
-from curbline.models.linear import LinearModel, fit_linear
+from curbline.models.linear import LeastSquares
 from curbline.operators.cleaning import clean_trips
-from curbline.operators.weather import attach_weather
 from curbline.plans.inputs import Inputs
 from curbline.schemas import TRIP_COLUMNS
 from curbline.sinks.outputs import OutputFolder
@@ -83,14 +82,9 @@ def stream_duration_scoring(
 ) -> DataFrame:
     """Predict arriving held-out trips with the saved linear model and track its hourly error."""
     inputs, runner = Inputs(spark, data_dir), _runner(spark, output_dir, interval)
-
-    def fit() -> LinearModel:
-        data = inputs.model_data()
-        return fit_linear(data.train, data.encoding())
-
-    model = scoring.saved_model(runner.output, fit)
-    enriched = attach_weather(_clean_stream(spark, data_dir), inputs.table("weather"), "drop")
-    unseen = feature_table(enriched).filter(F.col("holdout") == TEST)
+    model = scoring.saved_model(runner.output, lambda: LeastSquares.of(inputs.features()).fit())
+    features = feature_table(_clean_stream(spark, data_dir), inputs.table("weather"))
+    unseen = features.filter(F.col("holdout") == TEST)
     return scoring.score_arrivals(unseen, model, runner).finish()
 
 

@@ -68,6 +68,14 @@ def deliver(data_dir: Path, table: str, rows: Iterable[dict | Sequence] | pa.Tab
     hidden.rename(folder / hidden.name[1:])
 
 
+def unpack_lines(data_dir: str, table: str, folder: Path) -> None:
+    """Turn an archive of lines back into text files."""
+    folder.mkdir(parents=True)
+    lines = pd.read_parquet(f"{data_dir}/{table}.parquet").sort_values("line_no")
+    for name, file in lines.groupby(lines.get("file_name", lambda _: f"{table}.csv")):
+        (folder / name).write_text("".join(f"{line}\n" for line in file.raw_line))
+
+
 def stated_result(name: str, data_dir: str | Path) -> pa.Table:
     """What a query's SQL returns in DuckDB."""
     with duckdb.connect() as database:
