@@ -25,6 +25,7 @@ RANDOM_START_ITERATIONS = 10
 
 # Cells of about 100 m: the city has some 65,000 of them, however many trips there are.
 SUMMARY_CELL_DEGREES = 1 / 1024
+_SUMMARY_PARTITIONS = 4
 # How many of a seeded fit's iterations are kept for the points themselves.
 _FINAL_ITERATIONS = 2
 
@@ -42,14 +43,17 @@ def fit_seeded(
     over the trips where a direct fit takes about twenty-five.
     """
     cells = materialize(weighted_cells(points.rows))
-    _require_points(not cells.isEmpty())
+    first_cells = [cell.features.toArray() for cell in cells.take(max(cluster_counts) + 1)]
+    _require_points(bool(first_cells))
     final_iterations = min(_FINAL_ITERATIONS, max_iterations)
 
     def rough_start(count: int) -> Start:
-        kmeans = KMeans(k=count, seed=seed, tol=TOLERANCE, weightCol="weight")
-        centers = kmeans.setMaxIter(max_iterations - final_iterations).fit(cells).clusterCenters()
-        # With fewer places than clusters, centers repeat and the spare ones stay empty.
-        return Start(Zones.west_to_east(np.resize(centers, (count, 2))))
+        if 1 < count < len(first_cells):
+            kmeans = KMeans(k=count, seed=seed, tol=TOLERANCE, weightCol="weight")
+            model = kmeans.setMaxIter(max_iterations - final_iterations).fit(cells)
+            return Start(Zones.west_to_east(np.array(model.clusterCenters())))
+        # There is nothing to choose. With fewer cells than clusters, the spare centers repeat.
+        return Start(Zones.west_to_east(np.resize(first_cells, (count, 2))))
 
     starts = concurrently(cells.sparkSession, [partial(rough_start, k) for k in cluster_counts])
     courses = refine(points, starts, final_iterations, TOLERANCE, renumber=True)
@@ -80,7 +84,7 @@ def weighted_cells(rows: DataFrame, width: float = SUMMARY_CELL_DEGREES) -> Data
     return (
         rows.groupBy(x.alias("cell_x"), y.alias("cell_y"))
         .agg(mean.alias("features"), F.count("*").alias("weight"))
-        .repartition(1)
+        .repartition(_SUMMARY_PARTITIONS, "cell_x", "cell_y")
         .sortWithinPartitions("cell_x", "cell_y")
     )
 

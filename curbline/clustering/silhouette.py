@@ -73,7 +73,7 @@ def plain_silhouette(rows: DataFrame, zones: Zones, tolerance: float = 0.02) ->
         width /= 4
     if estimate is None:
         raise ValueError(f"The points cover more than {MAX_CELLS} grid cells")
-    logger.warning("The grid cannot be refined further; silhouettes may be off by over %s", tolerance)
+    logger.warning("The grid is at its finest; silhouettes may be off by over %s", tolerance)
     return estimate.drop("margin")
 
 

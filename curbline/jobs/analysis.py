@@ -134,7 +134,9 @@ def _cluster_pickups(trips: DataFrame, output: OutputFolder, settings: AnalysisS
     }
 
 
-def _cluster_dropoffs(trips: DataFrame, output: OutputFolder, settings: AnalysisSettings) -> Figures:
+def _cluster_dropoffs(
+    trips: DataFrame, output: OutputFolder, settings: AnalysisSettings
+) -> Figures:
     with packed_points(trips, "dropoff") as dropoffs:
         fit = regions.report_dropoff_silhouette(dropoffs, output, settings.regions, settings.seed)
     return {"dropoff_silhouette": fit.first().silhouette}

@@ -58,8 +58,6 @@ def enrich_trips(
     unmatched = matched.filter(~has_weather).drop("has_weather", *WEATHER_MEASURES)
     set_aside = output.table("trips_without_weather", unmatched)
     if require_weather and (missing := set_aside.count()):
-        raise MissingWeatherError(
-            f"{missing} clean trips have no weather reading; see {output.root}/trips_without_weather"
-        )
+        raise MissingWeatherError(f"{missing} trips without weather are set aside in {output.root}")
     enriched = output.table("enriched_trips", matched.filter(has_weather).drop("has_weather"))
     return Enrichment(enriched, set_aside)

@@ -24,10 +24,10 @@ FLOW_LINE = "%d-%d : %d"
 SILHOUETTE_LINE = "%d : %s"
 
 
-def report_flows(directed: DataFrame, zones: Zones, output: OutputFolder) -> DataFrame:
+def report_flows(undirected: DataFrame, output: OutputFolder) -> DataFrame:
     """Write the ``flow_report`` and return the undirected flows, each with its ``report_line``."""
     line = F.format_string(FLOW_LINE, "zone_a", "zone_b", "trip_count")
-    flows = materialize(undirected_flows(directed, zones).withColumn("report_line", line))
+    flows = materialize(undirected.withColumn("report_line", line))
     output.report("flow_report", flows, "report_line", order_by=["zone_a", "zone_b"])
     return flows
 
@@ -39,7 +39,7 @@ def report_maps_and_flows(trips: DataFrame, zones: Zones, output: OutputFolder)
     flows, *_ = concurrently(
         output.spark,
         [
-            partial(report_flows, dropoffs, zones, output),
+            partial(report_flows, undirected_flows(dropoffs, zones), output),
             partial(output.table, "pickup_map", pickup_map(zoned)),
             partial(output.table, "dropoff_maps", zone_maps(dropoffs), partition_by=["labeled_by"]),
         ],

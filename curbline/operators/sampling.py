@@ -13,7 +13,7 @@ _SHORTFALL_RISK = 1e-15
 
 
 def sample_per_group(rows: DataFrame, key: str, size: int, seed: int) -> DataFrame:
-    """Draw ``size`` rows per non-null key, all equally likely, each with the ``weight`` it stands for.
+    """Draw ``size`` rows per non-null key, all equally likely, and give each its ``weight``.
 
     Every row gets a random ticket and the lowest tickets win. Tickets too high to have a chance
     are discarded before the shuffle (Meng, "Scalable Simple Random Sampling and Stratified

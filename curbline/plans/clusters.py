@@ -10,6 +10,7 @@ from curbline.clustering.silhouette import plain_silhouette, silhouettes
 from curbline.functions.calendar import PARTS_OF_DAY, part_of_day
 from curbline.functions.geo import Point
 from curbline.jobs import regions
+from curbline.operators.landmarks import AIRPORTS, locate_landmarks
 from curbline.plans.inputs import REGION_LAYOUT, Inputs
 from curbline.runtime.frames import small_frame
 from curbline.sinks.outputs import OutputFolder
@@ -58,10 +59,38 @@ def pickup_kmeans_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     with packed_points(trips, "pickup") as pickups:
         (fit,) = fitting.fit_seeded(pickups)
     pickup = Point.of("pickup")
-    labeled = trips.select("id", "vendor_id", *pickup, fit.zones.zone_of(pickup).alias("cluster_no"))
+    cluster_no = fit.zones.zone_of(pickup).alias("cluster_no")
+    labeled = trips.select("id", "vendor_id", *pickup, cluster_no)
     return labeled.select("*", *fit.zones.center_of(F.col("cluster_no")).named("center"))
 
 
+def airport_regions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell which fitted pickup region each airport lies in, and how far from its center."""
+    with packed_points(Inputs(spark, data_dir).clean_trips(), "pickup") as pickups:
+        (fit,) = fitting.fit_seeded(pickups)
+    places = [(name, *position) for name, position in AIRPORTS.items()]
+    airports = small_frame(spark, places, "airport string, longitude double, latitude double")
+    region = F.col("zone_no")
+    return locate_landmarks(airports, fit.zones).select(
+        "airport",
+        region.alias("cluster_no"),
+        *fit.zones.center_of(region).named("center"),
+        "center_km",
+    )
+
+
+def fitted_region_silhouettes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the fitted pickup regions on the pickups and, with no refit, on the dropoffs."""
+    trips = Inputs(spark, data_dir).clean_trips()
+    with packed_points(trips, "pickup") as pickups:
+        (fit,) = fitting.fit_seeded(pickups)
+        (on_pickups,) = silhouettes(pickups, [fit])
+    with packed_points(trips, "dropoff") as dropoffs:
+        (on_dropoffs,) = silhouettes(dropoffs, assign(dropoffs, [Start(fit.zones)]))
+    schema = "trip_count long, pickup_silhouette double, dropoff_silhouette double"
+    return small_frame(spark, [(fit.size, on_pickups.overall, on_dropoffs.overall)], schema)
+
+
 def pickup_kmeans_restarts(spark: SparkSession, data_dir: str, attempts: int = 5) -> DataFrame:
     """Repeat the random-start fit and mark the cheapest, to show how much luck is in a run."""
     with packed_points(Inputs(spark, data_dir).clean_trips(), "pickup") as pickups:

@@ -12,14 +12,13 @@ from curbline.plans.inputs import Inputs
 from curbline.schemas import WEATHER_MEASURES
 from curbline.sinks.outputs import OutputFolder
 from curbline.sources.plain_text import skim_trips, skim_weather, split_lines
-from curbline.sources.tables import table_path
 
 
 def trip_analysis_run(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Run the whole analysis on the delivered files and sum it up in one row."""
-    trips, weather = table_path(data_dir, "trip_lines"), table_path(data_dir, "weather_lines")
+    trips, weather = map(Inputs(spark, data_dir).delivery, ("trip_lines", "weather_lines"))
     return analyze(spark, trips, weather, output_dir)
 
 

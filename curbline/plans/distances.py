@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from curbline.functions.calendar import calendar_features
 from curbline.operators import distance, routes
 from curbline.operators.distribution import duration_quantiles
 from curbline.operators.sampling import sample_per_group
@@ -27,9 +26,8 @@ def distance_duration_slope(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def power_law_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit that exponent for each part of the day, on weekdays and on weekends."""
-    trips = Inputs(spark, data_dir).clean_trips().dropna(subset="pickup_datetime")
-    labeled = trips.withColumns(calendar_features("pickup_datetime"))
-    return distance.power_law(labeled, "weekend_or_weekday", "part_of_day")
+    trips = Inputs(spark, data_dir).labeled_trips()
+    return distance.power_law(trips, "weekend_or_weekday", "part_of_day")
 
 
 def duration_envelope(spark: SparkSession, data_dir: str) -> DataFrame:

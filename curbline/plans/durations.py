@@ -72,6 +72,6 @@ def log_duration_shape(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the median and the slow tail of durations per weekday and part of the day."""
-    trips = Inputs(spark, data_dir).clean_trips().withColumns(calendar_features("pickup_datetime"))
+    trips = Inputs(spark, data_dir).labeled_trips()
     quantiles = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
     return distribution.duration_quantiles(trips, ["day_of_week", "part_of_day"], quantiles)

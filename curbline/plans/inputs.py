@@ -4,12 +4,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from curbline.functions.calendar import Calendar
+from curbline.functions.calendar import Calendar, calendar_features
 from curbline.functions.zones import Zones
 from curbline.models.encoding import ModelData
 from curbline.models.features import feature_table
 from curbline.operators.cleaning import clean_trips
 from curbline.operators.flows import with_zones
+from curbline.runtime import filesystem
 from curbline.sources.layouts import load_layout, load_layouts
 from curbline.sources.lines import read_lines
 from curbline.sources.tables import read_table, table_path
@@ -30,14 +31,24 @@ class Inputs:
         """A stored table as it is."""
         return read_table(self.spark, self.data_dir, name)
 
+    def delivery(self, name: str) -> str:
+        """Where delivered text lies: the files in the folder ``NAME``, or else their archive."""
+        folder = f"{self.data_dir}/{name}"
+        return folder if filesystem.exists(self.spark, folder) else table_path(self.data_dir, name)
+
     def lines(self, name: str) -> DataFrame:
-        """An archive of delivered text files."""
-        return read_lines(self.spark, table_path(self.data_dir, name))
+        """The numbered lines of a delivery."""
+        return read_lines(self.spark, self.delivery(name))
 
     def clean_trips(self) -> DataFrame:
         """The trips that pass the cleaning rules."""
         return clean_trips(self.table("trips"))
 
+    def labeled_trips(self) -> DataFrame:
+        """The clean trips that have a pickup time, with its calendar features."""
+        timed = self.clean_trips().dropna(subset="pickup_datetime")
+        return timed.withColumns(calendar_features("pickup_datetime"))
+
     def layouts(self) -> dict[str, Zones]:
         """Every zone layout."""
         return load_layouts(self.table("zone_centers"))

@@ -58,21 +58,19 @@ def trip_table_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store the trips, merge the updates into them and return the corrected table."""
-    return _corrected_table(Inputs(spark, data_dir), OutputFolder(spark, output_dir)).read()
+    inputs, table = Inputs(spark, data_dir), TripTable(OutputFolder(spark, output_dir))
+    table.create(inputs.table("trips"))
+    table.merge(inputs.table("trip_updates"))
+    return table.read()
 
 
 def daily_profile_refresh(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store the daily duration profile and bring it up to date with the trip updates."""
-    output = OutputFolder(spark, output_dir)
-    profile = DailyProfile(output)
-    profile.refresh(_corrected_table(Inputs(spark, data_dir), output))
-    return profile.read()
-
-
-def _corrected_table(inputs: Inputs, output: OutputFolder) -> TripTable:
-    table = TripTable(output)
-    table.create(inputs.table("trips"))
+    inputs, output = Inputs(spark, data_dir), OutputFolder(spark, output_dir)
+    table, profile = TripTable(output, original=inputs.table("trips")), DailyProfile(output)
+    profile.refresh(table)
     table.merge(inputs.table("trip_updates"))
-    return table
+    profile.refresh(table)
+    return profile.read()

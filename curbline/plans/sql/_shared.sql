@@ -119,7 +119,8 @@ region_flows AS (
         FROM zone_centers JOIN layouts USING (layout) WHERE layout = 'k3'
     )
     LEFT JOIN (SELECT * FROM zoned WHERE layout = 'k3')
-        ON least(pickup_zone, dropoff_zone) = zone_a AND greatest(pickup_zone, dropoff_zone) = zone_b
+        ON least(pickup_zone, dropoff_zone) = zone_a
+            AND greatest(pickup_zone, dropoff_zone) = zone_b
     GROUP BY zone_a, zone_b
 ),
 latest_updates AS (

@@ -6,8 +6,8 @@ clusters AS (
     SELECT layout, list(cluster) AS clusters
     FROM (
         SELECT layout,
-            {'zone': zone_no, 'n': count(*), 'x': favg(x), 'y': favg(y), 'v': var_pop(x) + var_pop(y)}
-                AS cluster
+            {'zone': zone_no, 'n': count(*), 'x': favg(x), 'y': favg(y),
+                'v': var_pop(x) + var_pop(y)} AS cluster
         FROM points GROUP BY layout, zone_no
     )
     GROUP BY layout
@@ -16,7 +16,8 @@ scores AS (
     SELECT layout, zone_no,
         [((x - c.x) ** 2 + (y - c.y) ** 2 + c.v) * c.n / nullif(c.n - 1, 0)
             FOR c IN clusters IF c.zone = zone_no][1] AS a,
-        list_min([(x - c.x) ** 2 + (y - c.y) ** 2 + c.v FOR c IN clusters IF c.zone <> zone_no]) AS b,
+        list_min([(x - c.x) ** 2 + (y - c.y) ** 2 + c.v
+            FOR c IN clusters IF c.zone <> zone_no]) AS b,
         CASE WHEN b IS NULL THEN NULL WHEN a IS NULL OR a = b THEN 0 ELSE (b - a) / greatest(a, b)
         END AS score
     FROM points JOIN clusters USING (layout)

@@ -1,5 +1,6 @@
 WITH ids AS (
-    SELECT vendor_id, count(*) AS versions FROM (SELECT DISTINCT * FROM trips) GROUP BY vendor_id, id
+    SELECT vendor_id, count(*) AS versions
+    FROM (SELECT DISTINCT * FROM trips) GROUP BY vendor_id, id
 )
 SELECT vendor_id, count(*) AS row_count,
     (count(*) - (SELECT sum(versions) FROM ids WHERE ids.vendor_id IS NOT DISTINCT FROM t.vendor_id)

@@ -14,7 +14,7 @@ from curbline.plans.inputs import Inputs
 from curbline.schemas import TRIP_COLUMNS
 from curbline.sinks.outputs import OutputFolder
 from curbline.sources.lines import stream_lines
-from curbline.sources.tables import stream_table, table_path
+from curbline.sources.tables import stream_table
 from curbline.streaming import centers, ingest, monitors, scoring, versions, weather_match
 from curbline.streaming.runner import StreamRunner
 
@@ -23,7 +23,7 @@ def stream_trip_csv_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Load and clean trip files as they are delivered, and tell what became of their lines."""
-    lines = stream_lines(spark, table_path(data_dir, "trip_lines"))
+    lines = stream_lines(spark, Inputs(spark, data_dir).delivery("trip_lines"))
     return ingest.ingest_trip_files(lines, _runner(spark, output_dir, interval)).finish()
 
 
@@ -31,7 +31,8 @@ def stream_clean_enrich(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Clean trips as they arrive and store them with the weather of their hour."""
-    trips, weather = stream_table(spark, data_dir, "trips"), Inputs(spark, data_dir).table("weather")
+    trips = stream_table(spark, data_dir, "trips")
+    weather = Inputs(spark, data_dir).table("weather")
     return ingest.enrich_arrivals(trips, weather, _runner(spark, output_dir, interval)).finish()
 
 

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from curbline.functions.zones import Zones
 from curbline.jobs.regions import report_flows
 from curbline.operators import flows, landmarks, maps
 from curbline.plans.inputs import FINE_LAYOUT, REGION_LAYOUT, Inputs
@@ -24,20 +25,21 @@ def undirected_zone_flows(
 ) -> DataFrame:
     """Write the report of trips inside each zone and between each pair, either way."""
     inputs = Inputs(spark, data_dir)
-    zones = inputs.zones(layout)
-    directed = flows.directed_flows(flows.with_zones(inputs.clean_trips(), zones))
-    return report_flows(directed, zones, OutputFolder(spark, output_dir))
+    pairs = _undirected_flows(inputs.clean_trips(), inputs.zones(layout))
+    return report_flows(pairs, OutputFolder(spark, output_dir))
 
 
 def zone_flow_totals(spark: SparkSession, data_dir: str, layout: str = REGION_LAYOUT) -> DataFrame:
     """Split the trips into those inside and between zones, and check that none is lost."""
     inputs = Inputs(spark, data_dir)
-    return flows.flow_totals(_undirected_flows(inputs, layout), inputs.clean_trips().count())
+    trips = inputs.clean_trips()
+    return flows.flow_totals(_undirected_flows(trips, inputs.zones(layout)), trips.count())
 
 
 def ranked_zone_flows(spark: SparkSession, data_dir: str, layout: str = REGION_LAYOUT) -> DataFrame:
     """Order zones by their inner traffic, and pairs of zones by the traffic between them."""
-    return flows.rank_flows(_undirected_flows(Inputs(spark, data_dir), layout))
+    inputs = Inputs(spark, data_dir)
+    return flows.rank_flows(_undirected_flows(inputs.clean_trips(), inputs.zones(layout)))
 
 
 def zone_pair_travel_times(
@@ -89,7 +91,5 @@ def airport_trip_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return landmarks.airport_trips(Inputs(spark, data_dir).clean_trips())
 
 
-def _undirected_flows(inputs: Inputs, layout: str) -> DataFrame:
-    zones = inputs.zones(layout)
-    directed = flows.directed_flows(flows.with_zones(inputs.clean_trips(), zones))
-    return flows.undirected_flows(directed, zones)
+def _undirected_flows(trips: DataFrame, zones: Zones) -> DataFrame:
+    return flows.undirected_flows(flows.directed_flows(flows.with_zones(trips, zones)), zones)

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 
 from curbline.runtime import filesystem
 from curbline.runtime.workspace import fresh_dir
@@ -31,15 +31,15 @@ class OutputFolder:
     def table(self, name: str, frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write a Parquet table of any size and return it as stored."""
         path = self.claim(name)
-        frame.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+        _replacing(frame).partitionBy(*partition_by).parquet(path)
         return self.spark.read.schema(frame.schema).parquet(path).select(*frame.columns)
 
     def sheet(
         self, name: str, summary: DataFrame, order_by: Sequence[str], split_by: Sequence[str] = ()
     ) -> None:
         """Write a summary as an ordered CSV file with a header, one per value of ``split_by``."""
-        ordered = summary.repartition(1).sortWithinPartitions(*split_by, *order_by)
-        ordered.write.mode("overwrite").partitionBy(*split_by).csv(
+        ordered = summary.coalesce(1).sortWithinPartitions(*split_by, *order_by)
+        _replacing(ordered).partitionBy(*split_by).csv(
             self.claim(name),
             header=True,
             escape='"',
@@ -51,7 +51,12 @@ class OutputFolder:
         self, name: str, summary: DataFrame, text: Column | str, order_by: Sequence[str] = ()
     ) -> None:
         """Write a summary as one text file for people to read, with ``text`` for each row."""
-        rows = summary.repartition(1)
+        rows = summary.coalesce(1)
         if order_by:
             rows = rows.sortWithinPartitions(*order_by)
-        rows.select(text).write.mode("overwrite").text(self.claim(name))
+        _replacing(rows.select(text)).text(self.claim(name))
+
+
+def _replacing(frame: DataFrame) -> DataFrameWriter:
+    # Static mode also drops the partitions of the earlier output that this run does not produce.
+    return frame.write.mode("overwrite").option("partitionOverwriteMode", "static")

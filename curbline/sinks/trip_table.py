@@ -23,10 +23,12 @@ class TripTable:
 
     A merge stores only the updates, so its cost does not grow with the table. The winner is chosen
     by its own ``sent_at`` and ``update_id``, so updates may be merged in any order, or twice.
-    Version 0 is the table as created, and every merge makes the next version.
+    Version 0 is the table as created, and every merge makes the next version. Trips that are
+    already stored elsewhere and no longer change can serve as the ``original`` without a copy.
     """
 
-    def __init__(self, folder: OutputFolder):
+    def __init__(self, folder: OutputFolder, original: DataFrame | None = None):
+        self._original = original
         self._trips = BatchTable(folder.spark, folder.claim("trips"), TRIPS)
         self._corrections = KeyedTable(
             folder.spark, folder.claim("corrections"), TRIP_UPDATES, ["id"], UPDATE_ORDER
@@ -42,7 +44,7 @@ class TripTable:
         self._corrections.upsert(latest_per_key(updates, ["id"], UPDATE_ORDER), self.version() + 1)
 
     def compact(self) -> None:
-        """Store the trips anew without the replaced ones, so that reads need no join until the next merge."""
+        """Store the untouched trips anew, so that reads need no join until the next merge."""
         version = self.version()
         if version not in self._trips.numbers():
             self._trips.write(self._untouched(version), version)
@@ -68,11 +70,11 @@ class TripTable:
         return join_lookup(both, ids, ["id"], "left_semi")
 
     def _untouched(self, version: int) -> DataFrame:
-        stored = self._trips.numbers(up_to=version)
-        if not stored:
+        stored = self._trips.numbers(up_to=version)[-1:]
+        if not stored and self._original is None:
             raise FileNotFoundError(f"No trip table has been created at {self._trips.path}")
-        trips = self._trips.read(stored[-1:]).drop("batch_no")
-        pending = [n for n in self._corrections.batches.numbers(up_to=version) if n > stored[-1]]
+        trips = (self._trips.read(stored) if stored else self._original).select(*TRIP_COLUMNS)
+        pending = range(max(stored, default=0) + 1, version + 1)
         if not pending:
             return trips
         replaced = self._corrections.batches.read(pending).select("id")

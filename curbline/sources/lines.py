@@ -12,11 +12,17 @@ from curbline.runtime.workspace import materialize
 from curbline.schemas import LINES
 from curbline.sources.tables import stream_files
 
+# Numbering needs every scan to split the files alike. Unless this is set, Spark goes by the number
+# of cores, which changes as executors come and go.
+_MIN_SPLITS_SETTING = "spark.sql.files.minPartitionNum"
+
 
 def read_lines(spark: SparkSession, location: str) -> DataFrame:
     """Every line of every file, blank ones included."""
     if _is_archive(location):
         return _archived_lines(spark.read.schema(LINES).parquet(location), location)
+    if spark.conf.get(_MIN_SPLITS_SETTING, None) is None:
+        spark.conf.set(_MIN_SPLITS_SETTING, spark.sparkContext.defaultParallelism)
     return number_lines(_text_lines(spark.read.text(location)))
 
 
@@ -36,16 +42,19 @@ def number_lines(lines: DataFrame) -> DataFrame:
     """
     if "line_no" in lines.columns:
         return lines
-    split = ["file_path", "split_start"]
-    scanned = lines.withColumn("scan_no", F.monotonically_increasing_id())
+    split = ["file_path", "split_start", "split_length", "task"]
+    scanned = lines.withColumns(
+        {"task": F.spark_partition_id(), "scan_no": F.monotonically_increasing_id()}
+    )
     so_far = Window.partitionBy("file_path").orderBy("split_start")
     shifts = (
         scanned.groupBy(*split)
         .agg(F.count("*").alias("lines"), F.max("scan_no").alias("last"))
         .select(*split, (F.sum("lines").over(so_far) - F.col("last")).alias("shift"))
     )
+    shift = F.coalesce("shift", F.raise_error("The files are no longer split as they were counted"))
     return join_lookup(scanned, materialize(shifts), split).select(
-        "file_name", (F.col("scan_no") + F.col("shift")).alias("line_no"), "raw_line"
+        "file_name", (F.col("scan_no") + shift).alias("line_no"), "raw_line"
     )
 
 
@@ -88,6 +97,7 @@ def _text_lines(text: DataFrame) -> DataFrame:
     return text.select(
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_block_start").alias("split_start"),
+        F.col("_metadata.file_block_length").alias("split_length"),
         F.url_decode(encoded_name).alias("file_name"),
         F.col("value").alias("raw_line"),
     )

@@ -19,13 +19,13 @@ IMPLAUSIBLE = "implausible"
 def ingest_trip_files(
     lines: DataFrame, runner: StreamRunner, rules: CleaningRules = DEFAULT_RULES
 ) -> StreamJob:
-    """Sort every delivered line into the ``trip_records`` table; the result is the count per file.
+    """Sort every line into ``delivered_lines``; the result is the count per file.
 
     The partition ``status=clean`` is the table of clean trips and ``status=rejected`` is the
     quarantine. One write per micro-batch fills them all, so they can never disagree.
     """
     output = runner.output
-    records = BatchTable(output.spark, output.claim("trip_records"), TRIP_RECORDS, ["status"])
+    records = BatchTable(output.spark, output.claim("delivered_lines"), TRIP_RECORDS, ["status"])
 
     def store(batch: DataFrame, batch_no: int) -> None:
         status = F.col("status")
@@ -33,7 +33,7 @@ def ingest_trip_files(
         parsed = parse_trip_lines(spread(number_lines(batch)))
         records.write(parsed.withColumn("status", judged.otherwise(IMPLAUSIBLE)), batch_no)
 
-    query = runner.for_each_batch("trip_records", lines, store)
+    query = runner.for_each_batch("delivered_lines", lines, store)
     return StreamJob(query, lambda: account_for_lines(records.read()))
 
 
@@ -51,5 +51,5 @@ def account_for_lines(records: DataFrame) -> DataFrame:
 def enrich_arrivals(
     trips: DataFrame, weather: DataFrame, runner: StreamRunner, rules: CleaningRules = DEFAULT_RULES
 ) -> StreamJob:
-    """Append clean trips with their stored weather to ``enriched_trips``; a gap stops nothing."""
-    return runner.append("enriched_trips", attach_weather(clean_trips(trips, rules), weather))
+    """Append clean trips with their weather to ``enriched_arrivals``; a gap stops nothing."""
+    return runner.append("enriched_arrivals", attach_weather(clean_trips(trips, rules), weather))

@@ -14,7 +14,7 @@ from curbline.streaming.runner import StreamJob, StreamRunner
 def monitor_rejections(
     trips: DataFrame, runner: StreamRunner, rules: CleaningRules = DEFAULT_RULES
 ) -> StreamJob:
-    """Keep ``rejection_windows``: raw trips per cleaning outcome, in hours that start each quarter."""
+    """Keep ``rejection_windows``: raw trips per cleaning outcome, in sliding hours."""
     counts = (
         trips.select("pickup_datetime", rules.outcome().alias("outcome"))
         .withColumn("window_start", F.window("pickup_datetime", "1 hour", "15 minutes")["start"])

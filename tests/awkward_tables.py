@@ -58,7 +58,8 @@ def write_awkward_tables(folder: Path) -> None:
 
     updates = [
         dice.choice(trips)
-        | {"update_id": n, "sent_at": june(dice.randint(1, 3)), "id": f"id{dice.randrange(800, 990)}"}
+        | {"update_id": n, "sent_at": june(dice.randint(1, 3))}
+        | {"id": f"id{dice.randrange(800, 990)}"}
         for n in range(300)
     ]
     deliver(folder, "trip_updates", [*updates, trip(id="ID7", update_id=-1, sent_at=june(1))])
@@ -80,14 +81,16 @@ def write_empty_tables(folder: Path) -> None:
 
 
 def _place(dice: random.Random) -> tuple[float, float]:
-    x, y = dice.choice([(-73.99, 40.73)] * 4 + [(-73.96, 40.78)] * 3 + [(-73.87, 40.78), (-73.79, 40.65)])
+    hubs = [(-73.99, 40.73)] * 4 + [(-73.96, 40.78)] * 3 + [(-73.87, 40.78), (-73.79, 40.65)]
+    x, y = dice.choice(hubs)
     return dice.gauss(x, 0.008), dice.gauss(y, 0.008)
 
 
 def _random_trip(dice: random.Random, number: int) -> dict:
     start, end = _place(dice), _place(dice)
     pickup = june(1, 0) + timedelta(seconds=dice.randrange(30 * 86400))
-    seconds = int(200 + 9000 * (abs(start[0] - end[0]) + abs(start[1] - end[1])) * dice.uniform(1, 2))
+    degrees = abs(start[0] - end[0]) + abs(start[1] - end[1])
+    seconds = int(200 + 9000 * degrees * dice.uniform(1, 2))
     return trip(
         id=f"id{number}",
         vendor_id=dice.randint(1, 2),
@@ -106,7 +109,8 @@ def _readings(dice: random.Random) -> list[tuple]:
     hours = [f"6/{day}/2016 {hour}:00" for day in range(1, 31) for hour in range(24)]
     hours = dice.sample(hours, 680) + dice.choices(hours, k=80) + ["6/1/2016 12:00"] * 3
     hours += ["3/13/2016 2:00", "3/13/2016 3:00", "11/6/2016 1:00", "12/31/1969 23:00", None, ""]
-    hours += ["7/5/2016 8:00", "06/01/2016 12:00", "6/1/2016 12:00 ", "6/1/2016 12:51", "2/30/2016 0:00"]
+    hours += ["7/5/2016 8:00", "06/01/2016 12:00", "6/1/2016 12:00 "]
+    hours += ["6/1/2016 12:51", "2/30/2016 0:00"]
     return [
         (
             hour,

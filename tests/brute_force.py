@@ -18,6 +18,11 @@ NUMBERS = [
 CATEGORIES = ["day_of_week", "part_of_day", "weekend_or_weekday", "weekday_rush_hour"]
 
 
+def parts_of_day(trips: pd.DataFrame) -> np.ndarray:
+    names = np.array(["night", "morning", "afternoon", "evening"])
+    return names[np.digitize(trips.pickup_datetime.dt.hour, [7, 12, 17])]
+
+
 def points_of(data_dir: str, end: str) -> np.ndarray:
     return stated_frame("trips_clean", data_dir)[[f"{end}_longitude", f"{end}_latitude"]].to_numpy()
 

@@ -6,7 +6,14 @@ import pytest
 from curbline.cli import main
 from curbline.plans.catalog import named_queries
 from curbline.plans.deliveries import trip_analysis_run
-from tests.support import assert_matches_sql, deliver, stated_frame, stated_result, text_of, unpack_lines
+from tests.support import (
+    assert_matches_sql,
+    deliver,
+    stated_frame,
+    stated_result,
+    text_of,
+    unpack_lines,
+)
 
 
 def reported(folder, separator):

@@ -97,6 +97,17 @@ def test_every_trip_is_labeled_with_its_nearest_center(spark, data_dir, pickups)
     assert brute_force.gain_of_another_iteration(pickups, centers) < 0.01
 
 
+def test_airports_and_dropoffs_under_the_fitted_regions(spark, data_dir, pickups):
+    with packed_points(Inputs(spark, data_dir).clean_trips(), "pickup") as held:
+        centers = fitting.fit_seeded(held)[0].zones.centers
+    regions = brute_force.labels(np.array([[-73.79, 40.64], [-73.87, 40.78]]), centers)
+    expected = [(name, n, *centers[n]) for name, n in zip(["JFK", "LGA"], regions)]
+    assert_rows(clusters.airport_regions(spark, data_dir).drop("center_km"), expected)
+    ends = (pickups, brute_force.points_of(data_dir, "dropoff"))
+    scores = [brute_force.silhouette_scores(places, centers).mean() for places in ends]
+    assert_rows(clusters.fitted_region_silhouettes(spark, data_dir), [(len(pickups), *scores)])
+
+
 def test_restarts_mark_the_cheapest_attempt(spark, data_dir, pickups):
     rows = clusters.pickup_kmeans_restarts(spark, data_dir).toPandas()
     assert sorted(rows.attempt) == sorted([1, 2, 3, 4, 5] * 3)
@@ -120,9 +131,8 @@ def test_given_centers_are_refined_ten_times(spark, data_dir, pickups):
 
 def test_each_part_of_the_day_is_refined_on_its_own(spark, data_dir):
     trips = stated_frame("trips_clean", data_dir).dropna(subset="pickup_datetime")
-    parts = np.array(["night", "morning", "afternoon", "evening"])
     expected = []
-    for part, group in trips.groupby(parts[np.digitize(trips.pickup_datetime.dt.hour, [7, 12, 17])]):
+    for part, group in trips.groupby(brute_force.parts_of_day(trips)):
         places = group[["pickup_longitude", "pickup_latitude"]].to_numpy()
         centers = brute_force.iterate(places, brute_force.layout_of(data_dir, "k3"), times=10)
         sizes = brute_force.sizes(places, centers)
@@ -168,7 +178,8 @@ def test_plain_silhouette_refines_its_grid_for_tiny_zones(spark):
 
 def test_silhouette_agrees_with_mllib(spark, small_dir):
     inputs = Inputs(spark, small_dir)
-    vectors = inputs.zoned_trips().withColumn("features", array_to_vector(F.array(*Point.of("pickup"))))
+    pickup = array_to_vector(F.array(*Point.of("pickup")))
+    vectors = inputs.zoned_trips().withColumn("features", pickup)
     expected = ClusteringEvaluator(predictionCol="pickup_zone").evaluate(vectors)
     with packed_points(inputs.clean_trips(), "pickup") as held:
         (score,) = silhouettes(held, assign(held, [Start(inputs.zones())]))

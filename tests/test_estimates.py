@@ -28,8 +28,7 @@ def assert_quantiles(row, values, quantiles):
 def test_duration_quantiles(spark, data_dir):
     trips = stated_frame("trips_clean", data_dir).dropna(subset="pickup_datetime")
     times = trips.pickup_datetime.dt
-    parts = np.array(["night", "morning", "afternoon", "evening"])
-    groups = trips.trip_duration.groupby([times.day_name(), parts[np.digitize(times.hour, [7, 12, 17])]])
+    groups = trips.trip_duration.groupby([times.day_name(), brute_force.parts_of_day(trips)])
     rows = durations.approx_duration_quantiles(spark, data_dir).collect()
     assert len(rows) == groups.ngroups
     for row in rows:

@@ -80,7 +80,8 @@ def test_csv_records_split_like_the_standard_library(spark, lines):
 
 def test_only_plain_finite_decimals_are_numbers(spark):
     good = {"1": 1.0, "-.5": -0.5, "+7.": 7.0, "2e-3": 0.002}
-    bad = ["", ".", "-", "e", "1e", "1-2", "1.2.3", "1d", "0x1p3", "NaN", "inf", "1e999", "1\n", None]
+    bad = ["", ".", "-", "e", "1e", "1-2", "1.2.3", None]
+    bad += ["1d", "0x1p3", "NaN", "inf", "1e999", "1\n"]
     parsed = apply(spark, text.parse_decimal, [*good, *bad], "string")
     assert parsed == [*good.values(), *[None] * len(bad)]
 
@@ -92,7 +93,8 @@ def test_integers_must_fit_their_type(spark):
 
 
 def test_only_the_exact_hour_key_names_an_hour(spark):
-    values = ["6/4/2016 8:00", "06/04/2016 08:00", "6/4/2016 8:51", "6/4/2016 8:00 ", "2/30/2016 8:00"]
+    values = ["6/4/2016 8:00", "06/04/2016 08:00", "6/4/2016 8:51"]
+    values += ["6/4/2016 8:00 ", "2/30/2016 8:00"]
     assert apply(spark, text.parse_hour_key, values, "string") == [june(4, 8), *[None] * 4]
     times = apply(spark, text.parse_month_first_time, values, "string")
     assert times == [june(4, 8), june(4, 8), june(4, 8, 51), None, None]

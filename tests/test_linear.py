@@ -153,7 +153,8 @@ def test_a_model_survives_being_stored(spark, small_dir):
 def test_constant_features_leave_the_train_mean(spark):
     model, data = fit_linear(features_at(spark, [(june(3), 300), (june(10), 500), (june(24), 900)]))
     assert len(model.encoding) == len(NUMERIC_FEATURES)
-    assert_rows(holdout_errors(data, model.score(data.test)), [(2, 1, 250000.0, 500.0, None, 500.0)])
+    errors = holdout_errors(data, model.score(data.test))
+    assert_rows(errors, [(2, 1, 250000.0, 500.0, None, 500.0)])
 
 
 @pytest.mark.parametrize(("day", "counts"), [(3, (1, 0)), (25, (0, 1))])
@@ -182,5 +183,6 @@ def test_labels_tie_in_text_order_and_can_be_counted_on_one_side(spark):
 
 
 def test_error_measures(spark):
-    scored = small_frame(spark, [(1, 1.0), (2, 2.0), (3, 5.0)], "trip_duration int, prediction double")
+    pairs = [(1, 1.0), (2, 2.0), (3, 5.0)]
+    scored = small_frame(spark, pairs, "trip_duration int, prediction double")
     assert_rows(scored.agg(*error_columns()), [(4 / 3, (4 / 3) ** 0.5, -1.0, 2 / 3)])

@@ -77,7 +77,8 @@ def test_a_duration_on_an_edge_belongs_to_the_bin_above(spark):
 
 
 def test_a_line_needs_two_distances(spark):
-    assert_rows(distance.power_law(with_durations(spark, *range(300, 337))), [(37, None, None, None)])
+    one_route = with_durations(spark, *range(300, 337))
+    assert_rows(distance.power_law(one_route), [(37, None, None, None)])
     flat = trips_frame(spark, [trip(), trip(dropoff_latitude=40.8)])
     assert_rows(distance.power_law(flat), [(2, 0.0, math.log(600), None)])
 
@@ -120,7 +121,8 @@ def test_the_broadcast_limit_counts_characters(spark, configure):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_a_plain_one(spark, how):
     facts = spark.range(3000).selectExpr("id", "if(id < 1000, 7, if(id < 2000, null, id)) AS key")
-    lookup = small_frame(spark, [(7, "a"), (7, "b"), (2500, "c"), (None, "d")], "key long, v string")
+    entries = [(7, "a"), (7, "b"), (2500, "c"), (None, "d")]
+    lookup = small_frame(spark, entries, "key long, value string")
     salted = joins.join_lookup(facts, lookup, ["key"], how)
     assert "Broadcast" not in plan_of(salted)
     assert_rows(salted, facts.join(lookup, "key", how).collect())

@@ -56,7 +56,8 @@ def test_summaries_scan_the_trips_once_without_python(spark, small_dir, name):
 
 def test_cleaning_and_column_pruning_reach_the_scan(spark, small_dir):
     plan = plan_of(QUERIES["distance_duration_grid"](spark, small_dir))
-    pushed, columns = (re.search(rf"{part}: (.*)", plan)[1] for part in ("PushedFilters", "ReadSchema"))
+    pushed = re.search(r"PushedFilters: (.*)", plan)[1]
+    columns = re.search(r"ReadSchema: (.*)", plan)[1]
     assert "GreaterThanOrEqual(trip_duration,180)" in pushed
     assert "LessThanOrEqual(dropoff_latitude,40.85)" in pushed
     assert columns.count(":") == 5

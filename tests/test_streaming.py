@@ -74,7 +74,7 @@ def test_text_files_are_ingested_in_several_batches(spark, small_dir, tmp_path,
     lines = stream_lines(spark, str(tmp_path / "inbox"))
     counts = ingest_trip_files(lines, StreamRunner(OutputFolder(spark, tmp_path))).finish()
     assert_matches_sql(counts, "stream_trip_csv_ingest", small_dir)
-    records = spark.read.parquet(str(tmp_path / "trip_records"))
+    records = spark.read.parquet(str(tmp_path / "delivered_lines"))
     quarantine = records.filter("status = 'rejected'").select("file_name", "raw_line", "reason")
     assert_matches_sql(quarantine, "trip_csv_rejects", small_dir)
     assert_rows(records.filter("status = 'clean'"), clean_trips(records).collect())
@@ -104,17 +104,18 @@ def test_scoring_resumes_with_the_model_that_it_saved(spark, awkward_dir, tmp_pa
     stop_before_last_commit(output)
     deliver(data, "trips", trips.filter(is_late))
     deliver(data, "trips", [trip(trip_duration=20000)] * 50)
-    hours = streams.stream_duration_scoring(spark, str(data), output).toPandas()
+    hours = streams.stream_duration_scoring(spark, str(data), output)
 
     rows = stated_frame("trip_feature_table", awkward_dir)
-    rows["prediction"] = brute_force.least_squares(rows, rows.holdout == "train", rows.trip_duration)
-    expected = rows.loc[rows.holdout == "test", ["id", "trip_duration", "prediction"]]
+    is_train = rows.holdout == "train"
+    rows["prediction"] = brute_force.least_squares(rows, is_train, rows.trip_duration)
+    expected = rows.loc[~is_train, ["id", "trip_duration", "prediction"]]
     stored = spark.read.parquet(str(output / "predictions"))
     assert_rows(stored.select(*expected.columns), expected.itertuples(index=False), rel=1e-7)
     scored = stored.toPandas().assign(mae=lambda t: (t.trip_duration - t.prediction).abs())
     by_hour = scored.groupby(scored.pickup_datetime.dt.floor("h"))
     means = by_hour[["trip_duration", "prediction", "mae"]].mean()
-    assert_rows(hours.itertuples(index=False), pd.concat([by_hour.size(), means], axis=1).itertuples())
+    assert_rows(hours, pd.concat([by_hour.size(), means], axis=1).itertuples())
 
 
 def test_centers_follow_demand(spark, tmp_path):

@@ -5,9 +5,11 @@ from pathlib import Path
 
 import pandas as pd
 import pytest
+from pyspark.errors import PySparkException
 
 from curbline.jobs.loading import load_trips, load_weather
 from curbline.operators.weather import first_readings
+from curbline.plans import deliveries
 from curbline.sinks.outputs import OutputFolder
 from curbline.sources.lines import read_lines
 from curbline.sources.weather_csv import WeatherFields, in_file_order, parse_weather_lines
@@ -16,8 +18,8 @@ from tests.support import assert_matches_sql, assert_rows, june, stated_frame, u
 
 @pytest.fixture
 def delivery(small_dir, tmp_path) -> Path:
-    unpack_lines(small_dir, "trip_lines", tmp_path / "trips")
-    unpack_lines(small_dir, "weather_lines", tmp_path / "weather")
+    unpack_lines(small_dir, "trip_lines", tmp_path / "trip_lines")
+    unpack_lines(small_dir, "weather_lines", tmp_path / "weather_lines")
     return tmp_path
 
 
@@ -25,7 +27,7 @@ def test_lines_keep_their_numbers_when_files_are_split(spark, small_dir, deliver
     configure("spark.sql.files.maxPartitionBytes", 1500)
     configure("spark.sql.files.openCostInBytes", 1)
     archived = read_lines(spark, f"{small_dir}/trip_lines.parquet").collect()
-    assert_rows(read_lines(spark, str(delivery / "trips")), archived)
+    assert_rows(read_lines(spark, str(delivery / "trip_lines")), archived)
 
 
 @pytest.mark.usefixtures("no_broadcast")
@@ -33,11 +35,23 @@ def test_numbers_survive_a_filter_and_a_shuffle(spark, small_dir, delivery, conf
     configure("spark.sql.files.maxPartitionBytes", 4000)
     archived, scanned = (
         read_lines(spark, location).filter("raw_line LIKE '%,2,%'")
-        for location in (f"{small_dir}/trip_lines.parquet", str(delivery / "trips" / "*.csv"))
+        for location in (f"{small_dir}/trip_lines.parquet", str(delivery / "trip_lines" / "*.csv"))
     )
     assert_rows(scanned, archived.collect())
 
 
+def test_numbering_fails_rather_than_errs_if_the_splits_change(spark, delivery, configure):
+    lines = read_lines(spark, str(delivery / "trip_lines"))
+    configure("spark.sql.files.maxPartitionBytes", 1500)
+    with pytest.raises(PySparkException, match="no longer split"):
+        lines.collect()
+
+
+@pytest.mark.parametrize("name", ["trip_csv_rejects", "trip_text_fields", "text_filter_join_run"])
+def test_named_queries_read_folders_of_text_files(spark, small_dir, delivery, name):
+    assert_matches_sql(getattr(deliveries, name)(spark, str(delivery)), name, small_dir)
+
+
 def test_compressed_files_odd_names_and_windows_line_ends(spark, tmp_path):
     name = "dépôt 1+2 100%.csv.gz"
     (tmp_path / name).write_bytes(gzip.compress("﻿head\r\n\r\nlast".encode()))
@@ -46,7 +60,8 @@ def test_compressed_files_odd_names_and_windows_line_ends(spark, tmp_path):
 
 
 def test_trip_files_load_with_a_quarantine(spark, small_dir, delivery):
-    lines, output = read_lines(spark, str(delivery / "trips")), OutputFolder(spark, delivery / "out")
+    lines = read_lines(spark, str(delivery / "trip_lines"))
+    output = OutputFolder(spark, delivery / "out")
     load_trips(lines.limit(30), output)
     assert_matches_sql(load_trips(lines, output), "trip_csv_load", small_dir)
     expected = stated_frame("trip_csv_rejects", small_dir)
@@ -55,7 +70,7 @@ def test_trip_files_load_with_a_quarantine(spark, small_dir, delivery):
 
 
 def test_a_weather_file_loads_in_file_order(spark, small_dir, delivery):
-    readings = load_weather(read_lines(spark, str(delivery / "weather")), OutputFolder(spark))
+    readings = load_weather(read_lines(spark, str(delivery / "weather_lines")), OutputFolder(spark))
     assert_matches_sql(readings.drop("file_name"), "weather_csv_load", small_dir)
 
 
