@@ -22,6 +22,9 @@ SEED = 1234
 TOLERANCE = 1e-4
 SEEDED_ITERATIONS = 20
 RANDOM_START_ITERATIONS = 10
+# A random start has settled if moving its centers again would save at most this share of the cost.
+_SETTLED_GAIN = 0.005
+_MAX_DRAWS = 4
 
 # Cells of about 100 m: the city has some 65,000 of them, however many trips there are.
 SUMMARY_CELL_DEGREES = 1 / 1024
@@ -60,7 +63,7 @@ def fit_seeded(
     return [course[-1] for course in courses]
 
 
-def fit_from_random_starts(
+def fit_restarts(
     points: Points,
     cluster_count: int = REGIONS,
     attempts: int = 1,
@@ -74,6 +77,22 @@ def fit_from_random_starts(
     return [course[-1] for course in courses]
 
 
+def fit_from_random_start(
+    points: Points, cluster_count: int = REGIONS, seed: int = SEED
+) -> Clustering:
+    """A single random-start fit that can be relied on.
+
+    Now and then the iterations run out while a center is still crossing the city. Such a start is
+    given up for another one.
+    """
+    fits = []
+    for draw in range(_MAX_DRAWS):
+        fits += fit_restarts(points, cluster_count, seed=seed + draw)
+        if fits[-1].pending_gain <= _SETTLED_GAIN:
+            break
+    return min(fits, key=lambda fit: fit.pending_gain)
+
+
 def weighted_cells(rows: DataFrame, width: float = SUMMARY_CELL_DEGREES) -> DataFrame:
     """The mean of each grid cell's points as an unscaled ``features`` vector, and their ``weight``.
 

@@ -71,6 +71,11 @@ class Clustering:
         about_center = self.costs / np.maximum(self.sizes, 1)
         return np.maximum(about_center - (self.shifts**2).sum(axis=1), 0)
 
+    @property
+    def pending_gain(self) -> float:
+        """The share of the cost that moving the centers to their means would save."""
+        return 1 - float(self.sizes @ self.variances) / self.cost if self.cost else 0.0
+
     def clusters(self) -> Iterator[Cluster]:
         """The clusters in the order of their numbers."""
         columns = self.zones.numbers, self.zones.centers.tolist(), self.sizes.tolist()

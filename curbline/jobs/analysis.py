@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbline.clustering.fitting import REGIONS, SEED, fit_from_random_starts
+from curbline.clustering.fitting import REGIONS, SEED, fit_from_random_start
 from curbline.clustering.points import packed_points
 from curbline.functions.calendar import Calendar
 from curbline.jobs import charts, loading, modeling, regions
@@ -125,7 +125,7 @@ def _model_durations(
 def _cluster_pickups(trips: DataFrame, output: OutputFolder, settings: AnalysisSettings) -> Figures:
     counts = sorted({*regions.SWEPT_CLUSTER_COUNTS, settings.regions})
     with packed_points(trips, "pickup") as pickups:
-        (fit,) = fit_from_random_starts(pickups, settings.regions, seed=settings.seed)
+        fit = fit_from_random_start(pickups, settings.regions, seed=settings.seed)
         sweep = regions.report_silhouette_sweep(pickups, output, counts, settings.seed)
     flows = regions.report_maps_and_flows(trips, fit.zones, output)
     return {

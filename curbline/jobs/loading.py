@@ -1,5 +1,6 @@
 """From delivered files to the enriched trip table, with every line and trip accounted for."""
 
+import logging
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -12,6 +13,8 @@ from curbline.sinks.outputs import OutputFolder
 from curbline.sources.trip_csv import loaded_trips, parse_trip_lines, rejected_lines
 from curbline.sources.weather_csv import MAIN_GAUGE, WeatherFields, parse_weather_lines
 
+logger = logging.getLogger(__name__)
+
 
 class MissingWeatherError(ValueError):
     """Clean trips have no weather reading although one was required."""
@@ -57,7 +60,10 @@ def enrich_trips(
     has_weather = F.col("has_weather")
     unmatched = matched.filter(~has_weather).drop("has_weather", *WEATHER_MEASURES)
     set_aside = output.table("trips_without_weather", unmatched)
-    if require_weather and (missing := set_aside.count()):
-        raise MissingWeatherError(f"{missing} trips without weather are set aside in {output.root}")
+    if missing := set_aside.count():
+        finding = f"{missing} trips without weather are set aside in {output.root}"
+        if require_weather:
+            raise MissingWeatherError(finding)
+        logger.warning(finding)
     enriched = output.table("enriched_trips", matched.filter(has_weather).drop("has_weather"))
     return Enrichment(enriched, set_aside)

@@ -26,7 +26,7 @@ def cluster_flow_run(
     """Find three pickup regions, map them and count the trips inside and between them."""
     trips = Inputs(spark, data_dir).clean_trips()
     with packed_points(trips, "pickup") as pickups:
-        (fit,) = fitting.fit_from_random_starts(pickups)
+        fit = fitting.fit_from_random_start(pickups)
     flows = regions.report_maps_and_flows(trips, fit.zones, OutputFolder(spark, output_dir))
     return flows.select(
         F.col("zone_a").alias("cluster_a"),
@@ -94,7 +94,7 @@ def fitted_region_silhouettes(spark: SparkSession, data_dir: str) -> DataFrame:
 def pickup_kmeans_restarts(spark: SparkSession, data_dir: str, attempts: int = 5) -> DataFrame:
     """Repeat the random-start fit and mark the cheapest, to show how much luck is in a run."""
     with packed_points(Inputs(spark, data_dir).clean_trips(), "pickup") as pickups:
-        fits = fitting.fit_from_random_starts(pickups, attempts=attempts)
+        fits = fitting.fit_restarts(pickups, attempts=attempts)
     best = min(fits, key=lambda fit: fit.cost)
     rows = [
         (attempt, *cluster, fit.cost, fit is best)

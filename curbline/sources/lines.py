@@ -65,8 +65,7 @@ def header_lines(lines: DataFrame) -> DataFrame:
 
 def first_lines(lines: DataFrame) -> DataFrame:
     """The lowest line of each file, for archives whose numbers need not start at 1."""
-    lowest = lines.groupBy("file_name").agg(F.min("line_no").alias("line_no"))
-    return join_lookup(lines, materialize(lowest), ["file_name", "line_no"], "left_semi")
+    return lines.groupBy("file_name").agg(F.min_by("raw_line", "line_no").alias("raw_line"))
 
 
 def drop_headers(lines: DataFrame, headers: DataFrame) -> DataFrame:

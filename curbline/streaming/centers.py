@@ -46,11 +46,12 @@ def track_pickup_centers(
     spark = runner.output.spark
     history = BatchTable(spark, runner.output.claim("pickup_centers"), CENTERS)
 
-    def latest(up_to: int | None = None) -> DataFrame:
-        return history.read(history.numbers(up_to)[-1:]).drop("batch_no")
+    def stored(numbers: list[int]) -> DataFrame:
+        return history.read(numbers).drop("batch_no")
 
     def update(batch: DataFrame, batch_no: int) -> None:
-        centers = sorted(Center(*row) for row in latest(batch_no - 1).collect())
+        previous = stored([batch_no - 1]).collect() if batch_no else []
+        centers = sorted(Center(*row) for row in previous)
         with packed_points(batch, "pickup") as pickups:
             if centers:
                 centers = _follow(centers, pickups, half_life_trips)
@@ -60,7 +61,8 @@ def track_pickup_centers(
         history.write(small_frame(spark, centers, CENTERS).coalesce(1), batch_no)
 
     pickups_only = clean.select("pickup_longitude", "pickup_latitude")
-    return StreamJob(runner.for_each_batch("pickup_centers", pickups_only, update), latest)
+    query = runner.for_each_batch("pickup_centers", pickups_only, update)
+    return StreamJob(query, lambda: stored(history.numbers()[-1:]))
 
 
 def _follow(centers: list[Center], pickups: Points, half_life_trips: float) -> list[Center]:

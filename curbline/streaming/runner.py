@@ -4,15 +4,26 @@ Meter records arrive up to days late and all of them count, so no job sets a wat
 kept only for aggregates, where it grows with the keys and not with the rows.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from curbline.runtime.session import temporary_settings
 from curbline.sinks.batch_tables import KeyedTable
 from curbline.sinks.outputs import OutputFolder
 
+# State keyed by calendar periods is small. More partitions would only add state stores and files.
+SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
+# State keyed by trip is too large for the heap, so it lives on disk in the session's partitions.
+LARGE_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -44,11 +55,18 @@ class StreamRunner:
         query = self._start(name, rows.writeStream.format("parquet").option("path", path))
         return StreamJob(query, lambda: self.output.spark.read.schema(rows.schema).parquet(path))
 
-    def upsert(self, name: str, aggregate: DataFrame, keys: Sequence[str]) -> StreamJob:
+    def upsert(
+        self,
+        name: str,
+        aggregate: DataFrame,
+        keys: Sequence[str],
+        state: Mapping[str, str] = SMALL_STATE,
+    ) -> StreamJob:
         """Keep a table equal to a streaming aggregate, writing only the rows that change."""
         table = KeyedTable(self.output.spark, self.output.claim(name), aggregate.schema, keys)
         writer = aggregate.writeStream.outputMode("update").foreachBatch(table.upsert)
-        return StreamJob(self._start(name, writer), table.read)
+        with temporary_settings(aggregate.sparkSession, state):
+            return StreamJob(self._start(name, writer), table.read)
 
     def for_each_batch(
         self, name: str, rows: DataFrame, handle: Callable[[DataFrame, int], None]

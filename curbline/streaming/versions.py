@@ -4,21 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbline.operators.versions import latest_per_key
-from curbline.runtime.session import default_settings
 from curbline.sinks.trip_table import UPDATE_ORDER
-from curbline.streaming.runner import StreamJob, StreamRunner
-
-# There is a state row per trip id, too many for the heap, so the state lives on disk.
-_DISK_STATE = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+from curbline.streaming.runner import LARGE_STATE, StreamJob, StreamRunner
 
 
 def track_latest_versions(updates: DataFrame, runner: StreamRunner) -> StreamJob:
     """Keep ``latest_versions``: each id's newest update, whenever it came, and its update count."""
     latest = latest_per_key(updates, ["id"], UPDATE_ORDER, update_count=F.count("*"))
-    with default_settings(updates.sparkSession, _DISK_STATE):
-        return runner.upsert("latest_versions", latest, ["id"])
+    return runner.upsert("latest_versions", latest, ["id"], LARGE_STATE)

@@ -2,65 +2,80 @@
 
 A further reading for any hour may turn up at any time, so no trip can ever be forgotten. A
 stream-stream join would hold all trips in its state store, and the busiest hour under one key.
-Here both sides are appended to a Parquet table instead, and each micro-batch joins what is new on
+Here both sides are appended to Parquet tables instead, and each micro-batch joins what is new on
 one side with what is known on the other. Trips are not shuffled as long as the weather is small.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbline.operators.hourly import with_pickup_hour
 from curbline.operators.joins import join_lookup
 from curbline.operators.weather import hourly_readings
+from curbline.runtime.parallel import concurrently
 from curbline.schemas import WEATHER_MEASURES
 from curbline.sinks.batch_tables import BatchTable
+from curbline.sinks.outputs import OutputFolder
 from curbline.streaming.runner import StreamJob, StreamRunner
 
-_SIDE_COLUMNS = {
-    "trip": ("id", "pickup_datetime", "trip_duration"),
-    "reading": ("source_row", *WEATHER_MEASURES),
-}
+_TRIP = ("id", "pickup_datetime", "trip_duration")
+_READING = ("source_row", *WEATHER_MEASURES)
 
 
 def match_trips_with_weather(
     clean: DataFrame, weather: DataFrame, runner: StreamRunner
 ) -> StreamJob:
     """Append each pair of a trip and a reading of its pickup hour to ``weather_matches``, once."""
-    trips = with_pickup_hour(clean.select(*_SIDE_COLUMNS["trip"])).withColumn("side", F.lit("trip"))
-    readings = hourly_readings(weather).withColumn("side", F.lit("reading"))
+    trips = with_pickup_hour(clean.select(*_TRIP)).withColumn("is_trip", F.lit(True))
+    readings = hourly_readings(weather).withColumn("is_trip", F.lit(False))
     feed = trips.unionByName(readings, allowMissingColumns=True)
-    # Parquet keeps the range of a date column, so a late reading opens only its own days' trips.
-    feed = feed.withColumn("date", F.col("pickup_hour").cast("date"))
-
-    spark, claim = runner.output.spark, runner.output.claim
-    match_schema = feed.select(*_SIDE_COLUMNS["trip"], *_SIDE_COLUMNS["reading"]).schema
-    arrivals = BatchTable(spark, claim("arrivals"), feed.schema, partition_by=["side"])
-    matches = BatchTable(spark, claim("weather_matches"), match_schema)
-
-    def match(batch: DataFrame, batch_no: int) -> None:
-        arrivals.write(batch, batch_no)
-        matches.write(_new_matches(arrivals, batch_no), batch_no)
-
-    query = runner.for_each_batch("weather_matches", feed, match)
-    return StreamJob(query, lambda: matches.read().drop("batch_no"))
-
-
-def _new_matches(arrivals: BatchTable, batch_no: int) -> DataFrame:
-    """The pairs whose later half arrived in this batch."""
-    known = arrivals.read(arrivals.numbers(up_to=batch_no))
-    is_new = F.col("batch_no") == batch_no
-    new_readings = known.filter(is_new & (F.col("side") == "reading"))
-    pairs = _join(known.filter(is_new), known)
-    if batch_no == 0:
-        return pairs
-    (dates,) = new_readings.agg(F.collect_set("date")).first()
-    earlier = known.filter(~is_new & F.col("date").isin(dates))
-    return pairs.unionByName(_join(earlier, new_readings)) if dates else pairs
-
-
-def _join(trips_among: DataFrame, readings_among: DataFrame) -> DataFrame:
-    trips, readings = (
-        rows.filter(F.col("side") == side).select("pickup_hour", *_SIDE_COLUMNS[side])
-        for side, rows in (("trip", trips_among), ("reading", readings_among))
-    )
-    return join_lookup(trips, readings, ["pickup_hour"], "inner")
+    matcher = _Matcher(feed, runner.output)
+    query = runner.for_each_batch("weather_matches", feed, matcher.take_in)
+    return StreamJob(query, lambda: matcher.matches.read().drop("batch_no"))
+
+
+class _Matcher:
+    """Besides the trips and matches, it keeps a small ledger of each batch's readings and hours."""
+
+    def __init__(self, feed: DataFrame, output: OutputFolder):
+        def table(name: str, rows: DataFrame) -> BatchTable:
+            return BatchTable(output.spark, output.claim(name), rows.schema)
+
+        self.trips = table("arrived_trips", _trips(feed))
+        self.ledger = table("arrival_ledger", feed.drop(*_TRIP))
+        self.matches = table("weather_matches", feed.select(*_TRIP, *_READING))
+
+    def take_in(self, batch: DataFrame, batch_no: int) -> None:
+        """Store a micro-batch, and the pairs whose later half is in it."""
+        writes = [
+            partial(self.trips.write, _trips(batch), batch_no),
+            partial(self.ledger.write, batch.drop(*_TRIP).distinct(), batch_no),
+        ]
+        concurrently(batch.sparkSession, writes)
+        known = self.ledger.read(self.ledger.numbers(up_to=batch_no))
+        pairs = self._pairs([batch_no], known)
+        if batch_no > 0:
+            new = self.ledger.read([batch_no])
+            if earlier := _batches_served(known, _readings(new)) - {batch_no}:
+                pairs = pairs.unionByName(self._pairs(sorted(earlier), new))
+        self.matches.write(pairs, batch_no)
+
+    def _pairs(self, trip_batches: list[int], ledger: DataFrame) -> DataFrame:
+        trips = self.trips.read(trip_batches)
+        return join_lookup(trips, _readings(ledger), ["pickup_hour"], "inner")
+
+
+def _trips(rows: DataFrame) -> DataFrame:
+    return rows.filter(F.col("is_trip")).select("pickup_hour", *_TRIP)
+
+
+def _readings(rows: DataFrame) -> DataFrame:
+    return rows.filter(~F.col("is_trip")).select("pickup_hour", *_READING)
+
+
+def _batches_served(ledger: DataFrame, readings: DataFrame) -> set[int]:
+    """The batches with trips in the readings' hours. No others need to be opened for them."""
+    hours = ledger.filter(F.col("is_trip")).join(readings, "pickup_hour", "left_semi")
+    return {row.batch_no for row in hours.select("batch_no").distinct().collect()}

@@ -119,6 +119,21 @@ def test_restarts_mark_the_cheapest_attempt(spark, data_dir, pickups):
     assert brute_force.gain_of_another_iteration(pickups, checked_centers(best, pickups)) < 0.05
 
 
+def test_a_start_that_has_not_settled_is_drawn_again(spark, small_dir, monkeypatch):
+    fit_restarts, seeds = fitting.fit_restarts, []
+
+    def first_one_stalls(held, count, seed):
+        seeds.append(seed)
+        return fit_restarts(held, count, seed=seed, max_iterations=30 if len(seeds) > 1 else 0)
+
+    monkeypatch.setattr(fitting, "fit_restarts", first_one_stalls)
+    with packed_points(Inputs(spark, small_dir).clean_trips(), "pickup") as held:
+        fit = fitting.fit_from_random_start(held, seed=5)
+    assert seeds == [5, 6]
+    pickups = brute_force.points_of(small_dir, "pickup")
+    assert brute_force.gain_of_another_iteration(pickups, fit.zones.centers) < 0.01
+
+
 def test_given_centers_are_refined_ten_times(spark, data_dir, pickups):
     centers = brute_force.iterate(pickups, brute_force.layout_of(data_dir, "k3"), times=10)
     own = brute_force.labels(pickups, centers)
@@ -186,7 +201,7 @@ def test_silhouette_agrees_with_mllib(spark, small_dir):
     assert score.overall == pytest.approx(expected, abs=1e-6)
 
 
-@pytest.mark.parametrize("fit", [fitting.fit_seeded, fitting.fit_from_random_starts])
+@pytest.mark.parametrize("fit", [fitting.fit_seeded, fitting.fit_restarts])
 def test_fits_do_not_depend_on_partitioning(spark, small_dir, monkeypatch, fit):
     trips = Inputs(spark, small_dir).clean_trips()
     with packed_points(trips, "pickup") as held:
@@ -198,7 +213,7 @@ def test_fits_do_not_depend_on_partitioning(spark, small_dir, monkeypatch, fit):
     assert first.zones.centers == pytest.approx(second.zones.centers, abs=1e-10)
 
 
-@pytest.mark.parametrize("fit", [fitting.fit_seeded, fitting.fit_from_random_starts])
+@pytest.mark.parametrize("fit", [fitting.fit_seeded, fitting.fit_restarts])
 def test_fewer_places_than_clusters(spark, fit):
     with packed_points(trips_from(spark, [(-73.9, 40.7)] * 9), "pickup") as held:
         (clustering,) = fit(held)
