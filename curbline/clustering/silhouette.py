@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from curbline.clustering.lloyd import Clustering
 from curbline.clustering.points import Points
 from curbline.functions.geo import Point
-from curbline.functions.kernels import mean_distance_bounds, silhouette_score, silhouette_sums
+from curbline.functions.kernels import silhouette_score, silhouette_sums, summed_distance_bounds
 from curbline.functions.measures import summed_trip_count, trip_count
 from curbline.functions.zones import Zones
 from curbline.runtime.parallel import spread
@@ -99,16 +99,20 @@ def _score_zones(cells: DataFrame) -> DataFrame:
     sizes = np.bincount(zone_of_cell, everywhere[-1])
 
     def bracket(zone: int, cell: np.ndarray) -> np.ndarray:
-        others = sizes - (numbers == zone)
-        means = mean_distance_bounds(cell, everywhere, zone_of_cell) / np.maximum(others, 1)
-        own, next_best = means[:, numbers == zone].ravel(), means[:, numbers != zone].min(axis=1)
-        return silhouette_score(own[::-1], next_best) * (others[numbers == zone] > 0)
+        is_own = numbers == zone
+        partners = sizes - is_own
+        if not partners.all():
+            return np.zeros(2)
+        means = summed_distance_bounds(cell, everywhere, zone_of_cell) / partners
+        # The lowest score pairs the upper bound for the own zone with the lower one for the others.
+        return silhouette_score(means[::-1, is_own].ravel(), means[:, ~is_own].min(axis=1))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             here = np.column_stack([batch[name] for name in _CELL_COLUMNS])
             low, high = np.transpose(list(map(bracket, batch["zone_no"].to_pylist(), here)))
-            yield pa.record_batch([batch["zone_no"], batch["trip_count"], low, high], list("abcd"))
+            counts = {name: batch[name] for name in ("zone_no", "trip_count")}
+            yield pa.record_batch({**counts, "low": low, "high": high})
 
     if len(numbers) < 2:
         scored = cells.withColumns(dict.fromkeys(("low", "high"), F.lit(None).cast("double")))

@@ -54,7 +54,7 @@ def silhouette_sums(
     return np.bincount(index, silhouette_score(own, other), len(centers)) * (sizes > 1)
 
 
-def mean_distance_bounds(cell: np.ndarray, cells: np.ndarray, zones: np.ndarray) -> np.ndarray:
+def summed_distance_bounds(cell: np.ndarray, cells: np.ndarray, zones: np.ndarray) -> np.ndarray:
     """Lower and upper bounds (rows) on a cell's summed distance to each zone's points (columns).
 
     A cell is (x, y, variance, size). By Jensen's inequality the mean distance between the points

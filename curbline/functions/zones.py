@@ -13,7 +13,7 @@ from curbline.functions.kernels import nearest
 
 # Beyond this many centers the generated Java outgrows what the JIT compiles well, and NumPy on
 # Arrow batches is faster.
-MAX_INLINE_CENTERS = 16
+MAX_INLINE_CENTERS = 8
 
 
 @dataclass(frozen=True, eq=False)
@@ -49,22 +49,26 @@ class Zones:
         Distance is measured in raw degrees, as if the map were flat.
         """
         if len(self) > MAX_INLINE_CENTERS:
-            return _zone_by_batches(point, np.array(self.numbers, dtype=np.int32), self.centers)
-        offsets = [(point.longitude - x, point.latitude - y) for x, y in self.centers.tolist()]
-        distances = F.array(*(dx * dx + dy * dy for dx, dy in offsets))
-        position = F.array_position(distances, F.array_min(distances)).cast("int")
-        return F.get(F.lit(list(self.numbers)), position - 1)
+            return self.zone_by_batches(point)
+        distances = [
+            (point.longitude - x) ** 2 + (point.latitude - y) ** 2 for x, y in self.centers.tolist()
+        ]
+        least = F.least(*distances) if len(self) > 1 else distances[0]
+        candidates = zip(distances, self.numbers, strict=True)
+        return F.coalesce(*(F.when(distance == least, number) for distance, number in candidates))
+
+    def zone_by_batches(self, point: Point) -> Column:
+        """The same zone, found by NumPy, for when a row is compared with many centers."""
+        numbers, centers = np.array(self.numbers, dtype=np.int32), self.centers
+
+        @F.arrow_udf("int")
+        def nearest_zone(longitude: pa.Array, latitude: pa.Array) -> pa.Array:
+            index, _ = nearest(np.asarray(longitude), np.asarray(latitude), centers)
+            return pa.array(numbers[index])
+
+        return nearest_zone(*point)
 
     def center_of(self, zone: Column) -> Point:
         """The center of a zone; null for a null zone."""
         position = F.array_position(F.lit(list(self.numbers)), zone).cast("int")
         return Point(*(F.get(F.lit(axis), position - 1) for axis in self.centers.T.tolist()))
-
-
-def _zone_by_batches(point: Point, numbers: np.ndarray, centers: np.ndarray) -> Column:
-    @F.arrow_udf("int")
-    def nearest_zone(longitude: pa.Array, latitude: pa.Array) -> pa.Array:
-        index, _ = nearest(np.asarray(longitude), np.asarray(latitude), centers)
-        return pa.array(numbers[index])
-
-    return nearest_zone(*point)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbline.operators.weather import attach_weather
-from curbline.runtime.parallel import spread
+from curbline.runtime.parallel import concurrently, spread
 from curbline.schemas import WEATHER_MEASURES
 from curbline.sinks.outputs import OutputFolder
 from curbline.sources.trip_csv import loaded_trips, parse_trip_lines, rejected_lines
@@ -52,18 +52,27 @@ def load_weather(
 def enrich_trips(
     clean: DataFrame, weather: DataFrame, output: OutputFolder, require_weather: bool = False
 ) -> Enrichment:
-    """Write ``trips_without_weather`` and then ``enriched_trips``.
+    """Write ``enriched_trips``, and quarantine the rest as ``trips_without_weather``.
 
     With ``require_weather``, any trip set aside fails the job before the enriched table is touched.
     """
     matched = attach_weather(clean, weather)
     has_weather = F.col("has_weather")
     unmatched = matched.filter(~has_weather).drop("has_weather", *WEATHER_MEASURES)
-    set_aside = output.table("trips_without_weather", unmatched)
-    if missing := set_aside.count():
-        finding = f"{missing} trips without weather are set aside in {output.root}"
-        if require_weather:
-            raise MissingWeatherError(finding)
-        logger.warning(finding)
-    enriched = output.table("enriched_trips", matched.filter(has_weather).drop("has_weather"))
-    return Enrichment(enriched, set_aside)
+    complete = matched.filter(has_weather).drop("has_weather")
+
+    def quarantine() -> DataFrame:
+        set_aside = output.table("trips_without_weather", unmatched)
+        if missing := set_aside.count():
+            finding = f"{missing} trips without weather are set aside in {output.root}"
+            if require_weather:
+                raise MissingWeatherError(finding)
+            logger.warning(finding)
+        return set_aside
+
+    def enrich() -> DataFrame:
+        return output.table("enriched_trips", complete)
+
+    if require_weather:
+        return Enrichment(set_aside=quarantine(), enriched=enrich())
+    return Enrichment(*concurrently(output.spark, [enrich, quarantine]))

@@ -6,7 +6,7 @@ with a feature that has a single label.
 """
 
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 from curbline.functions.calendar import CALENDAR_FEATURES
 from curbline.functions.measures import summed_trip_count, trip_count
 from curbline.models.features import MODEL_FEATURES, TEST, TRAIN
+from curbline.schemas import INT, STRING, schema_of
+
+SLOTS = schema_of(slot=INT, term=STRING, feature=STRING, label=STRING)
 
 
 class Slot(NamedTuple):
@@ -46,6 +49,16 @@ def feature_vector(encoding: Encoding) -> Column:
     return F.expr(f"array({', '.join(slot.sql for slot in encoding)})").alias("features")
 
 
+def slot_rows(encoding: Encoding) -> list[tuple]:
+    """The encoding as rows of the ``SLOTS`` schema, to be stored with a model."""
+    return [(number, slot.term, *slot) for number, slot in enumerate(encoding)]
+
+
+def encoding_from(rows: Iterable[Row]) -> Encoding:
+    """The inverse of ``slot_rows``."""
+    return tuple(Slot(row.feature, row.label) for row in sorted(rows, key=lambda row: row.slot))
+
+
 def index_categories(rows: DataFrame, features: Sequence[str] = CALENDAR_FEATURES) -> DataFrame:
     """Number each feature's labels from the most frequent, ties by text. The last gets no slot."""
     labels = [F.col(name).cast("string").alias(name) for name in features]

@@ -4,37 +4,56 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbline.functions.kernels import forest_predictions
+from curbline.models.encoding import Encoding, encoding_from, feature_vector
 from curbline.models.forest import ForestSize
 
 # The nodes are a model that is sent to every task: 80 MB, or a thousand trees of depth 10.
 MAX_NODES = 2_000_000
 
 
-def predictions_from_nodes(nodes: DataFrame, vector: Column, sizes: Sequence[ForestSize]) -> Column:
-    """An array with the prediction of a forest of each size.
+class NodeForest:
+    """A forest that predicts from its table of nodes, with no MLlib model and no retraining."""
 
-    Trees are grown independently and from the top. The first trees of a forest, cut off at some
-    depth, are therefore a forest of that size in their own right, and one fit serves many sizes.
-    """
-    arrays = _node_arrays(nodes)
-    wanted = [tuple(size) for size in sizes]
-    if max(trees for trees, _ in wanted) > len(arrays["roots"]):
-        raise ValueError(f"The node table has only {len(arrays['roots'])} trees")
+    def __init__(self, nodes: DataFrame, encoding: Encoding):
+        self.encoding = encoding
+        self._arrays = _node_arrays(nodes)
+        self.size = ForestSize(len(self._arrays["roots"]), int(self._arrays.pop("depth").max()))
 
-    @F.arrow_udf("array<double>")
-    def predict(vectors: pa.Array) -> pa.Array:
-        matrix = np.asarray(vectors.flatten()).reshape(len(vectors), -1)
-        values = forest_predictions(matrix, arrays, wanted).ravel()
-        return pa.ListArray.from_arrays(np.arange(0, len(values) + 1, len(wanted)), values)
+    @classmethod
+    def load(cls, spark: SparkSession, export_dir: str) -> "NodeForest":
+        """Read the two tables of a forest export."""
+        encoding = encoding_from(spark.read.parquet(f"{export_dir}/forest_slots").collect())
+        return cls(spark.read.parquet(f"{export_dir}/forest_nodes"), encoding)
 
-    return predict(vector)
+    def score(self, rows: DataFrame, column: str = "prediction") -> DataFrame:
+        """Add the whole forest's prediction to feature rows."""
+        return rows.withColumn(column, self.predictions([self.size])[0])
+
+    def predictions(self, sizes: Sequence[ForestSize]) -> Column:
+        """An array with the prediction of a forest of each size.
+
+        Trees are grown independently and from the top. The first trees, cut off at some depth, are
+        therefore a forest of that size in their own right, and one fit serves many sizes.
+        """
+        arrays, wanted = self._arrays, [tuple(size) for size in sizes]
+        if any(size.tree_count > self.size.tree_count for size in sizes):
+            raise ValueError(f"The node table has only {self.size.tree_count} trees")
+
+        @F.arrow_udf("array<double>")
+        def predict(vectors: pa.Array) -> pa.Array:
+            matrix = np.asarray(vectors.flatten()).reshape(len(vectors), -1)
+            values = forest_predictions(matrix, arrays, wanted).ravel()
+            return pa.ListArray.from_arrays(np.arange(0, len(values) + 1, len(wanted)), values)
+
+        return predict(feature_vector(self.encoding))
 
 
 def _node_arrays(nodes: DataFrame) -> dict[str, np.ndarray]:
+    """The columns as arrays in which children are positions, and a leaf is its own child."""
     table = nodes.limit(MAX_NODES + 1).toArrow().to_pandas()
     if len(table) > MAX_NODES:
         raise ValueError(f"More than {MAX_NODES} nodes; apply the trees in several parts")
@@ -46,6 +65,7 @@ def _node_arrays(nodes: DataFrame) -> dict[str, np.ndarray]:
 
     return {
         "roots": np.flatnonzero(table["node_no"] == 0),
+        "depth": table["depth"].to_numpy(),
         "slot": table["slot"].fillna(0).to_numpy(int),
         "threshold": table["threshold"].to_numpy(),
         "left": child("left"),

@@ -19,7 +19,7 @@ ZONE_PAIR = ("pickup_zone", "dropoff_zone")
 
 def with_zones(trips: DataFrame, zones: Zones) -> DataFrame:
     """Add ``pickup_zone`` and ``dropoff_zone`` to clean trips, both under the same centers."""
-    return trips.select("*", *_zone_pair(zones))
+    return trips.withColumns({f"{end}_zone": zones.zone_of(Point.of(end)) for end in ENDS})
 
 
 def directed_flows(zoned: DataFrame) -> DataFrame:
@@ -30,7 +30,7 @@ def directed_flows(zoned: DataFrame) -> DataFrame:
 def directed_flows_by_layout(trips: DataFrame, layouts: Mapping[str, Zones]) -> DataFrame:
     """Directed flows under several layouts from one scan, with each flow's share of its origin."""
     labels = {
-        f"{end}_zone_{index}": zones.zone_of(Point.of(end))
+        f"{end}_zone_{index}": zones.zone_by_batches(Point.of(end))
         for index, zones in enumerate(layouts.values())
         for end in ENDS
     }
@@ -153,9 +153,5 @@ def top_destinations(zoned: DataFrame, count: int = 3) -> DataFrame:
     )
 
 
-def _zone_pair(zones: Zones) -> list[Column]:
-    return [zones.zone_of(Point.of(end)).alias(f"{end}_zone") for end in ENDS]
-
-
 def _flow_kind() -> Column:
     return F.when(F.col("zone_a") == F.col("zone_b"), "intra").otherwise("inter")

@@ -1,7 +1,5 @@
 """Maps of trip ends as counts on a grid, whose size depends on the city and not on the trips."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,9 +22,9 @@ def pickup_map(zoned: DataFrame, width: float = MAP_CELL_DEGREES) -> DataFrame:
     return zoned.groupBy(x.alias("cell_x"), y.alias("cell_y"), "pickup_zone").agg(trip_count())
 
 
-def zone_maps(cells: DataFrame, labeled_by: Sequence[End] = ENDS) -> DataFrame:
-    """Color ``cell_counts`` by the zone of each end named: one map per value of ``labeled_by``."""
-    zone_of_end = [F.col(f"{end}_zone").alias(end) for end in labeled_by]
+def zone_maps(cells: DataFrame) -> DataFrame:
+    """Two maps from ``cell_counts``: one ``labeled_by`` pickup zone and one by dropoff zone."""
+    zone_of_end = [F.col(f"{end}_zone").alias(end) for end in ENDS]
     return (
         cells.unpivot(["cell_x", "cell_y", "trip_count"], zone_of_end, "labeled_by", "zone_no")
         .groupBy("labeled_by", "cell_x", "cell_y", "zone_no")

@@ -111,7 +111,8 @@ def refined_pickup_centers(
     """Let the pickups pull a layout's centers into place. Nothing is random, so runs agree."""
     inputs = Inputs(spark, data_dir)
     with packed_points(inputs.clean_trips(), "pickup") as pickups:
-        ((*_, fit),) = refine(pickups, [Start(inputs.zones(layout))], REFINING_ITERATIONS)
+        (run,) = refine(pickups, [Start(inputs.zones(layout))], REFINING_ITERATIONS)
+    fit = run[-1]
     rows = [(*cluster, cost) for cluster, cost in zip(fit.clusters(), fit.costs, strict=True)]
     return small_frame(spark, rows, f"zone_no int, {_CENTER}, cost double")
 

@@ -1,10 +1,11 @@
 import os
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 
 from curbline.operators.joins import BROADCAST_LIMIT_SETTING
-from curbline.runtime.session import get_session
+from curbline.runtime.session import get_session, temporary_settings
 from tests.awkward_tables import write_awkward_tables, write_empty_tables
 
 
@@ -15,6 +16,8 @@ def spark():
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "8g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.ui.showConsoleProgress": "false",
         },
     )
@@ -35,18 +38,8 @@ def small_dir(data_root) -> str:
 @pytest.fixture
 def configure(spark):
     """Change SQL settings for one test."""
-    before = {}
-
-    def change(key: str, value: object) -> None:
-        before.setdefault(key, spark.conf.get(key, None))
-        spark.conf.set(key, str(value))
-
-    yield change
-    for key, value in before.items():
-        if value is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, value)
+    with ExitStack() as changes:
+        yield lambda key, value: changes.enter_context(temporary_settings(spark, {key: str(value)}))
 
 
 @pytest.fixture

@@ -1,5 +1,7 @@
 """Every exact query returns what its SQL returns in DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from curbline.plans.catalog import named_queries
@@ -35,19 +37,23 @@ def check(spark, name, data_dir):
     assert_matches_sql(QUERIES[name](spark, str(data_dir)), name, data_dir)
 
 
-@pytest.mark.parametrize("name", stated_queries())
-def test_on_realistic_tables(spark, data_root, name):
-    check(spark, name, data_root / "sf0.01")
-
-
-@pytest.mark.parametrize("name", stated_queries())
-def test_on_awkward_tables(spark, awkward_dir, name):
-    check(spark, name, awkward_dir)
+@pytest.fixture(scope="module")
+def outcomes(request, spark, data_root, awkward_dir, empty_dir):
+    """The finished comparison of each selected case. Small queries are quicker side by side."""
+    folders = {"realistic": data_root / "sf0.01", "awkward": awkward_dir, "empty": empty_dir}
+    cases = [
+        (item.callspec.params["name"], item.callspec.params["tables"])
+        for item in request.session.items
+        if "outcomes" in item.fixturenames
+    ]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        return {case: pool.submit(check, spark, case[0], folders[case[1]]) for case in cases}
 
 
+@pytest.mark.parametrize("tables", ["realistic", "awkward", "empty"])
 @pytest.mark.parametrize("name", stated_queries())
-def test_on_empty_tables(spark, empty_dir, name):
-    check(spark, name, empty_dir)
+def test_query_equals_its_sql(outcomes, name, tables):
+    outcomes[name, tables].result()
 
 
 @pytest.mark.usefixtures("no_broadcast")
