@@ -3,13 +3,16 @@
 import argparse
 import inspect
 from collections.abc import Sequence
+from dataclasses import astuple
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from curbline.functions.calendar import Calendar
+from curbline.functions.geo import Box
 from curbline.jobs.analysis import DEFAULT_SETTINGS, AnalysisSettings, analyze
 from curbline.models.forest import ForestSize
+from curbline.operators.cleaning import CleaningRules
 from curbline.plans.catalog import named_queries
 from curbline.runtime.session import get_session
 from curbline.sinks.outputs import OutputFolder
@@ -51,6 +54,7 @@ def _given_options(args: argparse.Namespace) -> dict[str, object]:
 
 def _analyze(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     settings = AnalysisSettings(
+        rules=CleaningRules(*args.duration, box=Box(*args.box)),
         weather_fields=WeatherFields(*args.weather_fields),
         require_weather=args.require_weather,
         calendar=Calendar(args.calendar),
@@ -92,30 +96,36 @@ def _parser() -> argparse.ArgumentParser:
     whole.add_argument("--trips", required=True, help="trip CSV file, folder or pattern")
     whole.add_argument("--weather", required=True, help="weather CSV file, folder or pattern")
     whole.add_argument("--output", required=True, help="folder for all tables and reports")
-    whole.add_argument("--regions", type=int, default=DEFAULT_SETTINGS.regions)
-    whole.add_argument("--seed", type=int, default=DEFAULT_SETTINGS.seed)
-    whole.add_argument(
-        "--calendar", choices=[each.value for each in Calendar], default=Calendar.ACTUAL.value
+    _add_analysis_settings(whole)
+    return parser
+
+
+def _add_analysis_settings(command: argparse.ArgumentParser) -> None:
+    defaults, rules = DEFAULT_SETTINGS, DEFAULT_SETTINGS.rules
+
+    def several(option: str, parts: str, default: tuple, meaning: str) -> None:
+        names, kind = tuple(parts.split()), type(default[0])
+        command.add_argument(
+            option, type=kind, nargs=len(names), metavar=names, default=default, help=meaning
+        )
+
+    several("--duration", "MIN MAX", (rules.min_duration, rules.max_duration), "plausible seconds")
+    several("--box", "WEST EAST SOUTH NORTH", astuple(rules.box), "edges of the city in degrees")
+    several(
+        "--weather-fields",
+        "TIME TEMPERATURE PRESSURE PRECIPITATION",
+        defaults.weather_fields,
+        "positions in a weather line, from 0",
     )
-    whole.add_argument(
+    several("--forest", "TREES DEPTH", defaults.forest_size, "size of the random forest")
+    command.add_argument("--regions", type=int, default=defaults.regions, help="clusters to find")
+    command.add_argument("--seed", type=int, default=defaults.seed, help="for k-means and forest")
+    command.add_argument(
+        "--calendar", choices=[each.value for each in Calendar], default=defaults.calendar.value
+    )
+    command.add_argument(
         "--first-test-day",
         type=_day_or_date,
-        default=DEFAULT_SETTINGS.holdout_cutoff,
+        default=defaults.holdout_cutoff,
         help="day of the month, or a date, from which trips are held out",
     )
-    whole.add_argument(
-        "--forest",
-        type=int,
-        nargs=2,
-        default=DEFAULT_SETTINGS.forest_size,
-        metavar=("TREES", "DEPTH"),
-    )
-    whole.add_argument(
-        "--weather-fields",
-        type=int,
-        nargs=4,
-        default=DEFAULT_SETTINGS.weather_fields,
-        metavar=("TIME", "TEMPERATURE", "PRESSURE", "PRECIPITATION"),
-        help="positions in a weather line, from 0",
-    )
-    return parser

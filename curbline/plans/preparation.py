@@ -61,6 +61,8 @@ def trip_table_upsert(
     inputs, table = Inputs(spark, data_dir), TripTable(OutputFolder(spark, output_dir))
     table.create(inputs.table("trips"))
     table.merge(inputs.table("trip_updates"))
+    if table.needs_compaction():
+        table.compact()
     return table.read()
 
 

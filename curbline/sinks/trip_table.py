@@ -1,12 +1,14 @@
 """The stored trip table, which takes corrections, and the daily profile that follows it."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbline.functions.measures import log_duration, summed_trip_count
 from curbline.operators.cleaning import DEFAULT_RULES, CleaningRules, clean_trips
 from curbline.operators.hourly import pooled_log_duration
-from curbline.operators.joins import join_lookup
+from curbline.operators.joins import fits_broadcast, join_lookup
 from curbline.operators.versions import latest_per_key
 from curbline.schemas import DATE, DOUBLE, LONG, TRIP_COLUMNS, TRIP_UPDATES, TRIPS, schema_of
 from curbline.sinks.batch_tables import BatchTable, KeyedTable
@@ -43,6 +45,10 @@ class TripTable:
         """Apply corrected and belated trips. A merge that is cut short leaves no trace."""
         self._corrections.upsert(latest_per_key(updates, ["id"], UPDATE_ORDER), self.version() + 1)
 
+    def needs_compaction(self) -> bool:
+        """Whether so many ids have been updated that every read would shuffle the trips."""
+        return not fits_broadcast(self._updated_ids(self._merges_since_compaction(self.version())))
+
     def compact(self) -> None:
         """Store the untouched trips anew, so that reads need no join until the next merge."""
         version = self.version()
@@ -66,19 +72,22 @@ class TripTable:
             return after
         before = self.read(version - 1).withColumn("sign", F.lit(-1))
         both = before.unionByName(after.filter(F.isnotnull("update_id")))
-        ids = self._corrections.batches.read([version]).select("id")
-        return join_lookup(both, ids, ["id"], "left_semi")
+        return join_lookup(both, self._updated_ids([version]), ["id"], "left_semi")
 
     def _untouched(self, version: int) -> DataFrame:
         stored = self._trips.numbers(up_to=version)[-1:]
         if not stored and self._original is None:
             raise FileNotFoundError(f"No trip table has been created at {self._trips.path}")
         trips = (self._trips.read(stored) if stored else self._original).select(*TRIP_COLUMNS)
-        pending = range(max(stored, default=0) + 1, version + 1)
-        if not pending:
-            return trips
-        replaced = self._corrections.batches.read(pending).select("id")
-        return join_lookup(trips, replaced, ["id"], "left_anti")
+        if pending := self._merges_since_compaction(version):
+            return join_lookup(trips, self._updated_ids(pending), ["id"], "left_anti")
+        return trips
+
+    def _merges_since_compaction(self, version: int) -> range:
+        return range(max(self._trips.numbers(up_to=version), default=0) + 1, version + 1)
+
+    def _updated_ids(self, versions: Sequence[int]) -> DataFrame:
+        return self._corrections.batches.read(versions).select("id")
 
 
 class DailyProfile:

@@ -11,7 +11,7 @@ HEADER = ",".join(TRIP_COLUMNS)
 REGIONS = [("k3", 0, -73.995, 40.725), ("k3", 1, -73.955, 40.79), ("k3", 2, -73.79, 40.65)]
 
 ODD_VALUES = {
-    "id": ["id7", "ID7", "id7 ", "é", "é", "Ａ", "\U0001f695", "", "x" * 3000],
+    "id": ["id7", "ID7", "id7 ", "é", "e\u0301", "Ａ", "\U0001f695", "", "x" * 3000],
     "vendor_id": [None, -1, 2**40],
     "pickup_datetime": [
         None,

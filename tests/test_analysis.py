@@ -1,5 +1,8 @@
 """The whole analysis and the command line, from text files to reports."""
 
+import re
+from pathlib import Path
+
 import pandas as pd
 import pytest
 
@@ -73,6 +76,11 @@ def test_every_query_is_listed_with_its_purpose(capsys):
     assert all(line.endswith(".") for line in lines)
 
 
+def test_every_query_is_documented():
+    catalog = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert re.findall(r"^### (\w+)$", catalog, re.MULTILINE) == list(named_queries())
+
+
 def test_running_a_query_stores_its_result(spark, small_dir, tmp_path, capsys):
     main(["run", "ranked_zone_flows", f"--data={small_dir}", f"--output={tmp_path}", "--layout=k4"])
     assert "flow_rank" in capsys.readouterr().out

@@ -54,7 +54,7 @@ def test_named_queries_read_folders_of_text_files(spark, small_dir, delivery, na
 
 def test_compressed_files_odd_names_and_windows_line_ends(spark, tmp_path):
     name = "dépôt 1+2 100%.csv.gz"
-    (tmp_path / name).write_bytes(gzip.compress("﻿head\r\n\r\nlast".encode()))
+    (tmp_path / name).write_bytes(gzip.compress("\ufeffhead\r\n\r\nlast".encode()))
     expected = [(name, 1, "head"), (name, 2, ""), (name, 3, "last")]
     assert_rows(read_lines(spark, str(tmp_path)), expected)
 
