@@ -25,14 +25,14 @@ class Zones:
 
     @classmethod
     def of(cls, centers: Iterable[tuple[int, float, float]]) -> "Zones":
-        """Zones from (number, longitude, latitude) triples in any order."""
-        ordered = sorted(centers)
+        """Zones from (number, longitude, latitude) triples. A zone may have several centers."""
+        ordered = sorted(set(map(tuple, centers)))
         if not ordered:
             raise ValueError("Zones need at least one center")
         numbers = tuple(number for number, *_ in ordered)
         places = np.array([place for _, *place in ordered], dtype=float)
-        if len(set(numbers)) < len(numbers) or not np.isfinite(places).all():
-            raise ValueError("Zones need distinct numbers and finite centers")
+        if not np.isfinite(places).all():
+            raise ValueError("Zones need finite centers")
         return cls(numbers, places)
 
     @classmethod

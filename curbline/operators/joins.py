@@ -14,6 +14,8 @@ DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 HOT_KEY_SHARE = 0.001
 # Salts reach tasks by hash. With several per task, few tasks get none or too many.
 SALTS_PER_TASK = 4
+# For a stream the whole lookup is repeated, so it gets fewer salts.
+STREAM_SALTS = 32
 
 # What a value takes in a broadcast hash table, not counting the characters of a text.
 _BYTES_PER_VALUE = 16
@@ -48,8 +50,11 @@ def salted_join(
     Hot keys are found in a pass over the key columns. A stream cannot be examined ahead of time,
     so all its keys are treated as hot.
     """
-    salts = SALTS_PER_TASK * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    is_hot = F.lit(True) if facts.isStreaming else _is_hot_key(facts, keys)
+    if facts.isStreaming:
+        salts, is_hot = STREAM_SALTS, F.lit(True)
+    else:
+        tasks = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        salts, is_hot = SALTS_PER_TASK * tasks, _is_hot_key(facts, keys)
     # The partition id separates exact copies and, unlike a random number, is the same on a retry.
     salt = F.pmod(F.hash(F.spark_partition_id(), *facts.columns), salts)
     every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))

@@ -2,22 +2,20 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
 def latest_per_key(
-    rows: DataFrame, keys: Sequence[str], version: Sequence[str], **aggregates: Column
+    rows: DataFrame, keys: Sequence[str], version: Sequence[str], summed: Sequence[str] = ()
 ) -> DataFrame:
-    """The whole row with the greatest ``version`` for each key, then any further aggregates.
+    """The whole row with the greatest ``version`` for each key; ``summed`` columns are totaled.
 
-    Unlike a ranking window, an aggregate shrinks a much-repeated key before the shuffle, and it
-    also runs on streams.
+    Unlike a ranking window, an aggregate shrinks a much-repeated key before the shuffle.
     """
-    values = F.struct(*(name for name in rows.columns if name not in keys))
+    values = [name for name in rows.columns if name not in (*keys, *summed)]
     latest = rows.groupBy(*keys).agg(
-        F.max_by(values, F.struct(*version)).alias("latest"),
-        *(aggregate.alias(name) for name, aggregate in aggregates.items()),
+        F.max_by(F.struct(*values), F.struct(*version)).alias("latest"),
+        *(F.sum(name).alias(name) for name in summed),
     )
-    columns = (name if name in keys else f"latest.{name}" for name in rows.columns)
-    return latest.select(*columns, *aggregates)
+    return latest.select(*(f"latest.{name}" if name in values else name for name in rows.columns))

@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -60,7 +61,8 @@ class BatchTable:
 class KeyedTable:
     """One row per key. An upsert writes only the changed rows; a read keeps the newest of each.
 
-    Newest means greatest by ``version``, which by default is the order of the batches.
+    Newest means greatest by ``version``, which by default is the order of the batches. Columns
+    named in ``summed`` are counters: an upsert adds to them instead of replacing them.
     """
 
     def __init__(
@@ -70,17 +72,17 @@ class KeyedTable:
         schema: StructType,
         keys: Sequence[str],
         version: Sequence[str] = ("batch_no",),
+        summed: Sequence[str] = (),
     ):
         self.batches = BatchTable(spark, path, schema)
-        self.keys = keys
-        self.version = version
+        self._resolve = partial(latest_per_key, keys=keys, version=version, summed=summed)
 
     def upsert(self, changes: DataFrame, batch_no: int) -> None:
         """Apply ``changes``, which hold at most one row per key."""
         if batch_no > 0 and batch_no % SNAPSHOT_INTERVAL == 0:
             stored = self.batches.read(self._live_batches(batch_no - 1))
             numbered = changes.selectExpr("*", f"{batch_no}L AS batch_no")
-            changes = latest_per_key(stored.unionByName(numbered), self.keys, self.version)
+            changes = self._resolve(stored.unionByName(numbered))
         self.batches.write(changes, batch_no)
 
     def read(self, up_to: int | None = None) -> DataFrame:
@@ -88,7 +90,7 @@ class KeyedTable:
         numbers = self._live_batches(up_to)
         rows = self.batches.read(numbers)
         if len(numbers) > 1:
-            rows = latest_per_key(rows, self.keys, self.version)
+            rows = self._resolve(rows)
         return rows.drop("batch_no")
 
     def _live_batches(self, up_to: int | None) -> list[int]:

@@ -1,7 +1,7 @@
 """Ways to run a stream into stored tables without losing or doubling rows.
 
 Meter records arrive up to days late and all of them count, so no job sets a watermark. State is
-kept only for aggregates, where it grows with the keys and not with the rows.
+kept only for aggregates, where it grows with the calendar and not with the trips.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -15,14 +15,7 @@ from curbline.sinks.batch_tables import KeyedTable
 from curbline.sinks.outputs import OutputFolder
 
 # State keyed by calendar periods is small. More partitions would only add state stores and files.
-SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
-# State keyed by trip is too large for the heap, so it lives on disk in the session's partitions.
-LARGE_STATE = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+STATE_PARTITIONS = 4
 
 
 @dataclass(frozen=True)
@@ -55,17 +48,12 @@ class StreamRunner:
         query = self._start(name, rows.writeStream.format("parquet").option("path", path))
         return StreamJob(query, lambda: self.output.spark.read.schema(rows.schema).parquet(path))
 
-    def upsert(
-        self,
-        name: str,
-        aggregate: DataFrame,
-        keys: Sequence[str],
-        state: Mapping[str, str] = SMALL_STATE,
-    ) -> StreamJob:
-        """Keep a table equal to a streaming aggregate, writing only the rows that change."""
+    def upsert(self, name: str, aggregate: DataFrame, keys: Sequence[str]) -> StreamJob:
+        """Keep a table equal to an aggregate by calendar period, writing only what changes."""
         table = KeyedTable(self.output.spark, self.output.claim(name), aggregate.schema, keys)
         writer = aggregate.writeStream.outputMode("update").foreachBatch(table.upsert)
-        with temporary_settings(aggregate.sparkSession, state):
+        few_partitions = {"spark.sql.shuffle.partitions": str(STATE_PARTITIONS)}
+        with temporary_settings(aggregate.sparkSession, few_partitions):
             return StreamJob(self._start(name, writer), table.read)
 
     def for_each_batch(

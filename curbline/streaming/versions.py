@@ -4,11 +4,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbline.operators.versions import latest_per_key
+from curbline.sinks.batch_tables import KeyedTable
 from curbline.sinks.trip_table import UPDATE_ORDER
-from curbline.streaming.runner import LARGE_STATE, StreamJob, StreamRunner
+from curbline.streaming.runner import StreamJob, StreamRunner
 
 
 def track_latest_versions(updates: DataFrame, runner: StreamRunner) -> StreamJob:
-    """Keep ``latest_versions``: each id's newest update, whenever it came, and its update count."""
-    latest = latest_per_key(updates, ["id"], UPDATE_ORDER, update_count=F.count("*"))
-    return runner.upsert("latest_versions", latest, ["id"], LARGE_STATE)
+    """Keep ``latest_versions``: each id's newest update, whenever it came, and its update count.
+
+    Ids never stop coming, so they are not held as streaming state. Each micro-batch upserts its own
+    winners, and the table prefers the later ``sent_at`` whichever batch brought it.
+    """
+    counted = updates.withColumn("update_count", F.lit(1).cast("long"))
+    rule = {"keys": ["id"], "version": UPDATE_ORDER, "summed": ["update_count"]}
+    output = runner.output
+    table = KeyedTable(output.spark, output.claim("latest_versions"), counted.schema, **rule)
+
+    def upsert(batch: DataFrame, batch_no: int) -> None:
+        table.upsert(latest_per_key(batch, **rule), batch_no)
+
+    return StreamJob(runner.for_each_batch("latest_versions", counted, upsert), table.read)

@@ -110,7 +110,13 @@ def test_nearest_zone_with_many_ties(spark, count):
     assert found == (10 * brute_force.labels(points, centers) - 5).tolist()
 
 
-@pytest.mark.parametrize("centers", [[], [(1, 0.0, 0.0), (1, 1.0, 1.0)], [(1, NAN, 0.0)]])
+def test_a_zone_listed_twice_takes_the_points_of_both_centers(spark):
+    zones = Zones.of([(1, 0.0, 0.0), (2, 1.0, 0.0), (1, 2.0, 0.0), (2, 1.0, 0.0)])
+    found = spark.range(1).select(*(zones.zone_of(Point.at(x, 0.0)) for x in (0.0, 1.0, 2.0)))
+    assert (len(zones), list(found.first())) == (3, [1, 2, 1])
+
+
+@pytest.mark.parametrize("centers", [[], [(1, NAN, 0.0)]])
 def test_unusable_centers_are_refused(centers):
     with pytest.raises(ValueError, match="Zones need"):
         Zones.of(centers)

@@ -9,6 +9,7 @@ import pytest
 
 from curbline.operators.cleaning import clean_trips
 from curbline.plans import streams
+from curbline.sinks import batch_tables
 from curbline.sinks.outputs import OutputFolder
 from curbline.sources.lines import stream_lines
 from curbline.sources.tables import FILES_PER_BATCH_SETTING, stream_table
@@ -53,7 +54,8 @@ def stop_before_last_commit(output: Path) -> None:
 
 
 @pytest.mark.parametrize("name", INPUTS)
-def test_shuffled_deliveries_with_a_stop_after_each(spark, awkward_dir, tmp_path, name):
+def test_shuffled_deliveries_with_a_stop_after_each(spark, awkward_dir, tmp_path, monkeypatch, name):
+    monkeypatch.setattr(batch_tables, "SNAPSHOT_INTERVAL", 2)
     arriving, fixed = INPUTS[name]
     data, output = tmp_path / "data", tmp_path / "output"
     for table in fixed:
