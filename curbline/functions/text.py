@@ -8,8 +8,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from curbline.functions.calendar import hour_key
-
 # What stands between two quotes. Possessive loops keep the regex stack flat on long fields.
 _QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
 _CSV_FIELD = rf',(?:"({_QUOTED_TEXT})"?)?([^,]*+)'
@@ -20,6 +18,7 @@ _DECIMAL = r"[-+.0123456789eE]+"
 _YEAR = r"(?!0000)\d{4}"
 _ISO_TIME = rf"{_YEAR}-\d\d-\d\d \d\d:\d\d:\d\d(?:\.\d{{1,6}})?"
 _MONTH_FIRST_TIME = rf"(\d\d?)/(\d\d?)/({_YEAR}) (\d\d?:\d\d)"
+_HOUR_KEY = rf"([1-9]\d?)/([1-9]\d?)/({_YEAR}) ([1-9]?\d:00)"
 
 
 def split_plain(line: Column | str) -> Column:
@@ -64,14 +63,17 @@ def parse_iso_time(text: Column) -> Column:
 
 def parse_month_first_time(text: Column) -> Column:
     """A real time written ``6/4/2016 8:51``, with or without zero padding."""
-    iso = F.regexp_replace(_only(text, _MONTH_FIRST_TIME), _MONTH_FIRST_TIME, "$3-$1-$2 $4:00")
-    return iso.try_cast("timestamp_ntz")
+    return _month_first(text, _MONTH_FIRST_TIME)
 
 
 def parse_hour_key(text: Column) -> Column:
     """The inverse of ``hour_key``: null if the text is off the hour, zero-padded or spaced."""
-    time = parse_month_first_time(text)
-    return F.when(hour_key(time) == text, time)
+    return _month_first(text, _HOUR_KEY)
+
+
+def _month_first(text: Column, pattern: str) -> Column:
+    year_first = F.regexp_replace(_only(text, pattern), pattern, "$3-$1-$2 $4:00")
+    return year_first.try_cast("timestamp_ntz")
 
 
 def _only(text: Column, pattern: str) -> Column:

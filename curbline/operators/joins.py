@@ -5,7 +5,7 @@ from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 BROADCAST_LIMIT_SETTING = "spark.curbline.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
@@ -17,8 +17,9 @@ SALTS_PER_TASK = 4
 # For a stream the whole lookup is repeated, so it gets fewer salts.
 STREAM_SALTS = 32
 
-# What a value takes in a broadcast hash table, not counting the characters of a text.
-_BYTES_PER_VALUE = 16
+# About what a value takes in a broadcast hash table. A text takes its characters on top of that.
+_NUMBER_BYTES = 16
+_TEXT_BYTES = 64
 
 LookupJoin = Literal["inner", "left", "left_semi", "left_anti"]
 
@@ -35,9 +36,7 @@ def join_lookup(
 def fits_broadcast(lookup: DataFrame) -> bool:
     """Measure a lookup of numbers, times and texts against the session's broadcast limit."""
     limit = lookup.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
-    leaves = list(_leaves(lookup.schema))
-    texts = (f"ifnull(octet_length({name}), 0)" for name, kind in leaves if kind == StringType())
-    row_bytes = " + ".join([f"{_BYTES_PER_VALUE * len(leaves)}L", *texts])
+    row_bytes = " + ".join(_value_sizes(lookup.schema))
     ((size,),) = lookup.selectExpr(f"ifnull(sum({row_bytes}), 0)").collect()
     return size <= int(limit)
 
@@ -69,9 +68,14 @@ def _is_hot_key(facts: DataFrame, keys: Sequence[str]) -> Column:
     return fingerprint.isin(hot)
 
 
-def _leaves(schema: StructType, prefix: str = "") -> Iterator[tuple[str, DataType]]:
+def _value_sizes(schema: StructType, prefix: str = "") -> Iterator[str]:
     for field in schema:
+        name = f"{prefix}`{field.name}`"
         if isinstance(field.dataType, StructType):
-            yield from _leaves(field.dataType, f"{prefix}`{field.name}`.")
+            yield from _value_sizes(field.dataType, f"{name}.")
+        elif isinstance(field.dataType, StringType | BinaryType):
+            yield f"{_TEXT_BYTES}L + ifnull(octet_length({name}), 0)"
+        elif isinstance(field.dataType, ArrayType | MapType):
+            raise TypeError(f"The size of the collection {name} cannot be measured")
         else:
-            yield f"{prefix}`{field.name}`", field.dataType
+            yield f"{_NUMBER_BYTES}L"

@@ -39,21 +39,26 @@ def number_lines(lines: DataFrame) -> DataFrame:
 
     A large file is read by many tasks. Each counts the lines of its own split, and a running sum
     over those counts tells where each split starts, so the text is neither sorted nor gathered.
+    That takes three numbers per split, which can still be broadcast for 100 TB of text.
     """
     if "line_no" in lines.columns:
         return lines
-    split = ["file_path", "split_start", "split_length", "task"]
+    key = ["task", "split"]
     scanned = lines.withColumns(
-        {"task": F.spark_partition_id(), "scan_no": F.monotonically_increasing_id()}
+        {
+            "task": F.spark_partition_id(),
+            "split": F.xxhash64("file_path", "split_start", "split_length"),
+            "scan_no": F.monotonically_increasing_id(),
+        }
     )
     so_far = Window.partitionBy("file_path").orderBy("split_start")
     shifts = (
-        scanned.groupBy(*split)
+        scanned.groupBy(*key, "file_path", "split_start")
         .agg(F.count("*").alias("lines"), F.max("scan_no").alias("last"))
-        .select(*split, (F.sum("lines").over(so_far) - F.col("last")).alias("shift"))
+        .select(*key, (F.sum("lines").over(so_far) - F.col("last")).alias("shift"))
     )
     shift = F.coalesce("shift", F.raise_error("The files are no longer split as they were counted"))
-    return join_lookup(scanned, materialize(shifts), split).select(
+    return join_lookup(scanned, materialize(shifts), key).select(
         "file_name", (F.col("scan_no") + shift).alias("line_no"), "raw_line"
     )
 

@@ -54,7 +54,9 @@ def stop_before_last_commit(output: Path) -> None:
 
 
 @pytest.mark.parametrize("name", INPUTS)
-def test_shuffled_deliveries_with_a_stop_after_each(spark, awkward_dir, tmp_path, monkeypatch, name):
+def test_shuffled_deliveries_with_a_stop_after_each(
+    spark, awkward_dir, tmp_path, monkeypatch, name
+):
     monkeypatch.setattr(batch_tables, "SNAPSHOT_INTERVAL", 2)
     arriving, fixed = INPUTS[name]
     data, output = tmp_path / "data", tmp_path / "output"
