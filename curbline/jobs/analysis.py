@@ -70,6 +70,8 @@ def analyze(
     from the stored enriched trips, so all of them describe exactly the same trips.
     """
     output = OutputFolder(spark, output_dir)
+    # An empty summary tells readers that the folder may mix this run's outputs with older ones.
+    output.table("summary", small_frame(spark, [], SUMMARY))
     trip_lines, weather_lines = (read_lines(spark, at) for at in (trips_location, weather_location))
     loaded, readings = concurrently(
         spark,

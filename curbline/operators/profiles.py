@@ -11,6 +11,8 @@ from curbline.operators.weather import hours_with_weather
 
 # The features on which the two calendars can disagree.
 CALENDAR_DEPENDENT = ("day_of_week", "weekend_or_weekday", "weekday_rush_hour")
+# Equal means that were summed in another order can differ by this much.
+_FLOAT_NOISE = 1e-11
 
 
 def duration_by(
@@ -102,6 +104,9 @@ def weekly_cycle(trips: DataFrame) -> DataFrame:
     def at(days_later: int, column: Column = value) -> Column:
         return F.max(F.when(offset == days_later, column))
 
+    def is_below(days_later: int) -> Column:
+        return (at(0) + _FLOAT_NOISE < at(days_later)).eqNullSafe(True)
+
     return (
         days.withColumn("offset", F.explode(F.lit([-7, *range(-3, 4)])))
         .groupBy(F.date_sub("date", offset).alias("pickup_date"))
@@ -110,7 +115,7 @@ def weekly_cycle(trips: DataFrame) -> DataFrame:
             at(0).alias("avg_log_duration"),
             F.avg(F.when(offset.between(-3, 3), value)).alias("week_avg"),
             at(-7).alias("previous_week"),
-            ((at(0) < at(-1)) & (at(0) < at(1))).eqNullSafe(True).alias("is_dip"),
+            (is_below(-1) & is_below(1)).alias("is_dip"),
         )
         .filter(F.isnotnull("trip_count"))
     )

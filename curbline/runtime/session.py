@@ -1,6 +1,5 @@
 """A session with suitable defaults. The library also works on any session the caller brings."""
 
-import threading
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -13,8 +12,6 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-_SETTINGS_LOCK = threading.RLock()
-
 
 def get_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -29,13 +26,12 @@ def get_session(
 @contextmanager
 def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings within the block. A stream that is started there keeps them."""
-    with _SETTINGS_LOCK:
-        before = {key: spark.conf.get(key, None) for key in settings}
-        try:
-            _apply(spark, settings)
-            yield
-        finally:
-            _apply(spark, before)
+    before = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        _apply(spark, settings)
+        yield
+    finally:
+        _apply(spark, before)
 
 
 def _apply(spark: SparkSession, settings: Mapping[str, str | None]) -> None:

@@ -15,6 +15,10 @@ from curbline.sinks.batch_tables import BatchTable
 from curbline.streaming.runner import StreamJob, StreamRunner
 
 HALF_LIFE_TRIPS = 1_000_000
+# A region whose weight fades below this share of the heaviest one's has lost its demand.
+DESERTED_SHARE = 1e-4
+# How far from the heaviest center, in degrees, a deserted center starts again.
+_SPLIT_OFFSET = 1e-6
 
 CENTERS = schema_of(
     cluster_no=INT, longitude=DOUBLE, latitude=DOUBLE, trip_count=LONG, weight=DOUBLE
@@ -41,7 +45,8 @@ def track_pickup_centers(
 
     The first trips get a full fit. From then on each center moves to the weighted mean of its old
     place and its new pickups, and keeps its number. A trip's weight halves whenever another
-    ``half_life_trips`` have arrived. A replayed batch starts from its predecessor's centers again.
+    ``half_life_trips`` have arrived, and a center that demand has left takes over half of the
+    busiest region. A replayed batch starts from its predecessor's centers again.
     """
     spark = runner.output.spark
     history = BatchTable(spark, runner.output.claim("pickup_centers"), CENTERS)
@@ -71,6 +76,10 @@ def _follow(centers: list[Center], pickups: Points, half_life_trips: float) -> l
     fading = 0.5 ** (arrived.size / half_life_trips)
     weights = np.array([old.weight for old in centers]) * fading + arrived.sizes
     places = zones.centers + arrived.offsets / np.maximum(weights, 1)[:, None]
+    lightest, heaviest = weights.argmin(), weights.argmax()
+    if weights[lightest] < DESERTED_SHARE * weights[heaviest]:
+        places[lightest] = places[heaviest] + _SPLIT_OFFSET
+        weights[[lightest, heaviest]] = weights[heaviest] / 2
     updates = zip(centers, places.tolist(), arrived.sizes.tolist(), weights.tolist(), strict=True)
     return [
         Center(old.cluster_no, *place, old.trip_count + size, weight)

@@ -4,7 +4,8 @@ Meter records arrive up to days late and all of them count, so no job sets a wat
 kept only for aggregates, where it grows with the calendar and not with the trips.
 """
 
-from collections.abc import Callable, Sequence
+import threading
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -15,7 +16,9 @@ from curbline.sinks.batch_tables import KeyedTable
 from curbline.sinks.outputs import OutputFolder
 
 # State keyed by calendar periods is small. More partitions would only add state stores and files.
-STATE_PARTITIONS = 4
+_SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
+# A query copies the session's settings as it starts, so queries start one at a time.
+_START_LOCK = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -52,9 +55,7 @@ class StreamRunner:
         """Keep a table equal to an aggregate by calendar period, writing only what changes."""
         table = KeyedTable(self.output.spark, self.output.claim(name), aggregate.schema, keys)
         writer = aggregate.writeStream.outputMode("update").foreachBatch(table.upsert)
-        few_partitions = {"spark.sql.shuffle.partitions": str(STATE_PARTITIONS)}
-        with temporary_settings(aggregate.sparkSession, few_partitions):
-            return StreamJob(self._start(name, writer), table.read)
+        return StreamJob(self._start(name, writer, _SMALL_STATE), table.read)
 
     def for_each_batch(
         self, name: str, rows: DataFrame, handle: Callable[[DataFrame, int], None]
@@ -62,7 +63,10 @@ class StreamRunner:
         """Call ``handle`` with each micro-batch and its number, which recurs after a stop."""
         return self._start(name, rows.writeStream.foreachBatch(handle))
 
-    def _start(self, name: str, writer: DataStreamWriter) -> StreamingQuery:
+    def _start(
+        self, name: str, writer: DataStreamWriter, settings: Mapping[str, str] | None = None
+    ) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         checkpoint = self.output.claim(f"{name}_checkpoint")
-        return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+        with _START_LOCK, temporary_settings(self.output.spark, settings or {}):
+            return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()

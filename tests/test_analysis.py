@@ -7,8 +7,11 @@ import pandas as pd
 import pytest
 
 from curbline.cli import main
+from curbline.jobs.analysis import AnalysisSettings, analyze
+from curbline.jobs.loading import MissingWeatherError
 from curbline.plans.catalog import named_queries
 from curbline.plans.deliveries import trip_analysis_run
+from curbline.sinks.outputs import OutputFolder
 from tests.support import (
     assert_matches_sql,
     deliver,
@@ -69,6 +72,14 @@ def test_from_files_then_again_from_the_archive(spark, small_dir, tmp_path, caps
     assert_matches_sql(profiles, "duration_profiles_run", tmp_path / "enriched")
 
 
+def test_a_failed_run_leaves_no_summary_behind(spark, small_dir, tmp_path):
+    OutputFolder(spark, tmp_path).table("summary", spark.range(1))
+    archives = (f"{small_dir}/{name}_lines.parquet" for name in ("trip", "weather"))
+    with pytest.raises(MissingWeatherError):
+        analyze(spark, *archives, tmp_path, AnalysisSettings(require_weather=True))
+    assert pd.read_parquet(tmp_path / "summary").empty
+
+
 def test_every_query_is_listed_with_its_purpose(capsys):
     main(["list"])
     lines = capsys.readouterr().out.splitlines()

@@ -5,7 +5,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from curbline.functions.zones import Zones
-from curbline.operators import cleaning, distance, distribution, flows, joins
+from curbline.operators import cleaning, distance, distribution, flows, joins, profiles
 from curbline.operators.weather import attach_weather, left_join_weather
 from curbline.runtime.frames import small_frame
 from curbline.sources import layouts
@@ -76,6 +76,12 @@ def test_a_duration_on_an_edge_belongs_to_the_bin_above(spark):
     assert sorted(row.bin_no for row in histogram.collect() if row.trip_count) == [0, 10, 20, 29]
 
 
+def test_days_with_equal_durations_have_no_dips(spark):
+    trips = [trip(pickup_datetime=june(day)) for day in range(1, 31) for _ in range(day * 7 % 31)]
+    days = profiles.weekly_cycle(trips_frame(spark, trips)).collect()
+    assert [day.is_dip for day in days] == [False] * 30
+
+
 def test_a_line_needs_two_distances(spark):
     one_route = with_durations(spark, *range(300, 337))
     assert_rows(distance.power_law(one_route), [(37, None, None, None)])

@@ -1,11 +1,13 @@
 """Every exact query returns what its SQL returns in DuckDB."""
 
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 import pytest
 
 from curbline.plans.catalog import named_queries
 from curbline.plans.sql import stated_queries
+from curbline.runtime.parallel import concurrently
 from tests.support import assert_matches_sql
 
 QUERIES = named_queries()
@@ -57,12 +59,10 @@ def test_query_equals_its_sql(outcomes, name, tables):
 
 
 @pytest.mark.usefixtures("no_broadcast")
-@pytest.mark.parametrize("name", WITH_LOOKUPS)
-def test_with_lookups_too_large_to_broadcast(spark, awkward_dir, name):
-    check(spark, name, awkward_dir)
+def test_with_lookups_too_large_to_broadcast(spark, awkward_dir):
+    concurrently(spark, [partial(check, spark, name, awkward_dir) for name in WITH_LOOKUPS])
 
 
-@pytest.mark.parametrize("name", WITH_CLOCK_TIMES)
-def test_in_a_session_with_daylight_saving(spark, awkward_dir, configure, name):
+def test_in_a_session_with_daylight_saving(spark, awkward_dir, configure):
     configure("spark.sql.session.timeZone", "America/New_York")
-    check(spark, name, awkward_dir)
+    concurrently(spark, [partial(check, spark, name, awkward_dir) for name in WITH_CLOCK_TIMES])

@@ -141,6 +141,11 @@ def test_centers_follow_demand(spark, tmp_path):
     stop_before_last_commit(tmp_path / "output")
     assert_rows(take_in([trip(trip_duration=None)]), moved)
 
+    hubs = [(-74.02, 40.7), (-73.97, 40.72), places[1]]
+    elsewhere = [each for hub in hubs for each in pickups(100, *hub)]
+    take_in(elsewhere)
+    assert_rows(take_in(elsewhere).select("longitude", "latitude"), hubs)
+
 
 def test_online_centers_stay_close_to_a_full_fit(spark, small_dir, tmp_path, configure):
     configure(FILES_PER_BATCH_SETTING, 1)
