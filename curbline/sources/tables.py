@@ -17,6 +17,8 @@ TABLE_SCHEMAS = {
 # A backlog is worked off in micro-batches of this many files, so that a stop loses little work.
 FILES_PER_BATCH_SETTING = "spark.curbline.filesPerBatch"
 DEFAULT_FILES_PER_BATCH = 10_000
+# By default Spark silently skips a new file whose timestamp is a week behind the newest one.
+_ANY_AGE = "36500d"
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -42,4 +44,4 @@ def stream_files(spark: SparkSession, reader: DataStreamReader, path: str) -> Da
         folder, slash, name = path.rpartition("/")
         path = f"{folder}{slash}{{{name}}}"
     files_per_batch = spark.conf.get(FILES_PER_BATCH_SETTING, str(DEFAULT_FILES_PER_BATCH))
-    return reader.option("maxFilesPerTrigger", files_per_batch).load(path)
+    return reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE).load(path)

@@ -114,9 +114,9 @@ def text_of(folder: Path) -> list[str]:
     return part.read_text().splitlines()
 
 
-def plan_of(frame: DataFrame) -> str:
+def plan_of(frame: DataFrame, mode: str = "formatted") -> str:
     with redirect_stdout(StringIO()) as text:
-        frame.explain("formatted")
+        frame.explain(mode)
     return text.getvalue()
 
 

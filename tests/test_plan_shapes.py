@@ -4,7 +4,11 @@ import re
 
 import pytest
 
+from curbline.functions.zones import MAX_INLINE_CENTERS, Zones
+from curbline.operators.flows import with_zones
 from curbline.plans.catalog import named_queries
+from curbline.plans.inputs import Inputs
+from curbline.sources.trip_csv import parse_trip_lines
 from tests.support import plan_of
 
 QUERIES = named_queries()
@@ -61,3 +65,17 @@ def test_cleaning_and_column_pruning_reach_the_scan(spark, small_dir):
     assert "GreaterThanOrEqual(trip_duration,180)" in pushed
     assert "LessThanOrEqual(dropoff_latitude,40.85)" in pushed
     assert columns.count(":") == 5
+
+
+def test_the_longest_generated_methods_can_be_jit_compiled(spark, small_dir, configure):
+    """The JVM interprets methods of over 8,000 bytes, which is more than ten times slower."""
+    configure("spark.sql.adaptive.enabled", "false")
+    inputs = Inputs(spark, small_dir)
+    most_inline = Zones.west_to_east(inputs.zones("fine").centers[:MAX_INLINE_CENTERS])
+    for frame in (
+        parse_trip_lines(inputs.lines("trip_lines")),
+        with_zones(inputs.clean_trips(), most_inline),
+        QUERIES["wide_feature_vectors"](spark, small_dir),
+    ):
+        sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan_of(frame, "codegen"))
+        assert max(map(int, sizes)) < 8000

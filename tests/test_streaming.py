@@ -1,5 +1,6 @@
 """Streams give the batch answer however their input is cut, and after a stop."""
 
+import os
 from pathlib import Path
 
 import numpy as np
@@ -22,6 +23,7 @@ from tests.support import (
     assert_matches_sql,
     assert_rows,
     deliver,
+    june,
     stated_frame,
     trip,
     unpack_lines,
@@ -84,6 +86,17 @@ def test_text_files_are_ingested_in_several_batches(spark, small_dir, tmp_path,
     assert_rows(records.filter("status = 'clean'"), clean_trips(records).collect())
 
 
+def test_a_late_file_with_an_old_timestamp_still_counts(spark, tmp_path):
+    deliver(tmp_path, "trips", [trip()])
+    (first,) = (tmp_path / "trips.parquet").iterdir()
+    streams.stream_duration_profiles(spark, str(tmp_path), tmp_path / "output")
+    deliver(tmp_path, "trips", [trip()])
+    (late,) = set((tmp_path / "trips.parquet").iterdir()) - {first}
+    os.utime(late, (june(1).timestamp(),) * 2)
+    profile = streams.stream_duration_profiles(spark, str(tmp_path), tmp_path / "output")
+    assert profile.first().trip_count == 2
+
+
 def test_a_stream_with_an_interval_keeps_running(spark, tmp_path):
     deliver(tmp_path, "trips", [trip()])
     runner = StreamRunner(OutputFolder(spark), interval="100 milliseconds")
