@@ -51,12 +51,13 @@ def fit_seeded(
     final_iterations = min(_FINAL_ITERATIONS, max_iterations)
 
     def rough_start(count: int) -> Start:
+        centers = first_cells
         if 1 < count < len(first_cells):
             kmeans = KMeans(k=count, seed=seed, tol=TOLERANCE, weightCol="weight")
             model = kmeans.setMaxIter(max_iterations - final_iterations).fit(cells)
-            return Start(Zones.west_to_east(np.array(model.clusterCenters())))
-        # There is nothing to choose. With fewer cells than clusters, the spare centers repeat.
-        return Start(Zones.west_to_east(np.resize(first_cells, (count, 2))))
+            centers = model.clusterCenters()
+        # Where there are fewer places than clusters, the spare centers repeat the others.
+        return Start(Zones.west_to_east(np.resize(centers, (count, 2))))
 
     starts = concurrently(cells.sparkSession, [partial(rough_start, k) for k in cluster_counts])
     courses = refine(points, starts, final_iterations, TOLERANCE, renumber=True)

@@ -23,7 +23,11 @@ _CENTER = "longitude double, latitude double, trip_count long"
 def cluster_flow_run(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Find three pickup regions, map them and count the trips inside and between them."""
+    """Find three pickup regions, map them and count the trips inside and between them.
+
+    The regions come from k-means with a random start. Dropoffs take the nearest of the same
+    centers. There is one row per pair of regions, with both directions added up.
+    """
     trips = Inputs(spark, data_dir).clean_trips()
     with packed_points(trips, "pickup") as pickups:
         fit = fitting.fit_from_random_start(pickups)
@@ -40,7 +44,11 @@ def cluster_flow_run(
 def silhouette_sweep_run(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Fit and score two to five pickup regions, as a basis for choosing their number."""
+    """Fit and score two to five pickup regions, as a basis for choosing their number.
+
+    Two regions tend to score best while being too coarse to be useful, so the choice is left to the
+    analyst.
+    """
     with packed_points(Inputs(spark, data_dir).clean_trips(), "pickup") as pickups:
         return regions.report_silhouette_sweep(pickups, OutputFolder(spark, output_dir))
 
@@ -130,7 +138,11 @@ def pickup_centers_by_part_of_day(
 
 
 def kmeans_cost_curves(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trace how the cost falls as each layout is refined until it settles."""
+    """Trace how the cost falls as each layout is refined until it settles.
+
+    The cost is the summed squared distance of the pickups to their centers, in degrees. Step 0 is
+    the layout as given.
+    """
     inputs = Inputs(spark, data_dir)
     layouts = inputs.layouts()
     starts = [Start(zones) for zones in layouts.values()]

@@ -17,20 +17,31 @@ from curbline.sources.plain_text import skim_trips, skim_weather, split_lines
 def trip_analysis_run(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Run the whole analysis on the delivered files and sum it up in one row."""
+    """Run the whole analysis on the delivered files and sum it up in one row.
+
+    The row follows the trips through loading, cleaning, the weather match and the holdout, and
+    gives the silhouettes of three regions and both models' test errors in seconds.
+    """
     trips, weather = map(Inputs(spark, data_dir).delivery, ("trip_lines", "weather_lines"))
     return analyze(spark, trips, weather, output_dir)
 
 
 def trip_csv_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Turn the trip files into a typed table and quarantine the lines that do not fit."""
+    """Turn the trip files into a typed table and quarantine the lines that do not fit.
+
+    A line fits if it has eleven fields, an id, and nothing in a field that its column cannot hold.
+    Repeats stay, and no cleaning rule applies yet.
+    """
     return load_trips(Inputs(spark, data_dir).lines("trip_lines"), OutputFolder(spark, output_dir))
 
 
 def trip_csv_rejects(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Name the first fault of each unloadable trip line, so that its sender can mend it."""
+    """Name the first fault of each unloadable trip line, so that its sender can mend it.
+
+    The reason is ``field_count`` or the name of the first column that does not fit.
+    """
     lines = Inputs(spark, data_dir).lines("trip_lines")
     return report_rejects(lines, OutputFolder(spark, output_dir)).drop("line_no")
 
@@ -38,7 +49,10 @@ def trip_csv_rejects(
 def weather_csv_load(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Turn the weather file into typed readings that remember their place in the file."""
+    """Turn the weather file into typed readings that remember their place in the file.
+
+    A measure that is no plain number, such as ``T`` for a trace of rain, becomes null.
+    """
     lines = Inputs(spark, data_dir).lines("weather_lines")
     return load_weather(lines, OutputFolder(spark, output_dir)).drop("file_name")
 
@@ -50,7 +64,11 @@ def trip_text_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def text_filter_join_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean trips straight from the text and pair them with every weather line of their hour."""
+    """Clean trips straight from the text and pair them with every weather line of their hour.
+
+    Quotes are not interpreted and nothing is quarantined. Precipitation comes from the station's
+    second gauge.
+    """
     inputs = Inputs(spark, data_dir)
     trips = skim_trips(inputs.lines("trip_lines")).filter(F.isnotnull("pickup_datetime"))
     joined = left_join_weather(clean_trips(trips), skim_weather(inputs.lines("weather_lines")))

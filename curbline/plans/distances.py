@@ -45,18 +45,28 @@ def approx_duration_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
 def scatter_plot_sample(
     spark: SparkSession, data_dir: str, per_zone: int = 500, seed: int = 1234
 ) -> DataFrame:
-    """Draw equally many trips from each pickup region for point plots, with their weights."""
+    """Draw equally many trips from each pickup region for point plots, with their weights.
+
+    A trip's weight is the number of trips that it stands for, so small regions show up on a plot
+    without being overrated.
+    """
     zoned = Inputs(spark, data_dir).zoned_trips()
     plotted = zoned.select("id", "pickup_zone", *COORDINATES, "trip_duration")
     return sample_per_group(plotted, "pickup_zone", per_zone, seed)
 
 
 def approx_distinct_routes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the variety of cell-to-cell routes, per day and cumulatively."""
+    """Estimate the variety of cell-to-cell routes, per day and cumulatively.
+
+    Cells are 1/256 degree wide. Estimates have a standard error of about 1%.
+    """
     return routes.distinct_routes(Inputs(spark, data_dir).clean_trips())
 
 
 def approx_frequent_routes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the routes between districts that carry at least one trip in two hundred."""
+    """List the routes between districts that carry at least one trip in two hundred.
+
+    A district is a cell 1/64 degree wide. There are few enough of them for the counts to be exact.
+    """
     busiest = routes.frequent_routes(Inputs(spark, data_dir).clean_trips())
     return busiest.withColumnRenamed("trip_count", "estimated_trips")

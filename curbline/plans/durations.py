@@ -28,7 +28,11 @@ def trip_calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def duration_profiles_run(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Write the five charts of mean log duration by calendar period."""
+    """Write the five charts of mean log duration by calendar period.
+
+    The periods are day of month, weekday, part of day, weekend and rush hour. Logs are averaged so
+    that a few very long trips do not set the level.
+    """
     return report_profiles(Inputs(spark, data_dir).clean_trips(), OutputFolder(spark, output_dir))
 
 
@@ -71,7 +75,10 @@ def log_duration_shape(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the median and the slow tail of durations per weekday and part of the day."""
+    """Estimate the median and the slow tail of durations per weekday and part of the day.
+
+    Each estimate is the duration of a real trip, within 0.05% of the wanted rank.
+    """
     trips = Inputs(spark, data_dir).labeled_trips()
     quantiles = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
     return distribution.duration_quantiles(trips, ["day_of_week", "part_of_day"], quantiles)

@@ -8,7 +8,10 @@ from curbline.plans.inputs import Inputs
 
 
 def trip_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Derive each usable trip's features and put it on the train or the test side."""
+    """Derive each usable trip's features and put it on the train or the test side.
+
+    A trip is usable if it is clean and has a passenger count and a complete weather reading.
+    """
     return Inputs(spark, data_dir).features().drop("pickup_datetime")
 
 
@@ -18,7 +21,11 @@ def category_indexes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each feature row as the vector that both models learn from."""
+    """Give each feature row as the vector that both models learn from.
+
+    Passengers, four coordinates and three weather measures come first, then indicators of weekday,
+    part of day, weekend and rush hour: 19 slots when every label occurs.
+    """
     return Inputs(spark, data_dir).model_data().vectors()
 
 

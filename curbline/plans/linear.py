@@ -21,13 +21,21 @@ def distance_rule_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def linear_duration_run(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Train the linear model, publish its predictions for the held-out days and its errors."""
+    """Train the linear model, publish its predictions for the held-out days and its errors.
+
+    The model predicts seconds without knowing the distance, and its predictions are not clipped.
+    The errors are null if either side has no trips.
+    """
     model, data = fit_linear(Inputs(spark, data_dir).features())
     return publish_linear(model, data, OutputFolder(spark, output_dir))
 
 
 def linear_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the seconds that the linear model adds per unit of each slot."""
+    """List the seconds that the linear model adds per unit of each slot.
+
+    The weekend slot follows from the weekday slots, so their coefficients mean something only when
+    added up.
+    """
     model, _ = fit_linear(Inputs(spark, data_dir).features())
     return model.to_frame(spark).select("slot", "term", "coefficient")
 

@@ -28,12 +28,19 @@ def cleaning_rule_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vendor_feed_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each vendor's resends, reused ids, gaps, clock errors and empty rides."""
+    """Count each vendor's resends, reused ids, gaps, clock errors and empty rides.
+
+    These faults pass the cleaning rules, so they have to be taken up with the vendor.
+    """
     return feed_quality(Inputs(spark, data_dir).table("trips"))
 
 
 def weather_coverage_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rate the weather of every pickup hour, and say how many trips depend on it."""
+    """Rate the weather of every pickup hour, and say how many trips depend on it.
+
+    Run it before enrichment: trips of a ``missing`` hour will be set aside, and those of an
+    ``incomplete`` hour cannot be used by the models.
+    """
     inputs = Inputs(spark, data_dir)
     return weather_coverage(inputs.clean_trips(), inputs.table("weather"))
 
@@ -57,7 +64,11 @@ def trips_left_join_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 def trip_table_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store the trips, merge the updates into them and return the corrected table."""
+    """Store the trips, merge the updates into them and return the corrected table.
+
+    An id's newest update replaces every trip with that id, or adds the trip. On an existing folder
+    the stored trips are kept, so the job can be repeated or given further updates.
+    """
     inputs, table = Inputs(spark, data_dir), TripTable(OutputFolder(spark, output_dir))
     table.create(inputs.table("trips"))
     table.merge(inputs.table("trip_updates"))
@@ -69,7 +80,11 @@ def trip_table_upsert(
 def daily_profile_refresh(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store the daily duration profile and bring it up to date with the trip updates."""
+    """Store the daily duration profile and bring it up to date with the trip updates.
+
+    Replaced trips are subtracted from their date's sums and their new versions added, so only the
+    changed trips are aggregated again.
+    """
     inputs, output = Inputs(spark, data_dir), OutputFolder(spark, output_dir)
     table, profile = TripTable(output, original=inputs.table("trips")), DailyProfile(output)
     profile.refresh(table)

@@ -39,7 +39,11 @@ def stream_clean_enrich(
 def stream_trip_weather_match(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
-    """Pair arriving trips with arriving weather readings, in whichever order they come."""
+    """Pair arriving trips with arriving weather readings, in whichever order they come.
+
+    Every reading of the pickup hour gives a pair, however late it is. A trip gives no row until it
+    has a reading.
+    """
     trips, weather = _clean_stream(spark, data_dir), stream_table(spark, data_dir, "weather")
     runner = _runner(spark, output_dir, interval)
     return weather_match.match_trips_with_weather(trips, weather, runner).finish()
@@ -48,7 +52,10 @@ def stream_trip_weather_match(
 def stream_rejection_monitor(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
-    """Count cleaning outcomes in sliding hours, so that a failing meter feed shows quickly."""
+    """Count cleaning outcomes in sliding hours, so that a failing meter feed shows quickly.
+
+    A window starts every quarter of an hour, so each pickup counts in four of them.
+    """
     trips = stream_table(spark, data_dir, "trips")
     return monitors.monitor_rejections(trips, _runner(spark, output_dir, interval)).finish()
 
@@ -81,7 +88,10 @@ def stream_latest_trip_version(
 def stream_duration_scoring(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
-    """Predict arriving held-out trips with the saved linear model and track its hourly error."""
+    """Predict arriving held-out trips with the saved linear model and track its hourly error.
+
+    The first run trains and saves the model. Later runs on the same folder keep it unchanged.
+    """
     inputs, runner = Inputs(spark, data_dir), _runner(spark, output_dir, interval)
     model = scoring.saved_model(runner.output, lambda: LeastSquares.of(inputs.features()).fit())
     features = feature_table(_clean_stream(spark, data_dir), inputs.table("weather"))
@@ -92,7 +102,11 @@ def stream_duration_scoring(
 def stream_online_pickup_centers(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
-    """Let the three pickup centers drift with demand as trips arrive."""
+    """Let the three pickup centers drift with demand as trips arrive.
+
+    ``trip_count`` is every trip that a center has taken in, and ``weight`` is what remains of them
+    as older trips fade.
+    """
     trips = _clean_stream(spark, data_dir)
     return centers.track_pickup_centers(trips, _runner(spark, output_dir, interval)).finish()
 

@@ -50,7 +50,10 @@ def zone_pair_travel_times(
 
 
 def zone_hourly_balance(spark: SparkSession, data_dir: str, layout: str = FINE_LAYOUT) -> DataFrame:
-    """Follow each zone's surplus or shortage of cabs from hour to hour."""
+    """Follow each zone's surplus or shortage of cabs from hour to hour.
+
+    The running balance is all arrivals minus all departures so far, by the recorded times.
+    """
     return flows.hourly_balance(Inputs(spark, data_dir).zoned_trips(layout))
 
 
@@ -81,13 +84,19 @@ def landmark_zones(spark: SparkSession, data_dir: str, layout: str = REGION_LAYO
 
 
 def landmark_catchment_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure each landmark's taxi demand by the trip ends within 500 m of it."""
+    """Measure each landmark's taxi demand by the trip ends within 500 m of it.
+
+    A trip counts for every landmark that it is near, so the counts overlap.
+    """
     inputs = Inputs(spark, data_dir)
     return landmarks.catchment_trips(inputs.clean_trips(), inputs.table("landmarks"))
 
 
 def airport_trip_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Describe the airports' traffic by direction and part of the day."""
+    """Describe the airports' traffic by direction and part of the day.
+
+    A trip end belongs to an airport within two kilometers of it.
+    """
     return landmarks.airport_trips(Inputs(spark, data_dir).clean_trips())
 
 

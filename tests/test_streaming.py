@@ -73,6 +73,16 @@ def test_shuffled_deliveries_with_a_stop_after_each(
     assert_matches_sql(result, name, awkward_dir)
 
 
+@pytest.mark.parametrize("name", INPUTS)
+def test_before_the_first_delivery(spark, awkward_dir, tmp_path, name):
+    arriving, fixed = INPUTS[name]
+    for table in fixed:
+        deliver(tmp_path, table, *shuffled_parts(awkward_dir, table, 1))
+    for table in arriving:
+        (tmp_path / f"{table}.parquet").mkdir()
+    assert getattr(streams, name)(spark, str(tmp_path)).collect() == []
+
+
 def test_text_files_are_ingested_in_several_batches(spark, small_dir, tmp_path, configure):
     configure(FILES_PER_BATCH_SETTING, 16)
     configure("spark.sql.files.maxPartitionBytes", 3000)
