@@ -31,6 +31,8 @@ def main(argv: Sequence[str] | None = None) -> None:
             print(f"{name:34}{inspect.getdoc(query).splitlines()[0]}")
         return
     if args.command == "run":
+        if args.save and not args.output:
+            parser.error("--save needs --output")
         accepted = inspect.signature(named_queries()[args.query]).parameters
         for option in _given_options(args).keys() - accepted.keys():
             parser.error(f"{args.query} does not take --{option.replace('_', '-')}")
@@ -66,6 +68,10 @@ def _analyze(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return analyze(spark, args.trips, args.weather, args.output, settings)
 
 
+def _position_or_name(text: str) -> int | str:
+    return int(text) if text.isdigit() else text
+
+
 def _day_or_date(text: str) -> int | date:
     return int(text) if text.isdigit() else date.fromisoformat(text)
 
@@ -103,19 +109,20 @@ def _parser() -> argparse.ArgumentParser:
 def _add_analysis_settings(command: argparse.ArgumentParser) -> None:
     defaults, rules = DEFAULT_SETTINGS, DEFAULT_SETTINGS.rules
 
-    def several(option: str, parts: str, default: tuple, meaning: str) -> None:
-        names, kind = tuple(parts.split()), type(default[0])
+    def several(option: str, parts: str, default: tuple, meaning: str, kind=int) -> None:
+        names = tuple(parts.split())
         command.add_argument(
             option, type=kind, nargs=len(names), metavar=names, default=default, help=meaning
         )
 
     several("--duration", "MIN MAX", (rules.min_duration, rules.max_duration), "plausible seconds")
-    several("--box", "WEST EAST SOUTH NORTH", astuple(rules.box), "edges of the city in degrees")
+    several("--box", "WEST EAST SOUTH NORTH", astuple(rules.box), "city limits in degrees", float)
     several(
         "--weather-fields",
         "TIME TEMPERATURE PRESSURE PRECIPITATION",
         defaults.weather_fields,
-        "positions in a weather line, from 0",
+        "positions in a weather line, from 0, or names in its header",
+        _position_or_name,
     )
     several("--forest", "TREES DEPTH", defaults.forest_size, "size of the random forest")
     command.add_argument("--regions", type=int, default=defaults.regions, help="clusters to find")

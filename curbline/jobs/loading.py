@@ -43,10 +43,10 @@ def report_rejects(lines: DataFrame, output: OutputFolder) -> DataFrame:
 
 
 def load_weather(
-    lines: DataFrame, output: OutputFolder, positions: WeatherFields = MAIN_GAUGE
+    lines: DataFrame, output: OutputFolder, fields: WeatherFields = MAIN_GAUGE
 ) -> DataFrame:
     """Write the typed ``weather_readings``."""
-    return output.table("weather_readings", parse_weather_lines(lines, positions))
+    return output.table("weather_readings", parse_weather_lines(lines, fields))
 
 
 def enrich_trips(

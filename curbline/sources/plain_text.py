@@ -34,8 +34,9 @@ def skim_trips(lines: DataFrame) -> DataFrame:
     return body.select(split_plain("raw_line").alias("fields")).select(F.inline(F.array(trip)))
 
 
-def skim_weather(lines: DataFrame, positions: WeatherFields = SECOND_GAUGE) -> DataFrame:
+def skim_weather(lines: DataFrame, fields: WeatherFields = SECOND_GAUGE) -> DataFrame:
     """The time as written and the three measures of every line below the header."""
+    positions = fields.by_position(lines)
     body = in_file_order(drop_headers(lines, first_lines(lines)))
     return body.withColumn("fields", split_plain("raw_line")).select(
         "source_row",

@@ -1,5 +1,6 @@
-"""Weather CSV files. Stations name their columns freely, so fields are picked by position."""
+"""Weather CSV files. Stations name their columns freely, so positions are the default."""
 
+import csv
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -11,12 +12,25 @@ from curbline.sources.lines import drop_headers, first_lines
 
 
 class WeatherFields(NamedTuple):
-    """Where the time and the measures stand in a line, counted from 0."""
+    """Where the time and the measures stand in a line: a position from 0, or a header name."""
 
-    obs_hour: int = 0
-    temperature: int = 1
-    pressure: int = 5
-    precipitation: int = 10
+    obs_hour: int | str = 0
+    temperature: int | str = 1
+    pressure: int | str = 5
+    precipitation: int | str = 10
+
+    def by_position(self, lines: DataFrame) -> "WeatherFields":
+        """Look up any names in the header, which all the files must then share."""
+        wanted = {field for field in self if isinstance(field, str)}
+        if not wanted:
+            return self
+        headers = first_lines(lines).select("raw_line").distinct().take(2)
+        if len(headers) != 1:
+            raise ValueError("Picking weather fields by name needs one header for all files")
+        names = [name.strip() for name in next(csv.reader([headers[0].raw_line]))]
+        if missing := wanted.difference(names):
+            raise ValueError(f"The weather header has no column {sorted(missing)}")
+        return WeatherFields(*(names.index(field) if field in wanted else field for field in self))
 
     def measures(self, fields: Column | str) -> list[Column]:
         """The three measures, each null if it is absent or no finite number."""
@@ -30,12 +44,13 @@ MAIN_GAUGE = WeatherFields()
 SECOND_GAUGE = WeatherFields(precipitation=11)
 
 
-def parse_weather_lines(lines: DataFrame, positions: WeatherFields = MAIN_GAUGE) -> DataFrame:
+def parse_weather_lines(lines: DataFrame, fields: WeatherFields = MAIN_GAUGE) -> DataFrame:
     """One reading per line that is neither blank nor a copy of the header, with its place.
 
     ``obs_hour`` is the time as written, which is what trips are matched on; ``obs_time`` is that
     text read as a time, for people and charts.
     """
+    positions = fields.by_position(lines)
     body = drop_headers(lines, first_lines(lines)).filter(F.trim("raw_line") != "")
     written_time = F.get("fields", positions.obs_hour)
     return body.withColumn("fields", split_csv("raw_line")).select(

@@ -37,7 +37,8 @@ def test_from_files_then_again_from_the_archive(spark, small_dir, tmp_path, caps
     deliver(tmp_path / "enriched", "trips", enriched.select(range(11)))
 
     locations = [f"--trips={tmp_path}/trips", f"--weather={tmp_path}/weather", f"--output={output}"]
-    main(["analyze", *locations, "--regions=6", "--calendar=day-number", "--forest", "3", "3"])
+    choices = "--regions 6 --calendar day-number --forest 3 3 --weather-fields 0 Air Baro 10"
+    main(["analyze", *locations, *choices.split(), "--box", "-74.03", "-73.75", "40.63", "40.85"])
     assert "forest_rmse" in capsys.readouterr().out
     assert len(text_of(output / "flow_report")) == 21
     assert pd.read_parquet(output / "summary").flow_trips.item() == len(enriched)

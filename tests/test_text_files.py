@@ -80,3 +80,16 @@ def test_the_first_of_several_weather_files_wins(spark, tmp_path):
     positions = WeatherFields(obs_hour=3, temperature=2, pressure=1, precipitation=0)
     readings = in_file_order(parse_weather_lines(read_lines(spark, str(tmp_path)), positions))
     assert_rows(first_readings(readings).drop("source_row"), [(june(1, 8), 3.0, 2.0, 1.0, 2)])
+
+
+def test_weather_fields_can_be_picked_by_name(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('time,"rain, mm", hPa ,C\n6/1/2016 8:00,1,2,3\n')
+    fields = WeatherFields(temperature="C", pressure="hPa", precipitation="rain, mm")
+    lines = read_lines(spark, str(tmp_path))
+    expected = ("a.csv", 2, "6/1/2016 8:00", june(1, 8), 3.0, 2.0, 1.0)
+    assert_rows(parse_weather_lines(lines, fields), [expected])
+    with pytest.raises(ValueError, match="no column"):
+        parse_weather_lines(lines, WeatherFields(temperature="F"))
+    (tmp_path / "b.csv").write_text("another header\n")
+    with pytest.raises(ValueError, match="one header"):
+        parse_weather_lines(read_lines(spark, str(tmp_path)), fields)
