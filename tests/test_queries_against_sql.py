@@ -46,7 +46,7 @@ def outcomes(request, spark, data_root, awkward_dir, empty_dir):
     cases = [
         (item.callspec.params["name"], item.callspec.params["tables"])
         for item in request.session.items
-        if "outcomes" in item.fixturenames
+        if item.module is request.module and "outcomes" in item.fixturenames
     ]
     with ThreadPoolExecutor(max_workers=4) as pool:
         return {case: pool.submit(check, spark, case[0], folders[case[1]]) for case in cases}
