@@ -5,7 +5,7 @@ from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, MapType, NumericType, StringType, StructType
 
 BROADCAST_LIMIT_SETTING = "spark.curbline.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
@@ -25,12 +25,21 @@ LookupJoin = Literal["inner", "left", "left_semi", "left_anti"]
 
 
 def join_lookup(
-    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: LookupJoin = "left"
+    facts: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: LookupJoin = "left",
+    salt_by: Sequence[str] = (),
 ) -> DataFrame:
     """Broadcast ``lookup`` if it measures small enough; otherwise shuffle with hot keys salted."""
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), list(keys), how)
-    return salted_join(facts, lookup, keys, how)
+    return salted_join(facts, lookup, keys, how, salt_by)
+
+
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """Mark ``lookup`` for broadcast if it measures small enough; otherwise its joins shuffle."""
+    return F.broadcast(lookup) if fits_broadcast(lookup) else lookup
 
 
 def fits_broadcast(lookup: DataFrame) -> bool:
@@ -42,12 +51,16 @@ def fits_broadcast(lookup: DataFrame) -> bool:
 
 
 def salted_join(
-    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: LookupJoin = "left"
+    facts: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: LookupJoin = "left",
+    salt_by: Sequence[str] = (),
 ) -> DataFrame:
     """A shuffle join that spreads each hot key over the tasks and repeats its lookup rows for each.
 
     Hot keys are found in a pass over the key columns. A stream cannot be examined ahead of time,
-    so all its keys are treated as hot.
+    so all its keys are treated as hot. The salt hashes the columns ``salt_by``, by default all.
     """
     if facts.isStreaming:
         salts, is_hot = STREAM_SALTS, F.lit(True)
@@ -55,7 +68,7 @@ def salted_join(
         tasks = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         salts, is_hot = SALTS_PER_TASK * tasks, _is_hot_key(facts, keys)
     # The partition id separates exact copies and, unlike a random number, is the same on a retry.
-    salt = F.pmod(F.hash(F.spark_partition_id(), *facts.columns), salts)
+    salt = F.pmod(F.hash(F.spark_partition_id(), *(salt_by or facts.columns)), salts)
     every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
     salted = facts.withColumn("_salt", F.when(is_hot, salt).otherwise(0))
     repeated = lookup.withColumn("_salt", F.explode(every_salt))
@@ -75,6 +88,8 @@ def _value_sizes(schema: StructType, prefix: str = "") -> Iterator[str]:
             yield from _value_sizes(field.dataType, f"{name}.")
         elif isinstance(field.dataType, StringType | BinaryType):
             yield f"{_TEXT_BYTES}L + ifnull(octet_length({name}), 0)"
+        elif isinstance(getattr(field.dataType, "elementType", None), NumericType):
+            yield f"{_NUMBER_BYTES}L * (1 + ifnull(array_size({name}), 0))"
         elif isinstance(field.dataType, ArrayType | MapType):
             raise TypeError(f"The size of the collection {name} cannot be measured")
         else:

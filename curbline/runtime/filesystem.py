@@ -21,6 +21,12 @@ def touch(spark: SparkSession, path: str) -> None:
     system.createNewFile(location)
 
 
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a folder with all that it holds."""
+    system, location = _locate(spark, path)
+    system.delete(location, True)
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match ``pattern``."""
     system, location = _locate(spark, pattern)

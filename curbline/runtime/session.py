@@ -1,9 +1,10 @@
 """A session with suitable defaults. The library also works on any session the caller brings."""
 
+import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -23,6 +24,27 @@ def get_session(
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def side_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session like ``spark`` with some SQL settings changed. The caller's own stay as they are."""
+    side = spark.newSession()
+    initial = side.conf.getAll
+    for key, value in {**spark.conf.getAll, **settings}.items():
+        if initial.get(key) != value:
+            side.conf.set(key, value)
+    return side
+
+
+def in_session(frame: DataFrame, session: SparkSession) -> DataFrame:
+    """The same rows, to be computed under the settings of another session."""
+    view = f"curbline_{uuid.uuid4().hex}"
+    frame.createGlobalTempView(view)
+    try:
+        database = session.conf.get("spark.sql.globalTempDatabase")
+        return session.table(f"{database}.{view}").select("*")
+    finally:
+        session.catalog.dropGlobalTempView(view)
+
+
 @contextmanager
 def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings within the block. A stream that is started there keeps them."""

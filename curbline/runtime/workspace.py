@@ -1,5 +1,6 @@
 """Intermediate results, kept so that they survive the loss of an executor."""
 
+import itertools
 import re
 import tempfile
 import uuid
@@ -8,8 +9,26 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from curbline.runtime import filesystem
+from curbline.runtime.session import in_session, side_session
+
 SHARED_DIR_SETTING = "spark.checkpoint.dir"
 
+_STEP_SETTINGS = {
+    # Once a step's table is written, nothing reads its shuffle files again.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Joins between steps count on Spark to split the partitions of hot keys.
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
+_STEP_FORMAT = {
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
+    "parquet.enable.dictionary": "false",
+    "parquet.block.size": str(32 * 1024 * 1024),
+}
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The folder that all executors can reach; a temporary one will only do in local mode."""
@@ -35,6 +54,38 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+class Scratch:
+    """The steps of one long job, each computed once into a Parquet table in the shared folder.
+
+    Use it as a context manager. It makes a new folder, and removes the stored steps on leaving.
+    """
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        self.spark = spark
+        self._folder = fresh_dir(spark, purpose)
+        self._writer = side_session(spark, _STEP_SETTINGS)
+        self._numbers = itertools.count()
+
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *_) -> None:
+        filesystem.remove(self.spark, f"{self._folder}/steps")
+
+    def store(self, frame: DataFrame) -> DataFrame:
+        """A table that lasts until the block ends."""
+        return self._write(frame, "steps")
+
+    def keep(self, frame: DataFrame) -> DataFrame:
+        """A table that outlasts the block, for what the job returns."""
+        return self._write(frame, "results")
+
+    def _write(self, frame: DataFrame, kind: str) -> DataFrame:
+        path = f"{self._folder}/{kind}/{next(self._numbers)}"
+        in_session(frame, self._writer).write.options(**_STEP_FORMAT).parquet(path)
+        return self.spark.read.schema(frame.schema).parquet(path)
+
+
 @contextmanager
 def persisted(frame: DataFrame) -> Iterator[DataFrame]:
     """Cache ``frame`` for the block. Its lineage stays, so lost partitions are recomputed."""

@@ -58,10 +58,14 @@ class StreamRunner:
         return StreamJob(self._start(name, writer, _SMALL_STATE), table.read)
 
     def for_each_batch(
-        self, name: str, rows: DataFrame, handle: Callable[[DataFrame, int], None]
+        self,
+        name: str,
+        rows: DataFrame,
+        handle: Callable[[DataFrame, int], None],
+        mode: str = "append",
     ) -> StreamingQuery:
         """Call ``handle`` with each micro-batch and its number, which recurs after a stop."""
-        return self._start(name, rows.writeStream.foreachBatch(handle))
+        return self._start(name, rows.writeStream.outputMode(mode).foreachBatch(handle))
 
     def _start(
         self, name: str, writer: DataStreamWriter, settings: Mapping[str, str] | None = None
