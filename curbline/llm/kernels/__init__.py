@@ -3,8 +3,23 @@
 This code travels with the task, so executors do not need the library installed.
 """
 
+import pickle
 import sys
 
-from pyspark import cloudpickle
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import SparkSession
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def broadcast_model(spark: SparkSession, model: object) -> Broadcast:
+    """Send a model of bounded size to each executor once, together with the code of its class."""
+    return spark.sparkContext.broadcast(_WithCode(model))
+
+
+class _WithCode:
+    def __init__(self, model: object):
+        self._pickled = cloudpickle.dumps(model)
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (self._pickled,)

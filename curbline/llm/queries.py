@@ -6,14 +6,20 @@ The results are audit tables: they carry checksums where the operators give text
 import os
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from curbline.llm.embedding_dedup import near_duplicate_vectors
 from curbline.llm.exact_dedup import deduplicate_stream
+from curbline.llm.line_dedup import remove_repeated_lines
+from curbline.llm.minhash_dedup import near_duplicate_groups
 from curbline.llm.mixing import allot_copies, copy_draw, plan_mix, word_count
 from curbline.llm.packing import pack_documents
+from curbline.llm.pii import find_personal_data
+from curbline.llm.pii_mentions import FORMATS
 from curbline.llm.rows import text_or_empty
 from curbline.llm.sharding import record_size, shuffle_into_shards
+from curbline.llm.toxicity import ToxicityModel, fit_toxicity
 from curbline.llm.url_filter import ALLOW, BLOCK, judge_urls, rule_table
 from curbline.llm.urls import declared_aliases
 from curbline.runtime.workspace import materialize
@@ -35,6 +41,17 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def is_held_out() -> Column:
+    """The fifth of the documents whose labels are never learned from, so that they can test."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+
+
+def toxicity_model(docs: DataFrame, data_dir: str) -> ToxicityModel:
+    """Train on the folder's labels for these documents, except for the held-out ones."""
+    labels = read_corpus_table(docs.sparkSession, data_dir, "labels")
+    return fit_toxicity(docs, labels.filter(~is_held_out()))
+
+
 def packed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Pack with the production tokenizer, from ``TOKENIZER_DIR`` unless a folder is given."""
     tokenizer_file = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_NAME)
@@ -50,6 +67,12 @@ def packed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFram
     )
 
 
+def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the lines that repeat an earlier line, exactly or nearly."""
+    docs = read_corpus_table(spark, data_dir).select("doc_id", "text")
+    return remove_repeated_lines(docs).withColumn("n_removed", F.size("removed_lines"))
+
+
 def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of at most 4096 tokens."""
     return packed_pieces(read_corpus_table(spark, data_dir)).drop("token_ids")
@@ -94,3 +117,41 @@ def url_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = read_corpus_table(spark, data_dir, "pages")
     rules = rule_table(spark, URL_RULES)
     return judge_urls(pages.select("page_id", "url"), rules, declared_aliases(pages)).drop("url")
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: counts and a checksum of its well-formed identifiers, and all spans found."""
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+
+    def counted(kind: str) -> Column:
+        return F.size(F.filter("base", lambda span: span.kind == kind)).cast("long")
+
+    found = find_personal_data(read_corpus_table(spark, data_dir))
+    return found.withColumn("base", F.filter("spans", lambda span: span.well_formed)).select(
+        "doc_id",
+        *(counted(kind).alias(f"n_{kind}") for kind in FORMATS),
+        F.sha2(listed(F.col("base")), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+        (F.size("spans") - F.size("base")).alias("n_discovered"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's score, with the verdicts at 0.5 and at the threshold for its language."""
+    docs = read_corpus_table(spark, data_dir)
+    judged = toxicity_model(docs, data_dir).judge(docs)
+    return judged.withColumn("held_out", is_held_out()).selectExpr(
+        "doc_id", "held_out", "score", "int(score >= 0.5) AS predicted", "threshold", "rejected"
+    )
+
+
+def embedding_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The links and the group of each vector, linking those of one label from a cosine of 0.98."""
+    return near_duplicate_vectors(read_corpus_table(spark, data_dir, "embeddings"))
+
+
+def minhash_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of each document, linking those that share 75% of their five-word shingles."""
+    return near_duplicate_groups(read_corpus_table(spark, data_dir)).drop("document")
