@@ -9,12 +9,11 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curbline.clustering.lloyd import Clustering, Start, refine
+from curbline.clustering.lloyd import Clustering, Start, assign, refine
 from curbline.clustering.points import Points
-from curbline.functions.geo import Point
 from curbline.functions.zones import Zones
-from curbline.runtime.parallel import concurrently
-from curbline.runtime.workspace import materialize
+from curbline.runtime.parallel import concurrently, fit_partitions, fixed_layout
+from curbline.runtime.workspace import persisted
 
 REGIONS = 3
 SEED = 1234
@@ -22,15 +21,8 @@ SEED = 1234
 TOLERANCE = 1e-4
 SEEDED_ITERATIONS = 20
 RANDOM_START_ITERATIONS = 10
-# A random start has settled if moving its centers again would save at most this share of the cost.
-_SETTLED_GAIN = 0.005
-_MAX_DRAWS = 4
-
-# Cells of about 100 m: the city has some 65,000 of them, however many trips there are.
-SUMMARY_CELL_DEGREES = 1 / 1024
-_SUMMARY_PARTITIONS = 4
-# How many of a seeded fit's iterations are kept for the points themselves.
-_FINAL_ITERATIONS = 2
+# A random start has settled if another iteration would save less than this share of the cost.
+SETTLED_GAIN = 0.15
 
 
 def fit_seeded(
@@ -38,30 +30,25 @@ def fit_seeded(
     cluster_counts: Sequence[int] = (REGIONS,),
     seed: int = SEED,
     max_iterations: int = SEEDED_ITERATIONS,
+    partitions: int | None = None,
 ) -> list[Clustering]:
-    """One k-means|| fit per cluster count.
-
-    MLlib does the seeding and the early iterations on weighted grid cells, to which every point
-    contributes. The last iterations run on the points themselves. That takes three or four passes
-    over the trips where a direct fit takes about twenty-five.
-    """
-    cells = materialize(weighted_cells(points.rows))
-    first_cells = [cell.features.toArray() for cell in cells.take(max(cluster_counts) + 1)]
-    _require_points(bool(first_cells))
-    final_iterations = min(_FINAL_ITERATIONS, max_iterations)
-
-    def rough_start(count: int) -> Start:
-        centers = first_cells
-        if 1 < count < len(first_cells):
-            kmeans = KMeans(k=count, seed=seed, tol=TOLERANCE, weightCol="weight")
-            model = kmeans.setMaxIter(max_iterations - final_iterations).fit(cells)
-            centers = model.clusterCenters()
+    """One MLlib k-means|| fit on all points per cluster count, over shared cached vectors."""
+    count = points.count()
+    _require_points(count > 0)
+
+    def fit(vectors: DataFrame, clusters: int) -> Start:
+        if clusters == 1:
+            centers = points.rows.agg(F.avg("longitude"), F.avg("latitude")).collect()
+        else:
+            kmeans = KMeans(k=clusters, seed=seed, tol=TOLERANCE, maxIter=max_iterations)
+            centers = kmeans.fit(vectors).clusterCenters()
         # Where there are fewer places than clusters, the spare centers repeat the others.
-        return Start(Zones.west_to_east(np.resize(centers, (count, 2))))
+        return Start(Zones.west_to_east(np.resize(centers, (clusters, 2))))
 
-    starts = concurrently(cells.sparkSession, [partial(rough_start, k) for k in cluster_counts])
-    courses = refine(points, starts, final_iterations, TOLERANCE, renumber=True)
-    return [course[-1] for course in courses]
+    with persisted(point_vectors(points.rows, partitions or fit_partitions(count))) as vectors:
+        fits = [partial(fit, vectors, clusters) for clusters in cluster_counts]
+        starts = concurrently(vectors.sparkSession, fits)
+    return assign(points, starts)
 
 
 def fit_restarts(
@@ -79,34 +66,25 @@ def fit_restarts(
 
 
 def fit_from_random_start(
-    points: Points, cluster_count: int = REGIONS, seed: int = SEED
+    points: Points, cluster_count: int = REGIONS, seed: int = SEED, max_draws: int = 4
 ) -> Clustering:
-    """A single random-start fit that can be relied on.
+    """A fit of at most ten iterations from a random start.
 
-    Now and then the iterations run out while a center is still crossing the city. Such a start is
-    given up for another one.
+    Rarely the iterations run out while a center is still crossing the city. Only then is another
+    start drawn, up to ``max_draws`` in all.
     """
     fits = []
-    for draw in range(_MAX_DRAWS):
+    for draw in range(max_draws):
         fits += fit_restarts(points, cluster_count, seed=seed + draw)
-        if fits[-1].pending_gain <= _SETTLED_GAIN:
+        if fits[-1].pending_gain < SETTLED_GAIN:
             break
     return min(fits, key=lambda fit: fit.pending_gain)
 
 
-def weighted_cells(rows: DataFrame, width: float = SUMMARY_CELL_DEGREES) -> DataFrame:
-    """The mean of each grid cell's points as an unscaled ``features`` vector, and their ``weight``.
-
-    The cells come in a fixed order, so that a seed means the same however the trips are stored.
-    """
-    x, y = Point.of().cell(width)
-    mean = array_to_vector(F.array(F.avg("longitude"), F.avg("latitude")))
-    return (
-        rows.groupBy(x.alias("cell_x"), y.alias("cell_y"))
-        .agg(mean.alias("features"), F.count("*").alias("weight"))
-        .repartition(_SUMMARY_PARTITIONS, "cell_x", "cell_y")
-        .sortWithinPartitions("cell_x", "cell_y")
-    )
+def point_vectors(rows: DataFrame, partitions: int) -> DataFrame:
+    """Every point as an unscaled ``features`` vector, longitude first, in a fixed layout."""
+    places = fixed_layout(rows.select("longitude", "latitude"), partitions)
+    return places.select(array_to_vector(F.array("longitude", "latitude")).alias("features"))
 
 
 def _draw_places(rows: DataFrame, count: int, seed: int) -> np.ndarray:

@@ -37,11 +37,27 @@ def endpoint_points(trips: DataFrame, end: End, segment: Column | None = None) -
 
 
 class Points:
-    """Points as ``rows`` for DataFrame work, and as cached ``blocks`` for ``add_up``."""
+    """Cached ``blocks`` of points, which ``add_up`` passes over and ``rows`` unpacks."""
 
-    def __init__(self, rows: DataFrame, blocks: DataFrame):
-        self.rows = rows
+    def __init__(self, blocks: DataFrame, task_count: int):
         self.blocks = blocks
+        self._task_count = task_count
+
+    @cached_property
+    def rows(self) -> DataFrame:
+        """The points as ``longitude`` and ``latitude``, without another scan of the trips."""
+
+        def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for axes in zip(*batch.columns, strict=True):
+                    x, y = (np.frombuffer(axis.as_buffer()) for axis in axes)
+                    yield pa.record_batch({"longitude": x, "latitude": y})
+
+        return self.blocks.select("x", "y").mapInArrow(unpack, "longitude double, latitude double")
+
+    def count(self) -> int:
+        """The number of points."""
+        return self.blocks.selectExpr("ifnull(sum(length(x) div 8), 0)").first()[0]
 
     def add_up(self, kernel: Kernel, requests: Sequence[tuple[str, tuple]]) -> list[np.ndarray]:
         """For each (segment, arguments), the sum of ``kernel(x, y, *arguments)`` over its blocks.
@@ -73,10 +89,6 @@ class Points:
         parts = zip(np.split(totals, ends[:-1]), blanks, strict=True)
         return [part.reshape(blank.shape) for part, blank in parts]
 
-    @cached_property
-    def _task_count(self) -> int:
-        return self.rows.rdd.getNumPartitions()
-
 
 @contextmanager
 def packed_points(trips: DataFrame, end: End, segment: Column | None = None) -> Iterator[Points]:
@@ -91,4 +103,4 @@ def packed_points(trips: DataFrame, end: End, segment: Column | None = None) ->
 
     rows = endpoint_points(trips, end, segment)
     with persisted(rows.mapInArrow(pack, "segment string, x binary, y binary")) as blocks:
-        yield Points(rows, blocks)
+        yield Points(blocks, rows.rdd.getNumPartitions())

@@ -5,31 +5,21 @@ and b the least such mean to another cluster. It scores 0 if it is alone or a eq
 than two clusters there is no score.
 """
 
-import logging
-from collections.abc import Iterator, Sequence
+import math
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbline.clustering.lloyd import Clustering
-from curbline.clustering.points import Points
+from curbline.clustering.points import WHOLE, Points
 from curbline.functions.geo import Point
-from curbline.functions.kernels import silhouette_score, silhouette_sums, summed_distance_bounds
-from curbline.functions.measures import summed_trip_count, trip_count
+from curbline.functions.kernels import interval_sums, plain_silhouette_sums, silhouette_sums
+from curbline.functions.measures import trip_count
 from curbline.functions.zones import Zones
-from curbline.runtime.parallel import spread
-from curbline.runtime.workspace import materialize
-
-logger = logging.getLogger(__name__)
-
-FIRST_CELL_DEGREES = 1 / 512
-# The grid summary is sent to every task, so it is refined only while it stays below this size.
-MAX_CELLS = 100_000
-
-_CELL_COLUMNS = ("longitude", "latitude", "variance", "trip_count")
+from curbline.runtime.frames import small_frame
 
 
 class Silhouette(NamedTuple):
@@ -57,72 +47,51 @@ def silhouettes(points: Points, clusterings: Sequence[Clustering]) -> list[Silho
     return [scores.get(fit, Silhouette(None, {})) for fit in clusterings]
 
 
-def plain_silhouette(rows: DataFrame, zones: Zones, tolerance: float = 0.02) -> DataFrame:
-    """Each zone's exact ``trip_count`` and estimated ``silhouette`` under unsquared distances.
+def plain_silhouette(points: Points, zones: Zones, tolerance: float = 0.01) -> DataFrame:
+    """Each zone's exact ``trip_count``, and its ``silhouette`` under unsquared distances.
 
-    Plain distances have no closed form, so the points are summarized on a grid, which brackets
-    every mean distance. The grid is refined until the bracket is within ``tolerance`` of the
-    estimate; one pass is enough unless zones are about as small as its cells.
+    A distance is proportional to the mean length of its projections over all directions, and along
+    one direction the summed distance to a zone is a convex function. That function is computed
+    exactly at quantiles of the zone and interpolated between them. Both steps have a bounded
+    relative error, so every point's score is within ``tolerance``, however small, close or crowded
+    the zones are. It takes three passes, and a summary whose size does not depend on the points.
     """
-    zoned = rows.withColumn("zone_no", zones.zone_of(Point.of()))
-    width, estimate = FIRST_CELL_DEGREES, None
-    while (cells := materialize(_summarize_cells(zoned, width))).count() <= MAX_CELLS:
-        estimate = materialize(_score_zones(cells))
-        if estimate.filter(F.col("margin") > tolerance).isEmpty():
-            return estimate.drop("margin")
-        width /= 4
-    if estimate is None:
-        raise ValueError(f"The points cover more than {MAX_CELLS} grid cells")
-    logger.warning("The grid is at its finest; silhouettes may be off by over %s", tolerance)
-    return estimate.drop("margin")
-
-
-def _summarize_cells(zoned: DataFrame, width: float) -> DataFrame:
-    cell = (F.floor(axis / width) for axis in Point.of())
-    return (
-        zoned.groupBy("zone_no", *cell)
-        .agg(
-            F.avg("longitude").alias("longitude"),
-            F.avg("latitude").alias("latitude"),
-            (F.var_pop("longitude") + F.var_pop("latitude")).alias("variance"),
-            trip_count(),
-        )
-        .select("zone_no", *_CELL_COLUMNS)
-    )
-
-
-def _score_zones(cells: DataFrame) -> DataFrame:
-    """The middle of each zone's bracket as ``silhouette``, and half its width as ``margin``."""
-    summary = cells.toArrow()
-    everywhere = np.array([summary[name] for name in _CELL_COLUMNS])
-    numbers, zone_of_cell = np.unique(summary["zone_no"], return_inverse=True)
-    sizes = np.bincount(zone_of_cell, everywhere[-1])
-
-    def bracket(zone: int, cell: np.ndarray) -> np.ndarray:
-        is_own = numbers == zone
-        partners = sizes - is_own
-        if not partners.all():
-            return np.zeros(2)
-        means = summed_distance_bounds(cell, everywhere, zone_of_cell) / partners
-        # The lowest score pairs the upper bound for the own zone with the lower one for the others.
-        return silhouette_score(means[::-1, is_own].ravel(), means[:, ~is_own].min(axis=1))
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            here = np.column_stack([batch[name] for name in _CELL_COLUMNS])
-            low, high = np.transpose(list(map(bracket, batch["zone_no"].to_pylist(), here)))
-            counts = {name: batch[name] for name in ("zone_no", "trip_count")}
-            yield pa.record_batch({**counts, "low": low, "high": high})
-
-    if len(numbers) < 2:
-        scored = cells.withColumns(dict.fromkeys(("low", "high"), F.lit(None).cast("double")))
-    else:
-        schema = "zone_no int, trip_count long, low double, high double"
-        scored = spread(cells).mapInArrow(score, schema)
-    weight = F.col("trip_count")
-    low, high = (F.sum(F.col(side) * weight) / F.sum(weight) for side in ("low", "high"))
-    return scored.groupBy("zone_no").agg(
-        summed_trip_count(),
-        ((low + high) / 2).alias("silhouette"),
-        ((high - low) / 2).alias("margin"),
+    spark, schema = points.blocks.sparkSession, "zone_no int, trip_count long, silhouette double"
+    # Over n even directions, the projections of a unit vector vary by a factor of cos(pi / 2n).
+    count = math.ceil(math.pi / 2 / math.acos(1 - tolerance / 2))
+    angles = (math.pi * turn / count for turn in range(count))
+    directions = [(math.cos(angle), math.sin(angle)) for angle in angles]
+    # Interpolating across a share m of the points errs by at most 2m / (1 - m) of the sum.
+    summary = _projected_quantiles(points.rows, zones, directions, math.ceil(5 / tolerance))
+    if len(summary) < 2:
+        return small_frame(spark, [(number, size, None) for number, size, _ in summary], schema)
+
+    numbers, sizes, knots = (np.array(column) for column in zip(*summary, strict=True))
+    layout = zones.centers, np.searchsorted(numbers, zones.numbers), directions, knots
+    ((counts, offsets),) = points.add_up(interval_sums, [(WHOLE, layout)])
+    distances = _summed_distances(knots, counts, offsets)
+    (scores,) = points.add_up(plain_silhouette_sums, [(WHOLE, (*layout, distances, sizes))])
+    return small_frame(spark, zip(numbers, sizes, scores / sizes, strict=True), schema)
+
+
+def _projected_quantiles(
+    rows: DataFrame, zones: Zones, directions: list[tuple[float, float]], intervals: int
+) -> list:
+    """Per zone with points: its number, its size, and per direction its quantiles from 0 to 1."""
+    shares = f"array({', '.join(f'{n / intervals}D' for n in range(intervals + 1))})"
+    quantiles = (
+        F.expr(f"percentile_approx(longitude * {x}D + latitude * {y}D, {shares}, {10 * intervals})")
+        for x, y in directions
     )
+    by_zone = rows.groupBy(zones.zone_of(Point.of()).alias("zone_no"))
+    return sorted(by_zone.agg(trip_count(), F.array(*quantiles).alias("knots")).collect())
+
+
+def _summed_distances(knots: np.ndarray, counts: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """From each knot to all points of its zone, given their counts and offsets after each knot."""
+    widths = np.diff(knots, append=knots[..., -1:])
+    passed = counts.cumsum(axis=-1)
+    steps_below = passed * widths - offsets
+    steps_above = (passed[..., -1:] - passed) * widths + offsets
+    below = steps_below.cumsum(axis=-1) - steps_below
+    return below + steps_above[..., ::-1].cumsum(axis=-1)[..., ::-1]

@@ -54,37 +54,47 @@ def silhouette_sums(
     return np.bincount(index, silhouette_score(own, other), len(centers)) * (sizes > 1)
 
 
-def summed_distance_bounds(cell: np.ndarray, cells: np.ndarray, zones: np.ndarray) -> np.ndarray:
-    """Lower and upper bounds (rows) on a cell's summed distance to each zone's points (columns).
-
-    A cell is (x, y, variance, size). By Jensen's inequality the mean distance between the points
-    of two cells lies between the distance of their means and their root mean squared distance.
-    """
-    x, y, variance, size = cells
-    squared = (x - cell[0]) ** 2 + (y - cell[1]) ** 2
-    bounds = np.sqrt(squared), np.sqrt(squared + variance + cell[2])
-    return np.array([np.bincount(zones, bound * size) for bound in bounds])
-
-
-def forest_predictions(
-    vectors: np.ndarray, nodes: dict[str, np.ndarray], sizes: list[tuple[int, int]]
+def interval_sums(
+    x: np.ndarray,
+    y: np.ndarray,
+    centers: np.ndarray,
+    zone_of_center: np.ndarray,
+    directions: list[tuple[float, float]],
+    knots: np.ndarray,
 ) -> np.ndarray:
-    """One column of predictions per (trees, depth): the first trees, each cut off at that depth.
-
-    ``nodes`` holds parallel arrays in which a leaf is its own left and right child.
-    """
-    rows = np.arange(len(vectors))
-    totals = {depth: np.zeros(len(vectors)) for _, depth in sizes}
-    predictions = np.empty((len(vectors), len(sizes)))
-    for trees_so_far, root in enumerate(nodes["roots"], start=1):
-        node = np.full(len(vectors), root)
-        for depth in range(max(totals) + 1):
-            if depth > 0:
-                goes_left = vectors[rows, nodes["slot"][node]] <= nodes["threshold"][node]
-                node = np.where(goes_left, nodes["left"][node], nodes["right"][node])
-            if depth in totals:
-                totals[depth] += nodes["value"][node]
-        for column, (trees, depth) in enumerate(sizes):
-            if trees == trees_so_far:
-                predictions[:, column] = totals[depth] / trees
-    return predictions
+    """Per zone, direction and knot: the points up to the next knot, and their summed offset."""
+    zone_of_point = zone_of_center[nearest(x, y, centers)[0]]
+    sums = np.zeros((2, *knots.shape))
+    for zone in np.unique(zone_of_point):
+        own_x, own_y = x[zone_of_point == zone], y[zone_of_point == zone]
+        for turn, (along_x, along_y) in enumerate(directions):
+            projected, marks = own_x * along_x + own_y * along_y, knots[zone, turn]
+            interval = np.searchsorted(marks[1:], projected, side="right")
+            for kind, weights in enumerate((None, projected - marks[interval])):
+                sums[kind, zone, turn] = np.bincount(interval, weights, len(marks))
+    return sums
+
+
+def plain_silhouette_sums(
+    x: np.ndarray,
+    y: np.ndarray,
+    centers: np.ndarray,
+    zone_of_center: np.ndarray,
+    directions: list[tuple[float, float]],
+    knots: np.ndarray,
+    distances: np.ndarray,
+    sizes: np.ndarray,
+) -> np.ndarray:
+    """Per zone: the summed scores of its points, given each knot's summed ``distances``."""
+    zone_of_point = zone_of_center[nearest(x, y, centers)[0]]
+    projections = [x * along_x + y * along_y for along_x, along_y in directions]
+    own, other = np.zeros(len(x)), np.full(len(x), np.inf)
+    for zone, size in enumerate(sizes):
+        total = np.zeros(len(x))
+        for projected, marks, summed in zip(projections, knots[zone], distances[zone]):
+            beyond = np.abs(projected - projected.clip(marks[0], marks[-1]))
+            total += np.interp(projected, marks, summed) + size * beyond
+        inside = zone_of_point == zone
+        own[inside] = total[inside] / max(size - 1, 1)
+        np.minimum(other, total / size, out=other, where=~inside)
+    return np.bincount(zone_of_point, silhouette_score(own, other), len(sizes)) * (sizes > 1)

@@ -9,9 +9,12 @@ from pyspark.sql import functions as F
 from curbline.clustering.fitting import REGIONS, SEED, fit_seeded
 from curbline.clustering.points import Points
 from curbline.clustering.silhouette import silhouettes
+from curbline.functions.geo import ENDS
+from curbline.functions.measures import summed_trip_count
 from curbline.functions.zones import Zones
 from curbline.operators.flows import undirected_flows, with_zones
-from curbline.operators.maps import cell_counts, pickup_map, zone_maps
+from curbline.operators.landmarks import locate_airports
+from curbline.operators.maps import cell_counts_by_end, zone_maps
 from curbline.runtime.frames import small_frame
 from curbline.runtime.parallel import concurrently
 from curbline.runtime.workspace import materialize
@@ -33,15 +36,24 @@ def report_flows(undirected: DataFrame, output: OutputFolder) -> DataFrame:
 
 
 def report_maps_and_flows(trips: DataFrame, zones: Zones, output: OutputFolder) -> DataFrame:
-    """Write the ``flow_report``, the ``pickup_map`` and both ``dropoff_maps``; return the flows."""
-    zoned = with_zones(trips, zones)
-    dropoffs = materialize(cell_counts(zoned, "dropoff"))
+    """Write the ``flow_report`` and all that the maps show, from one scan; return the flows.
+
+    The maps are ``pickup_map`` and both ``dropoff_maps``, marked with the ``region_centers`` and
+    the ``airports``.
+    """
+    spark, cells = output.spark, materialize(cell_counts_by_end(with_zones(trips, zones)))
+    pickups, dropoffs = (cells.filter(F.col("end") == end) for end in ENDS)
+    pickup_map = pickups.groupBy("cell_x", "cell_y", "pickup_zone").agg(summed_trip_count())
+    numbered = zip(zones.numbers, *zones.centers.T, strict=True)
+    centers = small_frame(spark, numbered, "zone_no int, longitude double, latitude double")
     flows, *_ = concurrently(
-        output.spark,
+        spark,
         [
             partial(report_flows, undirected_flows(dropoffs, zones), output),
-            partial(output.table, "pickup_map", pickup_map(zoned)),
+            partial(output.table, "pickup_map", pickup_map),
             partial(output.table, "dropoff_maps", zone_maps(dropoffs), partition_by=["labeled_by"]),
+            partial(output.table, "region_centers", centers.coalesce(1)),
+            partial(output.table, "airports", locate_airports(spark, zones).coalesce(1)),
         ],
     )
     return flows

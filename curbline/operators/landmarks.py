@@ -3,7 +3,7 @@
 import math
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbline.functions.calendar import part_of_day
@@ -12,6 +12,7 @@ from curbline.functions.measures import avg_log_duration, log_duration, trip_cou
 from curbline.functions.numeric import bin_index
 from curbline.functions.zones import Zones
 from curbline.operators.joins import join_lookup
+from curbline.runtime.frames import small_frame
 from curbline.runtime.workspace import materialize
 
 # Longitude and latitude of the city's airports.
@@ -29,6 +30,13 @@ def locate_landmarks(landmarks: DataFrame, zones: Zones) -> DataFrame:
     return located.withColumn("center_km", great_circle_km(place, center))
 
 
+def locate_airports(spark: SparkSession, zones: Zones) -> DataFrame:
+    """Each ``airport`` with its position, its ``zone_no`` and ``center_km``."""
+    places = [(name, *position) for name, position in AIRPORTS.items()]
+    airports = small_frame(spark, places, "airport string, longitude double, latitude double")
+    return locate_landmarks(airports, zones)
+
+
 def catchment_trips(trips: DataFrame, landmarks: DataFrame, radius_km: float = 0.5) -> DataFrame:
     """Per landmark: the trips that start, end, or start and end within ``radius_km`` of it.
 

@@ -1,6 +1,6 @@
 """Maps of trip ends as counts on a grid, whose size depends on the city and not on the trips."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbline.functions.geo import ENDS, End, Point
@@ -16,6 +16,17 @@ def cell_counts(zoned: DataFrame, end: End, width: float = MAP_CELL_DEGREES) ->
     return zoned.groupBy(x.alias("cell_x"), y.alias("cell_y"), *ZONE_PAIR).agg(trip_count())
 
 
+def cell_counts_by_end(zoned: DataFrame, width: float = MAP_CELL_DEGREES) -> DataFrame:
+    """The ``cell_counts`` of each ``end``, from a single pass over the trips."""
+
+    def cell(end: End) -> Column:
+        x, y = Point.of(end).cell(width)
+        return F.struct(F.lit(end).alias("end"), x.alias("cell_x"), y.alias("cell_y"))
+
+    cells = zoned.select(F.inline(F.array(*map(cell, ENDS))), *ZONE_PAIR)
+    return cells.groupBy(*cells.columns).agg(trip_count())
+
+
 def pickup_map(zoned: DataFrame, width: float = MAP_CELL_DEGREES) -> DataFrame:
     """Pickups per cell and zone. A cell on a border has a row for each side."""
     x, y = Point.of("pickup").cell(width)

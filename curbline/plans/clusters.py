@@ -5,14 +5,16 @@ from pyspark.sql import functions as F
 
 from curbline.clustering import fitting
 from curbline.clustering.lloyd import Start, assign, refine
-from curbline.clustering.points import endpoint_points, packed_points
+from curbline.clustering.points import packed_points
 from curbline.clustering.silhouette import plain_silhouette, silhouettes
 from curbline.functions.calendar import PARTS_OF_DAY, part_of_day
 from curbline.functions.geo import Point
 from curbline.jobs import regions
-from curbline.operators.landmarks import AIRPORTS, locate_landmarks
+from curbline.operators.flows import with_zones
+from curbline.operators.landmarks import locate_airports
 from curbline.plans.inputs import REGION_LAYOUT, Inputs
 from curbline.runtime.frames import small_frame
+from curbline.schemas import COORDINATES
 from curbline.sinks.outputs import OutputFolder
 
 REFINING_ITERATIONS = 10
@@ -72,14 +74,26 @@ def pickup_kmeans_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return labeled.select("*", *fit.zones.center_of(F.col("cluster_no")).named("center"))
 
 
+def fitted_trip_regions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give both ends of every clean trip the nearest of the three fitted pickup regions."""
+    trips = Inputs(spark, data_dir).clean_trips()
+    with packed_points(trips, "pickup") as pickups:
+        (fit,) = fitting.fit_seeded(pickups)
+    return with_zones(trips, fit.zones).select(
+        "id",
+        "vendor_id",
+        *COORDINATES,
+        F.col("pickup_zone").alias("pickup_cluster"),
+        F.col("dropoff_zone").alias("dropoff_cluster"),
+    )
+
+
 def airport_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell which fitted pickup region each airport lies in, and how far from its center."""
     with packed_points(Inputs(spark, data_dir).clean_trips(), "pickup") as pickups:
         (fit,) = fitting.fit_seeded(pickups)
-    places = [(name, *position) for name, position in AIRPORTS.items()]
-    airports = small_frame(spark, places, "airport string, longitude double, latitude double")
     region = F.col("zone_no")
-    return locate_landmarks(airports, fit.zones).select(
+    return locate_airports(spark, fit.zones).select(
         "airport",
         region.alias("cluster_no"),
         *fit.zones.center_of(region).named("center"),
@@ -193,4 +207,5 @@ def approx_plain_silhouette(
 ) -> DataFrame:
     """Estimate each pickup zone's silhouette with unsquared distances, a sterner measure."""
     inputs = Inputs(spark, data_dir)
-    return plain_silhouette(endpoint_points(inputs.clean_trips(), "pickup"), inputs.zones(layout))
+    with packed_points(inputs.clean_trips(), "pickup") as pickups:
+        return plain_silhouette(pickups, inputs.zones(layout))

@@ -1,5 +1,7 @@
 """The few file operations that DataFrame readers and writers lack, on any Hadoop file system."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 
@@ -33,6 +35,28 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in system.globStatus(location) or ()]
 
 
+def data_files(spark: SparkSession, path: str) -> dict[str, int]:
+    """The size of each file that a reader of ``path`` would open. None is opened here."""
+    return dict(spark.read.format("binaryFile").load(path).select("path", "length").collect())
+
+
+def literal_pattern(path: str) -> str:
+    """The pattern that matches only this path, whatever characters it has."""
+    return re.sub(r"([*?\[\]{}\\])", r"\\\1", path)
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute form of a path, with its file system."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
+def depth(spark: SparkSession, path: str) -> int:
+    """How many names the absolute form of a path has."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).depth()
+
+
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

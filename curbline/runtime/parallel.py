@@ -1,14 +1,19 @@
 """Keeping all cores busy."""
 
+import math
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 T = TypeVar("T")
 
+MIN_FIT_PARTITIONS = 8
+ROWS_PER_FIT_PARTITION = 500_000
+
 
 def concurrently(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark actions side by side and return their results in order."""
@@ -21,3 +26,30 @@ def spread(frame: DataFrame) -> DataFrame:
     """Give every core a partition ahead of costly per-row work. Large inputs are not shuffled."""
     cores = frame.sparkSession.sparkContext.defaultParallelism
     return frame.repartition(cores) if frame.rdd.getNumPartitions() < cores else frame
+
+
+def fit_partitions(row_count: int) -> int:
+    """How many partitions a seeded fit uses by default. Cores and files have no say in it."""
+    return max(MIN_FIT_PARTITIONS, math.ceil(row_count / ROWS_PER_FIT_PARTITION))
+
+
+def fixed_layout(rows: DataFrame, partitions: int) -> DataFrame:
+    """The same rows, each at a place that depends only on the rows' values and ``partitions``.
+
+    MLlib draws its random numbers by partition and position. In this layout a seed means the same
+    however the input is stored, and a lost partition comes back as it was. Equal rows travel as a
+    count and are dealt out in turn, so that even a third of all rows burden no single task.
+    """
+    shares = (
+        rows.groupBy(*rows.columns)
+        .agg(F.count("*").alias("_copies"))
+        .selectExpr("*", f"explode(sequence(0, least(_copies, {partitions}) - 1)) AS _turn")
+    )
+    target = F.pmod(F.hash(*rows.columns) + F.col("_turn"), F.lit(partitions)).cast("int")
+    each_copy = F.expr(f"explode(sequence(_turn, _copies - 1, {partitions}L))")
+    return (
+        shares.repartitionById(partitions, target)
+        .sortWithinPartitions(*rows.columns)
+        .select("*", each_copy)
+        .select(*rows.columns)
+    )

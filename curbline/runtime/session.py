@@ -25,7 +25,7 @@ def get_session(
 
 
 def side_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
-    """A session like ``spark`` with some SQL settings changed. The caller's own stay as they are."""
+    """A second session like ``spark``, with some SQL settings changed for it alone."""
     side = spark.newSession()
     initial = side.conf.getAll
     for key, value in {**spark.conf.getAll, **settings}.items():

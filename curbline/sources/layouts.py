@@ -11,20 +11,20 @@ from curbline.functions.zones import Zones
 MAX_CENTERS = 100_000
 
 
-def load_layouts(zone_centers: DataFrame) -> dict[str, Zones]:
+def load_layouts(zone_centers: DataFrame, max_centers: int = MAX_CENTERS) -> dict[str, Zones]:
     """Every layout by its name."""
-    rows = zone_centers.select("layout", "zone_no", "longitude", "latitude").take(MAX_CENTERS + 1)
-    if len(rows) > MAX_CENTERS:
-        raise ValueError(f"More than {MAX_CENTERS} zone centers; load fewer layouts at a time")
+    rows = zone_centers.select("layout", "zone_no", "longitude", "latitude").take(max_centers + 1)
+    if len(rows) > max_centers:
+        raise ValueError(f"More than {max_centers} zone centers; load fewer layouts at a time")
     centers = defaultdict(list)
     for layout, *center in rows:
         centers[layout].append(center)
     return {layout: Zones.of(centers[layout]) for layout in sorted(centers)}
 
 
-def load_layout(zone_centers: DataFrame, name: str) -> Zones:
+def load_layout(zone_centers: DataFrame, name: str, max_centers: int = MAX_CENTERS) -> Zones:
     """One layout. A layout without centers is an error."""
-    layouts = load_layouts(zone_centers.filter(F.col("layout") == name))
+    layouts = load_layouts(zone_centers.filter(F.col("layout") == name), max_centers)
     if name not in layouts:
         raise ValueError(f"Zone layout {name!r} has no centers")
     return layouts[name]

@@ -2,21 +2,24 @@
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from curbline.clustering import fitting, points
 from curbline.clustering.lloyd import Start, assign
-from curbline.clustering.points import endpoint_points, packed_points
+from curbline.clustering.points import packed_points
 from curbline.clustering.silhouette import plain_silhouette, silhouettes
 from curbline.functions.geo import Point
 from curbline.functions.zones import Zones
 from curbline.plans import clusters
 from curbline.plans.inputs import Inputs
+from curbline.schemas import COORDINATES
 from tests import brute_force
-from tests.support import assert_rows, stated_frame, text_of, trip, trips_frame
+from tests.support import assert_rows, deliver, stated_frame, text_of, trip, trips_frame
 
 
 @pytest.fixture(params=["small", "awkward"])
@@ -64,6 +67,12 @@ def test_cluster_flows_and_their_outputs(spark, data_dir, pickups, tmp_path):
     for end, labels in (("pickup", starts), ("dropoff", ends)):
         cells = pd.read_parquet(tmp_path / "dropoff_maps" / f"labeled_by={end}")
         assert cells.groupby("zone_no").trip_count.sum().tolist() == np.bincount(labels).tolist()
+    stored = pd.read_parquet(tmp_path / "region_centers").itertuples(index=False)
+    assert_rows(stored, [(number, *center) for number, center in enumerate(centers)])
+    airports = pd.read_parquet(tmp_path / "airports").drop(columns="center_km")
+    jfk, lga = brute_force.labels(np.array([[-73.79, 40.64], [-73.87, 40.78]]), centers)
+    marked = [("JFK", -73.79, 40.64, jfk), ("LGA", -73.87, 40.78, lga)]
+    assert_rows(airports.itertuples(index=False), marked)
 
 
 def test_silhouette_sweep(spark, data_dir, pickups, tmp_path):
@@ -97,12 +106,36 @@ def test_every_trip_is_labeled_with_its_nearest_center(spark, data_dir, pickups)
     assert brute_force.gain_of_another_iteration(pickups, centers) < 0.01
 
 
-def test_airports_and_dropoffs_under_the_fitted_regions(spark, data_dir, pickups):
+@pytest.mark.parametrize("k", [3, 4])
+def test_a_seeded_fit_is_plain_kmeans_on_every_point(spark, small_dir, k):
+    places = brute_force.points_of(small_dir, "pickup")
+    with packed_points(Inputs(spark, small_dir).clean_trips(), "pickup") as held:
+        (fit,) = fitting.fit_seeded(held, [k])
+        vectors = fitting.point_vectors(held.rows, partitions=8)
+        assert_rows([row.features.tolist() for row in vectors.collect()], places.tolist())
+        plain = KMeans(k=k, seed=1234).fit(vectors)
+    assert_rows(fit.zones.centers.tolist(), plain.clusterCenters())
+    moves = np.hypot(*(brute_force.iterate(places, fit.zones.centers) - fit.zones.centers).T)
+    assert plain.summary.numIter == 20 or moves.max() <= 1e-4
+
+
+def test_regions_of_airports_and_trip_ends_on_three_taxi_ranks(spark, tmp_path):
+    west, north, south = (-74.0, 40.7), (-73.87, 40.8), (-73.79, 40.65)
+    routes = {"a": (*west, -73.8, 40.66), "b": (*north, -73.99, 40.7), "c": (*south, -73.8, 40.64)}
+    trips = [trip(id=name, **dict(zip(COORDINATES, ends))) for name, ends in routes.items()]
+    deliver(tmp_path, "trips", trips)
+    # A hundredth of a degree of latitude is 1.111949 km.
+    airports = [("JFK", 2, *south, 1.111949), ("LGA", 1, *north, 2.223899)]
+    assert_rows(clusters.airport_regions(spark, str(tmp_path)), airports, rel=1e-6)
+    regions = {"a": (0, 2), "b": (1, 0), "c": (2, 2)}
+    labels = [(name, 1, *routes[name], *regions[name]) for name in routes]
+    assert_rows(clusters.fitted_trip_regions(spark, str(tmp_path)), labels)
+
+
+def test_dropoffs_under_the_fitted_regions(spark, data_dir, pickups):
     with packed_points(Inputs(spark, data_dir).clean_trips(), "pickup") as held:
-        centers = fitting.fit_seeded(held)[0].zones.centers
-    regions = brute_force.labels(np.array([[-73.79, 40.64], [-73.87, 40.78]]), centers)
-    expected = [(name, n, *centers[n]) for name, n in zip(["JFK", "LGA"], regions)]
-    assert_rows(clusters.airport_regions(spark, data_dir).drop("center_km"), expected)
+        plain = KMeans(k=3, seed=1234).fit(fitting.point_vectors(held.rows, partitions=8))
+        centers = np.array(plain.clusterCenters())
     ends = (pickups, brute_force.points_of(data_dir, "dropoff"))
     scores = [brute_force.silhouette_scores(places, centers).mean() for places in ends]
     assert_rows(clusters.fitted_region_silhouettes(spark, data_dir), [(len(pickups), *scores)])
@@ -124,7 +157,9 @@ def test_a_start_that_has_not_settled_is_drawn_again(spark, small_dir, monkeypat
 
     def first_one_stalls(held, count, seed):
         seeds.append(seed)
-        return fit_restarts(held, count, seed=seed, max_iterations=30 if len(seeds) > 1 else 0)
+        if len(seeds) > 1:
+            return fit_restarts(held, count, seed=seed, max_iterations=30)
+        return assign(held, [Start(Zones.of((n, -73.75, 40.63 + n / 100) for n in range(count)))])
 
     monkeypatch.setattr(fitting, "fit_restarts", first_one_stalls)
     with packed_points(Inputs(spark, small_dir).clean_trips(), "pickup") as held:
@@ -179,16 +214,32 @@ def test_plain_silhouette_is_close_to_all_pairs(spark, data_dir, pickups):
         assert row.silhouette == pytest.approx(scores[own == row.zone_no].mean(), abs=0.005)
 
 
-def test_plain_silhouette_refines_its_grid_for_tiny_zones(spark):
+def test_plain_silhouette_of_tiny_zones(spark):
     places = np.random.default_rng(1).normal([-73.9, 40.7], 0.0004, (500, 2))
     places = np.vstack([places, [[-73.76, 40.84]]])
     zones = Zones.of([(0, -73.91, 40.7), (1, -73.89, 40.7), (2, -73.76, 40.84)])
     scores = brute_force.silhouette_scores(places, zones.centers, power=1)
     own = brute_force.labels(places, zones.centers)
-    rows = plain_silhouette(endpoint_points(trips_from(spark, places), "pickup"), zones).collect()
+    with packed_points(trips_from(spark, places), "pickup") as held:
+        rows = plain_silhouette(held, zones).collect()
     assert len(rows) == 3
     for row in rows:
-        assert row.silhouette == pytest.approx(scores[own == row.zone_no].mean(), abs=0.02)
+        assert row.silhouette == pytest.approx(scores[own == row.zone_no].mean(), abs=0.01)
+
+
+def test_plain_silhouette_of_a_tight_spot_on_a_border_beside_a_vast_zone(spark):
+    random = np.random.default_rng(2)
+    spot = np.vstack([random.normal([-74.0, 40.7], 0.0002, (1400, 2)), [[-74.0001, 40.7]] * 600])
+    vast = random.uniform([-73.87, 40.63], [-73.75, 40.85], (300_000, 2))
+    zones = Zones.of([(0, -74.01, 40.7), (1, -73.99, 40.7), (2, -73.8, 40.7), (3, -70.0, 40.0)])
+    trips = pd.DataFrame(np.vstack([spot, vast]), columns=COORDINATES[:2])
+    with packed_points(spark.createDataFrame(pa.Table.from_pandas(trips)), "pickup") as held:
+        *tight, rest = sorted(plain_silhouette(held, zones).collect())
+    scores = brute_force.silhouette_scores(spot, zones.centers, power=1)
+    own = brute_force.labels(spot, zones.centers)
+    exact = [scores[own == zone].mean() for zone in (0, 1)]
+    assert [row.silhouette for row in tight] == pytest.approx(exact, abs=0.01)
+    assert (rest.zone_no, rest.trip_count) == (2, 300_000)
 
 
 def test_silhouette_agrees_with_mllib(spark, small_dir):
@@ -218,7 +269,7 @@ def test_fewer_places_than_clusters(spark, fit):
     with packed_points(trips_from(spark, [(-73.9, 40.7)] * 9), "pickup") as held:
         (clustering,) = fit(held)
         (score,) = silhouettes(held, [clustering])
-        assert_rows(plain_silhouette(held.rows, clustering.zones).drop("zone_no"), [(9, None)])
+        assert_rows(plain_silhouette(held, clustering.zones).drop("zone_no"), [(9, None)])
     assert sorted(clustering.sizes) == [0, 0, 9]
     assert score.overall is None
 
