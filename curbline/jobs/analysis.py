@@ -12,7 +12,7 @@ from curbline.clustering.fitting import REGIONS, SEED, fit_from_random_start
 from curbline.clustering.points import packed_points
 from curbline.functions.calendar import Calendar
 from curbline.jobs import charts, loading, modeling, regions
-from curbline.models.features import FIRST_TEST_DAY, feature_table
+from curbline.models.features import FIRST_TEST_DAY, features_of_enriched
 from curbline.models.forest import DEFAULT_SIZE, ForestSize, fit_forest
 from curbline.models.linear import fit_linear
 from curbline.operators.cleaning import DEFAULT_RULES, CleaningRules, clean_trips
@@ -84,7 +84,7 @@ def analyze(
     trips, set_aside = loading.enrich_trips(clean, weather, output, settings.require_weather)
 
     stages = [
-        partial(_model_durations, trips, weather, output, settings),
+        partial(_model_durations, trips, output, settings),
         partial(_cluster_pickups, trips, output, settings),
         partial(_cluster_dropoffs, trips, output, settings),
         partial(_chart_durations, trips, output, settings),
@@ -104,10 +104,8 @@ def _count_trips(loaded: DataFrame, enriched: DataFrame, set_aside: DataFrame) -
     }
 
 
-def _model_durations(
-    trips: DataFrame, weather: DataFrame, output: OutputFolder, settings: AnalysisSettings
-) -> Figures:
-    features = feature_table(trips, weather, settings.calendar, settings.holdout_cutoff)
+def _model_durations(trips: DataFrame, output: OutputFolder, settings: AnalysisSettings) -> Figures:
+    features = features_of_enriched(trips, settings.calendar, settings.holdout_cutoff)
     linear, data = fit_linear(features)
 
     def run_forest() -> DataFrame:

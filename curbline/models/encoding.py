@@ -100,12 +100,16 @@ class ModelData:
         """The held-out rows."""
         return self.rows.filter(F.col("holdout") == TEST)
 
+    @property
+    def train_trips(self) -> int:
+        """The number of train rows."""
+        return self._trips_by("holdout")[TRAIN]
+
     @property
     def train_mean(self) -> float | None:
         """The mean duration of the train rows, if there are any."""
-        trips = self._trips_by("holdout")[TRAIN]
         seconds = sum(group.total_seconds for group in self.groups if group.holdout == TRAIN)
-        return seconds / trips if trips else None
+        return seconds / self.train_trips if self.train_trips else None
 
     def side_counts(self) -> list[Column]:
         """``train_trips`` and ``test_trips`` as constant columns."""

@@ -45,11 +45,26 @@ def feature_table(
     Weather, calendar labels and side are worked out once per hour, and trips look them up.
     """
     hour = F.col("pickup_hour")
-    labels = {**calendar_features(hour, calendar), "holdout": holdout(hour, cutoff)}
     readings = first_readings(weather).filter(is_complete_reading())
-    hours = materialize(readings.select(hour, *WEATHER_MEASURES).withColumns(labels))
-    trips = with_pickup_hour(clean.select(*TRIP_COLUMNS).filter(F.isnotnull("passenger_count")))
-    return join_lookup(trips, hours, ["pickup_hour"], "inner").select(
+    hours = readings.select(hour, *WEATHER_MEASURES).withColumns(_labels(hour, calendar, cutoff))
+    trips = with_pickup_hour(clean.select(*TRIP_COLUMNS))
+    return _feature_columns(join_lookup(trips, materialize(hours), ["pickup_hour"], "inner"))
+
+
+def features_of_enriched(
+    enriched: DataFrame, calendar: Calendar = Calendar.ACTUAL, cutoff: int | date = FIRST_TEST_DAY
+) -> DataFrame:
+    """The same table from clean trips that carry their weather already."""
+    labels = _labels(F.col("pickup_datetime"), calendar, cutoff)
+    return _feature_columns(enriched.filter(is_complete_reading()).withColumns(labels))
+
+
+def _labels(time: Column, calendar: Calendar, cutoff: int | date) -> dict[str, Column]:
+    return {**calendar_features(time, calendar), "holdout": holdout(time, cutoff)}
+
+
+def _feature_columns(labeled: DataFrame) -> DataFrame:
+    return labeled.filter(F.isnotnull("passenger_count")).select(
         "id",
         "pickup_datetime",
         "passenger_count",

@@ -91,15 +91,13 @@ def errors(actual: pd.Series, predicted: pd.Series) -> tuple[float, float, float
     return mse, mse**0.5, 1 - mse / actual.var(ddof=0), (actual - predicted).abs().mean()
 
 
-def walk_forest(nodes: pd.DataFrame, vectors: list, max_depth: int = 99) -> np.ndarray:
+def walk_forest(nodes: pd.DataFrame, vectors: list) -> np.ndarray:
     """Follow every vector down every tree, node by node."""
     by_number = {(node.tree_no, node.node_no): node for node in nodes.itertuples()}
 
     def walk(tree: int, vector: list[float]) -> float:
         node = by_number[tree, 0]
         while pd.isna(node.prediction):
-            if node.depth == max_depth:
-                return node.mean_duration
             goes_left = vector[int(node.slot)] <= node.threshold
             node = by_number[tree, node.left_node if goes_left else node.right_node]
         return node.prediction
