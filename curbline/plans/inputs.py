@@ -37,7 +37,7 @@ class Inputs:
         return folder if filesystem.exists(self.spark, folder) else table_path(self.data_dir, name)
 
     def lines(self, name: str) -> DataFrame:
-        """The numbered lines of a delivery."""
+        """The lines of a delivery."""
         return read_lines(self.spark, self.delivery(name))
 
     def clean_trips(self) -> DataFrame:

@@ -1,76 +1,67 @@
-"""Delivered text files as numbered lines: ``file_name``, ``line_no`` and ``raw_line``.
+"""Delivered text files as lines: ``file_name``, ``split_start``, ``place`` and ``raw_line``.
 
-A location is a text file, a folder or a pattern. One that ends in ``.parquet`` is an archive in
-which the lines are stored already numbered.
+A location is a text file, a folder or a pattern, and a file's name is its path below that location.
+A large file is read in splits by many tasks. ``split_start`` is the byte at which a line's split
+begins, and ``place`` counts the lines of that split from 1. One scan is enough to know both.
+
+A location that ends in ``.parquet`` is an archive of numbered lines, with one split per file.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import re
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from curbline.operators.joins import fits_broadcast, join_lookup
+from curbline.runtime import filesystem
 from curbline.runtime.workspace import materialize
 from curbline.schemas import LINES
 from curbline.sources.tables import stream_files
 
-# Numbering needs every scan to split the files alike. Unless this is set, Spark goes by the number
-# of cores, which changes as executors come and go.
-_MIN_SPLITS_SETTING = "spark.sql.files.minPartitionNum"
+SPLIT = ("file_name", "split_start")
+POSITION = (*SPLIT, "place")
 
 
 def read_lines(spark: SparkSession, location: str) -> DataFrame:
     """Every line of every file, blank ones included."""
     if _is_archive(location):
         return _archived_lines(spark.read.schema(LINES).parquet(location), location)
-    if spark.conf.get(_MIN_SPLITS_SETTING, None) is None:
-        spark.conf.set(_MIN_SPLITS_SETTING, spark.sparkContext.defaultParallelism)
-    return number_lines(_text_lines(spark.read.text(location)))
+    return _text_lines(spark.read.text(location, recursiveFileLookup=True), location)
 
 
 def stream_lines(spark: SparkSession, location: str) -> DataFrame:
-    """The lines of files as they are delivered. Pass each micro-batch to ``number_lines``."""
+    """The lines of files as they are delivered."""
     if _is_archive(location):
         reader = spark.readStream.format("parquet").schema(LINES)
         return _archived_lines(stream_files(spark, reader, location), location)
-    return _text_lines(stream_files(spark, spark.readStream.format("text"), location))
-
-
-def number_lines(lines: DataFrame) -> DataFrame:
-    """Number freshly scanned lines from 1 in each file, unless they are numbered already.
-
-    A large file is read by many tasks. Each counts the lines of its own split, and a running sum
-    over those counts tells where each split starts, so the text is neither sorted nor gathered.
-    That takes three numbers per split, which can still be broadcast for 100 TB of text.
-    """
-    if "line_no" in lines.columns:
-        return lines
-    key = ["task", "split"]
-    scanned = lines.withColumns(
-        {
-            "task": F.spark_partition_id(),
-            "split": F.xxhash64("file_path", "split_start", "split_length"),
-            "scan_no": F.monotonically_increasing_id(),
-        }
-    )
-    so_far = Window.partitionBy("file_path").orderBy("split_start")
+    reader = spark.readStream.format("text").option("recursiveFileLookup", True)
+    return _text_lines(stream_files(spark, reader, location), location)
+
+
+def number_lines(stored: DataFrame) -> DataFrame:
+    """Add ``line_no``, from 1 in each file, to stored rows that include each split's last line."""
+    earlier = Window.partitionBy("file_name").orderBy("split_start")
     shifts = (
-        scanned.groupBy(*key, "file_path", "split_start")
-        .agg(F.count("*").alias("lines"), F.max("scan_no").alias("last"))
-        .select(*key, (F.sum("lines").over(so_far) - F.col("last")).alias("shift"))
-    )
-    shift = F.coalesce("shift", F.raise_error("The files are no longer split as they were counted"))
-    return join_lookup(scanned, materialize(shifts), key).select(
-        "file_name", (F.col("scan_no") + shift).alias("line_no"), "raw_line"
+        stored.groupBy(*SPLIT)
+        .agg(F.max("place").alias("lines"))
+        .select(*SPLIT, (F.sum("lines").over(earlier) - F.col("lines")).alias("shift"))
     )
+    line_no = (F.col("place") + F.col("shift")).alias("line_no")
+    return join_lookup(stored, shifts, SPLIT).select(*stored.columns, line_no)
 
 
-def header_lines(lines: DataFrame) -> DataFrame:
-    """Line 1 of each file that has one."""
-    return lines.filter(F.col("line_no") == 1)
+def is_header() -> Column:
+    """Whether a line is line 1 of its file."""
+    return (F.col("split_start") == 0) & (F.col("place") == 1)
 
 
 def first_lines(lines: DataFrame) -> DataFrame:
     """The lowest line of each file, for archives whose numbers need not start at 1."""
-    return lines.groupBy("file_name").agg(F.min_by("raw_line", "line_no").alias("raw_line"))
+    first_splits = lines.filter(F.col("split_start") == 0)
+    return first_splits.groupBy("file_name").agg(F.min_by("raw_line", "place").alias("raw_line"))
 
 
 def drop_headers(lines: DataFrame, headers: DataFrame) -> DataFrame:
@@ -92,16 +83,43 @@ def _is_archive(location: str) -> bool:
 
 def _archived_lines(archive: DataFrame, location: str) -> DataFrame:
     # The archive of a single file need not store a file name.
-    return archive.fillna({"file_name": location.rstrip("/").rpartition("/")[2]})
+    named = archive.fillna({"file_name": location.rstrip("/").rpartition("/")[2]})
+    return named.selectExpr("file_name", "0L AS split_start", "line_no AS place", "raw_line")
 
 
-def _text_lines(text: DataFrame) -> DataFrame:
-    # Spark gives the name URL-encoded, except that a plus sign stands for itself.
-    encoded_name = F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))
+def _text_lines(text: DataFrame, location: str) -> DataFrame:
+    path, start = F.col("_metadata.file_path"), F.col("_metadata.file_block_start")
+    root = rf"^[^/]*(//[^/]*)?(/[^/]+){{{_root_depth(text.sparkSession, location)}}}/"
+    # Spark gives the path URL-encoded, except that a plus sign stands for itself.
+    encoded_name = F.replace(F.regexp_replace(path, root, ""), F.lit("+"), F.lit("%2B"))
     return text.select(
-        F.col("_metadata.file_path").alias("file_path"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.col("_metadata.file_block_length").alias("split_length"),
         F.url_decode(encoded_name).alias("file_name"),
+        start.alias("split_start"),
+        _place_in_run(F.xxhash64(path, start)).alias("place"),
         F.col("value").alias("raw_line"),
     )
+
+
+def _root_depth(spark: SparkSession, location: str) -> int:
+    """How many leading folders all files at a location have in common, whatever is delivered."""
+    pattern = re.search(r"[^/]*[*?\[{\\].*", location)
+    if pattern:
+        return filesystem.depth(spark, location[: pattern.start()] or ".")
+    return filesystem.depth(spark, location) - filesystem.is_file(spark, location)
+
+
+def _place_in_run(key: Column) -> Column:
+    """Count rows from 1 in the order they are read, starting anew wherever ``key`` changes."""
+
+    @F.arrow_udf("long")
+    def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        last_key, counted = None, 0
+        for keys in map(np.asarray, batches):
+            rows = np.arange(len(keys))
+            is_first = np.r_[keys[0] != last_key, keys[1:] != keys[:-1]]
+            places = rows + 1 - np.maximum.accumulate(np.where(is_first, rows, -counted))
+            last_key, counted = keys[-1], places[-1]
+            yield pa.array(places)
+
+    # So marked, no filter is moved ahead of the counting.
+    return count.asNondeterministic()(key)

@@ -9,15 +9,18 @@ from pyspark.sql import functions as F
 
 from curbline.functions.text import parse_decimal, parse_iso_time, split_plain
 from curbline.runtime.parallel import spread
+from curbline.runtime.workspace import materialize
 from curbline.schemas import COORDINATES, TRIP_COLUMNS
-from curbline.sources.lines import drop_headers, first_lines, header_lines
+from curbline.sources.lines import drop_headers, first_lines, is_header, number_lines
 from curbline.sources.weather_csv import SECOND_GAUGE, WeatherFields, in_file_order
 
+_TEXT = ("file_name", "raw_line")
+
 
 def split_lines(lines: DataFrame) -> DataFrame:
     """Each line's untouched text ``fields``, without any copy of its file's header."""
-    body = drop_headers(lines, header_lines(lines))
-    return body.select("file_name", "line_no", split_plain("raw_line").alias("fields"))
+    body = drop_headers(lines.select(*_TEXT), lines.filter(is_header()))
+    return body.select("file_name", split_plain("raw_line").alias("fields"))
 
 
 def skim_trips(lines: DataFrame) -> DataFrame:
@@ -29,15 +32,16 @@ def skim_trips(lines: DataFrame) -> DataFrame:
         parse_iso_time(F.concat(date_and_hour, F.lit(":00:00"))).alias("pickup_datetime"),
         *(parse_decimal(F.trim(_trip_field(name))).alias(name) for name in numbers),
     )
-    body = drop_headers(spread(lines), first_lines(lines))
+    body = drop_headers(spread(lines.select(*_TEXT)), first_lines(lines))
     # Filters stop at a generator. Pushed further down, each condition would parse the line anew.
     return body.select(split_plain("raw_line").alias("fields")).select(F.inline(F.array(trip)))
 
 
 def skim_weather(lines: DataFrame, fields: WeatherFields = SECOND_GAUGE) -> DataFrame:
     """The time as written and the three measures of every line below the header."""
+    lines = materialize(lines)
     positions = fields.by_position(lines)
-    body = in_file_order(drop_headers(lines, first_lines(lines)))
+    body = in_file_order(drop_headers(number_lines(lines), first_lines(lines)))
     return body.withColumn("fields", split_plain("raw_line")).select(
         "source_row",
         F.get("fields", positions.obs_hour).alias("obs_hour"),

@@ -11,7 +11,9 @@ from curbline.functions.text import (
     parse_iso_time,
     split_csv,
 )
+from curbline.runtime.workspace import materialize
 from curbline.schemas import DOUBLE, LONG, STRING, TIME, TRIP_COLUMNS, TRIPS, schema_of
+from curbline.sources.lines import POSITION, SPLIT, is_header, number_lines
 
 SKIPPED = "skipped"
 REJECTED = "rejected"
@@ -19,7 +21,7 @@ LOADED = "loaded"
 
 TRIP_RECORDS = StructType(
     [
-        *schema_of(file_name=STRING, line_no=LONG),
+        *schema_of(file_name=STRING, split_start=LONG, place=LONG),
         *TRIPS,
         *schema_of(raw_line=STRING, reason=STRING, status=STRING),
     ]
@@ -27,21 +29,20 @@ TRIP_RECORDS = StructType(
 
 
 def parse_trip_lines(lines: DataFrame) -> DataFrame:
-    """One record per numbered line, with its ``file_name``, ``line_no`` and ``status``.
+    """One record per line, with its position and its ``status``.
 
     Headers and blank lines are ``skipped``. A line is ``rejected`` if it lacks an id, has the wrong
     number of fields or has a field that does not fit its column; it keeps its ``raw_line``, and
     ``reason`` names the first fault. All other lines are ``loaded`` and fill the trip columns.
     """
     typed = with_trip_columns(lines.withColumn("fields", split_csv("raw_line")))
-    is_skipped = (F.col("line_no") == 1) | (F.trim("raw_line") == "")
+    is_skipped = is_header() | (F.trim("raw_line") == "")
     judged = typed.withColumn("reason", _first_fault()).withColumn(
         "status",
         F.when(is_skipped, SKIPPED).when(F.isnotnull("reason"), REJECTED).otherwise(LOADED),
     )
     return judged.select(
-        "file_name",
-        "line_no",
+        *POSITION,
         *_only_if(LOADED, *TRIP_COLUMNS),
         *_only_if(REJECTED, "raw_line", "reason"),
         "status",
@@ -64,10 +65,15 @@ def loaded_trips(records: DataFrame) -> DataFrame:
 
 
 def rejected_lines(records: DataFrame) -> DataFrame:
-    """The lines to return to their sender."""
-    # A plain filter would be pushed below the parser and split the line once for every field.
-    reject = F.struct("file_name", "line_no", "raw_line", "reason")
-    return records.select(F.inline(F.when(F.col("status") == REJECTED, F.array(reject))))
+    """The numbered lines to return to their sender, from one pass over the records."""
+    # Each reject stays a row of its own. The other lines of a split shrink to its last place.
+    reject = F.when(F.col("status") == REJECTED, F.struct("place", "raw_line", "reason"))
+    remains = records.groupBy(*SPLIT, reject.alias("reject")).agg(
+        F.max("place").alias("place"), F.count("*").cast("int").alias("copies")
+    )
+    rejects = number_lines(materialize(remains)).filter(F.isnotnull("reject"))
+    each_copy = F.inline(F.array_repeat("reject", F.col("copies")))
+    return rejects.select("file_name", "line_no", each_copy).drop("place")
 
 
 def _parse(text: Column, kind: DataType) -> Column:

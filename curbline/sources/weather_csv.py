@@ -7,8 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbline.functions.text import parse_decimal, parse_month_first_time, split_csv
+from curbline.runtime.workspace import materialize
 from curbline.schemas import WEATHER_MEASURES
-from curbline.sources.lines import drop_headers, first_lines
+from curbline.sources.lines import drop_headers, first_lines, number_lines
 
 
 class WeatherFields(NamedTuple):
@@ -50,8 +51,9 @@ def parse_weather_lines(lines: DataFrame, fields: WeatherFields = MAIN_GAUGE) ->
     ``obs_hour`` is the time as written, which is what trips are matched on; ``obs_time`` is that
     text read as a time, for people and charts.
     """
+    lines = materialize(lines)
     positions = fields.by_position(lines)
-    body = drop_headers(lines, first_lines(lines)).filter(F.trim("raw_line") != "")
+    body = drop_headers(number_lines(lines), first_lines(lines)).filter(F.trim("raw_line") != "")
     written_time = F.get("fields", positions.obs_hour)
     return body.withColumn("fields", split_csv("raw_line")).select(
         "file_name",

@@ -7,7 +7,6 @@ from curbline.operators.cleaning import DEFAULT_RULES, CleaningRules, clean_trip
 from curbline.operators.weather import attach_weather
 from curbline.runtime.parallel import spread
 from curbline.sinks.batch_tables import BatchTable
-from curbline.sources.lines import number_lines
 from curbline.sources.trip_csv import LOADED, REJECTED, SKIPPED, TRIP_RECORDS, parse_trip_lines
 from curbline.streaming.runner import StreamJob, StreamRunner
 
@@ -30,7 +29,7 @@ def ingest_trip_files(
     def store(batch: DataFrame, batch_no: int) -> None:
         status = F.col("status")
         judged = F.when(status != LOADED, status).when(rules.is_clean(), CLEAN)
-        parsed = parse_trip_lines(spread(number_lines(batch)))
+        parsed = parse_trip_lines(spread(batch))
         records.write(parsed.withColumn("status", judged.otherwise(IMPLAUSIBLE)), batch_no)
 
     query = runner.for_each_batch("delivered_lines", lines, store)

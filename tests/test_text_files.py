@@ -5,15 +5,16 @@ from pathlib import Path
 
 import pandas as pd
 import pytest
-from pyspark.errors import PySparkException
 
 from curbline.jobs.loading import load_trips, load_weather
 from curbline.operators.weather import first_readings
-from curbline.plans import deliveries
+from curbline.plans import deliveries, streams
+from curbline.runtime.workspace import materialize
 from curbline.sinks.outputs import OutputFolder
-from curbline.sources.lines import read_lines
+from curbline.sources.lines import number_lines, read_lines
+from curbline.sources.trip_csv import parse_trip_lines, rejected_lines
 from curbline.sources.weather_csv import WeatherFields, in_file_order, parse_weather_lines
-from tests.support import assert_matches_sql, assert_rows, june, stated_frame, unpack_lines
+from tests.support import assert_matches_sql, assert_rows, june, plan_of, stated_frame, unpack_lines
 
 
 @pytest.fixture
@@ -23,28 +24,55 @@ def delivery(small_dir, tmp_path) -> Path:
     return tmp_path
 
 
+def numbered(lines):
+    return number_lines(materialize(lines)).select("file_name", "line_no", "raw_line")
+
+
 def test_lines_keep_their_numbers_when_files_are_split(spark, small_dir, delivery, configure):
+    lines = read_lines(spark, str(delivery / "trip_lines"))
     configure("spark.sql.files.maxPartitionBytes", 1500)
     configure("spark.sql.files.openCostInBytes", 1)
-    archived = read_lines(spark, f"{small_dir}/trip_lines.parquet").collect()
-    assert_rows(read_lines(spark, str(delivery / "trip_lines")), archived)
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 5)
+    archived = spark.read.parquet(f"{small_dir}/trip_lines.parquet").drop("line_id")
+    assert_rows(numbered(lines), archived.collect())
 
 
 @pytest.mark.usefixtures("no_broadcast")
-def test_numbers_survive_a_filter_and_a_shuffle(spark, small_dir, delivery, configure):
-    configure("spark.sql.files.maxPartitionBytes", 4000)
+def test_places_survive_a_filter_and_numbers_a_shuffle(spark, small_dir, delivery):
     archived, scanned = (
         read_lines(spark, location).filter("raw_line LIKE '%,2,%'")
         for location in (f"{small_dir}/trip_lines.parquet", str(delivery / "trip_lines" / "*.csv"))
     )
-    assert_rows(scanned, archived.collect())
+    assert_rows(numbered(scanned), archived.drop("split_start").collect())
 
 
-def test_numbering_fails_rather_than_errs_if_the_splits_change(spark, delivery, configure):
-    lines = read_lines(spark, str(delivery / "trip_lines"))
+def test_files_are_loaded_by_one_scan_that_leaves_the_session_alone(spark, delivery):
+    settings = spark.conf.getAll
+    plan = plan_of(parse_trip_lines(read_lines(spark, str(delivery / "trip_lines"))), "simple")
+    assert plan.count("Scan") == 1
+    assert spark.conf.getAll == settings
+
+
+def test_files_of_one_name_in_daily_folders_keep_their_own_headers(spark, tmp_path):
+    for day, text in (("day=1", "a\nb\na\n"), ("day=2", "b\na\n")):
+        for table in ("trip_lines", "weather_lines"):
+            (tmp_path / table / day).mkdir(parents=True)
+            (tmp_path / table / day / "t.csv").write_text(text)
+    fields = deliveries.trip_text_fields(spark, str(tmp_path))
+    assert_rows(fields, [("day=1/t.csv", 1, ["b"]), ("day=2/t.csv", 1, ["a"])])
+    readings = parse_weather_lines(read_lines(spark, f"{tmp_path}/weather_lines/day=*/t.csv"))
+    expected = [("day=1/t.csv", 2, "b"), ("day=2/t.csv", 2, "a")]
+    assert_rows(readings.select("file_name", "line_no", "obs_hour"), expected)
+    counts = streams.stream_trip_csv_ingest(spark, str(tmp_path))
+    assert_rows(counts, [("day=1/t.csv", 1, 2, 0, 0), ("day=2/t.csv", 1, 1, 0, 0)])
+
+
+def test_rejects_are_numbered_across_splits(spark, small_dir, delivery, configure):
     configure("spark.sql.files.maxPartitionBytes", 1500)
-    with pytest.raises(PySparkException, match="no longer split"):
-        lines.collect()
+    lines = read_lines(spark, str(delivery / "trip_lines"))
+    rejects = rejected_lines(parse_trip_lines(lines)).toPandas()
+    in_archive = rejects.merge(pd.read_parquet(f"{small_dir}/trip_lines.parquet"))
+    assert len(in_archive) == len(rejects) == len(stated_frame("trip_csv_rejects", small_dir))
 
 
 @pytest.mark.parametrize("name", ["trip_csv_rejects", "trip_text_fields", "text_filter_join_run"])
@@ -56,7 +84,7 @@ def test_compressed_files_odd_names_and_windows_line_ends(spark, tmp_path):
     name = "dépôt 1+2 100%.csv.gz"
     (tmp_path / name).write_bytes(gzip.compress("\ufeffhead\r\n\r\nlast".encode()))
     expected = [(name, 1, "head"), (name, 2, ""), (name, 3, "last")]
-    assert_rows(read_lines(spark, str(tmp_path)), expected)
+    assert_rows(numbered(read_lines(spark, str(tmp_path))), expected)
 
 
 def test_trip_files_load_with_a_quarantine(spark, small_dir, delivery):
