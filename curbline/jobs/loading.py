@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbline.operators.weather import attach_weather
-from curbline.runtime.parallel import concurrently, spread
+from curbline.runtime.parallel import spread
 from curbline.schemas import WEATHER_MEASURES
 from curbline.sinks.outputs import OutputFolder
 from curbline.sources.trip_csv import loaded_trips, parse_trip_lines, rejected_lines
@@ -15,6 +15,8 @@ from curbline.sources.weather_csv import MAIN_GAUGE, WeatherFields, parse_weathe
 
 logger = logging.getLogger(__name__)
 
+_SET_ASIDE = "%d trips without weather are set aside in %s"
+
 
 class MissingWeatherError(ValueError):
     """Clean trips have no weather reading although one was required."""
@@ -31,7 +33,8 @@ def load_trips(lines: DataFrame, output: OutputFolder) -> DataFrame:
     """Write ``trip_records`` and return the typed trips.
 
     The text is parsed once. The partition ``status=loaded`` is the typed trip table, and
-    ``status=rejected`` is the quarantine, with each line's file name, number and fault.
+    ``status=rejected`` is the quarantine, with each line's file name, position and fault.
+    ``rejected_lines`` turns those positions into line numbers without reading the text again.
     """
     records = parse_trip_lines(spread(lines))
     return loaded_trips(output.table("trip_records", records, partition_by=["status"]))
@@ -52,27 +55,20 @@ def load_weather(
 def enrich_trips(
     clean: DataFrame, weather: DataFrame, output: OutputFolder, require_weather: bool = False
 ) -> Enrichment:
-    """Write ``enriched_trips``, and quarantine the rest as ``trips_without_weather``.
+    """Write ``enriched_trips`` in one pass. Its partition ``has_weather=false`` is the quarantine.
 
-    With ``require_weather``, any trip set aside fails the job before the enriched table is touched.
+    With ``require_weather`` a first pass writes any ``trips_without_weather``, and if there are
+    some the job fails before the enriched table is touched.
     """
-    matched = attach_weather(clean, weather)
-    has_weather = F.col("has_weather")
-    unmatched = matched.filter(~has_weather).drop("has_weather", *WEATHER_MEASURES)
-    complete = matched.filter(has_weather).drop("has_weather")
-
-    def quarantine() -> DataFrame:
-        set_aside = output.table("trips_without_weather", unmatched)
-        if missing := set_aside.count():
-            finding = f"{missing} trips without weather are set aside in {output.root}"
-            if require_weather:
-                raise MissingWeatherError(finding)
-            logger.warning(finding)
-        return set_aside
-
-    def enrich() -> DataFrame:
-        return output.table("enriched_trips", complete)
+    matched, has_weather = attach_weather(clean, weather), F.col("has_weather")
+
+    def unmatched(trips: DataFrame) -> DataFrame:
+        return trips.filter(~has_weather).drop("has_weather", *WEATHER_MEASURES)
 
     if require_weather:
-        return Enrichment(set_aside=quarantine(), enriched=enrich())
-    return Enrichment(*concurrently(output.spark, [enrich, quarantine]))
+        if missing := output.table("trips_without_weather", unmatched(matched)).count():
+            raise MissingWeatherError(_SET_ASIDE % (missing, output.root))
+    stored = output.table("enriched_trips", matched, partition_by=["has_weather"])
+    if missing := unmatched(stored).count():
+        logger.warning(_SET_ASIDE, missing, output.root)
+    return Enrichment(stored.filter(has_weather).drop("has_weather"), unmatched(stored))

@@ -1,7 +1,7 @@
 """Joins of a large, possibly skewed table with a lookup table of unknown size."""
 
 from collections.abc import Iterator, Sequence
-from typing import Literal
+from typing import Literal, NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +15,8 @@ HOT_KEY_SHARE = 0.001
 # Salts reach tasks by hash. With several per task, few tasks get none or too many.
 SALTS_PER_TASK = 4
 # For a stream the whole lookup is repeated, so it gets fewer salts.
-STREAM_SALTS = 32
+STREAM_TASKS = 8
+SALT = "_salt"
 
 # About what a value takes in a broadcast hash table. A text takes its characters on top of that.
 _NUMBER_BYTES = 16
@@ -63,22 +64,41 @@ def salted_join(
     so all its keys are treated as hot. The salt hashes the columns ``salt_by``, by default all.
     """
     if facts.isStreaming:
-        salts, is_hot = STREAM_SALTS, F.lit(True)
+        salting = Salting(keys, STREAM_TASKS, hot_keys=None)
     else:
         tasks = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        salts, is_hot = SALTS_PER_TASK * tasks, _is_hot_key(facts, keys)
-    # The partition id separates exact copies and, unlike a random number, is the same on a retry.
-    salt = F.pmod(F.hash(F.spark_partition_id(), *(salt_by or facts.columns)), salts)
-    every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
-    salted = facts.withColumn("_salt", F.when(is_hot, salt).otherwise(0))
-    repeated = lookup.withColumn("_salt", F.explode(every_salt))
-    return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
-
-
-def _is_hot_key(facts: DataFrame, keys: Sequence[str]) -> Column:
-    fingerprint = F.xxhash64(*keys)
-    (hot,) = facts.select(fingerprint.alias("key")).freqItems(["key"], HOT_KEY_SHARE).first()
-    return fingerprint.isin(hot)
+        salting = Salting.of(facts, keys, tasks)
+    salted = salting.spread(facts, salt_by)
+    return salted.join(salting.repeat(lookup), [*keys, SALT], how).drop(SALT)
+
+
+class Salting(NamedTuple):
+    """Over how many tasks which keys are spread. ``hot_keys`` are hashes; None means all keys."""
+
+    keys: Sequence[str]
+    tasks: int
+    hot_keys: list[int] | None
+
+    @classmethod
+    def of(cls, facts: DataFrame, keys: Sequence[str], tasks: int) -> "Salting":
+        """Find the hot keys, in a pass over the key columns."""
+        hashes = facts.select(F.xxhash64(*keys).alias("key"))
+        return cls(keys, tasks, hashes.freqItems(["key"], HOT_KEY_SHARE).first()[0])
+
+    def spread(self, facts: DataFrame, salt_by: Sequence[str] = ()) -> DataFrame:
+        """Give each row one of its key's salts."""
+        # The partition id separates exact copies and, unlike a random number, survives a retry.
+        mixed = F.hash(F.spark_partition_id(), *(salt_by or facts.columns))
+        return facts.withColumn(SALT, F.pmod(mixed, self._salts()))
+
+    def repeat(self, lookup: DataFrame) -> DataFrame:
+        """Repeat each row for all of its key's salts."""
+        return lookup.withColumn(SALT, F.explode(F.sequence(F.lit(0), self._salts() - 1)))
+
+    def _salts(self) -> Column:
+        all_hot = self.hot_keys is None
+        is_hot = F.lit(True) if all_hot else F.xxhash64(*self.keys).isin(self.hot_keys)
+        return F.when(is_hot, SALTS_PER_TASK * self.tasks).otherwise(1)
 
 
 def _value_sizes(schema: StructType, prefix: str = "") -> Iterator[str]:

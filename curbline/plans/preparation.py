@@ -10,6 +10,7 @@ from curbline.plans.inputs import Inputs
 from curbline.schemas import WEATHER_MEASURES
 from curbline.sinks.outputs import OutputFolder
 from curbline.sinks.trip_table import DailyProfile, TripTable
+from curbline.sources.tables import table_path
 
 
 def trips_clean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,13 +68,11 @@ def trip_table_upsert(
     """Store the trips, merge the updates into them and return the corrected table.
 
     An id's newest update replaces every trip with that id, or adds the trip. On an existing folder
-    the stored trips are kept, so the job can be repeated or given further updates.
+    the stored trips are kept, so the job can be repeated or given further trip files and updates.
     """
-    inputs, table = Inputs(spark, data_dir), TripTable(OutputFolder(spark, output_dir))
-    table.create(inputs.table("trips"))
-    table.merge(inputs.table("trip_updates"))
-    if table.needs_compaction():
-        table.compact()
+    table = TripTable(OutputFolder(spark, output_dir))
+    table.take_in(table_path(data_dir, "trips"))
+    table.merge(Inputs(spark, data_dir).table("trip_updates"))
     return table.read()
 
 
@@ -83,11 +82,12 @@ def daily_profile_refresh(
     """Store the daily duration profile and bring it up to date with the trip updates.
 
     Replaced trips are subtracted from their date's sums and their new versions added, so only the
-    changed trips are aggregated again.
+    changed trips and those of new files are aggregated again.
     """
-    inputs, output = Inputs(spark, data_dir), OutputFolder(spark, output_dir)
-    table, profile = TripTable(output, original=inputs.table("trips")), DailyProfile(output)
+    output = OutputFolder(spark, output_dir)
+    table, profile = TripTable(output, copy=False), DailyProfile(output)
+    table.take_in(table_path(data_dir, "trips"))
     profile.refresh(table)
-    table.merge(inputs.table("trip_updates"))
+    table.merge(Inputs(spark, data_dir).table("trip_updates"))
     profile.refresh(table)
     return profile.read()

@@ -1,5 +1,6 @@
 """The output folder of a job."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -7,9 +8,13 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from curbline.runtime import filesystem
 from curbline.runtime.workspace import fresh_dir
 
+logger = logging.getLogger(__name__)
+
+OUTPUT_ROOT_SETTING = "spark.curbline.outputRoot"
+
 
 class OutputFolder:
-    """Named outputs under one root, or under a new shared folder if no root is given.
+    """Named outputs under one root: the given one, else the session's, else a new shared folder.
 
     Writing a name again replaces that output, so a job can be rerun after a stop. The root itself
     is never cleared, and an entry that the library did not write is refused, not overwritten.
@@ -17,7 +22,10 @@ class OutputFolder:
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
+        root = root or spark.conf.get(OUTPUT_ROOT_SETTING, None)
         self.root = str(root).rstrip("/") if root else fresh_dir(spark, "output")
+        if not root:
+            logger.warning("%s is not set; writing to %s", OUTPUT_ROOT_SETTING, self.root)
 
     def claim(self, name: str) -> str:
         """The path of an output, recorded as the library's own before anything is written."""
@@ -32,7 +40,7 @@ class OutputFolder:
         """Write a Parquet table of any size and return it as stored."""
         path = self.claim(name)
         _replacing(frame).partitionBy(*partition_by).parquet(path)
-        return self.spark.read.schema(frame.schema).parquet(path).select(*frame.columns)
+        return self.spark.read.schema(frame.schema).parquet(path).to(frame.schema.toNullable())
 
     def sheet(
         self, name: str, summary: DataFrame, order_by: Sequence[str], split_by: Sequence[str] = ()

@@ -1,99 +1,175 @@
 """The stored trip table, which takes corrections, and the daily profile that follows it."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterable, Sequence
+from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, MapType, StructType
 
 from curbline.functions.measures import log_duration, summed_trip_count
-from curbline.operators.cleaning import DEFAULT_RULES, CleaningRules, clean_trips
+from curbline.operators.cleaning import DEFAULT_RULES, CleaningRules
 from curbline.operators.hourly import pooled_log_duration
-from curbline.operators.joins import fits_broadcast, join_lookup
+from curbline.operators.joins import SALT, LookupJoin, Salting, fits_broadcast, join_lookup
 from curbline.operators.versions import latest_per_key
-from curbline.schemas import DATE, DOUBLE, LONG, TRIP_COLUMNS, TRIP_UPDATES, TRIPS, schema_of
+from curbline.runtime import filesystem
+from curbline.runtime.frames import small_frame
+from curbline.schemas import (
+    DATE,
+    DOUBLE,
+    INT,
+    LONG,
+    STRING,
+    TRIP_COLUMNS,
+    TRIP_UPDATES,
+    TRIPS,
+    schema_of,
+)
 from curbline.sinks.batch_tables import BatchTable, KeyedTable
+from curbline.sinks.buckets import Buckets
 from curbline.sinks.outputs import OutputFolder
 
 # Of two updates to one trip, the greater by these columns wins.
 UPDATE_ORDER = ("sent_at", "update_id")
 
-_DAILY_TOTALS = schema_of(pickup_date=DATE, trip_count=LONG, total_log_duration=DOUBLE)
+MIN_BUCKETS = 4
+BYTES_PER_BUCKET = 128 * 1024 * 1024
+
+_BUCKET_KEY = ("id", SALT)
+_STORED_TRIPS = StructType([*TRIPS, *schema_of(**{SALT: INT})])
+# The files of one intake with their sizes, and how its copy is laid out, if it has one.
+_INTAKE = schema_of(files=MapType(STRING, LONG), buckets=INT, hot_keys=ArrayType(LONG))
+_DAILY_TOTALS = schema_of(
+    pickup_date=DATE,
+    count_before=LONG,
+    trip_count=LONG,
+    total_log_duration=DOUBLE,
+    intakes=INT,
+    merges=INT,
+)
+
+
+class Version(NamedTuple):
+    """How many intakes of trips and merges of updates a table has had."""
+
+    intakes: int = 0
+    merges: int = 0
 
 
 class TripTable:
     """Trips with their corrections. An id's latest update replaces all trips with that id.
 
     A merge stores only the updates, so its cost does not grow with the table. The winner is chosen
-    by its own ``sent_at`` and ``update_id``, so updates may be merged in any order, or twice.
-    Version 0 is the table as created, and every merge makes the next version. Trips that are
-    already stored elsewhere and no longer change can serve as the ``original`` without a copy.
+    by its own ``sent_at`` and ``update_id``, so trips and updates may come in any order, or twice.
+    Trips are stored in buckets by id, hot ids spread over all of them, so that applying even very
+    many updates shuffles only the updates. Without ``copy`` the delivered files are read in place.
     """
 
-    def __init__(self, folder: OutputFolder, original: DataFrame | None = None):
-        self._original = original
-        self._trips = BatchTable(folder.spark, folder.claim("trips"), TRIPS)
+    def __init__(self, folder: OutputFolder, copy: bool = True):
+        self._spark = folder.spark
+        self._copy = copy
+        self._trips_path = folder.claim("trips")
+        self._intakes = BatchTable(folder.spark, folder.claim("intakes"), _INTAKE)
         self._corrections = KeyedTable(
             folder.spark, folder.claim("corrections"), TRIP_UPDATES, ["id"], UPDATE_ORDER
         )
 
-    def create(self, trips: DataFrame) -> None:
-        """Store the trips, unless an earlier run has finished doing so."""
-        if not self._trips.numbers():
-            self._trips.write(trips, 0)
+    def take_in(self, location: str) -> None:
+        """Add the Parquet files of trips that have appeared at ``location`` since the last intake.
+
+        An intake that is cut short leaves no trace. Files taken in earlier must still be as they
+        were.
+        """
+        known = dict(file for intake in self._intake_rows() for file in intake.files.items())
+        present = filesystem.data_files(self._spark, location)
+        if changed := sorted(path for path, size in known.items() if present.get(path) != size):
+            raise ValueError(f"{changed[0]} has changed or gone; build the table in a new folder")
+        files = {path: size for path, size in present.items() if path not in known}
+        if not files:
+            return
+        number, buckets, hot_keys = self.version().intakes + 1, None, None
+        if self._copy:
+            trips = self._read_files(files)
+            buckets = max(MIN_BUCKETS, math.ceil(sum(files.values()) / BYTES_PER_BUCKET))
+            salting = Salting.of(trips, ["id"], buckets)
+            self._buckets(number, buckets).write(salting.spread(trips))
+            hot_keys = salting.hot_keys
+        intake = small_frame(self._spark, [(files, buckets, hot_keys)], _INTAKE)
+        self._intakes.write(intake.coalesce(1), number)
 
     def merge(self, updates: DataFrame) -> None:
         """Apply corrected and belated trips. A merge that is cut short leaves no trace."""
-        self._corrections.upsert(latest_per_key(updates, ["id"], UPDATE_ORDER), self.version() + 1)
-
-    def needs_compaction(self) -> bool:
-        """Whether so many ids have been updated that every read would shuffle the trips."""
-        return not fits_broadcast(self._updated_ids(self._merges_since_compaction(self.version())))
-
-    def compact(self) -> None:
-        """Store the untouched trips anew, so that reads need no join until the next merge."""
-        version = self.version()
-        if version not in self._trips.numbers():
-            self._trips.write(self._untouched(version), version)
+        latest = latest_per_key(updates, ["id"], UPDATE_ORDER)
+        self._corrections.upsert(latest, self.version().merges + 1)
 
-    def version(self) -> int:
-        """The number of merges so far."""
-        return max(self._corrections.batches.numbers(), default=0)
+    def version(self) -> Version:
+        """The table's present state."""
+        return Version(len(self._intakes.numbers()), len(self._corrections.batches.numbers()))
 
-    def read(self, version: int | None = None) -> DataFrame:
+    def read(self) -> DataFrame:
         """The trip columns and the winning ``update_id``, which is null for an untouched trip."""
-        version = self.version() if version is None else version
-        corrected = self._corrections.read(version).select(*TRIP_COLUMNS, "update_id")
-        return self._untouched(version).unionByName(corrected, allowMissingColumns=True)
-
-    def changes(self, version: int) -> DataFrame:
-        """The rows that a version added (``sign`` 1) and removed (``sign`` -1)."""
-        after = self.read(version).withColumn("sign", F.lit(1))
-        if version == 0:
-            return after
-        before = self.read(version - 1).withColumn("sign", F.lit(-1))
-        both = before.unionByName(after.filter(F.isnotnull("update_id")))
-        return join_lookup(both, self._updated_ids([version]), ["id"], "left_semi")
-
-    def _untouched(self, version: int) -> DataFrame:
-        stored = self._trips.numbers(up_to=version)[-1:]
-        if not stored and self._original is None:
-            raise FileNotFoundError(f"No trip table has been created at {self._trips.path}")
-        trips = (self._trips.read(stored) if stored else self._original).select(*TRIP_COLUMNS)
-        if pending := self._merges_since_compaction(version):
-            return join_lookup(trips, self._updated_ids(pending), ["id"], "left_anti")
-        return trips
-
-    def _merges_since_compaction(self, version: int) -> range:
-        return range(max(self._trips.numbers(up_to=version), default=0) + 1, version + 1)
-
-    def _updated_ids(self, versions: Sequence[int]) -> DataFrame:
-        return self._corrections.batches.read(versions).select("id")
+        winners = self._corrections.read()
+        untouched = (
+            self._join(intake, F.lit(True), TRIP_COLUMNS, winners.select("id"), "left_anti")
+            for intake in self._intake_rows()
+        )
+        return _union([winners.select(*TRIP_COLUMNS, "update_id"), *untouched])
+
+    def changes(self, since: Version, where: Column, columns: Sequence[str]) -> DataFrame:
+        """Some columns of the trips that meet a condition and have come or gone since a version.
+
+        ``sign`` is what a row adds to the corrected table: 1, -1, or 0 for a trip that was replaced
+        as it came. ``delivered`` is what it adds to the trips before any correction.
+        """
+        before, after = self._corrections.read(since.merges), self._corrections.read()
+        newly_updated = after.select("id").join(before, "id", "left_anti")
+        old_trips_change = since.intakes > 0 and not newly_updated.isEmpty()
+        parts = [
+            winners.filter(where).selectExpr(*columns, f"{sign} AS sign", "0 AS delivered")
+            for sign, winners in ((-1, before), (1, after))
+        ]
+        for intake in self._intake_rows():
+            if intake.batch_no > since.intakes:
+                trips = self._join(intake, where, columns, after.select("id", "update_id"), "left")
+                sign = "int(update_id IS NULL) AS sign"
+                parts.append(trips.selectExpr(*columns, sign, "1 AS delivered"))
+            elif old_trips_change:
+                trips = self._join(intake, where, columns, newly_updated, "left_semi")
+                parts.append(trips.selectExpr(*columns, "-1 AS sign", "0 AS delivered"))
+        return _union(parts)
+
+    def _join(
+        self, intake: Row, where: Column, columns: Sequence[str], ids: DataFrame, how: LookupJoin
+    ) -> DataFrame:
+        """Filter and narrow the trips of one intake, and only then join them with some ids."""
+        columns = ["id", *(name for name in columns if name != "id")]
+        if intake.buckets is None:
+            trips = self._read_files(intake.files).filter(where).select(*columns)
+            return join_lookup(trips, ids, ["id"], how)
+        stored = self._buckets(intake.batch_no, intake.buckets).read(_STORED_TRIPS)
+        trips = stored.filter(where).select(*columns, SALT)
+        if fits_broadcast(ids):
+            return trips.drop(SALT).join(F.broadcast(ids), "id", how)
+        repeated = Salting(["id"], intake.buckets, intake.hot_keys).repeat(ids)
+        return trips.join(repeated, list(_BUCKET_KEY), how).drop(SALT)
+
+    def _intake_rows(self) -> list[Row]:
+        return self._intakes.read().collect()
+
+    def _read_files(self, files: Iterable[str]) -> DataFrame:
+        return self._spark.read.schema(TRIPS).parquet(*map(filesystem.literal_pattern, files))
+
+    def _buckets(self, number: int, count: int) -> Buckets:
+        return Buckets(self._spark, f"{self._trips_path}/batch_no={number}", _BUCKET_KEY, count)
 
 
 class DailyProfile:
     """Count and mean log duration of a trip table's clean trips per pickup date.
 
-    Each table version is accounted for once, as the difference that it makes to the daily sums.
+    A refresh stores the difference that new trips and updates make to the daily sums, together with
+    one row that names the table version which it has reached.
     """
 
     def __init__(self, folder: OutputFolder, rules: CleaningRules = DEFAULT_RULES):
@@ -101,26 +177,37 @@ class DailyProfile:
         self._rules = rules
 
     def refresh(self, table: TripTable) -> None:
-        """Catch up with the table. If there is no new version, nothing is read or written."""
-        sign = F.col("sign")
-        for version in range(max(self._totals.numbers(), default=-1) + 1, table.version() + 1):
-            difference = (
-                clean_trips(table.changes(version), self._rules)
-                .filter(F.isnotnull("pickup_datetime"))
-                .groupBy(F.col("pickup_datetime").cast("date").alias("pickup_date"))
-                .agg(
-                    F.sum(sign).alias("trip_count"),
-                    F.sum(sign * log_duration()).alias("total_log_duration"),
-                )
+        """Catch up with the table. If it has no new version, no trips are read."""
+        done, version = self._totals.numbers(), table.version()
+        reached = self._totals.read(done[-1:]).select(*Version._fields).dropna().first()
+        since = Version(*reached or ())
+        if since != version:
+            marker = small_frame(self._totals.spark, [version], "intakes int, merges int")
+            self._totals.write(_union([self.difference(table, since), marker]), len(done))
+
+    def difference(self, table: TripTable, since: Version) -> DataFrame:
+        """What the table's changes since a version add to each date's sums."""
+        counted = self._rules.is_clean() & F.isnotnull("pickup_datetime")
+        return (
+            table.changes(since, counted, ["pickup_datetime", "trip_duration"])
+            .groupBy(F.col("pickup_datetime").cast("date").alias("pickup_date"))
+            .agg(
+                F.sum("delivered").alias("count_before"),
+                F.sum("sign").alias("trip_count"),
+                F.sum(F.col("sign") * log_duration()).alias("total_log_duration"),
             )
-            self._totals.write(difference, version)
+        )
 
     def read(self) -> DataFrame:
         """The profile as last refreshed, beside each date's ``count_before`` any correction."""
-        before = F.sum(F.when(F.col("batch_no") == 0, F.col("trip_count")).otherwise(0))
+        before = F.sum("count_before").alias("count_before")
         return (
             self._totals.read()
             .groupBy("pickup_date")
-            .agg(before.alias("count_before"), summed_trip_count(), pooled_log_duration())
+            .agg(before, summed_trip_count(), pooled_log_duration())
             .filter((F.col("count_before") > 0) | (F.col("trip_count") > 0))
         )
+
+
+def _union(frames: Sequence[DataFrame]) -> DataFrame:
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
