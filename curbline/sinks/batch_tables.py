@@ -36,6 +36,10 @@ class BatchTable:
         found = (int(re.search(r"(\d+)/_SUCCESS$", marker)[1]) for marker in markers)
         return sorted(number for number in found if up_to is None or number <= up_to)
 
+    def is_complete(self, batch_no: int) -> bool:
+        """Whether one batch has been stored, without listing the others."""
+        return filesystem.exists(self.spark, f"{self.path}/batch_no={batch_no}/_SUCCESS")
+
     def write(self, rows: DataFrame, batch_no: int) -> None:
         """Store one batch."""
         (
@@ -94,6 +98,10 @@ class KeyedTable:
         return rows.drop("batch_no")
 
     def _live_batches(self, up_to: int | None) -> list[int]:
+        if up_to is not None:
+            recent = range(up_to - up_to % SNAPSHOT_INTERVAL, up_to + 1)
+            if all(map(self.batches.is_complete, recent)):
+                return list(recent)
         numbers = self.batches.numbers(up_to)
         snapshot = max((n for n in numbers if n % SNAPSHOT_INTERVAL == 0), default=0)
         return [number for number in numbers if number >= snapshot]

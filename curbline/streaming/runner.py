@@ -15,8 +15,9 @@ from curbline.runtime.session import temporary_settings
 from curbline.sinks.batch_tables import KeyedTable
 from curbline.sinks.outputs import OutputFolder
 
-# State keyed by calendar periods is small. More partitions would only add state stores and files.
-_SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
+# State keyed by calendar periods is small, so a user may give it fewer partitions than a shuffle.
+# Spark takes that number from the session, whose own is then replaced while such a stream starts.
+STATE_PARTITIONS_SETTING = "spark.curbline.statePartitions"
 # A query copies the session's settings as it starts, so queries start one at a time.
 _START_LOCK = threading.Lock()
 
@@ -55,7 +56,9 @@ class StreamRunner:
         """Keep a table equal to an aggregate by calendar period, writing only what changes."""
         table = KeyedTable(self.output.spark, self.output.claim(name), aggregate.schema, keys)
         writer = aggregate.writeStream.outputMode("update").foreachBatch(table.upsert)
-        return StreamJob(self._start(name, writer, _SMALL_STATE), table.read)
+        partitions = self.output.spark.conf.get(STATE_PARTITIONS_SETTING, None)
+        settings = {"spark.sql.shuffle.partitions": partitions} if partitions else {}
+        return StreamJob(self._start(name, writer, settings), table.read)
 
     def for_each_batch(
         self,

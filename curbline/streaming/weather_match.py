@@ -16,7 +16,7 @@ from curbline.operators.joins import join_lookup
 from curbline.operators.weather import hourly_readings
 from curbline.runtime.parallel import concurrently
 from curbline.schemas import WEATHER_MEASURES
-from curbline.sinks.batch_tables import BatchTable
+from curbline.sinks.batch_tables import BatchTable, KeyedTable
 from curbline.sinks.outputs import OutputFolder
 from curbline.streaming.runner import StreamJob, StreamRunner
 
@@ -37,27 +37,33 @@ def match_trips_with_weather(
 
 
 class _Matcher:
-    """Besides the trips and matches, it keeps a small ledger of each batch's readings and hours."""
+    """Besides the trips and matches, it keeps a small ledger of each batch's readings and hours.
+
+    The ledger is a keyed table, so a batch opens only its last snapshot and the folders since.
+    """
 
     def __init__(self, feed: DataFrame, output: OutputFolder):
         def table(name: str, rows: DataFrame) -> BatchTable:
             return BatchTable(output.spark, output.claim(name), rows.schema)
 
         self.trips = table("arrived_trips", _trips(feed))
-        self.ledger = table("arrival_ledger", feed.drop(*_TRIP))
+        entries = _ledger_entries(feed, 0)
+        self.ledger = KeyedTable(
+            output.spark, output.claim("arrival_ledger"), entries.schema, entries.columns
+        )
         self.matches = table("weather_matches", feed.select(*_TRIP, *_READING))
 
     def take_in(self, batch: DataFrame, batch_no: int) -> None:
         """Store a micro-batch, and the pairs whose later half is in it."""
         writes = [
             partial(self.trips.write, _trips(batch), batch_no),
-            partial(self.ledger.write, batch.drop(*_TRIP).distinct(), batch_no),
+            partial(self.ledger.upsert, _ledger_entries(batch, batch_no).distinct(), batch_no),
         ]
         concurrently(batch.sparkSession, writes)
-        known = self.ledger.read(self.ledger.numbers(up_to=batch_no))
+        known = self.ledger.read(up_to=batch_no)
         pairs = self._pairs([batch_no], known)
         if batch_no > 0:
-            new = self.ledger.read([batch_no])
+            new = known.filter(F.col("arrival") == batch_no)
             if earlier := _batches_served(known, _readings(new)) - {batch_no}:
                 pairs = pairs.unionByName(self._pairs(sorted(earlier), new))
         self.matches.write(pairs, batch_no)
@@ -67,6 +73,10 @@ class _Matcher:
         return join_lookup(trips, _readings(ledger), ["pickup_hour"], "inner")
 
 
+def _ledger_entries(rows: DataFrame, batch_no: int) -> DataFrame:
+    return rows.drop(*_TRIP).withColumn("arrival", F.lit(batch_no).cast("long"))
+
+
 def _trips(rows: DataFrame) -> DataFrame:
     return rows.filter(F.col("is_trip")).select("pickup_hour", *_TRIP)
 
@@ -78,4 +88,4 @@ def _readings(rows: DataFrame) -> DataFrame:
 def _batches_served(ledger: DataFrame, readings: DataFrame) -> set[int]:
     """The batches with trips in the readings' hours. No others need to be opened for them."""
     hours = ledger.filter(F.col("is_trip")).join(readings, "pickup_hour", "left_semi")
-    return {row.batch_no for row in hours.select("batch_no").distinct().collect()}
+    return {row.arrival for row in hours.select("arrival").distinct().collect()}

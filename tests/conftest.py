@@ -15,6 +15,7 @@ def spark():
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
+            "spark.curbline.statePartitions": "4",
             "spark.driver.memory": "8g",
             "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
             "spark.sql.codegen.cache.maxEntries": "2000",
