@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
-Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. All but the
-last return the columns of the documents. ``sf_dir`` is the data folder, which also holds the labels.
+Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. All but
+the last return the columns of the documents. ``sf_dir`` is the data folder, which also holds the
+labels.
 """
 
 from pyspark.sql import DataFrame, SparkSession
