@@ -1,13 +1,14 @@
 """Near-duplicate embeddings by cosine, through an inverted-file index with product quantisation.
 
-Equal vectors are combined first. Each distinct one is filed in the list of its nearest coarse center
-with a code for its residual, and queries every list that could hold a neighbour. Lists are cut into
-tiles of bounded size. A tile sifts its pairs by table lookups, reranks the rest by exact cosine and
-returns link counts and a spanning forest, so a crowd of near copies never becomes a table of pairs.
+Equal vectors are combined first. Each distinct one is filed in the list of its nearest coarse
+center with a code for its residual, and queries every list that could hold a neighbour. Lists are
+cut into tiles of bounded size. A tile sifts its pairs by table lookups, reranks the rest by exact
+cosine and returns link counts and a spanning forest, so a crowd of near copies never becomes a
+table of pairs.
 
 Vectors are compared only if their labels are equal and not null and their lengths agree. A vector
-that is null, empty or zero, or holds a null or non-finite number, links with nothing. Every row is a
-vector of its own, even if its id repeats. No rows give no rows.
+that is null, empty or zero, or holds a null or non-finite number, links with nothing. Every row is
+a vector of its own, even if its id repeats. No rows give no rows.
 """
 
 import math
@@ -40,8 +41,8 @@ class VectorIndex:
     """How the index is built and searched. None of this changes the links while ``reach`` is 1.
 
     The quantizer is fitted on a sample of at most ``sample_values`` numbers; every row is indexed.
-    Of two neighbours in different lists, one is within half the link distance of their border, and a
-    ``reach`` of 1 probes across all such borders. With hundreds of dimensions a lower value saves
+    Of two neighbours in different lists, one is within half the link distance of their border, and
+    a ``reach`` of 1 probes across all such borders. With hundreds of dimensions a lower value saves
     most probes and loses few links. ``lists`` defaults to the root of the number of vectors.
     """
 
@@ -58,8 +59,8 @@ def near_duplicate_vectors(
 ) -> DataFrame:
     """For rows of ``vec_id``, ``embedding`` and ``label``: ``n_links``, ``component_id``, ``kept``.
 
-    ``n_links`` counts the other rows linked directly. ``component_id`` is the smallest id that links
-    lead to, and ``kept`` marks the rows with that id.
+    ``n_links`` counts the other rows linked directly. ``component_id`` is the smallest id that
+    links lead to, and ``kept`` marks the rows with that id.
     """
     halves = (F.xxhash64(F.lit(n), "label", "embedding").alias(f"half_{n}") for n in range(2))
     rows = embeddings.select(
@@ -94,7 +95,9 @@ def near_duplicate_vectors(
         )
 
 
-def _search(vectors: DataFrame, min_cosine: float, index: VectorIndex, scratch: Scratch) -> DataFrame:
+def _search(
+    vectors: DataFrame, min_cosine: float, index: VectorIndex, scratch: Scratch
+) -> DataFrame:
     count, width = vectors.agg(F.count("*"), F.mode("width", True)).first()
     if count == 0:
         return vectors.selectExpr("node", "copies AS links", "node AS root")
@@ -121,7 +124,7 @@ def _fit(vectors: DataFrame, count: int, width: int, index: VectorIndex) -> Quan
 
 
 def _filed(vectors: DataFrame, quantizer: Broadcast, reach: float) -> DataFrame:
-    """Add each vector's ``home`` list, the lists it ``probes``, its ``code`` and coding ``error``."""
+    """Add each vector's ``home`` list, those it ``probes``, its ``code`` and its ``error``."""
     added = StructType.fromDDL("home long, probes array<long>, code binary, error double")
     schema = StructType([*vectors.schema, *added])
 

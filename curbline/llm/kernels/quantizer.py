@@ -1,4 +1,4 @@
-"""An inverted-file index with product quantisation, for unit vectors, and the search of one tile."""
+"""An inverted-file index of unit vectors with product quantisation, and the search of a tile."""
 
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -125,7 +125,7 @@ def search_tile(tile: pa.Table, quantizer: Quantizer, min_cosine: float) -> pa.T
 
 
 def _is_judged_here(queries: pa.Table, members: pa.Table) -> np.ndarray:
-    """Two vectors that each probe the other's list meet twice, and count only one of those times."""
+    """Two vectors that each probe the other's list meet twice, and only one meeting counts."""
     homes, home_of_query = np.unique(queries["home"].to_numpy(), return_inverse=True)
     probed = pc.list_flatten(members["probes"]).to_numpy()
     prober = pc.list_parent_indices(members["probes"]).to_numpy()

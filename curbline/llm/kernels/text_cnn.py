@@ -1,8 +1,9 @@
 """A convolutional text classifier over hashed word embeddings, trained and applied in NumPy.
 
-A word's vector is the sum of the table rows that the word and its first few letters hash to. Filters
-of several widths slide over a text, the largest response of each is kept, and a logistic layer turns
-those into a score. Pooling by maximum makes one telling phrase count as much in a book as in a line.
+A word's vector is the sum of the table rows that the word and its first few letters hash to.
+Filters of several widths slide over a text, the largest response of each is kept, and a logistic
+layer turns those into a score. Pooling by maximum makes one telling phrase count as much in a book
+as in a line.
 """
 
 import string
@@ -55,7 +56,8 @@ class HashedTexts:
     def of(cls, texts: pa.Array) -> "HashedTexts":
         """Lower-case and split at white space and punctuation. A null text is empty."""
         encoded = texts.fill_null("").cast(pa.large_binary()).to_pylist()
-        words = split_words(pa.array([text.translate(_PLAIN_BYTES) for text in encoded], pa.string()))
+        spaced = [text.translate(_PLAIN_BYTES) for text in encoded]
+        words = split_words(pa.array(spaced, pa.string()))
         plain = pc.utf8_lower(pc.utf8_trim(pa.array(words.vocabulary, pa.string()), _QUOTES))
         vocabulary = plain.to_numpy(zero_copy_only=False)
         letters = vocabulary.astype(f"U{PREFIX_LETTERS[-1]}").view(np.uint32)
@@ -90,7 +92,7 @@ class TextCnn:
         widths = np.repeat(network.widths, network.filters_per_width)
         self._span = widths.max()
         # All filters are stored at the greatest width; the mask blanks what a narrow one lacks.
-        self._mask = np.arange(self._span * network.dimensions) < widths[:, None] * network.dimensions
+        self._mask = (np.arange(self._span) < widths[:, None]).repeat(network.dimensions, axis=1)
         self.owners = np.zeros(network.slots, np.uint64)
         # The row after the last slot stays zero, for hashes that have no slot.
         self.table = np.zeros((network.slots + 1, network.dimensions), np.float32)
@@ -148,7 +150,8 @@ class TextCnn:
 
     def _rows(self, features: np.ndarray) -> np.ndarray:
         slots = (features % self.network.slots).astype(np.int32)
-        return np.where((self.owners[slots] == features) & (features != 0), slots, self.network.slots)
+        is_owner = (self.owners[slots] == features) & (features != 0)
+        return np.where(is_owner, slots, self.network.slots)
 
     def _pool(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each filter's largest response after the rectifier, and the word at which it starts."""

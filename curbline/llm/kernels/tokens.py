@@ -22,8 +22,8 @@ _PROBE = "  The CAFÉ's\tsign,\n\nrepainted... (in 2016)?! e.g. Straße; x \r\n"
 class TextEncoder:
     """Gives the ids that the tokenizer gives, without special tokens added and without truncation.
 
-    A tokenizer that lower-cases, drops white space and marks word ends encodes each word on its own.
-    For such a one every distinct word is encoded once, which is several times faster.
+    A tokenizer that lower-cases, drops white space and marks word ends encodes each word on its
+    own. For such a one every distinct word is encoded once, which is several times faster.
     """
 
     def __init__(self, tokenizer_json: str):

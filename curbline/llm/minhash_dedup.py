@@ -1,13 +1,13 @@
 """Near-duplicate documents by the Jaccard similarity of their word shingles, with an LSH forest.
 
 Documents with the same set of shingles are combined first. Each distinct set gets a MinHash path in
-every tree, and a tree is its paths in sorted order, spread over the tasks by range. Neighbours with a
-long common prefix are candidates, and the depth that counts as long grows where a region is crowded.
-Deepening could part two similar sets, so the sets of crowded regions also meet on their rarest
-shingles, which misses no pair among them. Candidates are confirmed on their full sets.
+every tree, and a tree is its paths in sorted order, spread over the tasks by range. Neighbours with
+a long common prefix are candidates, and the depth that counts as long grows where a region is
+crowded. Deepening could part two similar sets, so the sets of crowded regions also meet on their
+rarest shingles, which misses no pair among them. Candidates are confirmed on their full sets.
 
-A null or wordless text has the empty set and links with nothing. Rows with the same id are judged by
-their texts, and ties between ids are broken by a hash of the text. No rows give no rows.
+A null or wordless text has the empty set and links with nothing. Rows with the same id are judged
+by their texts, and ties between ids are broken by a hash of the text. No rows give no rows.
 """
 
 import math
@@ -58,7 +58,7 @@ class LshForest:
     seed: int = 0
 
     def reaches(self, shared: Column, sizes: Column) -> Column:
-        """Whether two sets with these summed sizes and this overlap are similar, in whole numbers."""
+        """Whether two sets with this overlap and these summed sizes are similar, exactly."""
         top, bottom = Fraction(str(self.min_similarity)).as_integer_ratio()
         return shared.cast("long") * (top + bottom) >= sizes.cast("long") * top
 
@@ -90,9 +90,10 @@ def near_duplicate_groups(docs: DataFrame, forest: LshForest = LshForest()) -> D
         )
         is_link = partial(_are_similar, forest)
         groups = link_buckets(members, _may_be_similar(forest), shingles_of, is_link, scratch)
+        keepers = group_keepers(sets, ["digest"], groups, scratch)
         keeper = F.coalesce("keeper", "document")
         return scratch.keep(
-            sketches.join(group_keepers(sets, ["digest"], groups, scratch), "digest", "left").select(
+            sketches.join(keepers, "digest", "left").select(
                 "document.doc_id",
                 F.col("size").alias("n_shingles"),
                 keeper.doc_id.alias("component_id"),

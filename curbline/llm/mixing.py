@@ -60,8 +60,8 @@ def plan_mix(
 
 def allot_copies(docs: DataFrame, plan: DataFrame, draw: Column | None = None) -> DataFrame:
     """Every document once, with ``copies`` and its source's ``source_size`` and ``target``."""
-    allotted = _allot(docs, plan, draw)
-    return unpack_row(allotted, **{name: F.col(name) for name in ("source_size", "target", "copies")})
+    results = {name: F.col(name) for name in ("source_size", "target", "copies")}
+    return unpack_row(_allot(docs, plan, draw), **results)
 
 
 def mix_sources(docs: DataFrame, plan: DataFrame, draw: Column | None = None) -> DataFrame:

@@ -34,7 +34,7 @@ _SECOND_PASS = 1 << 62
 
 @dataclass(frozen=True)
 class Packing:
-    """How sequences are filled. ``slack`` is the share of a bin that may stay free at a task's end."""
+    """How sequences are filled. A task's last bins are repacked if over ``slack`` is free."""
 
     capacity: int = 4096
     end_id: int = 1

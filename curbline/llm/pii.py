@@ -1,10 +1,10 @@
 """Personal data in texts, by bootstrapped contextual extraction.
 
 Well-formed emails, IP addresses, card numbers and phone numbers are the seeds. The words around any
-identifier make patterns such as ``call me at _``. In the graph of patterns and identifiers, a pattern
-earns confidence from the known identifiers of one kind that fill it, and a trusted pattern passes its
-kind on to the unknown ones. Those count as evidence in the next round. A phrase that is mostly
-followed by ordinary words, such as ``the _``, is never a pattern.
+identifier make patterns such as ``call me at _``. In the graph of patterns and identifiers, a
+pattern earns confidence from the known identifiers of one kind that fill it, and a trusted pattern
+passes its kind on to the unknown ones. Those count as evidence in the next round. A phrase that is
+mostly followed by ordinary words, such as ``the _``, is never a pattern.
 
 A null or empty text has no spans. Rows with the same id and text are one document, and each of them
 gets its spans. Ties between kinds go to the last in the alphabet. No rows give no rows.
@@ -28,11 +28,11 @@ _PATTERN_SHAPES = (("before", 1), ("before", 2), ("before", 3), ("after", 2), ("
 class Bootstrap:
     """When a pattern is trusted.
 
-    At least ``min_coverage`` of its phrase's occurrences in the corpus must be at an identifier, and
-    at least ``min_support`` distinct known identifiers of one kind must fill it. Its confidence is
-    their summed confidence over all its identifiers plus ``prior``, where one of unknown kind counts
-    as ``unknown_weight``. Confidence fades from round to round, which together with ``max_rounds``
-    keeps a kind from drifting.
+    At least ``min_coverage`` of its phrase's occurrences in the corpus must be at an identifier,
+    and at least ``min_support`` distinct known identifiers of one kind must fill it. Its confidence
+    is their summed confidence over all its identifiers plus ``prior``, where one of unknown kind
+    counts as ``unknown_weight``. Confidence fades from round to round, which together with
+    ``max_rounds`` keeps a kind from drifting.
     """
 
     min_coverage: float = 0.25
@@ -49,7 +49,8 @@ def find_personal_data(
     """Add ``spans``: ``start``, ``end``, ``kind``, ``confidence`` and ``well_formed`` of each find.
 
     Positions count code points, the end excluded. Spans are ordered by start, then by kind as in
-    ``FORMATS``. ``seeds`` may list further known identifiers, of any kind, as ``kind`` and ``value``.
+    ``FORMATS``. ``seeds`` may list further known identifiers, of any kind, as ``kind`` and
+    ``value``.
     """
     distinct = distinct_documents(docs.select("doc_id", "text"))
     with Scratch(docs.sparkSession, "pii") as scratch:
@@ -99,7 +100,9 @@ def _pattern_graph(
     patterns = F.array_compact(F.array(*(pattern(*shape) for shape in _PATTERN_SHAPES)))
     filled = mentions.select(F.explode(patterns).alias("pattern"), "value")
     edges = scratch.store(filled.groupBy("pattern", "value").count())
-    totals = edges.groupBy("pattern").agg(F.count("*").alias("degree"), F.sum("count").alias("uses"))
+    totals = edges.groupBy("pattern").agg(
+        F.count("*").alias("degree"), F.sum("count").alias("uses")
+    )
     supported = scratch.store(
         totals.filter(F.col("degree") > bootstrap.min_support).select("*", "pattern.phrase")
     )
@@ -127,7 +130,9 @@ def _phrase_counts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     return phrases.groupBy("phrase").count()
 
 
-def _discover(graph: DataFrame, known: DataFrame, bootstrap: Bootstrap, scratch: Scratch) -> DataFrame:
+def _discover(
+    graph: DataFrame, known: DataFrame, bootstrap: Bootstrap, scratch: Scratch
+) -> DataFrame:
     """One round: score the patterns, and give unknown identifiers the kind of their best one."""
     labelled = graph.join(broadcast_if_small(known), "value", "left")
     by_kind = labelled.groupBy("pattern", "kind").agg(
@@ -149,10 +154,11 @@ def _discover(graph: DataFrame, known: DataFrame, bootstrap: Bootstrap, scratch:
 
 
 def _spans(mentions: DataFrame, known: DataFrame) -> DataFrame:
-    well_formed = mentions.filter("kind IS NOT NULL").selectExpr("*", "1D confidence", "true formed")
-    others = mentions.filter("kind IS NULL").drop("kind").join(broadcast_if_small(known), "value")
-    found = well_formed.unionByName(others.selectExpr("*", "false formed"))
+    mentions = mentions.withColumn("well_formed", F.isnotnull("kind"))
+    certain = mentions.filter("well_formed").withColumn("confidence", F.lit(1.0))
+    others = mentions.filter("NOT well_formed").drop("kind")
+    found = certain.unionByName(others.join(broadcast_if_small(known), "value"))
     rank = F.array_position(F.lit(list(FORMATS)), F.col("kind"))
-    span = F.struct("start", "end", "kind", "confidence", F.col("formed").alias("well_formed"))
+    span = F.struct("start", "end", "kind", "confidence", "well_formed")
     in_order = F.sort_array(F.collect_list(F.struct("start", rank, span.alias("span"))))
     return found.groupBy("document").agg(in_order.span.alias("spans"))

@@ -37,9 +37,9 @@ def words_of(text: Column) -> Column:
 def find_mentions(docs: DataFrame) -> DataFrame:
     """Per mention: ``document``, ``start``, ``end``, ``kind``, ``value``, ``before``, ``after``.
 
-    Matches of one format are leftmost and do not overlap, and those that fail its check are dropped.
-    Other identifiers have a null ``kind`` and never overlap a well-formed one. Positions count code
-    points, the end excluded. ``before`` and ``after`` are the neighbouring words.
+    Matches of one format are leftmost and do not overlap, and those that fail its check are
+    dropped. Other identifiers have a null ``kind`` and never overlap a well-formed one. Positions
+    count code points, the end excluded. ``before`` and ``after`` are the neighbouring words.
     """
     kinds = F.lit([*FORMATS, None])
     expressions = F.lit([*FORMATS.values(), _IDENTIFIER])

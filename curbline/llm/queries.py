@@ -123,7 +123,8 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: counts and a checksum of its well-formed identifiers, and all spans found."""
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+        written = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(written, ",")
 
     def counted(kind: str) -> Column:
         return F.size(F.filter("base", lambda span: span.kind == kind)).cast("long")

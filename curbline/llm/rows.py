@@ -62,11 +62,12 @@ def with_offsets(frame: DataFrame, order: Column, amount: Column, scratch: Scrat
     so_far = Window.partitionBy("range_no").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
     offset = F.col("start") + F.sum(amount).over(so_far) - amount
     # There is one start per shuffle partition.
-    return ranged.join(F.broadcast(starts), "range_no").select(*frame.columns, offset.alias("offset"))
+    started = ranged.join(F.broadcast(starts), "range_no")
+    return started.select(*frame.columns, offset.alias("offset"))
 
 
 def distinct_documents(docs: DataFrame) -> DataFrame:
-    """One row for each pair of id and text, always the same. Unique ids cost no shuffle of texts."""
+    """One row for each pair of id and text, always the same. Unique ids shuffle no texts."""
     if docs.groupBy("doc_id").count().filter("count > 1").isEmpty():
         return docs
     ranked = docs.select(document_key().alias("key"), row_hash(docs, 0).alias("rank"), whole_row())

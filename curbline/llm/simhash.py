@@ -27,9 +27,8 @@ def simhashes(rows: DataFrame, keys: Sequence[str], parts: Sequence[str]) -> Dat
     """
     count = f"if(size(features) <= {_MOST_FEATURES}, size(features), 0)"
     starts = f"sequence(0, greatest({count} - 1, 0), {_FEATURES_PER_STEP})"
-    steps = rows.selectExpr(
-        *keys, "features", f"{count} AS voters", f"explode(if(size(features) > 0, {starts}, NULL)) at"
-    )
+    each_start = f"explode(if(size(features) > 0, {starts}, NULL)) AS at"
+    steps = rows.selectExpr(*keys, "features", f"{count} AS voters", each_start)
     slots = range(_FEATURES_PER_STEP)
     hashes = (f"if(at + {i} < voters, xxhash64(get(features, at + {i})), 0) AS h{i}" for i in slots)
     narrow = (
@@ -59,7 +58,7 @@ def block_keys(parts: Sequence[str], blocks: int) -> Column:
 
     def key(block: int) -> Column:
         bits = sum(1 << bit for bit in range(block, BITS_PER_PART * len(parts), blocks))
-        masks = (bits >> (BITS_PER_PART * part) & (2**BITS_PER_PART - 1) for part in range(len(parts)))
+        masks = ((bits >> BITS_PER_PART * part) % 2**BITS_PER_PART for part in range(len(parts)))
         return F.xxhash64(F.lit(block), *(F.col(p).bitwiseAND(m) for p, m in zip(parts, masks)))
 
     return F.array(*map(key, range(blocks)))

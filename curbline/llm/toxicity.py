@@ -6,8 +6,8 @@ fewest of them. Scoring reads whole texts and shuffles nothing.
 
 A null text scores as an empty one. Null labels and labels for a null id are ignored, and an id or a
 text with conflicting labels counts as toxic. A null language is a language of its own, and one with
-no labelled documents gets the threshold of all languages together. With no labels, or only one kind,
-every text gets the same score. Repeated rows all get their score, and no rows give no rows.
+no labelled documents gets the threshold of all languages together. With no labels, or only one
+kind, every text gets the same score. Repeated rows all get their score, and no rows give no rows.
 """
 
 from collections.abc import Iterator
@@ -38,8 +38,8 @@ class Training:
 
     The network is fitted on distinct whole texts of at most ``sample_bytes`` together, half of that
     for each label. A ``calibration_share`` of the texts is kept from it even if all would fit. A
-    language's threshold leans on the errors of all languages as if they were ``pooled_documents`` of
-    its own, which steadies languages with few labels.
+    language's threshold leans on the errors of all languages as if they were ``pooled_documents``
+    of its own, which steadies languages with few labels.
     """
 
     sample_bytes: int = 16 * 1024 * 1024
@@ -57,7 +57,7 @@ class ToxicityModel:
     default_threshold: float
 
     def judge(self, docs: DataFrame) -> DataFrame:
-        """Add ``score`` from 0 to 1, the language's ``threshold``, and whether it is ``rejected``."""
+        """Add a ``score`` from 0 to 1, the language's ``threshold`` and ``rejected``."""
         names = ("score", "threshold", "rejected")
         return unpack_row(self._judged(docs), **{name: F.col(name) for name in names})
 
@@ -77,8 +77,10 @@ class ToxicityModel:
         return scored.withColumn("rejected", F.expr("score >= threshold"))
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> ToxicityModel:
-    """Learn from documents with ``lang``, and ``labels`` with ``doc_id`` and ``toxic`` as 0 or 1."""
+def fit_toxicity(
+    docs: DataFrame, labels: DataFrame, training: Training = Training()
+) -> ToxicityModel:
+    """Learn from documents with ``lang``, and ``labels`` of ``doc_id`` and ``toxic`` (0 or 1)."""
     spark = docs.sparkSession
     with Scratch(spark, "toxicity") as scratch:
         labels = labels.groupBy("doc_id").agg(F.expr("max(int(int(toxic) > 0)) AS label")).dropna()
@@ -111,7 +113,7 @@ def _score(network: Broadcast) -> Column:
 
 
 def _choose_sample(labelled: DataFrame, training: Training, scratch: Scratch) -> DataFrame:
-    """``draw`` and ``label`` of the texts that come first by their draw, until a label's room is full."""
+    """``draw`` and ``label`` of the first texts by their draw, until a label's room is full."""
     room = training.sample_bytes // 2
     texts = scratch.store(
         labelled.filter(F.col("draw") < 1 - training.calibration_share)
@@ -140,9 +142,10 @@ def _calibrate(histogram: DataFrame, pooled_documents: int) -> tuple[DataFrame,
     lean = F.lit((pooled * pooled_documents / max(total, 1)).tolist())
     leaning = histogram.select("lang").distinct().select("lang", F.posexplode(lean))
     changes = histogram.groupBy("lang", "step").agg(change).union(leaning)
+    errors = F.sum("change").over(Window.partitionBy("lang").orderBy("step"))
     candidates = changes.filter(F.col("step") < THRESHOLD_STEPS - 1).select(
         "lang",
-        F.round(F.sum("change").over(Window.partitionBy("lang").orderBy("step")), 9).alias("errors"),
+        F.round(errors, 9).alias("errors"),
         ((F.col("step") + 1) / THRESHOLD_STEPS).alias("threshold"),
     )
     best = F.expr("min((errors, abs(threshold - 0.5), threshold)).threshold AS threshold")

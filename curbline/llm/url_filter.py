@@ -1,8 +1,8 @@
 """Allow and block rules for URLs that also hold for the aliases of a URL.
 
-Redirects and canonical links join URLs into groups, found as connected components. A URL that a rule
-fits gets that rule's verdict. Any other is blocked if a rule blocks one of its group, unless a rule
-explicitly allows one. Aliases count even if they are not among the pages themselves.
+Redirects and canonical links join URLs into groups, found as connected components. A URL that a
+rule fits gets that rule's verdict. Any other is blocked if a rule blocks one of its group, unless a
+rule explicitly allows one. Aliases count even if they are not among the pages themselves.
 
 A null URL, or one without ``://``, has an empty host and path, joins no group and is allowed.
 Repeated rows each get their verdict. No rows give no rows, and no rules allow everything.
@@ -66,7 +66,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, aliases: DataFrame) -> DataFr
 
 
 def _parts(url: Column) -> list[Column]:
-    return [host_of(url).alias("host"), path_of(url).alias("path"), address_of(url).alias("address")]
+    parts = {"host": host_of, "path": path_of, "address": address_of}
+    return [part(url).alias(name) for name, part in parts.items()]
 
 
 def _with_best_rule(urls: DataFrame, rules: DataFrame) -> DataFrame:
