@@ -55,13 +55,11 @@ class HashedTexts:
     @classmethod
     def of(cls, texts: pa.Array) -> "HashedTexts":
         """Lower-case and split at white space and punctuation. A null text is empty."""
-        encoded = texts.fill_null("").cast(pa.large_binary()).to_pylist()
-        spaced = [text.translate(_PLAIN_BYTES) for text in encoded]
-        words = split_words(pa.array(spaced, pa.string()))
-        plain = pc.utf8_lower(pc.utf8_trim(pa.array(words.vocabulary, pa.string()), _QUOTES))
-        vocabulary = plain.to_numpy(zero_copy_only=False)
-        letters = vocabulary.astype(f"U{PREFIX_LETTERS[-1]}").view(np.uint32)
-        features, rolled = [hash_words(vocabulary.tolist())], np.zeros(len(vocabulary), np.uint64)
+        words = split_words(_without_punctuation(texts))
+        plain = pc.utf8_lower(pc.utf8_trim(words.vocabulary, _QUOTES))
+        starts = pc.utf8_slice_codeunits(plain, 0, PREFIX_LETTERS[-1])
+        letters = np.asarray(starts).astype(f"U{PREFIX_LETTERS[-1]}").view(np.uint32)
+        features, rolled = [hash_words(plain)], np.zeros(len(plain), np.uint64)
         for length, letter in enumerate(letters.reshape(-1, PREFIX_LETTERS[-1]).T, start=1):
             rolled = scramble(rolled + letter)
             if length in PREFIX_LETTERS:
@@ -193,3 +191,8 @@ class TextCnn:
 def logistic(logits: np.ndarray | float) -> np.ndarray:
     """The probabilities for some log odds."""
     return (1 + np.tanh(np.divide(logits, 2))) / 2
+
+
+def _without_punctuation(texts: pa.Array) -> pa.Array:
+    encoded = texts.fill_null("").cast(pa.large_binary())
+    return pa.array((text.as_py().translate(_PLAIN_BYTES) for text in encoded), pa.string())

@@ -51,8 +51,9 @@ class TextEncoder:
         words = split_words(texts)
         if len(self._known) > CACHED_WORDS:
             self._known.clear()
-        self._learn([word for word in words.vocabulary if word not in self._known])
-        ids = pa.array([self._known[word] for word in words.vocabulary], pa.large_binary())
+        vocabulary = words.vocabulary.to_numpy(zero_copy_only=False).tolist()
+        self._learn([word for word in vocabulary if word not in self._known])
+        ids = pa.array([self._known[word] for word in vocabulary], pa.large_binary())
         by_text = pa.LargeListArray.from_arrays(words.bounds, ids.take(words.numbers))
         return pc.binary_join(by_text, pa.scalar(b"", ids.type)).to_pylist()
 

@@ -15,7 +15,7 @@ SLICE_BYTES = 4 * 1024 * 1024
 class Words(NamedTuple):
     """Text ``i`` consists of the words ``vocabulary[numbers[bounds[i] : bounds[i + 1]]]``."""
 
-    vocabulary: list[str]
+    vocabulary: pa.Array
     numbers: np.ndarray
     bounds: np.ndarray
 
@@ -27,11 +27,8 @@ def split_words(texts: pa.Array) -> Words:
     blanks = np.flatnonzero(~is_word.to_numpy(zero_copy_only=False))
     offsets = pieces.offsets.to_numpy()
     words = pieces.values.filter(is_word).dictionary_encode()
-    return Words(
-        words.dictionary.to_numpy(zero_copy_only=False).tolist(),
-        words.indices.to_numpy(),
-        offsets - np.searchsorted(blanks, offsets),
-    )
+    bounds = offsets - np.searchsorted(blanks, offsets)
+    return Words(words.dictionary, words.indices.to_numpy(), bounds)
 
 
 def text_slices(
@@ -45,9 +42,10 @@ def text_slices(
             yield batch.slice(start, end - start)
 
 
-def hash_words(words: list[str]) -> np.ndarray:
+def hash_words(words: pa.Array) -> np.ndarray:
     """A 64-bit hash of each word."""
-    return np.fromiter(map(xxh3_64_intdigest, map(str.encode, words)), np.uint64, len(words))
+    encoded = words.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxh3_64_intdigest, encoded), np.uint64, len(words))
 
 
 def scramble(values: np.ndarray) -> np.ndarray:

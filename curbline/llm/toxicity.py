@@ -129,6 +129,8 @@ def _choose_sample(labelled: DataFrame, training: Training, scratch: Scratch) ->
 
 def _train(sample: pa.Table, toxic_share: float | None, training: Training) -> TextCnn:
     texts = HashedTexts.of(sample["text"].combine_chunks())
+    # Arrow would hold on to its working memory all through the training.
+    pa.default_memory_pool().release_unused()
     return TextCnn(training.network).fit(texts, sample["label"].to_numpy(), toxic_share)
 
 
