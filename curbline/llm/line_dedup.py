@@ -58,23 +58,22 @@ def remove_repeated_lines(docs: DataFrame, matching: LineMatching = LineMatching
     docs = distinct_documents(docs)
     form = ["digest", "length", *matching.fingerprint]
     with Scratch(docs.sparkSession, "lines") as scratch:
-        lines = scratch.store(_fingerprinted_lines(docs, matching))
-        place = F.struct("document", "line_no")
-        forms = lines.groupBy(*form).agg(F.min(place).alias("first"), F.count("*").alias("copies"))
-        forms = scratch.store(forms.withColumn("node", F.monotonically_increasing_id()))
+        lines = _fingerprinted_lines(docs, matching)
+        lines = scratch.store(lines.withColumn("node", F.monotonically_increasing_id()))
+        forms = scratch.store(
+            lines.groupBy(*form).agg(F.min("node").alias("node"), F.count("*").alias("copies"))
+        )
         groups = link_buckets(
             _block_members(forms, matching),
             _may_be_similar(matching),
-            partial(_spelled_lines, docs, forms, scratch),
+            partial(_spelled_lines, docs, lines, scratch),
             partial(_are_similar, matching),
             scratch,
+            _is_no_chance_pair(matching),
         )
-        repeats = lines.join(group_keepers(forms, form, groups, scratch), form)
-        removed = scratch.keep(
-            repeats.filter(place != F.col("keeper"))
-            .groupBy("document")
-            .agg(F.sort_array(F.collect_list("line_no")).alias("removed"))
-        )
+        shared = group_keepers(forms.withColumn("first", F.col("node")), form, groups, scratch)
+        repeats = scratch.store(lines.join(shared, form).select("keeper", "document", "line_no"))
+        removed = scratch.keep(_all_but_first(repeats, scratch))
 
     rows = docs.select(whole_row(), document_key().alias("document"))
     rows = rows.join(broadcast_if_small(removed), "document", "left")
@@ -87,21 +86,22 @@ def remove_repeated_lines(docs: DataFrame, matching: LineMatching = LineMatching
     )
 
 
-def _words(line: Column) -> Column:
-    return F.array_remove(F.split(F.lower(line), _BETWEEN_WORDS), "")
+def _padded_words(line: Column) -> Column:
+    """The words between two empty ones, which is cheaper than removing those wherever they arise."""
+    return F.split(F.lower(F.concat(F.lit(" "), line, F.lit(" "))), _BETWEEN_WORDS)
 
 
 def _fingerprinted_lines(docs: DataFrame, matching: LineMatching) -> DataFrame:
     described = (
         docs.select(document_key().alias("document"), "text")
         .select("document", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-        .select("document", "line_no", _words(F.col("line")).alias("words"))
+        .select("document", "line_no", _padded_words(F.col("line")).alias("words"))
         .selectExpr(
             "document",
             "line_no",
             "xxhash64(words) AS digest",
-            "size(words) AS length",
-            "array_distinct(words) AS features",
+            "size(words) - 2 AS length",
+            "array_except(words, array('')) AS features",
         )
     )
     return simhashes(described, ["document", "line_no", "digest", "length"], matching.fingerprint)
@@ -116,28 +116,39 @@ def _block_members(forms: DataFrame, matching: LineMatching) -> DataFrame:
     )
 
 
-def _may_be_similar(matching: LineMatching) -> Column:
-    distance = F.expr(" + ".join(f"bit_count(a.{part} ^ b.{part})" for part in matching.fingerprint))
+def _are_few_bits(matching: LineMatching, difference: str) -> Column:
+    """Whether few enough bits differ, given SQL for the differing bits of a ``{part}``."""
+    counts = (f"bit_count({difference.format(part=part)})" for part in matching.fingerprint)
     most_bits = max(matching.max_bit_share * BITS_PER_PART * matching.parts, matching.blocks - 1)
+    return F.expr(" + ".join(counts)) <= most_bits
+
+
+def _is_no_chance_pair(matching: LineMatching) -> Column:
+    """Most shared blocks hold just two unrelated lines, which already shows as they are counted."""
+    return (F.count("*") > 2) | _are_few_bits(matching, "bit_xor({part})")
+
+
+def _may_be_similar(matching: LineMatching) -> Column:
     most_edits = matching.allowed_edits(F.greatest("a.length", "b.length"))
-    return (distance <= most_bits) & (F.expr("abs(a.length - b.length)") <= most_edits)
+    has_room = F.expr("abs(a.length - b.length)") <= most_edits
+    return _are_few_bits(matching, "a.{part} ^ b.{part}") & has_room
 
 
 def _spelled_lines(
-    docs: DataFrame, forms: DataFrame, scratch: Scratch, nodes: DataFrame
+    docs: DataFrame, lines: DataFrame, scratch: Scratch, nodes: DataFrame
 ) -> DataFrame:
     """Some distinct lines, each word hashed to one of a million characters, for ``levenshtein``."""
     wanted = scratch.store(
-        forms.join(nodes, "node")
-        .groupBy("first.document")
-        .agg(F.collect_list(F.struct("node", "first.line_no")).alias("wanted"))
+        lines.join(broadcast_if_small(scratch.store(nodes)), "node")
+        .groupBy("document")
+        .agg(F.collect_list(F.struct("node", "line_no")).alias("wanted"))
         .select("document", "wanted.node", "wanted.line_no")
     )
 
     def character(word: Column) -> Column:
         return F.lpad(F.hex(F.xxhash64(word).bitwiseAND(0xFFFFF) + 0x10000), 8, "0")
 
-    words = _words(F.col("line"))
+    words = F.array_remove(_padded_words(F.col("line")), "")
     spelled = F.decode(F.unhex(F.array_join(F.transform(words, character), "")), "UTF-32")
     return (
         docs.select(document_key().alias("document"), "text")
@@ -152,3 +163,11 @@ def _spelled_lines(
 def _are_similar(matching: LineMatching, left: Column, right: Column) -> Column:
     most_edits = matching.allowed_edits(F.greatest(F.length(left), F.length(right)))
     return F.call_function("levenshtein", left, right, most_edits) >= 0
+
+
+def _all_but_first(repeats: DataFrame, scratch: Scratch) -> DataFrame:
+    """Per ``document``, the lines to be ``removed`` because their group has an earlier one."""
+    place = F.struct("document", "line_no")
+    firsts = scratch.store(repeats.groupBy("keeper").agg(F.min(place).alias("first")))
+    later = repeats.join(firsts, "keeper").filter(place != F.col("first"))
+    return later.groupBy("document").agg(F.sort_array(F.collect_list("line_no")).alias("removed"))

@@ -30,18 +30,24 @@ def link_buckets(
     contents: Callable[[DataFrame], DataFrame],
     is_link: Callable[[Column, Column], Column],
     scratch: Scratch,
+    is_promising: Column | None = None,
 ) -> Components:
     """Connect the nodes that share a bucket and pass both tests.
 
     ``members`` has ``bucket``, ``node``, a ``priority`` that is highest for the likeliest original,
     and whatever ``may_link`` reads: the cheap test, over two members called ``a`` and ``b``.
     ``contents`` gives ``node`` and ``content`` for some nodes, and ``is_link`` compares two contents.
+    ``is_promising`` is an aggregate that may rule out a bucket in which no pair passes ``may_link``.
     """
     components, limit = Components(scratch), FIRST_LIMIT
     buckets = members.groupBy("bucket").agg(
-        F.count("*").alias("total"), F.max_by("node", "priority").alias("lead")
+        F.count("*").alias("total"),
+        F.max_by("node", "priority").alias("lead"),
+        (F.lit(True) if is_promising is None else is_promising).alias("promising"),
+    )
+    buckets = buckets.filter("total > 1 AND promising").selectExpr(
+        "bucket", "total", "lead", "lead AS main", "total - 1 AS outsiders"
     )
-    buckets = buckets.filter("total > 1").selectExpr("*", "lead AS main", "total - 1 AS outsiders")
     members = _with_pivots(components.label(members), scratch.store(buckets), limit, scratch)
     pairs = scratch.store(_pairs(members, may_link))
     compared = pairs.selectExpr("explode(array(a, b)) AS node")
