@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 
 CODEWORDS = 256
 
-_KMEANS_ROUNDS = 6
+_KMEANS_ITERATIONS = 6
 _ROWS_PER_STEP = 2048
 # Room for the rounding of single precision, in which the index works.
 _TOLERANCE = 1e-3
@@ -156,7 +156,7 @@ def _nearest(points: np.ndarray, centers: np.ndarray) -> np.ndarray:
 
 def _kmeans(points: np.ndarray, count: int, generator: np.random.Generator) -> np.ndarray:
     centers = generator.choice(points, min(count, len(points)), replace=False)
-    for _ in range(_KMEANS_ROUNDS):
+    for _ in range(_KMEANS_ITERATIONS):
         nearest = _nearest(points, centers)
         sizes = np.bincount(nearest, minlength=len(centers))
         sums = np.column_stack([np.bincount(nearest, axis, len(centers)) for axis in points.T])

@@ -31,10 +31,11 @@ class LineMatching:
     """Which lines count as the same.
 
     Edit similarity is 1 - (words inserted, deleted or replaced) / (words of the longer line). The
-    fingerprint has ``parts`` times 63 bits. Lines that differ in fewer bits than there are ``blocks``
-    are always compared, and others if they share a block and differ in at most ``max_bit_share`` of
-    the bits. More blocks find more distant lines. A block should keep about as many bits as the
-    number of distinct lines has, so raise ``parts`` along with ``blocks`` or with the corpus.
+    fingerprint has ``parts`` times 63 bits. Lines that differ in fewer bits than there are
+    ``blocks`` are always compared, and others if they share a block and differ in at most
+    ``max_bit_share`` of the bits. More blocks find more distant lines. A block should keep about as
+    many bits as the number of distinct lines has, so raise ``parts`` along with ``blocks`` or with
+    the corpus.
     """
 
     min_similarity: float = 0.8
@@ -87,7 +88,7 @@ def remove_repeated_lines(docs: DataFrame, matching: LineMatching = LineMatching
 
 
 def _padded_words(line: Column) -> Column:
-    """The words between two empty ones, which is cheaper than removing those wherever they arise."""
+    """A line's words between two empty ones, whether or not punctuation begins or ends it."""
     return F.split(F.lower(F.concat(F.lit(" "), line, F.lit(" "))), _BETWEEN_WORDS)
 
 
@@ -110,10 +111,9 @@ def _fingerprinted_lines(docs: DataFrame, matching: LineMatching) -> DataFrame:
 def _block_members(forms: DataFrame, matching: LineMatching) -> DataFrame:
     # A line so short that one more word is too many edits can only have exact copies.
     editable = forms.filter(matching.allowed_edits(F.col("length") + 1) > 0)
-    bucket = F.explode(block_keys(matching.fingerprint, matching.blocks))
-    return editable.select(
-        bucket.alias("bucket"), "node", F.col("copies").alias("priority"), "length", *matching.fingerprint
-    )
+    bucket = F.explode(block_keys(matching.fingerprint, matching.blocks)).alias("bucket")
+    priority = F.col("copies").alias("priority")
+    return editable.select(bucket, "node", priority, "length", *matching.fingerprint)
 
 
 def _are_few_bits(matching: LineMatching, difference: str) -> Column:
@@ -155,7 +155,7 @@ def _spelled_lines(
         .join(broadcast_if_small(wanted), "document")
         # Through a generator, a text is split once and not again for each wanted line.
         .select(F.explode(F.array(F.split("text", "\n"))).alias("lines"), "node", "line_no")
-        .selectExpr("inline(zip_with(node, line_no, (id, n) -> struct(id, lines[n]))) AS (node, line)")
+        .selectExpr("inline(zip_with(node, line_no, (id, n) -> (id, lines[n]))) AS (node, line)")
         .select("node", spelled.alias("content"))
     )
 

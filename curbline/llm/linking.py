@@ -1,10 +1,11 @@
 """Groups of similar items, from buckets of candidates, without making all pairs of a large bucket.
 
 The groups are exactly those that checking every pair in every bucket would give. But a pair that is
-already connected needs no check, so the work goes in rounds. Each round picks pivots in every bucket,
-checks them against the members of other groups there, and retires them. A bucket with few members
-outside its main group makes them all pivots and is settled. A crowded one gets only a few, which
-usually pull a crowd of near copies together, and more in each later round until nothing is left.
+already connected needs no check, so the work goes in passes. Each pass picks pivots in every
+bucket, checks them against the members of other groups there, and retires them. A bucket with few
+members outside its main group makes them all pivots and is settled. A crowded one gets only a few,
+which usually pull a crowd of near copies together, and more in each later pass until nothing is
+left.
 """
 
 from collections.abc import Callable, Sequence
@@ -17,7 +18,7 @@ from curbline.llm.rows import unit_draw
 from curbline.operators.joins import broadcast_if_small
 from curbline.runtime.workspace import Scratch
 
-# The first round settles buckets with so many outsiders, and each later round so many times more.
+# The first pass settles buckets with so many outsiders, and each later pass so many times more.
 FIRST_LIMIT = 6
 LIMIT_GROWTH = 32
 # A large bucket is compared with its pivots in slices of this many members, each in any task.
@@ -36,8 +37,9 @@ def link_buckets(
 
     ``members`` has ``bucket``, ``node``, a ``priority`` that is highest for the likeliest original,
     and whatever ``may_link`` reads: the cheap test, over two members called ``a`` and ``b``.
-    ``contents`` gives ``node`` and ``content`` for some nodes, and ``is_link`` compares two contents.
-    ``is_promising`` is an aggregate that may rule out a bucket in which no pair passes ``may_link``.
+    ``contents`` gives ``node`` and ``content`` for some nodes, and ``is_link`` compares two
+    contents. ``is_promising`` is an aggregate that may rule out a bucket in which no pair passes
+    ``may_link``.
     """
     components, limit = Components(scratch), FIRST_LIMIT
     buckets = members.groupBy("bucket").agg(
@@ -76,7 +78,8 @@ def group_keepers(
         F.min("first").alias("keeper"), F.sum("copies").alias("total")
     )
     shared = broadcast_if_small(scratch.store(groups.filter("total > 1").drop("total")))
-    return broadcast_if_small(scratch.store(grouped.join(shared, "component").select(*keys, "keeper")))
+    keepers = grouped.join(shared, "component").select(*keys, "keeper")
+    return broadcast_if_small(scratch.store(keepers))
 
 
 def _divided_buckets(members: DataFrame) -> DataFrame:
@@ -109,7 +112,8 @@ def _waiting(members: DataFrame) -> DataFrame:
 
 
 def _pairs(members: DataFrame, may_link: Column) -> DataFrame:
-    pivots = members.filter(F.col("pivot")).selectExpr("*", "explode(sequence(0, slices - 1)) slice")
+    every_slice = "explode(sequence(0, slices - 1)) AS slice"
+    pivots = members.filter(F.col("pivot")).selectExpr("*", every_slice)
     sliced = members.selectExpr("*", "pmod(xxhash64(node), slices) AS slice")
     unchecked = F.expr("a.component != b.component AND (NOT b.pivot OR a.node < b.node)")
     return (

@@ -3,8 +3,8 @@
 Well-formed emails, IP addresses, card numbers and phone numbers are the seeds. The words around any
 identifier make patterns such as ``call me at _``. In the graph of patterns and identifiers, a
 pattern earns confidence from the known identifiers of one kind that fill it, and a trusted pattern
-passes its kind on to the unknown ones. Those count as evidence in the next round. A phrase that is
-mostly followed by ordinary words, such as ``the _``, is never a pattern.
+passes its kind on to the unknown ones. Those count as evidence in the next iteration. A phrase that
+is mostly followed by ordinary words, such as ``the _``, is never a pattern.
 
 A null or empty text has no spans. Rows with the same id and text are one document, and each of them
 gets its spans. Ties between kinds go to the last in the alphabet. No rows give no rows.
@@ -31,8 +31,8 @@ class Bootstrap:
     At least ``min_coverage`` of its phrase's occurrences in the corpus must be at an identifier,
     and at least ``min_support`` distinct known identifiers of one kind must fill it. Its confidence
     is their summed confidence over all its identifiers plus ``prior``, where one of unknown kind
-    counts as ``unknown_weight``. Confidence fades from round to round, which together with
-    ``max_rounds`` keeps a kind from drifting.
+    counts as ``unknown_weight``. Confidence fades with every iteration, which together with
+    ``max_iterations`` keeps a kind from drifting.
     """
 
     min_coverage: float = 0.25
@@ -40,7 +40,7 @@ class Bootstrap:
     min_confidence: float = 0.6
     unknown_weight: float = 0.25
     prior: float = 0.5
-    max_rounds: int = 8
+    max_iterations: int = 8
 
 
 def find_personal_data(
@@ -61,7 +61,7 @@ def find_personal_data(
         known = given.dropna().groupBy("value").agg(F.max("kind").alias("kind"))
         known = scratch.store(known.withColumn("confidence", F.lit(1.0)))
         graph = scratch.store(_pattern_graph(distinct, mentions, bootstrap, scratch))
-        for _ in range(bootstrap.max_rounds):
+        for _ in range(bootstrap.max_iterations):
             discovered = _discover(graph, known, bootstrap, scratch)
             if discovered.isEmpty():
                 break
@@ -133,7 +133,7 @@ def _phrase_counts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 def _discover(
     graph: DataFrame, known: DataFrame, bootstrap: Bootstrap, scratch: Scratch
 ) -> DataFrame:
-    """One round: score the patterns, and give unknown identifiers the kind of their best one."""
+    """Score the patterns, and give unknown identifiers the kind of their best trusted one."""
     labelled = graph.join(broadcast_if_small(known), "value", "left")
     by_kind = labelled.groupBy("pattern", "kind").agg(
         F.count("*").alias("support"), F.sum("confidence").alias("evidence")

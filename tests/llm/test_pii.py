@@ -48,11 +48,11 @@ def test_well_formed_spans_are_those_of_the_plain_expressions(spark):
     assert spans == dict(enumerate(map(plain_spans, texts)))
 
 
-def test_patterns_discover_identifiers_round_by_round(spark, no_broadcast):
+def test_patterns_discover_identifiers_step_by_step(spark, no_broadcast):
     seeds = [f"+1 555 010 {1000 + n}" for n in range(12)]
     local = [f"(555) 020-{1000 + n}" for n in range(5)]
     texts = [f"Call me at {number}." for number in seeds + local]
-    # No seed ever follows this phrase, so it can earn trust only in the second round.
+    # No seed ever follows this phrase, so it can earn trust only in the second iteration.
     texts += [f"Hotline: {number}" for number in [*local, "555.030.1000"]]
     texts += [f"saw the {filler}" for filler in [*seeds, *prose("plain", 60).split()]]
     texts += [f"Patient no. P-{n}0042" for n in range(4)]
