@@ -5,6 +5,8 @@ the last return the columns of the documents. ``sf_dir`` is the data folder, whi
 labels.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from curbline.llm.minhash_dedup import drop_near_duplicates
 from curbline.llm.mixing import WORD, mix_sources, plan_mix
 from curbline.llm.queries import MIX, packed_pieces, read_corpus_table, toxicity_model
 from curbline.llm.rows import unpack_row, whole_row
+from curbline.runtime.session import get_session
 from curbline.sinks.outputs import OutputFolder
 
 
@@ -60,3 +63,11 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     for name, stage in STAGES:
         docs = output.table(name, stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="folder of the documents and labels tables")
+    parser.add_argument("--output", required=True, help="folder for the table of each stage")
+    args = parser.parse_args()
+    run(get_session(), args.data, args.output)
