@@ -54,6 +54,8 @@ def link_buckets(
     pairs = scratch.store(_pairs(members, may_link))
     compared = pairs.selectExpr("explode(array(a, b)) AS node")
     content = scratch.store(contents(compared.union(_waiting(members).select("node")).distinct()))
+    # Near copies compress so well that Spark would take their files for small enough to broadcast.
+    content = content.hint("merge")
     while True:
         both = pairs.join(content.toDF("a", "left"), "a").join(content.toDF("b", "right"), "b")
         components.link(both.filter(is_link(F.col("left"), F.col("right"))).select("a", "b"))

@@ -77,7 +77,8 @@ def near_duplicate_groups(docs: DataFrame, forest: LshForest = LshForest()) -> D
             .agg(F.min("document").alias("first"), F.count("*").alias("copies"), *alike)
             .withColumn("node", F.monotonically_increasing_id())
         )
-        shingles_of = partial(_shingles, docs, sets, forest, scratch)
+        texts = distinct_documents(docs.select("doc_id", "text"))
+        shingles_of = partial(_shingles, texts, sets, forest, scratch)
         regions = scratch.store(_search_trees(sets, forest))
         crowded = scratch.store(shingles_of(regions.filter("bucket IS NULL").select("node")))
         rare = scratch.store(_rarest_shingles(crowded, forest, scratch))

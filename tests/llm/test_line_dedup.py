@@ -94,6 +94,7 @@ def test_odd_rows(spark):
             (6, long),
             (7, prose("long", 20_000, w19999="changed")),
             (8, f"{prose('order', 30)}\n{reordered}"),
+            (9, "again\n-\n" * 20_000),
         ],
     )
     result = remove_repeated_lines(docs)
@@ -108,6 +109,7 @@ def test_odd_rows(spark):
         (6, long, []),
         (7, "", [0]),
         (8, f"{prose('order', 30)}\n{reordered}", []),
+        (9, "again\n" + "-\n" * 20_000, list(range(2, 40_000, 2))),
     ]
     assert_rows(result.select("doc_id", "text", "removed_lines"), expected)
     assert_columns_survive(result, docs, ["removed_lines"])
