@@ -26,7 +26,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove repeated lines, and the documents of which that leaves nothing."""
-    shortened = remove_repeated_lines(docs.select("doc_id", "text", whole_row()))
+    other_columns = whole_row().withField("text", F.lit("")).alias("row")
+    shortened = remove_repeated_lines(docs.select("doc_id", "text", other_columns))
     left = shortened.filter((F.size("removed_lines") == 0) | F.col("text").rlike(WORD))
     length = {"n_chars": F.length("text").cast("long")} if "n_chars" in docs.columns else {}
     return unpack_row(left, text=F.col("text"), **length)
