@@ -104,13 +104,12 @@ def test_flow_totals_fail_if_trips_are_lost(few_flows):
         flows.flow_totals(few_flows, expected_trips=4).collect()
 
 
-def test_layouts_must_exist_and_be_model_sized(spark, monkeypatch):
+def test_layouts_must_exist_and_be_model_sized(spark):
     centers = frame_of(spark, "zone_centers", [("a", n, 1.0, 2.0) for n in range(3)])
     with pytest.raises(ValueError, match="'b' has no centers"):
         layouts.load_layout(centers, "b")
-    monkeypatch.setattr(layouts, "MAX_CENTERS", 2)
     with pytest.raises(ValueError, match="More than 2"):
-        layouts.load_layout(centers, "a")
+        layouts.load_layout(centers, "a", max_centers=2)
 
 
 def test_no_layouts_give_no_flows(spark):

@@ -4,10 +4,16 @@ import re
 
 import pytest
 
+from curbline.clustering.fitting import fit_from_random_start
+from curbline.clustering.points import packed_points
 from curbline.functions.zones import MAX_INLINE_CENTERS, Zones
+from curbline.jobs.loading import enrich_trips
+from curbline.jobs.regions import report_maps_and_flows
 from curbline.operators.flows import with_zones
 from curbline.plans.catalog import named_queries
 from curbline.plans.inputs import Inputs
+from curbline.schemas import TRIPS
+from curbline.sinks.outputs import OutputFolder
 from curbline.sources.trip_csv import parse_trip_lines
 from tests.support import plan_of
 
@@ -67,6 +73,24 @@ def test_cleaning_and_column_pruning_reach_the_scan(spark, small_dir):
     assert columns.count(":") == 5
 
 
+def test_jobs_with_several_outputs_do_not_rescan_the_trips_for_each(spark, small_dir, tmp_path):
+    inputs, output = Inputs(spark, small_dir), OutputFolder(spark, tmp_path)
+    scans = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        scans.add(1)
+        return batches
+
+    trips = inputs.clean_trips().mapInArrow(counted, TRIPS)
+    enrich_trips(trips, inputs.table("weather"), output)
+    assert scans.value == 1
+    with packed_points(trips, "pickup") as pickups:
+        fit = fit_from_random_start(pickups)
+    assert scans.value == 2
+    report_maps_and_flows(trips, fit.zones, output)
+    assert scans.value == 3
+
+
 def test_the_longest_generated_methods_can_be_jit_compiled(spark, small_dir, configure):
     """The JVM interprets methods of over 8,000 bytes, which is more than ten times slower."""
     configure("spark.sql.adaptive.enabled", "false")

@@ -83,6 +83,19 @@ def test_before_the_first_delivery(spark, awkward_dir, tmp_path, name):
     assert getattr(streams, name)(spark, str(tmp_path)).collect() == []
 
 
+def test_a_late_reading_needs_no_ledger_folder_before_a_snapshot(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batch_tables, "SNAPSHOT_INTERVAL", 1)
+    (tmp_path / "weather.parquet").mkdir()
+    for name in ("first", "second"):
+        deliver(tmp_path, "trips", [trip(id=name)])
+        streams.stream_trip_weather_match(spark, str(tmp_path), tmp_path / "output")
+    for part in (tmp_path / "output" / "arrival_ledger" / "batch_no=0").glob("part-*"):
+        part.write_text("made unreadable for this test")
+    deliver(tmp_path, "weather", [{"source_row": 1, "obs_hour": "6/1/2016 12:00"}])
+    matches = streams.stream_trip_weather_match(spark, str(tmp_path), tmp_path / "output")
+    assert sorted(row.id for row in matches.collect()) == ["first", "second"]
+
+
 def test_text_files_are_ingested_in_several_batches(spark, small_dir, tmp_path, configure):
     configure(FILES_PER_BATCH_SETTING, 16)
     configure("spark.sql.files.maxPartitionBytes", 3000)
