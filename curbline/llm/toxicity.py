@@ -30,6 +30,9 @@ from curbline.runtime.workspace import Scratch
 THRESHOLD_STEPS = 200
 # A text costs the sample this much on top of its bytes, which also bounds the number of texts.
 _BYTES_PER_EXAMPLE = 256
+# Scores count as true probabilities with the weight of so many documents, which keeps a handful of
+# odd labels from dragging a threshold far from 0.5.
+_TRUSTED_DOCUMENTS = 20
 
 
 @dataclass(frozen=True)
@@ -135,22 +138,22 @@ def _train(sample: pa.Table, toxic_share: float | None, training: Training) -> T
 
 
 def _calibrate(histogram: DataFrame, pooled_documents: int) -> tuple[DataFrame, float]:
-    """The threshold with the fewest errors per language and overall; on ties the nearest to 0.5."""
+    """The threshold with the fewest errors, per language and overall."""
     # Raising the threshold past a step lets its toxic texts through and stops rejecting its clean.
     change = F.sum(F.expr("(2 * label - 1) * count")).alias("change")
     pooled, total = np.zeros(THRESHOLD_STEPS), 0
     for row in histogram.groupBy("step").agg(change, F.sum("count").alias("texts")).collect():
         pooled[row.step], total = row.change, total + row.texts
-    lean = F.lit((pooled * pooled_documents / max(total, 1)).tolist())
+    probabilities = (np.arange(THRESHOLD_STEPS) + 0.5) / THRESHOLD_STEPS
+    trust = (2 * probabilities - 1) * _TRUSTED_DOCUMENTS / THRESHOLD_STEPS
+    lean = F.lit((trust + pooled * min(1, pooled_documents / max(total, 1))).tolist())
     leaning = histogram.select("lang").distinct().select("lang", F.posexplode(lean))
     changes = histogram.groupBy("lang", "step").agg(change).union(leaning)
-    errors = F.sum("change").over(Window.partitionBy("lang").orderBy("step"))
     candidates = changes.filter(F.col("step") < THRESHOLD_STEPS - 1).select(
         "lang",
-        F.round(errors, 9).alias("errors"),
+        F.sum("change").over(Window.partitionBy("lang").orderBy("step")).alias("errors"),
         ((F.col("step") + 1) / THRESHOLD_STEPS).alias("threshold"),
     )
-    best = F.expr("min((errors, abs(threshold - 0.5), threshold)).threshold AS threshold")
-    overall = np.arange(1, THRESHOLD_STEPS) / THRESHOLD_STEPS
-    *_, default = min(zip(np.cumsum(pooled), abs(overall - 0.5), overall.tolist()))
+    best = F.min(F.struct("errors", "threshold")).threshold.alias("threshold")
+    default = (int(np.cumsum(trust + pooled)[:-1].argmin()) + 1) / THRESHOLD_STEPS
     return candidates.groupBy("lang").agg(best), default

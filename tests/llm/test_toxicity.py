@@ -15,6 +15,7 @@ from tests.support import assert_rows
 
 SCHEMA = "doc_id long, text string, lang string"
 LABELS = "doc_id long, toxic int"
+HISTOGRAM = "lang string, step long, label int, count long"
 VOCABULARY = invented_words("plain", 40)
 
 
@@ -73,12 +74,18 @@ def test_each_language_gets_the_threshold_that_parts_its_labels(spark):
     steps = [("shy", 20, 0), ("shy", 60, 1), (None, 150, 0), (None, 190, 1)]
     histogram = [(*step, 1000) for step in steps]
     histogram += [("usual", 10, 0, 9000), ("usual", 180, 1, 9000)]
-    counted = small_frame(spark, histogram, "lang string, step long, label int, count long")
+    counted = small_frame(spark, histogram, HISTOGRAM)
     thresholds, default = toxicity._calibrate(counted, pooled_documents=0)
     assert_rows(thresholds, [("shy", 0.3), (None, 0.755), ("usual", 0.5)])
     assert default == 0.3
 
 
+def test_one_mislabelled_document_moves_no_threshold(spark):
+    counted = small_frame(spark, [("xx", 2, 1, 1)], HISTOGRAM)
+    thresholds, default = toxicity._calibrate(counted, pooled_documents=200)
+    assert (thresholds.first().threshold, default) == (0.5, 0.5)
+
+
 def test_no_labels_and_no_documents(spark):
     nothing = documents(spark, [], SCHEMA)
     model = fit_toxicity(nothing, documents(spark, [], LABELS))
