@@ -10,6 +10,7 @@ document stays even if it loses every line. Rows with the same id and text are o
 out once; other ties between ids are broken by a hash of the text. No rows give no rows.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
@@ -78,15 +79,27 @@ def remove_repeated_lines(docs: DataFrame, matching: LineMatching = LineMatching
 
     rows = docs.select(whole_row(), document_key().alias("document"))
     rows = rows.join(broadcast_if_small(removed), "document", "left")
-    rows = rows.withColumn("lines", F.when(F.isnotnull("removed"), F.split("row.text", "\n")))
-    kept = F.expr("transform(array_except(sequence(0, size(lines) - 1), removed), n -> lines[n])")
+    text, numbers = F.col("row.text"), F.col("removed")
     return unpack_row(
         rows,
-        text=F.when(F.isnull("removed"), F.col("row.text")).otherwise(F.array_join(kept, "\n")),
-        removed_lines=F.coalesce("removed", F.array()),
+        text=F.when(numbers.isNull(), text).otherwise(_without_lines(text, numbers)),
+        removed_lines=F.coalesce(numbers, F.array()),
     )
 
 
+def _from_lines(text: Column, use: Callable[[Column], Column]) -> Column:
+    """Split a text once. As a column, the optimizer might repeat the split for every line read."""
+    return F.transform(F.array(F.split(text, "\n")), use)[0]
+
+
+def _without_lines(text: Column, numbers: Column) -> Column:
+    def rejoin(lines: Column) -> Column:
+        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), numbers)
+        return F.array_join(F.transform(kept, lambda number: lines[number]), "\n")
+
+    return _from_lines(text, rejoin)
+
+
 def _padded_words(line: Column) -> Column:
     """A line's words between two empty ones, whether or not punctuation begins or ends it."""
     return F.split(F.lower(F.concat(F.lit(" "), line, F.lit(" "))), _BETWEEN_WORDS)
@@ -145,6 +158,9 @@ def _spelled_lines(
         .select("document", "wanted.node", "wanted.line_no")
     )
 
+    def pick(lines: Column) -> Column:
+        return F.transform("line_no", lambda number: lines[number])
+
     def character(word: Column) -> Column:
         return F.lpad(F.hex(F.xxhash64(word).bitwiseAND(0xFFFFF) + 0x10000), 8, "0")
 
@@ -153,9 +169,8 @@ def _spelled_lines(
     return (
         docs.select(document_key().alias("document"), "text")
         .join(broadcast_if_small(wanted), "document")
-        # Through a generator, a text is split once and not again for each wanted line.
-        .select(F.explode(F.array(F.split("text", "\n"))).alias("lines"), "node", "line_no")
-        .selectExpr("inline(zip_with(node, line_no, (id, n) -> (id, lines[n]))) AS (node, line)")
+        .select("node", _from_lines(F.col("text"), pick).alias("line"))
+        .select(F.inline(F.arrays_zip("node", "line")))
         .select("node", spelled.alias("content"))
     )
 

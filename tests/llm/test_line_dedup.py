@@ -113,6 +113,7 @@ def test_odd_rows(spark):
     ]
     assert_rows(result.select("doc_id", "text", "removed_lines"), expected)
     assert_columns_survive(result, docs, ["removed_lines"])
+    assert {row.doc_id for row in result.filter("text = ''").collect()} == {4, 7}
 
 
 def test_the_similarity_threshold_is_inclusive_and_links_chain(spark):
