@@ -36,6 +36,8 @@ _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProv
 _STORE_DEFAULTS = {
     f"{_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
     f"{_STORE}.rocksdb.trackTotalNumberOfRows": "false",
+    # Otherwise every partition's store reserves megabytes of disk, however little it holds.
+    f"{_STORE}.rocksdb.allowFAllocate": "false",
     f"{_STORE}.rocksdb.boundedMemoryUsage": "true",
     f"{_STORE}.rocksdb.maxMemoryUsageMB": "256",
 }
