@@ -69,14 +69,14 @@ def deduplicate_stream(
     settings = {key: spark.conf.get(key, value) for key, value in _STORE_DEFAULTS.items()}
     session = side_session(spark, {**settings, f"{_STORE}.providerClass": _ROCKSDB})
     documents = stream_files(session, session.readStream.format("parquet").schema(schema), source)
+    hashed = documents.select("doc_id", digest(_normal_text()).alias("digest"), _locator())
     # The arrivals and the state both read this shuffle, so each text is hashed only once.
-    arrivals = documents.select(
-        "doc_id", digest(_normal_text()).alias("digest"), _locator().alias("locator")
-    ).repartition("locator")
+    hashed = hashed.select("digest", _precedence().alias("document")).repartition("document")
+    arrivals = hashed.select("document.doc_id", "digest", "document.locator")
     entries = (
-        arrivals.withColumn("seen_at", F.current_timestamp())
+        hashed.withColumn("seen_at", F.current_timestamp())
         .groupBy("digest")
-        .agg(F.min(F.struct("seen_at", _precedence().alias("document"))).document.alias("first"))
+        .agg(F.min(F.struct("seen_at", "document")).document.alias("first"))
     )
     changes = arrivals.unionByName(entries, allowMissingColumns=True)
 
@@ -103,7 +103,8 @@ def _file() -> Column:
 
 
 def _locator() -> Column:
-    return F.struct(_file().alias("file"), F.col("_metadata.row_index").alias("row"))
+    row = F.col("_metadata.row_index")
+    return F.struct(_file().alias("file"), row.alias("row")).alias("locator")
 
 
 def _precedence() -> Column:
@@ -129,7 +130,7 @@ def _checked(changes: DataFrame, delivered: DataFrame, scratch: Scratch) -> Data
 def _fetch(delivered: DataFrame, wanted: DataFrame) -> DataFrame:
     """The texts at some locators. Only the files that they name are opened."""
     files = [row.file for row in wanted.select("locator.file").distinct().collect()]
-    rows = delivered.filter(_file().isin(files)).select(_locator().alias("locator"), "text")
+    rows = delivered.filter(_file().isin(files)).select(_locator(), "text")
     found = rows.join(broadcast_if_small(wanted), "locator", "left_semi")
     return found.select("locator", _normal_text().alias("text"))
 
