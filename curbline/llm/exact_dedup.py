@@ -1,10 +1,10 @@
 """Exact deduplication of documents as they arrive, by a stateful stream.
 
 RocksDB state, which never expires, holds one entry per digest: the id of the first document seen
-with it, and that document's locator (file and row). It holds no text. When a digest hits, both texts
-are fetched through their locators and compared in full, so even a digest collision merges nothing.
-Delivered files must therefore stay where they are, unchanged. Copies of one text are combined inside
-each task before they reach the state.
+with it, and that document's locator (file and row). It holds no text. When a digest hits, both
+texts are fetched through their locators and compared in full, so even a digest collision merges
+nothing. Delivered files must therefore stay where they are, unchanged. Copies of one text are
+combined inside each task before they reach the state.
 
 Texts are equal if they are the same once each run of ASCII white space is one space. Null counts
 as empty. Every row counts, also one that repeats another's id, and exactly one row of each group
@@ -116,8 +116,9 @@ def _checked(changes: DataFrame, delivered: DataFrame, scratch: Scratch) -> Data
     entries = changes.filter("first IS NOT NULL").select("digest", "first")
     arrivals = scratch.store(changes.filter("first IS NULL").drop("first").join(entries, "digest"))
     hits = arrivals.selectExpr("locator", "first.locator AS earlier").filter("locator != earlier")
-    wanted = scratch.store(hits.selectExpr("explode(array(locator, earlier)) AS locator").distinct())
-    texts = scratch.store(_fetch(delivered, wanted))
+    wanted = hits.selectExpr("explode(array(locator, earlier)) AS locator").distinct()
+    # Copies compress so well that Spark would take their files for small enough to broadcast.
+    texts = _fetch(delivered, scratch.store(wanted), scratch).hint("merge")
     collisions = (
         hits.join(texts.toDF("locator", "other_text"), "locator")
         .join(texts.toDF("earlier", "text"), "earlier")
@@ -127,25 +128,30 @@ def _checked(changes: DataFrame, delivered: DataFrame, scratch: Scratch) -> Data
     return arrivals.join(broadcast_if_small(scratch.store(collisions)), "locator", "left")
 
 
-def _fetch(delivered: DataFrame, wanted: DataFrame) -> DataFrame:
+def _fetch(delivered: DataFrame, wanted: DataFrame, scratch: Scratch) -> DataFrame:
     """The texts at some locators. Only the files that they name are opened."""
     files = [row.file for row in wanted.select("locator.file").distinct().collect()]
     rows = delivered.filter(_file().isin(files)).select(_locator(), "text")
     found = rows.join(broadcast_if_small(wanted), "locator", "left_semi")
-    return found.select("locator", _normal_text().alias("text"))
+    texts = scratch.store(found.select("locator", _normal_text().alias("text")))
+    if missing := wanted.count() - texts.count():
+        raise FileNotFoundError(f"{missing} documents are no longer where they were delivered")
+    return texts
 
 
 def _groups(sightings: BatchTable) -> DataFrame:
     """Documents are a group if the state led them to the same entry and their bytes agree."""
     rows = sightings.read().withColumn("group", F.struct("first.locator", "other_text"))
-    groups = rows.groupBy("group").agg(F.min(_precedence()).alias("keeper"), F.count("*").alias("n"))
+    groups = rows.groupBy("group").agg(
+        F.min(_precedence()).alias("keeper"), F.count("*").alias("members")
+    )
     with Scratch(sightings.spark, "copies") as scratch:
-        copied = scratch.keep(groups.filter("n > 1"))
+        copied = scratch.keep(groups.filter("members > 1"))
     keeper = F.coalesce("keeper", _precedence())
     return rows.join(broadcast_if_small(copied), "group", "left").select(
         "doc_id",
         keeper.doc_id.alias("keep_id"),
-        F.coalesce("n", F.lit(1)).alias("group_size"),
+        F.coalesce("members", F.lit(1)).alias("group_size"),
         (keeper.locator == F.col("locator")).alias("kept"),
         "digest",
         "locator",

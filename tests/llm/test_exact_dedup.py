@@ -1,6 +1,7 @@
 from hashlib import sha256
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from curbline.llm.exact_dedup import deduplicate_stream
@@ -53,6 +54,14 @@ def test_colliding_digests_merge_nothing(take_in):
     assert_rows(verdicts(result), expected + [(3, 3, 2, True), (6, 3, 2, False)])
 
 
+def test_a_hit_that_cannot_be_checked_fails_the_job(tmp_path, take_in):
+    take_in([(1, "text")])
+    for file in (tmp_path / "in box").glob("part-*"):
+        file.unlink()
+    with pytest.raises(StreamingQueryException, match="no longer where"):
+        take_in([(2, "text")])
+
+
 def test_odd_rows(take_in):
     long = "word " * 500_000
     rows = [(None, None), (1, ""), (2, "\xa0"), (3, long), (3, long), (4, long + "!"), (None, "x")]
