@@ -3,6 +3,7 @@
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from itertools import islice
+from operator import attrgetter
 from typing import Any, NamedTuple
 
 import numpy as np
@@ -37,6 +38,18 @@ def cut_into_pieces(
                 yield Piece(doc_id, number, start, len(run), run.tobytes())
 
 
+def longest_first(pieces: Iterable[Piece], window_tokens: int) -> Iterator[Piece]:
+    """Reorder within windows of so many tokens, so that short pieces are left to fill the gaps."""
+    window, tokens = [], 0
+    for piece in pieces:
+        window.append(piece)
+        tokens += piece.length
+        if tokens >= window_tokens:
+            yield from sorted(window, key=attrgetter("length"), reverse=True)
+            window, tokens = [], 0
+    yield from sorted(window, key=attrgetter("length"), reverse=True)
+
+
 class OpenBins:
     """Bins by their free space. Bit ``n`` of a bitset tells whether any has ``n`` places free."""
 

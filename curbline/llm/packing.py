@@ -1,8 +1,8 @@
 """Packing documents into training sequences by bounded-space online best-fit.
 
 Every task tokenizes its documents and packs them as they come, with a fixed number of open bins, so
-no text is shuffled and memory does not grow with the input. The bins that tasks leave unfilled at
-their end are gathered and packed once more, so that many small partitions waste little room.
+nothing is shuffled and memory does not grow with the input. The bins that tasks leave unfilled at
+their end are read together and packed once more, so that many small partitions waste little room.
 
 A null or empty text is a document of the end token alone. Null and repeated ids pass through, and
 every repeated row is packed. Further columns are left out. No rows give no rows. Which pieces share
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from curbline.llm.kernels.bins import Piece, as_batches, best_fit, cut_into_pieces
+from curbline.llm.kernels.bins import Piece, as_batches, best_fit, cut_into_pieces, longest_first
 from curbline.llm.kernels.tokens import TextEncoder
 from curbline.runtime.workspace import Scratch
 
@@ -56,6 +56,8 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, packing: Packing = Pack
     spark = docs.sparkSession
     tokenizer = spark.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
     end_id, capacity = packing.end_id, packing.capacity
+    # Best-fit fills bins more than half, so the open bins can hold a window of this many tokens.
+    window = math.ceil(capacity * packing.open_bins / 2)
 
     def from_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[Piece]:
         for first in batches:
@@ -63,16 +65,15 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, packing: Packing = Pack
             yield from cut_into_pieces(chain([first], batches), encoder, end_id, capacity)
 
     def from_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[Piece]:
-        return (Piece(**row) for batch in batches for row in batch.to_pylist())
+        pieces = (Piece(**row) for batch in batches for row in batch.to_pylist())
+        return longest_first(pieces, window)
 
     with Scratch(spark, "packing") as scratch:
         texts = docs.select("doc_id", "text")
         packed = scratch.keep(_pack(texts, from_texts, packing, capacity * packing.slack, 0))
         loose = packed.filter("sequence_id IS NULL").select(*Piece._fields)
         (tokens,) = loose.agg(F.sum("length")).first()
-        # Best-fit fills bins more than half, so a lane this size never has to close one early.
-        lanes = math.ceil(2 * (tokens or 1) / (capacity * packing.open_bins))
-        gathered = loose.repartition(lanes).sortWithinPartitions(F.desc("length"), *Piece._fields)
+        gathered = loose.coalesce(math.ceil((tokens or 1) / window))
         repacked = scratch.keep(_pack(gathered, from_rows, packing, capacity, _SECOND_PASS))
     return packed.filter("sequence_id IS NOT NULL").unionByName(repacked)
 
