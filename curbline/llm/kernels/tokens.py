@@ -1,6 +1,6 @@
 """Token ids of whole texts, as little-endian unsigned 32-bit numbers."""
 
-import re
+from collections.abc import Callable
 from itertools import pairwise
 
 import numpy as np
@@ -14,8 +14,9 @@ TOKEN = np.dtype("<u4")
 CACHED_WORDS = 750_000
 
 _WORDS_PER_CALL = 500
-# Latin letters, then any punctuation that ends a clause.
-_PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)")
+# A plain word is made of Latin-1 letters, then any punctuation that ends a clause.
+_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x80), *range(0xC0, 0x100)])))
+_CLAUSE_ENDS = ".,;:!?"
 _PROBE = "  The CAFÉ's\tsign,\n\nrepainted... (in 2016)?! e.g. Straße; x \r\n"
 
 
@@ -30,7 +31,7 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[str, bytes] = {}
+        self._known = {"": b""}
         suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
         tokens = self._tokenizer.get_vocab().items() if suffix else ()
         self._word_ends = [number for token, number in tokens if token.endswith(suffix)]
@@ -48,24 +49,27 @@ class TextEncoder:
         return [np.array(numbers, TOKEN).tobytes() for numbers in ids]
 
     def _by_word(self, texts: pa.Array) -> list[bytes]:
-        words = split_words(texts)
-        if len(self._known) > CACHED_WORDS:
-            self._known.clear()
-        vocabulary = words.vocabulary.to_numpy(zero_copy_only=False).tolist()
-        self._learn([word for word in vocabulary if word not in self._known])
-        ids = pa.array([self._known[word] for word in vocabulary], pa.large_binary())
-        by_text = pa.LargeListArray.from_arrays(words.bounds, ids.take(words.numbers))
-        return pc.binary_join(by_text, pa.scalar(b"", ids.type)).to_pylist()
+        vocabulary, numbers, bounds = split_words(texts)
+        is_plain = pc.match_substring_regex(vocabulary, f"^[{_LETTERS}]+[{_CLAUSE_ENDS}]*$")
+        stems = pc.if_else(is_plain, pc.utf8_lower(pc.ascii_rtrim(vocabulary, _CLAUSE_ENDS)), "")
+        rests = pc.if_else(is_plain, pc.utf8_ltrim(vocabulary, _LETTERS), vocabulary)
+        parts = self._cached(stems, self._together), self._cached(rests, self._whole)
+        nothing = pa.scalar(b"", pa.large_binary())
+        ids = pc.binary_join_element_wise(*parts, nothing).take(numbers)
+        return pc.binary_join(pa.LargeListArray.from_arrays(bounds, ids), nothing).to_pylist()
 
-    def _learn(self, words: list[str]) -> None:
-        known = self._known
-        matches = map(_PLAIN_WORD.fullmatch, words)
-        plain = {match[0]: (match[1].lower(), match[2]) for match in matches if match}
-        stems = list({stem for stem, _ in plain.values() if stem not in known})
-        others = list({tail for _, tail in plain.values()}.union(set(words).difference(plain)))
-        known.update(zip(stems, self._together(stems)))
-        known.update(zip(others, self._whole(others)))
-        known.update({word: known[stem] + known[tail] for word, (stem, tail) in plain.items()})
+    def _cached(self, parts: pa.Array, encode: Callable[[list[str]], list[bytes]]) -> pa.Array:
+        """The ids of each part of a word. Only those not seen before are encoded."""
+        if len(self._known) > CACHED_WORDS:
+            self._known = {"": b""}
+        numbered = parts.dictionary_encode()
+        distinct = numbered.dictionary.to_numpy(zero_copy_only=False)
+        ids = pa.array(list(map(self._known.get, distinct)), pa.large_binary())
+        unseen = distinct[ids.is_null().to_numpy(zero_copy_only=False)].tolist()
+        learned = encode(unseen)
+        self._known.update(zip(unseen, learned))
+        ids = pc.replace_with_mask(ids, ids.is_null(), pa.array(learned, ids.type))
+        return ids.take(numbered.indices)
 
     def _together(self, stems: list[str]) -> list[bytes]:
         """Encode many words in few calls, and cut the ids apart at the word ends."""

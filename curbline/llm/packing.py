@@ -12,7 +12,6 @@ a sequence depends on the order and the splits of the input; the pieces themselv
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import chain
 from pathlib import Path
 
 import pyarrow as pa
@@ -22,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from curbline.llm.kernels import broadcast_model
 from curbline.llm.kernels.bins import Piece, as_batches, best_fit, cut_into_pieces, longest_first
 from curbline.llm.kernels.tokens import TextEncoder
 from curbline.runtime.workspace import Scratch
@@ -54,15 +54,14 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, packing: Packing = Pack
     ``tokenizer_file`` is a JSON file of the ``tokenizers`` library; it is sent to the executors.
     """
     spark = docs.sparkSession
-    tokenizer = spark.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
+    # A worker keeps a broadcast from task to task, and with it the words that it has encoded.
+    encoder = broadcast_model(spark, TextEncoder(Path(tokenizer_file).read_text(encoding="utf-8")))
     end_id, capacity = packing.end_id, packing.capacity
     # Best-fit fills bins more than half, so the open bins can hold a window of this many tokens.
     window = math.ceil(capacity * packing.open_bins / 2)
 
     def from_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[Piece]:
-        for first in batches:
-            encoder = TextEncoder(tokenizer.value)
-            yield from cut_into_pieces(chain([first], batches), encoder, end_id, capacity)
+        return cut_into_pieces(batches, encoder.value, end_id, capacity)
 
     def from_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[Piece]:
         pieces = (Piece(**row) for batch in batches for row in batch.to_pylist())
