@@ -101,8 +101,9 @@ def _search(
     count, width = vectors.agg(F.count("*"), F.mode("width", True)).first()
     if count == 0:
         return vectors.selectExpr("node", "copies AS links", "node AS root")
+    fitted = _fit(vectors, count, width, index)
     # A quantizer is never larger than twice its sample.
-    quantizer = broadcast_model(vectors.sparkSession, _fit(vectors, count, width, index))
+    quantizer = broadcast_model(vectors.sparkSession, Quantizer, fitted.centers, fitted.codebooks)
     reach = index.reach * math.sqrt(2 - 2 * min_cosine) / 2
     filed = scratch.store(_filed(vectors.drop("digest", "first"), quantizer, reach))
 

@@ -5,6 +5,8 @@ This code travels with the task, so executors do not need the library installed.
 
 import pickle
 import sys
+from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import SparkSession
@@ -12,14 +14,19 @@ from pyspark.sql import SparkSession
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def broadcast_model(spark: SparkSession, model: object) -> Broadcast:
-    """Send a model of bounded size to each executor once, together with the code of its class."""
-    return spark.sparkContext.broadcast(_WithCode(model))
+def broadcast_model(spark: SparkSession, build: Callable, *arguments: object) -> Broadcast:
+    """A model of bounded size, which each worker makes once as ``build(*arguments)`` and keeps."""
+    # A broadcast is pickled plainly, which would leave the code behind.
+    with_code = cloudpickle.dumps(_Call(build, arguments))
+    return spark.sparkContext.broadcast(_Call(pickle.loads, (with_code,)))
 
 
-class _WithCode:
-    def __init__(self, model: object):
-        self._pickled = cloudpickle.dumps(model)
+@dataclass(frozen=True)
+class _Call:
+    """Unpickles as the result of a call."""
+
+    function: Callable
+    arguments: tuple
 
     def __reduce__(self) -> tuple:
-        return pickle.loads, (self._pickled,)
+        return self.function, self.arguments

@@ -9,6 +9,7 @@ as in a line.
 import string
 from collections.abc import Iterator
 from dataclasses import dataclass
+from io import BytesIO
 from itertools import pairwise
 
 import numpy as np
@@ -23,6 +24,7 @@ _PUNCTUATION = string.punctuation.encode()
 _PLAIN_BYTES = bytes.maketrans(_PUNCTUATION, b" " * len(_PUNCTUATION)).lower()
 _QUOTES = "«»‹›„“”‚‘’¿¡…–—"
 _WINDOWS_PER_STEP = 8192
+_LEARNED = ("owners", "table", "filters", "offsets", "head", "intercept")
 _MIN_USES = 3
 # A word that marks label 1 still has this share of its uses in texts of label 0.
 _MARKER_LEAK = 0.02
@@ -99,6 +101,20 @@ class TextCnn:
         self.head = self._noise(len(widths), 0.1)
         self.intercept = 0.0
 
+    @classmethod
+    def restore(cls, network: Network, weights: bytes) -> "TextCnn":
+        """The classifier that gave these ``weights``."""
+        model = cls(network)
+        with np.load(BytesIO(weights)) as arrays:
+            vars(model).update(arrays)
+        return model
+
+    def weights(self) -> bytes:
+        """All that training has learned, as a compressed NumPy archive."""
+        archive = BytesIO()
+        np.savez_compressed(archive, **{name: getattr(self, name) for name in _LEARNED})
+        return archive.getvalue()
+
     def logits(self, texts: HashedTexts) -> np.ndarray:
         """The log odds of label 1 for each whole text."""
         vectors = self.table[self._rows(texts.features).T].sum(axis=0)

@@ -55,7 +55,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, packing: Packing = Pack
     """
     spark = docs.sparkSession
     # A worker keeps a broadcast from task to task, and with it the words that it has encoded.
-    encoder = broadcast_model(spark, TextEncoder(Path(tokenizer_file).read_text(encoding="utf-8")))
+    encoder = broadcast_model(spark, TextEncoder, Path(tokenizer_file).read_text(encoding="utf-8"))
     end_id, capacity = packing.end_id, packing.capacity
     # Best-fit fills bins more than half, so the open bins can hold a window of this many tokens.
     window = math.ceil(capacity * packing.open_bins / 2)

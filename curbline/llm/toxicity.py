@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from curbline.llm.kernels import broadcast_model
 from curbline.llm.kernels.text_cnn import HashedTexts, Network, TextCnn, logistic
@@ -84,8 +85,7 @@ def fit_toxicity(
     docs: DataFrame, labels: DataFrame, training: Training = Training()
 ) -> ToxicityModel:
     """Learn from documents with ``lang``, and ``labels`` of ``doc_id`` and ``toxic`` (0 or 1)."""
-    spark = docs.sparkSession
-    with Scratch(spark, "toxicity") as scratch:
+    with Scratch(docs.sparkSession, "toxicity") as scratch:
         labels = labels.groupBy("doc_id").agg(F.expr("max(int(int(toxic) > 0)) AS label")).dropna()
         labelled = scratch.store(
             docs.select("doc_id", "lang", text_or_empty().alias("text"))
@@ -93,9 +93,9 @@ def fit_toxicity(
             .withColumn("draw", unit_draw(training.network.seed, "text"))
         )
         chosen = broadcast_if_small(scratch.store(_choose_sample(labelled, training, scratch)))
-        sample = labelled.select("draw", "text").join(chosen, "draw").distinct().toArrow()
+        sample = labelled.select("draw", "text").join(chosen, "draw").distinct()
         (toxic_share,) = labelled.agg(F.avg("label")).first()
-        network = broadcast_model(spark, _train(sample.sort_by("draw"), toxic_share, training))
+        network = _train(sample, toxic_share, training.network)
 
         unseen = labelled.join(chosen, "draw", "left_anti")
         step = F.least(F.floor(_score(network) * THRESHOLD_STEPS), F.lit(THRESHOLD_STEPS - 1))
@@ -130,11 +130,20 @@ def _choose_sample(labelled: DataFrame, training: Training, scratch: Scratch) ->
     return placed.filter(filled <= room).select("draw", "label")
 
 
-def _train(sample: pa.Table, toxic_share: float | None, training: Training) -> TextCnn:
-    texts = HashedTexts.of(sample["text"].combine_chunks())
-    # Arrow would hold on to its working memory all through the training.
-    pa.default_memory_pool().release_unused()
-    return TextCnn(training.network).fit(texts, sample["label"].to_numpy(), toxic_share)
+def _train(sample: DataFrame, toxic_share: float | None, network: Network) -> Broadcast:
+    """Fit the bounded sample in a task, so that only the weights ever leave the executors."""
+
+    def train(examples: pa.Table) -> pa.Table:
+        examples = examples.sort_by("draw")
+        texts = HashedTexts.of(examples["text"].combine_chunks())
+        model = TextCnn(network).fit(texts, examples["label"].to_numpy(), toxic_share)
+        return pa.table({"weights": [model.weights()]})
+
+    trained = sample.groupBy().applyInArrow(train, "weights binary").toArrow()
+    if not len(trained):
+        trained = train(to_arrow_schema(sample.schema).empty_table())
+    (weights,) = trained["weights"].to_pylist()
+    return broadcast_model(sample.sparkSession, TextCnn.restore, network, weights)
 
 
 def _calibrate(histogram: DataFrame, pooled_documents: int) -> tuple[DataFrame, float]:

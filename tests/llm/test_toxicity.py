@@ -62,12 +62,17 @@ def test_odd_rows_are_scored_on_their_whole_text_alone(spark):
 
 def test_the_sample_is_bounded_and_independent_of_partitioning(spark, monkeypatch):
     train, samples = toxicity._train, []
-    monkeypatch.setattr(toxicity, "_train", lambda *args: samples.append(args[0]) or train(*args))
+
+    def recorded(sample, *settings):
+        samples.append(sorted(sample.collect()))
+        return train(sample, *settings)
+
+    monkeypatch.setattr(toxicity, "_train", recorded)
     docs, labels = labelled(spark)
     for layout in (docs, docs.repartition(3)):
         fit_toxicity(layout, labels, Training(sample_bytes=7200, network=Network(min_steps=10)))
-    assert samples[0].equals(samples[1])
-    assert sorted(samples[0]["label"].to_pylist()) == [0] * 10 + [1] * 10
+    assert samples[0] == samples[1]
+    assert sorted(row.label for row in samples[0]) == [0] * 10 + [1] * 10
 
 
 def test_each_language_gets_the_threshold_that_parts_its_labels(spark):
