@@ -1,10 +1,14 @@
 """Removing lines that repeat anywhere in the corpus, exactly or nearly.
 
 A line is normalised to its lower-cased words of letters and digits. Equal lines are combined first,
-so boilerplate counts once. The SimHash of each distinct line is cut into blocks, and lines that
-share a block are candidates. They are linked if their edit similarity, counted in words, is high
+so boilerplate counts once. Two lines are linked if their edit similarity, counted in words, is high
 enough. Of each connected group the first occurrence stays: smallest id, then earliest line.
 
+The groups are those of comparing all pairs. An edit spoils only the few grams, or runs of words,
+that touch it, so similar lines share a known number of grams. Lines with fewer grams that recur
+anywhere are set aside. The others are candidates if they share a block of their SimHash, as the
+closest copies do, or one of their rarest word pairs, as all similar lines do.
+
 Lines end at ``\\n``. Those without a word always stay, so a null or empty text is unchanged. A
 document stays even if it loses every line. Rows with the same id and text are one document and come
 out once; other ties between ids are broken by a hash of the text. No rows give no rows.
@@ -13,9 +17,9 @@ out once; other ties between ids are broken by a hash of the text. No rows give
 from collections.abc import Callable
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import partial
+from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbline.llm.linking import group_keepers, link_buckets
@@ -25,6 +29,13 @@ from curbline.operators.joins import broadcast_if_small
 from curbline.runtime.workspace import Scratch
 
 _BETWEEN_WORDS = r"[^a-z\p{L}\p{M}\p{N}]++"
+_FORM = ["digest", "second_digest", "length"]
+# Long grams seldom recur by chance, so they rule out most lines.
+_SIEVE_WORDS = 4
+# All grams together take more disk than the corpus, so they are shuffled a share at a time.
+_SIEVE_SHARES = 2
+# Similar lines share most of their short grams, so a common passage alone makes few candidates.
+_BUCKET_WORDS = 2
 
 
 @dataclass(frozen=True)
@@ -32,11 +43,10 @@ class LineMatching:
     """Which lines count as the same.
 
     Edit similarity is 1 - (words inserted, deleted or replaced) / (words of the longer line). The
-    fingerprint has ``parts`` times 63 bits. Lines that differ in fewer bits than there are
-    ``blocks`` are always compared, and others if they share a block and differ in at most
-    ``max_bit_share`` of the bits. More blocks find more distant lines. A block should keep about as
-    many bits as the number of distinct lines has, so raise ``parts`` along with ``blocks`` or with
-    the corpus.
+    other settings shape the search, never its result. The fingerprint has ``parts`` times 63 bits,
+    and proposes the lines that share one of its ``blocks`` and differ in at most ``max_bit_share``
+    of the bits. A block should keep about as many bits as the number of distinct lines has, so
+    raise ``parts`` along with ``blocks`` or with the corpus.
     """
 
     min_similarity: float = 0.8
@@ -44,37 +54,61 @@ class LineMatching:
     blocks: int = 5
     max_bit_share: float = 0.25
 
+    def __post_init__(self):
+        if not 0 < self.min_similarity <= 1:
+            raise ValueError("min_similarity must be above 0 and at most 1")
+
     @property
     def fingerprint(self) -> list[str]:
         """The columns of a fingerprint."""
         return [f"simhash_{part}" for part in range(self.parts)]
 
+    @property
+    def edit_share(self) -> Fraction:
+        """The most edits per word of the longer line."""
+        return 1 - Fraction(str(self.min_similarity))
+
     def allowed_edits(self, words: Column) -> Column:
         """The most edits between similar lines, if the longer has so many words."""
-        share = 1 - Fraction(str(self.min_similarity))
+        share = self.edit_share
         return F.floor(words.cast("long") * share.numerator / share.denominator).cast("int")
 
+    def gram_width(self, most: int) -> int:
+        """The widest grams, of up to ``most`` words, that the allowed edits cannot all spoil."""
+        return max(width for width in range(1, most + 1) if width * self.edit_share < 1)
+
+    def are_enough(self, grams: Column, words: Column, width: int) -> Column:
+        """Whether a line of so many words can be similar to one with which it shares so many grams.
+
+        The longer of the two has ``words + width - 1`` grams or more, and an edit spoils ``width``.
+        """
+        top, bottom = (1 - width * self.edit_share).as_integer_ratio()
+        return grams - (width - 1) >= words.cast("long") * top / bottom
+
 
 def remove_repeated_lines(docs: DataFrame, matching: LineMatching = LineMatching()) -> DataFrame:
     """The documents with their ``text`` shortened, and the numbers of the ``removed_lines``."""
     docs = distinct_documents(docs)
-    form = ["digest", "length", *matching.fingerprint]
     with Scratch(docs.sparkSession, "lines") as scratch:
-        lines = _fingerprinted_lines(docs, matching)
-        lines = scratch.store(lines.withColumn("node", F.monotonically_increasing_id()))
+        lines = _normalised_lines(docs).withColumn("node", F.monotonically_increasing_id())
+        lines = scratch.store(lines).filter("length > 0")
         forms = scratch.store(
-            lines.groupBy(*form).agg(F.min("node").alias("node"), F.count("*").alias("copies"))
+            lines.groupBy(*_FORM).agg(F.min("node").alias("node"), F.count("*").alias("copies"))
+        )
+        suspects = scratch.store(_suspects(lines, forms, matching, scratch))
+        members = _block_members(suspects, matching).unionByName(
+            _rare_gram_members(suspects, matching, scratch), allowMissingColumns=True
         )
         groups = link_buckets(
-            _block_members(forms, matching),
+            scratch.store(members),
             _may_be_similar(matching),
-            partial(_spelled_lines, docs, lines, scratch),
+            partial(_spelled_lines, suspects),
             partial(_are_similar, matching),
             scratch,
             _is_no_chance_pair(matching),
         )
-        shared = group_keepers(forms.withColumn("first", F.col("node")), form, groups, scratch)
-        repeats = scratch.store(lines.join(shared, form).select("keeper", "document", "line_no"))
+        shared = group_keepers(forms.withColumn("first", F.col("node")), _FORM, groups, scratch)
+        repeats = scratch.store(lines.join(shared, _FORM).select("keeper", "document", "line_no"))
         removed = scratch.keep(_all_but_first(repeats, scratch))
 
     rows = docs.select(whole_row(), document_key().alias("document"))
@@ -105,8 +139,8 @@ def _padded_words(line: Column) -> Column:
     return F.split(F.lower(F.concat(F.lit(" "), line, F.lit(" "))), _BETWEEN_WORDS)
 
 
-def _fingerprinted_lines(docs: DataFrame, matching: LineMatching) -> DataFrame:
-    described = (
+def _normalised_lines(docs: DataFrame) -> DataFrame:
+    return (
         docs.select(document_key().alias("document"), "text")
         .select("document", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
         .select("document", "line_no", _padded_words(F.col("line")).alias("words"))
@@ -114,19 +148,85 @@ def _fingerprinted_lines(docs: DataFrame, matching: LineMatching) -> DataFrame:
             "document",
             "line_no",
             "xxhash64(words) AS digest",
+            "hash(words) AS second_digest",
             "size(words) - 2 AS length",
-            "array_except(words, array('')) AS features",
+            "trim(concat_ws(' ', words)) AS line",
         )
     )
-    return simhashes(described, ["document", "line_no", "digest", "length"], matching.fingerprint)
 
 
-def _block_members(forms: DataFrame, matching: LineMatching) -> DataFrame:
+def _grams(lines: DataFrame, width: int) -> DataFrame:
+    """A row with the hash of each ``gram``, including those that overhang an end of the line."""
+    words = ", ".join(f"get(words, at + {offset})" for offset in range(width))
+    return (
+        lines.withColumn("words", F.split("line", " "))
+        .withColumn("at", F.expr(f"explode(sequence({1 - width}, size(words) - 1))"))
+        .withColumn("gram", F.expr(f"xxhash64(at < 0, {words})"))
+        .drop("line", "words", "at")
+    )
+
+
+def _count_recurring(grams: DataFrame, scratch: Scratch) -> DataFrame:
+    """Per ``node``, the ``count`` of its grams that occur more than once."""
+
+    def recurring(share: int) -> DataFrame:
+        return scratch.store(
+            grams.filter(F.pmod("gram", F.lit(_SIEVE_SHARES)) == share)
+            .withColumn("occurrences", F.count("*").over(Window.partitionBy("gram")))
+            .filter("occurrences > 1")
+            .select("node")
+        )
+
+    return reduce(DataFrame.union, map(recurring, range(_SIEVE_SHARES))).groupBy("node").count()
+
+
+def _suspects(
+    lines: DataFrame, forms: DataFrame, matching: LineMatching, scratch: Scratch
+) -> DataFrame:
+    """The distinct lines with enough recurring grams to be similar to another."""
     # A line so short that one more word is too many edits can only have exact copies.
     editable = forms.filter(matching.allowed_edits(F.col("length") + 1) > 0)
+    firsts = broadcast_if_small(forms.filter("copies > 1").selectExpr(*_FORM, "node AS first"))
+    distinct = (
+        lines.join(firsts, _FORM, "left")
+        .filter("first IS NULL OR node = first")
+        .select("node", "line")
+    )
+    width = matching.gram_width(_SIEVE_WORDS)
+    counts = _count_recurring(_grams(distinct, width), scratch)
+    passed = scratch.store(
+        editable.join(counts, "node")
+        .filter(matching.are_enough(F.col("count"), F.col("length"), width))
+        .select("node", "length", "copies")
+    )
+    return lines.select("node", "line").join(broadcast_if_small(passed), "node")
+
+
+def _block_members(lines: DataFrame, matching: LineMatching) -> DataFrame:
+    described = lines.withColumn("features", F.array_distinct(F.split("line", " ")))
+    hashed = simhashes(described, ["node", "length", "copies"], matching.fingerprint)
     bucket = F.explode(block_keys(matching.fingerprint, matching.blocks)).alias("bucket")
     priority = F.col("copies").alias("priority")
-    return editable.select(bucket, "node", priority, "length", *matching.fingerprint)
+    return hashed.select(bucket, "node", priority, "length", *matching.fingerprint)
+
+
+def _rare_gram_members(lines: DataFrame, matching: LineMatching, scratch: Scratch) -> DataFrame:
+    """Prefix filtering: the grams that could be the rarest one a line shares with a similar line.
+
+    ``rest`` counts a line's grams from that one on, rarest first, and so bounds the overlap.
+    """
+    width = matching.gram_width(_BUCKET_WORDS)
+    grams = _grams(lines, width)
+    recurring = scratch.store(grams.groupBy("gram").count().filter("count > 1"))
+    commonest_first = Window.partitionBy("node").orderBy(F.desc("count"), "gram")
+    return (
+        grams.join(recurring.hint("merge"), "gram")
+        .withColumn("rest", F.row_number().over(commonest_first))
+        .filter(matching.are_enough(F.col("rest"), F.col("length"), width))
+        .groupBy("node", "length", "copies", "gram")
+        .agg(F.max("rest").alias("rest"))
+        .selectExpr("gram AS bucket", "node", "copies AS priority", "length", "rest")
+    )
 
 
 def _are_few_bits(matching: LineMatching, difference: str) -> Column:
@@ -138,41 +238,27 @@ def _are_few_bits(matching: LineMatching, difference: str) -> Column:
 
 def _is_no_chance_pair(matching: LineMatching) -> Column:
     """Most shared blocks hold just two unrelated lines, which already shows as they are counted."""
-    return (F.count("*") > 2) | _are_few_bits(matching, "bit_xor({part})")
+    is_gram = F.count("rest") > 0
+    return is_gram | (F.count("*") > 2) | _are_few_bits(matching, "bit_xor({part})")
 
 
 def _may_be_similar(matching: LineMatching) -> Column:
-    most_edits = matching.allowed_edits(F.greatest("a.length", "b.length"))
-    has_room = F.expr("abs(a.length - b.length)") <= most_edits
-    return _are_few_bits(matching, "a.{part} ^ b.{part}") & has_room
+    longer, width = F.greatest("a.length", "b.length"), matching.gram_width(_BUCKET_WORDS)
+    has_room = F.expr("abs(a.length - b.length)") <= matching.allowed_edits(longer)
+    in_block = _are_few_bits(matching, "a.{part} ^ b.{part}")
+    on_gram = matching.are_enough(F.least("a.rest", "b.rest"), longer, width)
+    return has_room & F.when(F.isnull("a.rest"), in_block).otherwise(on_gram)
 
 
-def _spelled_lines(
-    docs: DataFrame, lines: DataFrame, scratch: Scratch, nodes: DataFrame
-) -> DataFrame:
+def _spelled_lines(lines: DataFrame, nodes: DataFrame) -> DataFrame:
     """Some distinct lines, each word hashed to one of a million characters, for ``levenshtein``."""
-    wanted = scratch.store(
-        lines.join(broadcast_if_small(scratch.store(nodes)), "node")
-        .groupBy("document")
-        .agg(F.collect_list(F.struct("node", "line_no")).alias("wanted"))
-        .select("document", "wanted.node", "wanted.line_no")
-    )
-
-    def pick(lines: Column) -> Column:
-        return F.transform("line_no", lambda number: lines[number])
 
     def character(word: Column) -> Column:
         return F.lpad(F.hex(F.xxhash64(word).bitwiseAND(0xFFFFF) + 0x10000), 8, "0")
 
-    words = F.array_remove(_padded_words(F.col("line")), "")
+    words = F.split("line", " ")
     spelled = F.decode(F.unhex(F.array_join(F.transform(words, character), "")), "UTF-32")
-    return (
-        docs.select(document_key().alias("document"), "text")
-        .join(broadcast_if_small(wanted), "document")
-        .select("node", _from_lines(F.col("text"), pick).alias("line"))
-        .select(F.inline(F.arrays_zip("node", "line")))
-        .select("node", spelled.alias("content"))
-    )
+    return lines.join(nodes, "node").select("node", spelled.alias("content"))
 
 
 def _are_similar(matching: LineMatching, left: Column, right: Column) -> Column:

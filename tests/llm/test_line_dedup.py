@@ -1,6 +1,7 @@
 import random
 import struct
 
+import pytest
 import regex
 from xxhash import xxh64_intdigest
 
@@ -39,11 +40,7 @@ def edit_distance(left, right) -> int:
 
 
 def are_linked(left, right) -> bool:
-    (words, bits), (other_words, other_bits) = left, right
-    differing = [bit for bit in range(126) if (bits ^ other_bits) >> bit & 1]
-    if len(differing) > 31 or len({bit % 5 for bit in differing}) == 5:
-        return False
-    return 5 * edit_distance(words, other_words) <= max(len(words), len(other_words))
+    return 5 * edit_distance(left, right) <= max(len(left), len(right))
 
 
 def test_packed_counters_give_the_plain_simhash(spark):
@@ -63,7 +60,7 @@ def test_against_all_pairs_of_lines(spark, no_broadcast):
 
     texts = [[variant(edits.randrange(8)) for _ in range(5)] for _ in range(50)]
     lines = {
-        (doc_id, n): (words := regex.findall(r"[\p{L}\p{N}]+", line.lower()), plain_simhash(words))
+        (doc_id, n): regex.findall(r"[\p{L}\p{N}]+", line.lower())
         for doc_id, text in enumerate(texts)
         for n, line in enumerate(text)
     }
@@ -74,7 +71,7 @@ def test_against_all_pairs_of_lines(spark, no_broadcast):
     ]
     result = remove_repeated_lines(documents(spark, enumerate(map("\n".join, texts))))
     assert_rows(result.select("doc_id", "text"), expected)
-    assert len(set(first.values())) < 0.6 * len({tuple(words) for words, _ in lines.values()})
+    assert len(set(first.values())) < 0.6 * len({tuple(words) for words in lines.values()})
 
 
 def test_odd_rows(spark):
@@ -123,5 +120,35 @@ def test_the_similarity_threshold_is_inclusive_and_links_chain(spark):
     assert result.first().removed_lines == [1, 2]
 
 
+def test_the_defaults_find_lines_with_the_most_edits_spread_evenly(spark):
+    edits = {"replace": lambda word: "new", "drop": lambda word: "", "add": "{} new".format}
+    texts = []
+    for length in (5, 6, 9, 10, 14, 20, 50, 200):
+        for kind, edit in edits.items():
+            step = 4 if kind == "add" else 5
+            for start in range(step):
+                words = invented_words((length, kind, start), length)
+                places = range(start, length // step * step, step)
+                edited = [edit(word) if n in places else word for n, word in enumerate(words)]
+                texts.append(" ".join(words) + "\n" + " ".join(edited))
+    result = remove_repeated_lines(documents(spark, enumerate(texts)))
+    assert [row.removed_lines for row in result.collect()] == [[1]] * len(texts)
+
+
+@pytest.mark.parametrize("percent", [50, 70, 80])
+def test_lines_of_few_different_words_against_all_pairs(spark, percent):
+    draws = random.Random(percent)
+    vocabulary = invented_words("few", {50: 12, 70: 4, 80: 3}[percent])
+    lines = {n: draws.choices(vocabulary, k=draws.randint(1, 14)) for n in range(150)}
+
+    def are_similar(left, right) -> bool:
+        return 100 * edit_distance(left, right) <= (100 - percent) * max(len(left), len(right))
+
+    first = groups_of_all_pairs(lines, are_similar)
+    docs = documents(spark, [(0, "\n".join(map(" ".join, lines.values())))])
+    result = remove_repeated_lines(docs, LineMatching(min_similarity=percent / 100))
+    assert result.first().removed_lines == [n for n in lines if first[n] != n]
+
+
 def test_no_documents(spark):
     assert remove_repeated_lines(documents(spark, [])).collect() == []
