@@ -156,6 +156,22 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, data_dir, corpus, tmp_pa
     assert sorted(pieces[pieces.piece == 0].doc_id) == sorted(mixed.doc_id)
 
 
+def test_no_line_of_a_near_copy_survives_the_pipeline(spark, tmp_path):
+    # Made up for the test: ten originals, and copies with one or two words changed in every line.
+    def text(family: int, changes: int) -> str:
+        changed = {f"w{2 + 5 * n}": f"edit{changes}" for n in range(changes)}
+        return "\n".join(prose((family, size), size, **changed) for size in (10, 15, 25, 40, 60))
+
+    rows = [(n, text(n % 10, n // 10), "xx", "web") for n in range(30)]
+    schema = "doc_id long, text string, lang string, source string"
+    documents(spark, rows, schema).write.parquet(str(tmp_path / "documents.parquet"))
+    documents(spark, [], "doc_id long, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    pieces = corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "stages"))
+    shortened = spark.read.parquet(str(tmp_path / "stages" / "line_dedup"))
+    assert_rows(shortened.select("doc_id", "text"), [row[:2] for row in rows[:10]])
+    assert {piece.doc_id for piece in pieces.collect()} == set(range(10))
+
+
 ODD_DOCUMENTS = [
     (None, None, None, None, None),
     (1, "", "xx", "web", 0),
