@@ -36,6 +36,8 @@ UPDATE_ORDER = ("sent_at", "update_id")
 
 MIN_BUCKETS = 4
 BYTES_PER_BUCKET = 128 * 1024 * 1024
+# One task sorts a bucket, and its rows take many times the room that they have in compressed files.
+ROWS_PER_BUCKET = 500_000
 
 _BUCKET_KEY = ("id", SALT)
 _STORED_TRIPS = StructType([*TRIPS, *schema_of(**{SALT: INT})])
@@ -92,7 +94,8 @@ class TripTable:
         number, buckets, hot_keys = self.version().intakes + 1, None, None
         if self._copy:
             trips = self._read_files(files)
-            buckets = max(MIN_BUCKETS, math.ceil(sum(files.values()) / BYTES_PER_BUCKET))
+            needed = max(sum(files.values()) / BYTES_PER_BUCKET, trips.count() / ROWS_PER_BUCKET)
+            buckets = max(MIN_BUCKETS, math.ceil(needed))
             salting = Salting.of(trips, ["id"], buckets)
             self._buckets(number, buckets).write(salting.spread(trips))
             hot_keys = salting.hot_keys
