@@ -8,6 +8,7 @@ The groups are those of comparing all pairs. An edit spoils only the few grams,
 that touch it, so similar lines share a known number of grams. Lines with fewer grams that recur
 anywhere are set aside. The others are candidates if they share a block of their SimHash, as the
 closest copies do, or one of their rarest word pairs, as all similar lines do.
+Where a common passage brings many lines together, bitmaps of their words rule out most pairs.
 
 Lines end at ``\\n``. Those without a word always stay, so a null or empty text is unchanged. A
 document stays even if it loses every line. Rows with the same id and text are one document and come
@@ -22,7 +23,7 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from curbline.llm.linking import group_keepers, link_buckets
+from curbline.llm.linking import Screen, group_keepers, link_buckets
 from curbline.llm.rows import distinct_documents, document_key, unpack_row, whole_row
 from curbline.llm.simhash import BITS_PER_PART, block_keys, simhashes
 from curbline.operators.joins import broadcast_if_small
@@ -36,6 +37,8 @@ _SIEVE_WORDS = 4
 _SIEVE_SHARES = 2
 # Similar lines share most of their short grams, so a common passage alone makes few candidates.
 _BUCKET_WORDS = 2
+# The columns of a line's word bitmap, which is sharp while its bits far outnumber the words.
+_BITMAP = [f"words_{part}" for part in range(16)]
 
 
 @dataclass(frozen=True)
@@ -105,7 +108,8 @@ def remove_repeated_lines(docs: DataFrame, matching: LineMatching = LineMatching
             partial(_spelled_lines, suspects),
             partial(_are_similar, matching),
             scratch,
-            _is_no_chance_pair(matching),
+            _is_promising(matching),
+            Screen(partial(_word_bitmaps, suspects), _share_enough_words(matching)),
         )
         shared = group_keepers(forms.withColumn("first", F.col("node")), _FORM, groups, scratch)
         repeats = scratch.store(lines.join(shared, _FORM).select("keeper", "document", "line_no"))
@@ -214,6 +218,7 @@ def _rare_gram_members(lines: DataFrame, matching: LineMatching, scratch: Scratc
     """Prefix filtering: the grams that could be the rarest one a line shares with a similar line.
 
     ``rest`` counts a line's grams from that one on, rarest first, and so bounds the overlap.
+    ``rarer`` is the gram before it. Lines that agree on that one have met in its bucket already.
     """
     width = matching.gram_width(_BUCKET_WORDS)
     grams = _grams(lines, width)
@@ -221,11 +226,15 @@ def _rare_gram_members(lines: DataFrame, matching: LineMatching, scratch: Scratc
     commonest_first = Window.partitionBy("node").orderBy(F.desc("count"), "gram")
     return (
         grams.join(recurring.hint("merge"), "gram")
-        .withColumn("rest", F.row_number().over(commonest_first))
+        .withColumns(
+            {
+                "rest": F.row_number().over(commonest_first),
+                "rarer": F.lead("gram").over(commonest_first),
+            }
+        )
         .filter(matching.are_enough(F.col("rest"), F.col("length"), width))
-        .groupBy("node", "length", "copies", "gram")
-        .agg(F.max("rest").alias("rest"))
-        .selectExpr("gram AS bucket", "node", "copies AS priority", "length", "rest")
+        .filter("rarer IS DISTINCT FROM gram")
+        .selectExpr("gram AS bucket", "node", "copies AS priority", "length", "rest", "rarer")
     )
 
 
@@ -236,10 +245,14 @@ def _are_few_bits(matching: LineMatching, difference: str) -> Column:
     return F.expr(" + ".join(counts)) <= most_bits
 
 
-def _is_no_chance_pair(matching: LineMatching) -> Column:
-    """Most shared blocks hold just two unrelated lines, which already shows as they are counted."""
-    is_gram = F.count("rest") > 0
-    return is_gram | (F.count("*") > 2) | _are_few_bits(matching, "bit_xor({part})")
+def _is_promising(matching: LineMatching) -> Column:
+    """Most blocks hold two unrelated lines, and most grams only lines that met on a rarer one.
+
+    Both already show as the members are counted.
+    """
+    in_block = (F.count("*") > 2) | _are_few_bits(matching, "bit_xor({part})")
+    on_gram = F.expr("count(rarer) < count(*) OR min(rarer) < max(rarer)")
+    return F.when(F.count("rest") == 0, in_block).otherwise(on_gram)
 
 
 def _may_be_similar(matching: LineMatching) -> Column:
@@ -247,7 +260,38 @@ def _may_be_similar(matching: LineMatching) -> Column:
     has_room = F.expr("abs(a.length - b.length)") <= matching.allowed_edits(longer)
     in_block = _are_few_bits(matching, "a.{part} ^ b.{part}")
     on_gram = matching.are_enough(F.least("a.rest", "b.rest"), longer, width)
-    return has_room & F.when(F.isnull("a.rest"), in_block).otherwise(on_gram)
+    have_met = F.expr("ifnull(a.rarer = b.rarer, false)")
+    return has_room & F.when(F.isnull("a.rest"), in_block).otherwise(~have_met & on_gram)
+
+
+def _word_bitmaps(lines: DataFrame, nodes: DataFrame) -> DataFrame:
+    """For some distinct lines, a bitmap with a hashed bit for each word and each of its repeats."""
+    parts = (
+        F.expr(f"bit_or(if(bit div 64 = {part}, shiftleft(1L, int(bit % 64)), 0L)) AS {name}")
+        for part, name in enumerate(_BITMAP)
+    )
+    return (
+        lines.join(nodes, "node")
+        .selectExpr("node", "explode(split(line, ' ')) AS word")
+        .groupBy("node", "word")
+        .count()
+        .selectExpr("node", "word", "explode(sequence(1, count)) AS turn")
+        .selectExpr("node", f"pmod(xxhash64(word, turn), {64 * len(_BITMAP)}) AS bit")
+        .groupBy("node")
+        .agg(*parts)
+    )
+
+
+def _share_enough_words(matching: LineMatching) -> Column:
+    """A bit that only one line has stands for a word of it that the other lacks."""
+
+    def most_shared(own: str, other: str) -> Column:
+        lacking = (f"bit_count({own}.{part} & ~{other}.{part})" for part in _BITMAP)
+        return F.expr(" - ".join([f"{own}.length", *lacking]))
+
+    longer = F.greatest("a.length", "b.length")
+    fewest_edits = longer - F.least(most_shared("a", "b"), most_shared("b", "a"))
+    return fewest_edits <= matching.allowed_edits(longer)
 
 
 def _spelled_lines(lines: DataFrame, nodes: DataFrame) -> DataFrame:

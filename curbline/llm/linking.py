@@ -9,6 +9,7 @@ left.
 """
 
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +26,16 @@ LIMIT_GROWTH = 32
 SLICE_MEMBERS = 128
 
 
+class Screen(NamedTuple):
+    """A sharper cheap test, whose columns are worth making only for members of crowded buckets.
+
+    ``describe`` gives them for some nodes. ``passes`` must hold for every linked ``a`` and ``b``.
+    """
+
+    describe: Callable[[DataFrame], DataFrame]
+    passes: Column
+
+
 def link_buckets(
     members: DataFrame,
     may_link: Column,
@@ -32,6 +43,7 @@ def link_buckets(
     is_link: Callable[[Column, Column], Column],
     scratch: Scratch,
     is_promising: Column | None = None,
+    screen: Screen | None = None,
 ) -> Components:
     """Connect the nodes that share a bucket and pass both tests.
 
@@ -65,6 +77,11 @@ def link_buckets(
             return components
         limit *= LIMIT_GROWTH
         members = _with_pivots(waiting, buckets, limit, scratch)
+        if screen is not None:
+            described = scratch.store(screen.describe(members.select("node").distinct()))
+            # Later passes take their members from these, so the columns are added only once.
+            members = members.join(broadcast_if_small(described), "node")
+            may_link, screen = may_link & screen.passes, None
         pairs = scratch.store(_pairs(members, may_link))
 
 

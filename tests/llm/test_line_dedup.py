@@ -5,6 +5,7 @@ import pytest
 import regex
 from xxhash import xxh64_intdigest
 
+from curbline.llm import linking
 from curbline.llm.line_dedup import LineMatching, remove_repeated_lines
 from curbline.llm.simhash import simhashes
 from curbline.runtime.frames import small_frame
@@ -150,5 +151,38 @@ def test_lines_of_few_different_words_against_all_pairs(spark, percent):
     assert result.first().removed_lines == [n for n in lines if first[n] != n]
 
 
+@pytest.fixture
+def proposals(monkeypatch) -> list[int]:
+    """The candidate pairs of each pass, counted once for every bucket that proposes them."""
+    make_pairs, counts = linking._pairs, []
+
+    def counted(members, may_link):
+        with monkeypatch.context() as patch:
+            patch.setattr(type(members), "distinct", lambda frame: frame)
+            counts.append(make_pairs(members, may_link).count())
+        return make_pairs(members, may_link)
+
+    monkeypatch.setattr(linking, "_pairs", counted)
+    return counts
+
+
+def test_a_near_copy_is_not_proposed_for_every_word_pair_it_shares(spark, proposals):
+    texts = [f"{prose(n, 200)}\n{prose(n, 200, w90='changed')}" for n in range(20)]
+    result = remove_repeated_lines(documents(spark, enumerate(texts)))
+    assert [row.removed_lines for row in result.collect()] == [[1]] * len(texts)
+    assert sum(proposals) <= (LineMatching().blocks + 1) * len(texts)
+
+
+def test_a_common_passage_proposes_few_pairs_and_hides_no_near_copy(spark, proposals):
+    # Made-up lines: 25 words of their own and one passage. Two copy another with the most edits.
+    passage, edits = prose("passage", 50), {f"w{n}": f"edit{n}" for n in range(15)}
+    texts = [f"{prose(n, 25)} {passage}" for n in range(300)]
+    every_other = {f"w{n}": f"other{n}" for n in (*range(0, 25, 2), 1, 3)}
+    texts += [f"{prose(7, 25, **edits)} {passage}", f"{prose(8, 25, **every_other)} {passage}"]
+    result = remove_repeated_lines(documents(spark, enumerate(texts)))
+    assert {row.doc_id for row in result.collect() if row.removed_lines} == {300, 301}
+    assert sum(proposals) < 10 * len(texts)
+
+
 def test_no_documents(spark):
     assert remove_repeated_lines(documents(spark, [])).collect() == []
