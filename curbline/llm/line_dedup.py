@@ -19,6 +19,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial, reduce
+from string import ascii_lowercase
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,7 +30,9 @@ from curbline.llm.simhash import BITS_PER_PART, block_keys, simhashes
 from curbline.operators.joins import broadcast_if_small
 from curbline.runtime.workspace import Scratch
 
-_BETWEEN_WORDS = r"[^a-z\p{L}\p{M}\p{N}]++"
+_NOT_IN_WORD = r"[^\p{L}\p{M}\p{N}]"
+# A gap between words from its first mark on. Listed letters are passed over by one table lookup.
+_PUNCTUATION = f"[[^ {ascii_lowercase}]&&{_NOT_IN_WORD}]{_NOT_IN_WORD}*+"
 _FORM = ["digest", "second_digest", "length"]
 # Long grams seldom recur by chance, so they rule out most lines.
 _SIEVE_WORDS = 4
@@ -37,6 +40,8 @@ _SIEVE_WORDS = 4
 _SIEVE_SHARES = 2
 # Similar lines share most of their short grams, so a common passage alone makes few candidates.
 _BUCKET_WORDS = 2
+# One number that names a gram and sorts rare ones first: 12 bits of its count, 51 of its hash.
+_RARITY = "shiftleft(bigint(64 * log2(count)), 51) | shiftrightunsigned(gram, 13)"
 # The columns of a line's word bitmap, which is sharp while its bits far outnumber the words.
 _BITMAP = [f"words_{part}" for part in range(16)]
 
@@ -138,23 +143,21 @@ def _without_lines(text: Column, numbers: Column) -> Column:
     return _from_lines(text, rejoin)
 
 
-def _padded_words(line: Column) -> Column:
-    """A line's words between two empty ones, whether or not punctuation begins or ends it."""
-    return F.split(F.lower(F.concat(F.lit(" "), line, F.lit(" "))), _BETWEEN_WORDS)
-
-
 def _normalised_lines(docs: DataFrame) -> DataFrame:
+    """Each line as its words with one space between them, made without splitting it into words."""
+    spaces = "octet_length(line) - octet_length(replace(line, ' '))"
     return (
         docs.select(document_key().alias("document"), "text")
         .select("document", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-        .select("document", "line_no", _padded_words(F.col("line")).alias("words"))
+        .withColumn("line", F.trim(F.regexp_replace(F.lower("line"), _PUNCTUATION, " ")))
+        .withColumn("line", F.expr("if(line LIKE '%  %', regexp_replace(line, ' +', ' '), line)"))
         .selectExpr(
             "document",
             "line_no",
-            "xxhash64(words) AS digest",
-            "hash(words) AS second_digest",
-            "size(words) - 2 AS length",
-            "trim(concat_ws(' ', words)) AS line",
+            "xxhash64(line) AS digest",
+            "hash(line) AS second_digest",
+            f"if(line = '', 0, {spaces} + 1) AS length",
+            "line",
         )
     )
 
@@ -223,18 +226,21 @@ def _rare_gram_members(lines: DataFrame, matching: LineMatching, scratch: Scratc
     width = matching.gram_width(_BUCKET_WORDS)
     grams = _grams(lines, width)
     recurring = scratch.store(grams.groupBy("gram").count().filter("count > 1"))
-    commonest_first = Window.partitionBy("node").orderBy(F.desc("count"), "gram")
-    return (
+    ranked = (
         grams.join(recurring.hint("merge"), "gram")
-        .withColumns(
-            {
-                "rest": F.row_number().over(commonest_first),
-                "rarer": F.lead("gram").over(commonest_first),
-            }
-        )
+        .selectExpr("node", f"{_RARITY} AS gram")
+        # A line's grams lie in many tasks, so lists made before the shuffle would save nothing.
+        .repartition("node")
+        .groupBy("node")
+        .agg(F.sort_array(F.collect_list("gram")).alias("grams"))
+    )
+    return (
+        ranked.join(lines.select("node", "length", "copies"), "node")
+        .select("*", F.posexplode("grams").alias("at", "bucket"))
+        .withColumns({"rest": F.expr("size(grams) - at"), "rarer": F.expr("get(grams, at - 1)")})
         .filter(matching.are_enough(F.col("rest"), F.col("length"), width))
-        .filter("rarer IS DISTINCT FROM gram")
-        .selectExpr("gram AS bucket", "node", "copies AS priority", "length", "rest", "rarer")
+        .filter("rarer IS DISTINCT FROM bucket")
+        .selectExpr("bucket", "node", "copies AS priority", "length", "rest", "rarer")
     )
 
 

@@ -5,10 +5,11 @@ import pytest
 import regex
 from xxhash import xxh64_intdigest
 
-from curbline.llm import linking
+from curbline.llm import line_dedup, linking
 from curbline.llm.line_dedup import LineMatching, remove_repeated_lines
 from curbline.llm.simhash import simhashes
 from curbline.runtime.frames import small_frame
+from curbline.runtime.workspace import Scratch
 from tests.llm.support import (
     assert_columns_survive,
     documents,
@@ -184,5 +185,30 @@ def test_a_common_passage_proposes_few_pairs_and_hides_no_near_copy(spark, propo
     assert sum(proposals) < 10 * len(texts)
 
 
+def test_lines_are_normalised_without_being_split_into_words(spark, capsys):
+    # Made-up lines of letters, marks and gaps in any order.
+    draws, pieces = random.Random(5), [*"aZ7ÖΣ語𝐀😀.,-_\t\r\u0301\u00a0", " ", " ", "  "]
+    lines = ["".join(draws.choices(pieces, k=draws.randrange(12))) for _ in range(500)]
+    normalised = line_dedup._normalised_lines(documents(spark, [(0, "\n".join(lines))]))
+    words = [regex.findall(r"[\p{L}\p{M}\p{N}]+", line.lower()) for line in lines]
+    expected = [(n, " ".join(found), len(found)) for n, found in enumerate(words)]
+    assert_rows(normalised.select("line_no", "line", "length"), expected)
+    normalised.explain()
+    assert capsys.readouterr().out.count("split(") == 1
+
+
+def test_rarest_word_pairs_are_picked_without_a_window_over_all_pairs(spark, capsys):
+    texts = ["a b c d e f g h i j", "a b c d e f g h i k", "l m n d e f g h i j"]
+    rows = [(node, text, 10, 1) for node, text in enumerate(texts)]
+    lines = small_frame(spark, rows, "node long, line string, length int, copies long")
+    with Scratch(spark, "test") as scratch:
+        members = line_dedup._rare_gram_members(lines, LineMatching(), scratch)
+        expected = [*((0, rest) for rest in range(7, 12)), (1, 7), (1, 8), (1, 9), (2, 7)]
+        assert_rows(members.select("node", "rest"), expected)
+        assert members.groupBy("bucket").count().filter("count = 3").isEmpty()
+        members.explain()
+    assert "Window" not in capsys.readouterr().out
+
+
 def test_no_documents(spark):
     assert remove_repeated_lines(documents(spark, [])).collect() == []
