@@ -18,13 +18,14 @@ out once; other ties between ids are broken by a hash of the text. No rows give
 from collections.abc import Callable
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import partial, reduce
+from functools import partial
 from string import ascii_lowercase
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbline.llm.linking import Screen, group_keepers, link_buckets
+from curbline.llm.recurrence import BYTES_PER_TASK, count_recurring, grams_of, numbered
 from curbline.llm.rows import distinct_documents, document_key, unpack_row, whole_row
 from curbline.llm.simhash import BITS_PER_PART, block_keys, simhashes
 from curbline.operators.joins import broadcast_if_small
@@ -36,8 +37,6 @@ _PUNCTUATION = f"[[^ {ascii_lowercase}]&&{_NOT_IN_WORD}]{_NOT_IN_WORD}*+"
 _FORM = ["digest", "second_digest", "length"]
 # Long grams seldom recur by chance, so they rule out most lines.
 _SIEVE_WORDS = 4
-# All grams together take more disk than the corpus, so they are shuffled a share at a time.
-_SIEVE_SHARES = 2
 # Similar lines share most of their short grams, so a common passage alone makes few candidates.
 _BUCKET_WORDS = 2
 # One number that names a gram and sorts rare ones first: 12 bits of its count, 51 of its hash.
@@ -97,9 +96,8 @@ class LineMatching:
 def remove_repeated_lines(docs: DataFrame, matching: LineMatching = LineMatching()) -> DataFrame:
     """The documents with their ``text`` shortened, and the numbers of the ``removed_lines``."""
     docs = distinct_documents(docs)
-    with Scratch(docs.sparkSession, "lines") as scratch:
-        lines = _normalised_lines(docs).withColumn("node", F.monotonically_increasing_id())
-        lines = scratch.store(lines).filter("length > 0")
+    with Scratch(docs.sparkSession, "lines", BYTES_PER_TASK) as scratch:
+        lines = numbered(_normalised_lines(docs), scratch).filter("length > 0")
         forms = scratch.store(
             lines.groupBy(*_FORM).agg(F.min("node").alias("node"), F.count("*").alias("copies"))
         )
@@ -162,31 +160,6 @@ def _normalised_lines(docs: DataFrame) -> DataFrame:
     )
 
 
-def _grams(lines: DataFrame, width: int) -> DataFrame:
-    """A row with the hash of each ``gram``, including those that overhang an end of the line."""
-    words = ", ".join(f"get(words, at + {offset})" for offset in range(width))
-    return (
-        lines.withColumn("words", F.split("line", " "))
-        .withColumn("at", F.expr(f"explode(sequence({1 - width}, size(words) - 1))"))
-        .withColumn("gram", F.expr(f"xxhash64(at < 0, {words})"))
-        .drop("line", "words", "at")
-    )
-
-
-def _count_recurring(grams: DataFrame, scratch: Scratch) -> DataFrame:
-    """Per ``node``, the ``count`` of its grams that occur more than once."""
-
-    def recurring(share: int) -> DataFrame:
-        return scratch.store(
-            grams.filter(F.pmod("gram", F.lit(_SIEVE_SHARES)) == share)
-            .withColumn("occurrences", F.count("*").over(Window.partitionBy("gram")))
-            .filter("occurrences > 1")
-            .select("node")
-        )
-
-    return reduce(DataFrame.union, map(recurring, range(_SIEVE_SHARES))).groupBy("node").count()
-
-
 def _suspects(
     lines: DataFrame, forms: DataFrame, matching: LineMatching, scratch: Scratch
 ) -> DataFrame:
@@ -197,10 +170,10 @@ def _suspects(
     distinct = (
         lines.join(firsts, _FORM, "left")
         .filter("first IS NULL OR node = first")
-        .select("node", "line")
+        .select("node", "line", "length")
     )
     width = matching.gram_width(_SIEVE_WORDS)
-    counts = _count_recurring(_grams(distinct, width), scratch)
+    counts = count_recurring(distinct, width, scratch)
     passed = scratch.store(
         editable.join(counts, "node")
         .filter(matching.are_enough(F.col("count"), F.col("length"), width))
@@ -224,7 +197,7 @@ def _rare_gram_members(lines: DataFrame, matching: LineMatching, scratch: Scratc
     ``rarer`` is the gram before it. Lines that agree on that one have met in its bucket already.
     """
     width = matching.gram_width(_BUCKET_WORDS)
-    grams = _grams(lines, width)
+    grams = grams_of(lines, width)
     recurring = scratch.store(grams.groupBy("gram").count().filter("count > 1"))
     ranked = (
         grams.join(recurring.hint("merge"), "gram")

@@ -4,13 +4,13 @@ import itertools
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from curbline.runtime import filesystem
-from curbline.runtime.session import in_session, side_session
+from curbline.runtime.session import in_session, side_session, temporary_settings
 
 SHARED_DIR_SETTING = "spark.checkpoint.dir"
 
@@ -26,8 +26,8 @@ _STEP_FORMAT = {
     "compression": "zstd",
     "parquet.compression.codec.zstd.level": "1",
     "parquet.enable.dictionary": "false",
-    "parquet.block.size": str(32 * 1024 * 1024),
 }
+_BLOCK_BYTES = 32 * 1024 * 1024
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -58,10 +58,12 @@ class Scratch:
     """The steps of one long job, each computed once into a Parquet table in the shared folder.
 
     Use it as a context manager. It makes a new folder, and removes the stored steps on leaving.
+    ``block_bytes`` is the smallest part of a table that a task can read by itself.
     """
 
-    def __init__(self, spark: SparkSession, purpose: str):
+    def __init__(self, spark: SparkSession, purpose: str, block_bytes: int = _BLOCK_BYTES):
         self.spark = spark
+        self._format = {**_STEP_FORMAT, "parquet.block.size": str(block_bytes)}
         self._folder = fresh_dir(spark, purpose)
         self._writer = side_session(spark, _STEP_SETTINGS)
         self._numbers = itertools.count()
@@ -72,9 +74,10 @@ class Scratch:
     def __exit__(self, *_) -> None:
         filesystem.remove(self.spark, f"{self._folder}/steps")
 
-    def store(self, frame: DataFrame) -> DataFrame:
-        """A table that lasts until the block ends."""
-        return self._write(frame, "steps")
+    def store(self, frame: DataFrame, settings: Mapping[str, str] | None = None) -> DataFrame:
+        """A table that lasts until the block ends, computed under its own SQL ``settings``."""
+        with temporary_settings(self._writer, settings or {}):
+            return self._write(frame, "steps")
 
     def keep(self, frame: DataFrame) -> DataFrame:
         """A table that outlasts the block, for what the job returns."""
@@ -82,7 +85,7 @@ class Scratch:
 
     def _write(self, frame: DataFrame, kind: str) -> DataFrame:
         path = f"{self._folder}/{kind}/{next(self._numbers)}"
-        in_session(frame, self._writer).write.options(**_STEP_FORMAT).parquet(path)
+        in_session(frame, self._writer).write.options(**self._format).parquet(path)
         return self.spark.read.schema(frame.schema).parquet(path)
 
 
