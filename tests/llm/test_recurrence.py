@@ -12,8 +12,8 @@ from tests.support import assert_rows
 
 def plain_counts(texts, width) -> list[tuple[str, int]]:
     def grams(text):
-        words = ["<"] * (width - 1) + text.split() + [">"] * (width - 1)
-        return [tuple(words[at : at + width]) for at in range(len(words) - width + 1)]
+        words = text.split()
+        return [(at < 0, *words[max(at, 0) : at + width]) for at in range(1 - width, len(words))]
 
     seen = Counter(gram for text in texts for gram in grams(text))
     counts = ((text, sum(seen[gram] > 1 for gram in grams(text))) for text in texts)
